@@ -23,14 +23,17 @@ DELIVERY_PREFIX = "SSAI::"
 STRICT_JSON = {"allowSingleQuotes": "false"}
 
 
+def _is_list(segments: Column) -> Column:
+    return segments.startswith("[") | F.btrim(segments, F.lit(" \t\r\n")).startswith("[")
+
+
 def _segment_document(segments: Column, fields: str) -> Column:
     """Parse a player's segments, a JSON list or object, into an array of one struct.
 
     A bare list is read as the ``data`` of an object, so one parse serves both shapes. The outer
     brackets make text that trails the document an error.
     """
-    is_list = F.btrim(segments, F.lit(" \t\r\n")).startswith("[")
-    document = F.when(is_list, F.concat(F.lit('[{"data":'), segments, F.lit("}]"))).otherwise(
+    document = F.when(_is_list(segments), F.concat(F.lit('[{"data":'), segments, F.lit("}]"))).otherwise(
         F.concat(F.lit("["), segments, F.lit("]"))
     )
     return F.from_json(document, f"array<struct<{fields}>>", STRICT_JSON)
@@ -100,13 +103,11 @@ def decoded_tags(tags: Column, age_tags: Mapping[str, str], price_tags: Collecti
 
 def delivery_tag(segments: Column) -> Column:
     """A watch event's delivery tag: the first in its JSON list, or its JSON object's ``ssaiTag``."""
-    is_list = F.btrim(segments, F.lit(" \t\r\n")).startswith("[")
 
     def pick(document: Column) -> Column:
+        listed = _first(document["data"], lambda tag: tag.startswith(DELIVERY_PREFIX))
         named = document["ssaiTag"]
-        return F.when(is_list, _first(document["data"], lambda tag: tag.startswith(DELIVERY_PREFIX))).when(
-            F.schema_of_variant(named) == "STRING", named.cast("string")
-        )
+        return F.when(_is_list(segments), listed).when(F.schema_of_variant(named) == "STRING", named.cast("string"))
 
     return F.get(F.transform(_segment_document(segments, "data: array<string>, ssaiTag: variant"), pick), 0)
 

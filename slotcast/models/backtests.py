@@ -43,7 +43,8 @@ def _cutoffs(scheme: Scheme, key: str) -> Column:
         start, stop, step = earliest, F.date_sub("last", 1), scheme.horizon
     steps = F.floor(F.datediff(stop, start) / step).cast("int")
     applies = F.col(key).isin(*scheme.only) if scheme.only else F.lit(True)
-    return F.when(applies & (steps >= 0), F.transform(F.sequence(F.lit(0), steps), lambda n: F.date_add(start, n * step)))
+    cutoffs = F.transform(F.sequence(F.lit(0), steps), lambda n: F.date_add(start, n * step))
+    return F.when(applies & (steps >= 0), cutoffs)
 
 
 def rolling_origin(

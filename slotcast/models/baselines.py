@@ -1,4 +1,4 @@
-"""Forecasts made from averages, against which the learned models are judged."""
+"""Forecasts made from averages, which the learned models have to beat."""
 
 from __future__ import annotations
 
@@ -30,7 +30,7 @@ def _kind_of_match() -> Column:
 
 def base_tournaments(upcoming: DataFrame, training: DataFrame) -> DataFrame:
     """Add the ``base_tournament``: the latest that agrees on the longest leading run of ``LIKENESS``."""
-    runs = F.transform(F.sequence(F.lit(0), F.lit(len(LIKENESS))), lambda length: F.slice(F.array(*LIKENESS), 1, length))
+    runs = F.array(*(F.slice(F.array(*LIKENESS), 1, length) for length in range(len(LIKENESS) + 1)))
     most_recent = [F.desc("base_date"), "base_tournament"]
     latest = first_per_key(
         training.select(
@@ -57,7 +57,7 @@ def stage_estimates(upcoming: DataFrame, training: DataFrame, home_team: str) ->
         "all": F.lit(["all"]),
     }
     memberships = rows_of(
-        *({"preference": F.lit(n), "basis": F.lit(basis), "group": key} for n, (basis, key) in enumerate(groups.items()))
+        *({"preference": F.lit(n), "basis": F.lit(basis), "group": groups[basis]} for n, basis in enumerate(groups))
     )
     means = (
         labelled(training, CORE_LABELS)
@@ -97,10 +97,10 @@ def projected_subscribers(bookings: DataFrame, subscribers: DataFrame) -> DataFr
     measured = (
         seasons.join(subscribers.toDF("first", "at_first"), "first")
         .join(subscribers.toDF("last", "at_last"), "last")
-        .select(F.struct((-F.unix_date("last")).alias("age"), "season_name", "first", "last", "at_first", "at_last").alias("season"))
-        .orderBy("season")
+        .orderBy(F.desc("last"), "season_name")
         .limit(2)
     )
+    newest_first = F.struct(-F.unix_date("last"), "season_name", "first", "last", "at_first", "at_last")
     latest, previous = F.get("recent", 0), F.get("recent", 1)
 
     def slope(growth: Column, days: Column) -> Column:
@@ -109,12 +109,14 @@ def projected_subscribers(bookings: DataFrame, subscribers: DataFrame) -> DataFr
     gap_slope = slope(latest["at_first"] - previous["at_last"], F.datediff(latest["first"], previous["last"]))
     season_slope = slope(latest["at_last"] - latest["at_first"], F.datediff(latest["last"], latest["first"]))
     projection = (
-        latest["at_last"] + gap_slope * F.datediff("first", latest["last"]) + season_slope * F.datediff("match_date", "first")
+        latest["at_last"]
+        + gap_slope * F.datediff("first", latest["last"])
+        + season_slope * F.datediff("match_date", "first")
     )
     return (
         bookings.where(~F.col("finished"))
         .join(seasons, "season_name")
-        .withColumn("recent", overall(measured, F.sort_array(F.collect_list("season"))))
+        .withColumn("recent", overall(measured, F.sort_array(F.collect_list(newest_first))))
         .where(F.size("recent") == 2)
         .select(
             *BOOKING,

@@ -49,7 +49,8 @@ def _best_in_blocks(upcoming: pd.DataFrame, past: pd.DataFrame, count: int) -> p
 
     found = []
     for label in LABELS:
-        in_tie_order = past[past[label] >= 0].sort_values(["match_date", "content_id", label], ascending=[False, True, True])
+        known = past[past[label] >= 0]
+        in_tie_order = known.sort_values(["match_date", "content_id", label], ascending=[False, True, True])
         candidates = in_tie_order.index.to_numpy()
         best = candidates[np.argsort(-similarity[:, candidates], axis=1, kind="stable")[:, :count]]
         asking, answering = np.repeat(np.arange(len(upcoming)), best.shape[1]), best.ravel()

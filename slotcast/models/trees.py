@@ -1,16 +1,17 @@
-"""Choosing gradient-boosted tree settings by leaving out one tournament at a time."""
+"""Choosing the settings of tree ensembles by leaving out one tournament at a time."""
 
 from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from functools import partial
 from itertools import chain, product
 from typing import NamedTuple
 
+from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.regression import GBTRegressor
+from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,13 +30,22 @@ _FOLD = ["label", "tournament"]
 
 
 class TreeSetting(NamedTuple):
+    """Boosted trees, or a random forest if there is no learning rate."""
+
     trees: int
     depth: int
-    learning_rate: float
+    learning_rate: float | None = None
+
 
+def grid_of(
+    trees: Iterable[int], depths: Iterable[int], learning_rates: Iterable[float | None] = (None,)
+) -> tuple[TreeSetting, ...]:
+    return tuple(TreeSetting(*setting) for setting in product(trees, depths, learning_rates))
 
-QUICK_GRID = tuple(TreeSetting(*setting) for setting in product((1, 3, 5), (3, 5), (0.2,)))
-FULL_GRID = tuple(TreeSetting(*setting) for setting in product(range(1, 98, 4), range(1, 14, 2), (0.01, 0.05, 0.1, 0.2)))
+
+QUICK_GRID = grid_of((1, 3, 5), (3, 5), (0.2,))
+FOREST_GRID = grid_of((9, 33), (5, 9))
+FULL_GRID = grid_of(range(1, 98, 4), range(1, 14, 2), (0.01, 0.05, 0.1, 0.2))
 
 
 def _folds(rows: DataFrame, test_year: int) -> DataFrame:
@@ -64,15 +74,18 @@ def _folds(rows: DataFrame, test_year: int) -> DataFrame:
 
 
 def _score_fold(vectors: DataFrame, label: str, tournament: str, settings: Sequence[TreeSetting]) -> list[tuple]:
-    """Score settings that differ only in their number of trees, by the stages of the longest."""
+    """The mean absolute error of one forest, or of boosters that are all stages of the longest one."""
     rows = vectors.where(F.col("label") == label)
-    is_test = F.col("tournament") == tournament
-    longest = max(settings)
-    booster = GBTRegressor(
-        labelCol="target", maxIter=longest.trees, maxDepth=longest.depth, stepSize=longest.learning_rate, minInstancesPerNode=3, seed=0
-    )
-    errors = booster.fit(rows.where(~is_test)).evaluateEachIteration(rows.where(is_test), "absolute")
-    return [(label, tournament, *setting, errors[setting.trees - 1]) for setting in settings]
+    test, train = rows.where(F.col("tournament") == tournament), rows.where(F.col("tournament") != tournament)
+    trees, depth, learning_rate = max(settings)
+    common = {"labelCol": "target", "maxDepth": depth, "minInstancesPerNode": 3, "seed": 0}
+    if learning_rate:
+        booster = GBTRegressor(maxIter=trees, stepSize=learning_rate, **common).fit(train)
+        errors = dict(enumerate(booster.evaluateEachIteration(test, "absolute"), start=1))
+    else:
+        forest = RandomForestRegressor(numTrees=trees, **common).fit(train)
+        errors = {trees: RegressionEvaluator(labelCol="target", metricName="mae").evaluate(forest.transform(test))}
+    return [(label, tournament, *setting, errors[setting.trees]) for setting in settings]
 
 
 def search(training: DataFrame, grid: Sequence[TreeSetting] = QUICK_GRID, test_year: int = 2022) -> DataFrame:
@@ -93,7 +106,7 @@ def search(training: DataFrame, grid: Sequence[TreeSetting] = QUICK_GRID, test_y
 
     shapes = defaultdict(list)
     for setting in grid:
-        shapes[setting.depth, setting.learning_rate].append(setting)
+        shapes[setting._replace(trees=0) if setting.learning_rate else setting].append(setting)
     fits = [
         partial(_score_fold, vectors, fold.label, fold.tournament, settings)
         for fold in collect_bounded(folds, MAX_FOLDS, "folds")

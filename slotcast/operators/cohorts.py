@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from slotcast.functions.numbers import sums
 from slotcast.functions.tags import cohort_tags, decoded_tags
 from slotcast.functions.text import or_blank, translate
+from slotcast.operators.grouping import compare_distributions
 from slotcast.operators.watching import DEFAULT_LANGUAGES
 from slotcast.sources.lookups import Lookups
 from slotcast.sources.scratch import collect_bounded, materialize
@@ -35,7 +36,17 @@ def roll_up(facts: DataFrame, lookups: Lookups) -> DataFrame:
     """Sum the facts per day and nine attributes. Summed reach is a weight, not a head count."""
     places = {name: or_blank(name) for name in ("country", "platform", "city", "state")}
     language = F.when(F.col("language").startswith("english"), "english").otherwise(or_blank("language"))
-    return decode(facts, lookups).withColumns({**places, "language": language}).groupBy("cd", *COHORT).agg(*sums(MEASURES))
+    decoded = decode(facts, lookups).withColumns({**places, "language": language})
+    return decoded.groupBy("cd", *COHORT).agg(*sums(MEASURES))
+
+
+def attribute_share_gaps(rollup: DataFrame, other: DataFrame) -> DataFrame:
+    """Per day and attribute, how far two rollups disagree on its values' shares of ad time."""
+    sides = (
+        side.unpivot(["cd", F.col("ad_time").alias("weight")], list(COHORT), "attribute", "value")
+        for side in (rollup, other)
+    )
+    return compare_distributions(*sides, ["cd", "attribute"], "value").withColumnRenamed("items", "distinct_values")
 
 
 class BlankSpreader:

@@ -5,12 +5,12 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from slotcast.functions.numbers import sum_or_zero, sums
 from slotcast.operators.cohorts import COHORT, MEASURES
-from slotcast.operators.grouping import overall, ranked, rows_of, union_all, with_shares
+from slotcast.operators.grouping import overall, ranked, union_all, with_shares
 from slotcast.sources.scratch import materialize
 
 # Percent of inventory that each attribute's kept values must cover, at three levels of strictness.
@@ -89,14 +89,16 @@ def top_set_changes(rollup: DataFrame, new_from: date, one_in: int = 5) -> DataF
     )
     in_old, in_new = (F.coalesce(F.col(f"{side}_position") <= F.col("top_size"), F.lit(False)) for side in sides)
     statuses = {"stayed": in_old & in_new, "entered": ~in_old & in_new, "left": in_old & ~in_new}
+
+    def share(member: Column, reach: str) -> Column:
+        return F.try_divide(sum_or_zero(F.when(member, F.col(reach))), F.sum(reach))
+
     figures = (
         F.struct(
             F.lit(status).alias("status"),
             F.count_if(member).alias("cohorts"),
-            *(
-                F.try_divide(sum_or_zero(F.when(member, F.col(f"{side}_reach"))), F.sum(f"{side}_reach")).alias(f"{side}_share")
-                for side in sides
-            ),
+            share(member, "old_reach").alias("old_share"),
+            share(member, "new_reach").alias("new_share"),
         )
         for status, member in statuses.items()
     )
@@ -116,7 +118,11 @@ def coverage_cut(facts: DataFrame, percents: Mapping[str, Sequence[int]] = COVER
     attributes = list(percents)
     levels = range(len(percents[attributes[0]]))
     combinations = materialize(facts.groupBy(*attributes).agg(*sums(["inventory"])))
-    values = combinations.unpivot("inventory", attributes, "attribute", "value").groupBy("attribute", "value").agg(*sums(["inventory"]))
+    values = (
+        combinations.unpivot("inventory", attributes, "attribute", "value")
+        .groupBy("attribute", "value")
+        .agg(*sums(["inventory"]))
+    )
 
     limits = F.try_element_at(
         F.map_from_arrays(F.lit(attributes), F.lit([list(one) for one in percents.values()])), F.col("attribute")

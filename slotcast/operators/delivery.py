@@ -20,7 +20,8 @@ from slotcast.sources.scratch import materialize
 # Inventory is sold in slots of this many seconds.
 SLOT_SECONDS = 10
 
-FACT_KEYS = (*MATCH, "playout_id", "language", "platform", "country", "city", "state", "cohort")
+FEED_AND_PLACE = (*MATCH, "playout_id", "language", "platform", "country", "city", "state")
+FACT_KEYS = (*FEED_AND_PLACE, "cohort")
 
 # The feeds whose break lists serve as second opinions, as language/platform/country.
 ALTERNATIVE_FEEDS = ("hindi/android/in", "english/android/in")
@@ -41,16 +42,16 @@ def device_delivery(events: DataFrame, breaks: DataFrame, requests: DataFrame, l
     """The ``ad_time`` of each device per feed, place and cohort.
 
     An event meets the breaks of its own feed and of the feed for any platform. Only events that
-    touch a break have their JSON parsed, and they are summed per device before the join with the
-    ad log, so a device that reports all the time is just a few rows there.
+    touch a break go on, and they are summed per device before their JSON is parsed and the ad log
+    is joined. A device may have several rows for one cohort.
     """
     feeds = breaks.select(*MATCH, "playout_id", "language", "country", F.col("platform").alias("aired_on"), *BREAK)
     spans = watched_spans(events, lookups["language"], "user_segments")
     overlaps = overlap_join(spans, feeds, [*MATCH, "language", "country"]).where(
         (F.col("aired_on") == F.col("platform")) | (F.col("aired_on") == ANY_PLATFORM)
     )
-    devices = with_own_cohort(overlaps, lookups).groupBy(*FACT_KEYS, "dw_d_id").agg(_ad_seconds().alias("ad_time"))
-    return fill_cohorts(devices, requests, lookups).drop("origin")
+    devices = overlaps.groupBy(*FEED_AND_PLACE, "dw_d_id", "user_segments").agg(_ad_seconds().alias("ad_time"))
+    return fill_cohorts(with_own_cohort(devices, lookups), requests, lookups).drop("origin")
 
 
 def cohort_facts(devices: DataFrame) -> DataFrame:

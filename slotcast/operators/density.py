@@ -56,7 +56,9 @@ def classify(cohorts: DataFrame, size: str = "reach", by: Sequence[str] = ()) ->
     """Add the ``density`` that each cohort's rank by size gives it."""
     percentile = F.col("position") / F.col("group_size")
     density = (
-        F.when(percentile <= SUPER_DENSE_LIMIT, "super_dense").when(percentile <= DENSE_LIMIT, "dense").otherwise("sparse")
+        F.when(percentile <= SUPER_DENSE_LIMIT, "super_dense")
+        .when(percentile <= DENSE_LIMIT, "dense")
+        .otherwise("sparse")
     )
     return ranked(cohorts, [F.desc(size), *ATTRIBUTES], by).select(*cohorts.columns, density.alias("density"))
 
@@ -75,13 +77,10 @@ def density_levels(facts: DataFrame, lookups: Lookups, targeting: Targeting, by:
 
 def class_confusion(current: DataFrame, baseline: DataFrame) -> DataFrame:
     """Cohorts and reach per pair of current and baseline class. A missing cohort is ``absent``."""
+    before = baseline.selectExpr(*ATTRIBUTES, "density AS baseline_density", "reach AS baseline_reach")
     pairs = materialize(
         current.select(*ATTRIBUTES, "density", "reach")
-        .join(
-            baseline.select(*ATTRIBUTES, F.col("density").alias("baseline_density"), F.col("reach").alias("baseline_reach")),
-            list(ATTRIBUTES),
-            "full",
-        )
+        .join(before, list(ATTRIBUTES), "full")
         .fillna({"density": ABSENT, "baseline_density": ABSENT, "reach": 0, "baseline_reach": 0})
         .groupBy("density", "baseline_density")
         .agg(F.count("*").alias("cohorts"), *sums(["reach", "baseline_reach"]))

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from slotcast.functions.clock import on_days
 from slotcast.functions.text import translate
 from slotcast.operators.bookings import BOOKING, UNKNOWN, plays, tournament_scope
-from slotcast.operators.grouping import rows_of
 from slotcast.sources.lookups import Lookups
 
 FEATURES = (
@@ -39,6 +38,7 @@ RATE_LABELS = ("frees_watching_match_rate", "subscribers_watching_match_rate", "
 
 KNOCKOUT_STAGES = ("semi-final", "final")
 HOME_CONTINENT = "AS"
+WORLD_CUP = "world cup"
 
 # Categories whose joint value is a feature of its own, most significant first.
 CROSSES = {
@@ -97,7 +97,7 @@ def features_of(resolved: DataFrame, lookups: Lookups, home_team: str) -> DataFr
 
 def merge_world_cups(matches: DataFrame) -> DataFrame:
     """Give all world cups one tournament name, so that a new one inherits what earlier ones taught."""
-    merged = F.transform("tournament_name", lambda name: F.when(name.contains("world cup"), "world cup").otherwise(name))
+    merged = F.transform("tournament_name", lambda name: F.when(name.contains(WORLD_CUP), WORLD_CUP).otherwise(name))
     return matches.withColumn("tournament_name", merged)
 
 
@@ -193,7 +193,7 @@ def augment(training: DataFrame) -> DataFrame:
     """
     is_knockout = is_exactly("match_stage", *KNOCKOUT_STAGES)
     masks = {"if_contain_home_team": [UNKNOWN], "teams": [UNKNOWN] * 2, "continents": [HOME_CONTINENT] * 2}
-    ascending = F.col("ordering") == "ascending"
+    ascending, masked = F.col("ordering") == "ascending", F.col("masked")
     copies = (
         merge_world_cups(training)
         .withColumn("ordering", F.explode(F.lit(["ascending", "descending"])))
@@ -201,6 +201,6 @@ def augment(training: DataFrame) -> DataFrame:
             {name: F.when(ascending, F.sort_array(name)).otherwise(F.sort_array(name, False)) for name in FEATURES}
         )
         .withColumn("masked", F.explode(F.when(is_knockout, F.lit([False, True])).otherwise(F.lit([False]))))
-        .withColumns({name: F.when(F.col("masked"), F.lit(mask)).otherwise(F.col(name)) for name, mask in masks.items()})
+        .withColumns({name: F.when(masked, F.lit(mask)).otherwise(F.col(name)) for name, mask in masks.items()})
     )
     return labelled(copies)

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from slotcast.functions.clock import on_days
+from slotcast.functions.numbers import sum_or_zero
 from slotcast.sources.scratch import materialize
 from slotcast.sources.warehouse import distinct_days
 
@@ -61,6 +62,27 @@ def with_shares(rows: DataFrame, shares: Mapping[str, str], by: Sequence[str] =
     return rows.join(totals, list(by)).select(*rows.columns, *parts)
 
 
+def compare_distributions(left: DataFrame, right: DataFrame, by: Sequence[str], item: str) -> DataFrame:
+    """Per group with ``weight`` on both sides: the cosine and the gaps between the items' shares."""
+    weights = materialize(
+        union_all(left.withColumnRenamed("weight", "left"), right.withColumnRenamed("weight", "right"))
+        .groupBy(*by, item)
+        .agg(sum_or_zero("left").alias("left"), sum_or_zero("right").alias("right"))
+    )
+    p, q = F.col("p"), F.col("q")
+    return (
+        with_shares(weights, {"p": "left", "q": "right"}, by)
+        .dropna(subset=["p", "q"])
+        .groupBy(*by)
+        .agg(
+            F.count("*").alias("items"),
+            F.try_divide(F.sum(p * q), F.sqrt(F.sum(p * p) * F.sum(q * q))).alias("cosine"),
+            F.max(F.abs(p - q)).alias("max_gap"),
+            F.sum(F.abs(p - q)).alias("total_gap"),
+        )
+    )
+
+
 def ranked(
     rows: DataFrame,
     order: Sequence[Column | str],

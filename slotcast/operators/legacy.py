@@ -91,13 +91,15 @@ def repaired(rows: DataFrame, utc_offset: timedelta) -> DataFrame:
         return F.lower(F.regexp_extract("file_path", _FILE_PATH, number))
 
     duration = F.col("duration")
+    seconds = F.when(duration.rlike(r"\A\d{1,5}\z"), duration.try_cast("int")).otherwise(parse_duration(duration))
     parsed = F.struct(
         parse_date(path_part(1)).alias("log_date"),
         path_part(3).alias("language"),
         parse_clock(F.col("start_time")).alias("clock"),
-        F.when(duration.rlike(r"\A\d{1,5}\z"), duration.try_cast("int")).otherwise(parse_duration(duration)).alias("seconds"),
+        seconds.alias("seconds"),
     )
     clock = F.col("clock")
+    start = midnight("log_date", utc_offset) + F.when(clock < DAY_ROLLOVER, clock + DAY).otherwise(clock)
     reason = (
         F.when(F.isnull("log_date"), "unreadable file name")
         .when(F.isnull(clock), "unreadable start time")
@@ -114,7 +116,7 @@ def repaired(rows: DataFrame, utc_offset: timedelta) -> DataFrame:
             nearest_name(F.col("language"), LANGUAGES).alias("language"),
             path_part(4).alias("platform"),
             path_part(5).alias("country"),
-            (midnight("log_date", utc_offset) + F.when(clock < DAY_ROLLOVER, clock + DAY).otherwise(clock)).alias("break_start"),
+            start.alias("break_start"),
             "seconds",
             "start_time",
             "duration",

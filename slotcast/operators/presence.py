@@ -26,6 +26,7 @@ def _bits_before(minute: str) -> Column:
 def minutes_watched(events: DataFrame) -> DataFrame:
     """Per device and ``hour``, the full ``minutes`` of the row's own UTC day that its reports cover."""
     day_start = midnight("cd")
+    hours = F.sequence(F.floor(F.col("since") / _MINUTES), F.floor((F.col("until") - 1) / _MINUTES))
     return (
         billed_spans(events.where(F.isnotnull("dw_d_id")))
         .withColumns(
@@ -35,7 +36,7 @@ def minutes_watched(events: DataFrame) -> DataFrame:
             }
         )
         .where("since < until")
-        .withColumn("hour", F.explode(F.sequence(F.floor(F.col("since") / _MINUTES), F.floor((F.col("until") - 1) / _MINUTES))))
+        .withColumn("hour", F.explode(hours))
         .groupBy(*_DEVICE_HOUR)
         .agg(F.bit_or(_bits_before("until") - _bits_before("since")).alias("minutes"))
     )
@@ -53,10 +54,15 @@ def without(watched: DataFrame, counted: DataFrame) -> DataFrame:
 
 
 def devices_per_minute(watched: DataFrame) -> DataFrame:
-    """Count the devices at each minute, given in epoch seconds as ``minute_s``."""
+    """Count the devices at each minute, given in epoch seconds as ``minute_s``.
+
+    Devices with the same minutes are counted together before the bits are unpacked.
+    """
     return (
-        watched.withColumn("minute", F.explode(F.sequence(F.lit(0), F.lit(_MINUTES - 1))))
+        watched.groupBy(*MATCH, "hour", "minutes")
+        .count()
+        .withColumn("minute", F.explode(F.sequence(F.lit(0), F.lit(_MINUTES - 1))))
         .where(F.getbit("minutes", "minute") == 1)
         .groupBy(*MATCH, (F.col("hour") * HOUR + F.col("minute") * MINUTE).alias("minute_s"))
-        .agg(F.count("*").alias("devices"))
+        .agg(F.sum("count").alias("devices"))
     )

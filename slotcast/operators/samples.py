@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slotcast.functions.identity import in_user_sample, user_hash
 from slotcast.functions.numbers import sum_or_zero
 from slotcast.functions.tags import SOCIAL_CLASS_PREFIX
-from slotcast.functions.text import carrier_name, comma_parts, language_name, or_blank, sorted_text, translate
+from slotcast.functions.text import carrier_name, comma_parts, language_name, once, or_blank, sorted_text, translate
 from slotcast.operators.grouping import rows_of
 from slotcast.operators.placements import sold_placements
 from slotcast.sources.lookups import Lookups
@@ -56,39 +56,42 @@ def sample_users(requests: DataFrame, modulus: int) -> DataFrame:
     return hashed.where(in_user_sample(F.col("user_hash"), modulus))
 
 
-def enriched_sample(requests: DataFrame, content: DataFrame, lookups: Lookups) -> DataFrame:
-    """The cleaned 1% sample of sold on-demand requests with their content's attributes.
+def _tidy_list(name: str) -> Column:
+    return sorted_text(comma_parts(F.lower(name)), ",")
 
-    ``requests`` may be the whole log or its backup sample.
-    """
 
-    def tidy_list(name: str):
-        return sorted_text(comma_parts(F.lower(name)), ",")
+def _lower(*names: str) -> dict[str, Column]:
+    return {name: F.lower(name) for name in names}
+
 
-    def lower(*names: str):
-        return {name: F.lower(name) for name in names}
+def _keep(*names: str) -> dict[str, Column]:
+    return {name: F.col(name) for name in names}
 
-    def keep(*names: str):
-        return {name: F.col(name) for name in names}
 
+def enriched_sample(requests: DataFrame, content: DataFrame, lookups: Lookups) -> DataFrame:
+    """The cleaned 1% sample of sold on-demand requests with their content's attributes.
+
+    ``requests`` may be the whole log or its backup sample.
+    """
     columns = {
-        **keep("cd", "hr", "adv_id", "request_id", "break_id", "break_slot_count", "ad_placement", "content_id"),
-        **lower("content_type"),
+        **_keep("cd", "hr", "adv_id", "request_id", "break_id", "break_slot_count", "ad_placement", "content_id"),
+        **_lower("content_type"),
         "content_language": F.lower(language_name(F.col("content_language"), lookups["language"])),
-        **lower("city", "state", "location_cluster", "pincode"),
-        "gender": tidy_list("demo_gender"),
-        "age_bucket": tidy_list("demo_age_range"),
-        **keep("demo_source"),
-        "ibt": tidy_list("ibt"),
-        **lower("device_brand"),
+        **_lower("city", "state", "location_cluster", "pincode"),
+        "gender": _tidy_list("demo_gender"),
+        "age_bucket": _tidy_list("demo_age_range"),
+        **_keep("demo_source"),
+        "ibt": _tidy_list("ibt"),
+        **_lower("device_brand"),
         "device_model": F.lower(F.substring_index("device_model", "%20", 1)),
         "device_carrier": carrier_name(F.col("device_carrier"), lookups.carriers),
-        **lower("device_network_data", "device_platform", "device_os_version", "device_app_version", "user_account_type"),
-        **keep("custom_tags", "user_segment", "show_id"),
-        **lower("genre", "title"),
-        **keep("season_no"),
-        **lower("channel"),
-        **keep("premium"),
+        **_lower("device_network_data", "device_platform", "device_os_version", "device_app_version"),
+        **_lower("user_account_type"),
+        **_keep("custom_tags", "user_segment", "show_id"),
+        **_lower("genre", "title"),
+        **_keep("season_no"),
+        **_lower("channel"),
+        **_keep("premium"),
     }
     nullable = {"cd", "hr", "break_slot_count", "season_no", "premium"}
     return (
@@ -138,7 +141,8 @@ def sampling_errors(requests: DataFrame, placements: Mapping[str, str]) -> DataF
         sold_placements(requests, placements, keep_untyped=False)
         .groupBy("ad_placement", "adv_id")
         .count()
-        .withColumn("user_hash", F.explode(F.array_compact(F.array(user_hash(F.col("adv_id"))))))
+        .withColumn("user_hash", once(user_hash(F.col("adv_id"))))
+        .where(F.isnotnull("user_hash"))
         .groupBy("ad_placement")
         .agg(
             F.sum("count").alias("true_rows"),

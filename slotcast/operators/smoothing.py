@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from slotcast.functions.clock import day_number
-from slotcast.functions.numbers import share_or_zero
+from slotcast.functions.numbers import share_or_zero, sums
+from slotcast.functions.text import json_literal
 from slotcast.operators.cohorts import BlankSpreader
 from slotcast.operators.grouping import rows_of, with_shares
 from slotcast.sources.scratch import collect_bounded, materialize
@@ -25,11 +27,11 @@ def smoothing_weights(days: int, alpha: float) -> list[float]:
     return [(1 - alpha) ** (days - 1 - n) * (alpha if n else 1) for n in range(days)]
 
 
-def _per_day(values: Mapping) -> Column:
-    return F.get(F.lit([float(values[day]) for day in sorted(values)]), day_number(values) - 1)
+def _per_day(values: Mapping[date, float]) -> Column:
+    return F.get(json_literal([values[day] for day in sorted(values)], "array<double>"), day_number(values) - 1)
 
 
-def _day_totals(facts: DataFrame, measures: Mapping[str, Column]) -> list:
+def _day_totals(facts: DataFrame, measures: Mapping[str, Column]) -> list[Row]:
     totals = facts.groupBy("cd").agg(*(F.sum(value).alias(name) for name, value in measures.items()))
     return sorted(collect_bounded(totals, MAX_DAYS, "days"))
 
@@ -54,7 +56,7 @@ def smoothed_shares(
 
     def weighted_share(measure: str) -> Column:
         factors = {day.cd: weight / day[measure] if day[measure] else 0 for day, weight in zip(totals, [*weights, 0])}
-        return F.sum(F.col(measure) * _per_day(factors).cast("double")).alias(measure)
+        return F.sum(F.col(measure) * _per_day(factors)).alias(measure)
 
     folded = facts.where(F.lit(bool(weights))).groupBy(*attributes).agg(*map(weighted_share, spreader.measures))
     return spreader.spread(folded).withColumnsRenamed({name: f"{name}_share" for name in spreader.measures})
@@ -90,10 +92,10 @@ def seed_values(shares: DataFrame, attribute: str, values: Sequence[str], measur
     shares = materialize(shares)
     summary = (
         shares.groupBy(attribute)
-        .agg(*(F.sum(name).alias(name) for name in measures))
+        .agg(*sums(measures))
         .agg(
             F.collect_set(F.when(F.col(attribute).isin(*values), F.col(attribute))).alias("present"),
-            *(F.sum(name).alias(name) for name in measures),
+            *sums(measures),
             *(F.min(F.struct(F.round(name, 9), attribute, name)).alias(f"least_{name}") for name in measures),
         )
         .first()
@@ -116,7 +118,7 @@ def seed_values(shares: DataFrame, attribute: str, values: Sequence[str], measur
         shares.withColumn("_target", F.explode(targets))
         .withColumns({attribute: F.col("_target"), **{name: rescaled(name) for name in measures}})
         .groupBy(*shares.drop(*measures).columns)
-        .agg(*(F.sum(name).alias(name) for name in measures))
+        .agg(*sums(measures))
     )
 
 
@@ -147,8 +149,10 @@ def smoothing_errors(
     totals = {row.cd: row.ad_time for row in _day_totals(rollup, {"ad_time": F.col("ad_time")})}
     scored = list(totals.values())[warm_up:]
     groupings = {"all": attributes, **{name: [name] for name in attributes}}
-    total = _per_day(totals).cast("double")
-    appearance = F.struct(day_number(totals).alias("day"), F.try_divide("ad_time", total).alias("share"), total.alias("total"))
+    total = _per_day(totals)
+    appearance = F.struct(
+        day_number(totals).alias("day"), F.try_divide("ad_time", total).alias("share"), total.alias("total")
+    )
     overlap = F.sum(_predicted_overlap(F.col("history"), F.col("alpha_tenths") / 10, warm_up))
     error = 2 - 2 * F.try_divide(overlap, F.lit(float(sum(scored))))
     return (

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,7 +13,7 @@ from slotcast.functions.text import once, or_blank
 from slotcast.operators.breaks import ANY_PLATFORM
 from slotcast.operators.catalog import MATCH
 from slotcast.operators.concurrency import viewer_counts
-from slotcast.operators.grouping import rows_of, union_all, with_shares
+from slotcast.operators.grouping import compare_distributions, rows_of, union_all, with_shares
 from slotcast.operators.watching import DEVICE_DAY, fill_cohorts, with_own_cohort
 from slotcast.sources.lookups import Lookups
 from slotcast.sources.scratch import materialize
@@ -26,18 +24,19 @@ METRO_PREFIX = "M_"
 _SLICE = 10 * MINUTE
 
 
-def _tagged(events: DataFrame, *columns: str) -> DataFrame:
-    return events.select(*columns, once(delivery_tag(F.col("user_segments"))).alias("tag"))
+def _with_tag(rows: DataFrame) -> DataFrame:
+    """Replace ``user_segments`` by its delivery ``tag``. Like cohorts, it is best done after grouping."""
+    return rows.withColumn("tag", once(delivery_tag(F.col("user_segments")))).drop("user_segments")
 
 
-def _device_tags(events: DataFrame, *columns: str) -> DataFrame:
-    return _tagged(events.where(F.isnotnull("dw_d_id")), *DEVICE_DAY, *columns)
+def _device_segments(events: DataFrame, *columns: str) -> DataFrame:
+    return events.where(F.isnotnull("dw_d_id")).select(*DEVICE_DAY, "user_segments", *columns)
 
 
 def tags_per_device(events: DataFrame) -> DataFrame:
     """Each day's histogram of how many different delivery tags a device had."""
     return (
-        _device_tags(events)
+        _with_tag(_device_segments(events).distinct())
         .groupBy(*DEVICE_DAY)
         .agg(F.count_distinct("tag").alias("tag_count"))
         .groupBy("cd", "tag_count")
@@ -55,7 +54,7 @@ def tag_transitions(events: DataFrame) -> DataFrame:
     """
     in_slice = Window.partitionBy(*DEVICE_DAY, "slice").orderBy("received_at", "after")
     steps = (
-        _device_tags(events, "received_at")
+        _with_tag(_device_segments(events, "received_at"))
         .where(F.isnotnull("tag"))
         .distinct()
         .withColumnRenamed("tag", "after")
@@ -96,20 +95,24 @@ def last_tag_bias(events: DataFrame) -> DataFrame:
 
     # Events are summed first, so a device's window holds one row per tag.
     device_day = Window.partitionBy(*DEVICE_DAY)
-    bases = rows_of({"basis": F.lit("event"), "metro": metro("tag")}, {"basis": F.lit("last"), "metro": metro("last_tag")})
+    bases = rows_of(
+        {"basis": F.lit("event"), "metro": metro("tag")},
+        {"basis": F.lit("last"), "metro": metro("last_tag")},
+    )
+    tallies = (*sums(["events"]), sum_or_zero("watch_time").alias("watch_time"), F.max("seen").alias("seen"))
     metros = materialize(
-        _device_tags(events, "received_at", "watch_time")
+        _device_segments(events, "received_at", "watch_time")
+        .withColumns({"events": F.lit(1), "seen": F.col("received_at")})
+        .groupBy(*DEVICE_DAY, "user_segments")
+        .agg(*tallies)
+        .transform(_with_tag)
         .where(F.isnotnull("tag"))
         .groupBy(*DEVICE_DAY, "tag")
-        .agg(
-            F.count("*").alias("events"),
-            sum_or_zero("watch_time").alias("watch_time"),
-            F.max("received_at").alias("last_seen"),
-        )
+        .agg(*tallies)
         .withColumns(
             {
                 "tags": F.count("*").over(device_day),
-                "last_tag": F.max(F.struct("last_seen", "tag")).over(device_day)["tag"],
+                "last_tag": F.max(F.struct("seen", "tag")).over(device_day)["tag"],
             }
         )
         .where(F.col("tags") >= 2)
@@ -120,31 +123,14 @@ def last_tag_bias(events: DataFrame) -> DataFrame:
     return with_shares(metros, {"event_share": "events", "time_share": "watch_time"}, ["basis"])
 
 
-def compare_distributions(left: DataFrame, right: DataFrame, by: Sequence[str], item: str) -> DataFrame:
-    """Per group with ``weight`` on both sides: the cosine and the gaps between the items' shares."""
-    weights = materialize(
-        union_all(left.withColumnRenamed("weight", "left"), right.withColumnRenamed("weight", "right"))
-        .groupBy(*by, item)
-        .agg(sum_or_zero("left").alias("left"), sum_or_zero("right").alias("right"))
-    )
-    p, q = F.col("p"), F.col("q")
-    return (
-        with_shares(weights, {"p": "left", "q": "right"}, by)
-        .dropna(subset=["p", "q"])
-        .groupBy(*by)
-        .agg(
-            F.count("*").alias("items"),
-            F.try_divide(F.sum(p * q), F.sqrt(F.sum(p * p) * F.sum(q * q))).alias("cosine"),
-            F.max(F.abs(p - q)).alias("max_gap"),
-            F.sum(F.abs(p - q)).alias("total_gap"),
-        )
-    )
-
-
 def audience_mix_agreement(events: DataFrame, samples: DataFrame) -> DataFrame:
     """Compare each match's delivery tags by watch time with its tags by concurrent viewers."""
-    watched = _tagged(events.where(is_positive(F.col("watch_time"))), *MATCH, "watch_time").select(
-        *MATCH, or_blank("tag").alias("tag"), F.col("watch_time").alias("weight")
+    watched = (
+        events.where(is_positive(F.col("watch_time")))
+        .groupBy(*MATCH, "user_segments")
+        .agg(F.sum("watch_time").alias("weight"))
+        .transform(_with_tag)
+        .fillna("", "tag")
     )
     counted = (
         viewer_counts(samples)
@@ -156,14 +142,14 @@ def audience_mix_agreement(events: DataFrame, samples: DataFrame) -> DataFrame:
 
 def coverage(events: DataFrame, requests: DataFrame, playout_log: DataFrame, lookups: Lookups) -> DataFrame:
     """Each day's devices without tags or a social class, and breaks without a platform."""
-    own = with_own_cohort(events.where(F.isnotnull("dw_d_id")).select(*DEVICE_DAY, "user_segments"), lookups)
+    own = with_own_cohort(_device_segments(events).distinct(), lookups)
     checks = {
         "event_tags": F.col("origin") == "event",
         "any_tags": or_blank("cohort") != "",
         "social_class": social_class(cohort_tags("cohort")) != "",
     }
     devices = (
-        fill_cohorts(own.distinct(), requests, lookups)
+        fill_cohorts(own, requests, lookups)
         .groupBy(*DEVICE_DAY)
         .agg(*(F.bool_or(passes).alias(name) for name, passes in checks.items()))
         .groupBy("cd")
@@ -183,9 +169,9 @@ def gender_crosstab(events: DataFrame, accounts: DataFrame, lookups: Lookups) ->
         profile_id("pid").alias("dw_p_id"), or_blank(F.lower(F.trim("gender"))).alias("declared")
     ).distinct()
     return (
-        with_own_cohort(events.select("dw_p_id", "user_segments"), lookups)
+        with_own_cohort(events.groupBy("dw_p_id", "user_segments").count(), lookups)
         .groupBy("dw_p_id", tagged_gender(cohort_tags("cohort")).alias("tagged"))
-        .count()
+        .agg(*sums(["count"]))
         .join(declared, "dw_p_id")
         .groupBy("declared", "tagged")
         .agg(F.sum("count").alias("events"), F.count("*").alias("profiles"))

@@ -36,11 +36,12 @@ def with_learned_estimates(
     """
     engagement = predictions.groupBy(*BOOKING).pivot("label", list(LABELS)).agg(F.max("estimate"))
     seasons = tournament_viewers(features, viewers)
+    all_days = {name: overall(viewers, F.avg(series)) for name, series in DAILY_VIEWERS.items()}
     return (
         bookings.join(engagement, BOOKING, "left")
         .fillna(0.0, list(LABELS))
         .join(seasons, F.col("season_name").eqNullSafe(F.col("tournament")), "left")
-        .withColumns({name: F.coalesce(name, overall(viewers, F.avg(series)), F.lit(0.0)) for name, series in DAILY_VIEWERS.items()})
+        .withColumns({name: F.coalesce(name, mean, F.lit(0.0)) for name, mean in all_days.items()})
         .drop("tournament", "match_days")
     )
 
@@ -53,6 +54,7 @@ def with_totals(estimated: DataFrame, retention: float = 1.0, uplift: float = 1.
     start sessions as subscribers do.
     """
     free, sub = F.col("free_viewers"), F.col("sub_viewers")
+    minutes = F.col("free_minutes") + F.col("sub_minutes")
     free_sessions = F.when(F.col("tournament_type") == "avod", F.col("preroll_sub_sessions")).otherwise(
         F.col("preroll_free_sessions")
     )
@@ -74,7 +76,7 @@ def with_totals(estimated: DataFrame, retention: float = 1.0, uplift: float = 1.
                 "sub_minutes": sub * F.col("watch_time_per_subscriber_per_match"),
             }
         )
-        .withColumn("concurrency", F.try_divide(F.col("free_minutes") + F.col("sub_minutes"), "estimated_match_duration"))
+        .withColumn("concurrency", F.try_divide(minutes, "estimated_match_duration"))
         .withColumns(
             {
                 "inventory": whole(F.col("concurrency") * retention * F.col("break_seconds") / SLOT_SECONDS),

@@ -14,8 +14,10 @@ from slotcast.functions.tags import event_cohort, request_cohort
 from slotcast.functions.text import by_longest_prefix, language_name, lowered, once
 from slotcast.operators.catalog import MATCH
 from slotcast.sources.lookups import Lookups
+from slotcast.sources.scratch import materialize
 
-DEVICE_DAY = ["cd", "dw_d_id"]
+# The device comes first because sorts compare their leading key fastest, and it has the fewest ties.
+DEVICE_DAY = ["dw_d_id", "cd"]
 
 # What players report when they do not know the feed, and the two feeds such viewing is split over.
 PLACEHOLDER_LANGUAGES = ("", "na", "unknown language")
@@ -64,7 +66,11 @@ def billed_spans(events: DataFrame) -> DataFrame:
 
 
 def with_own_cohort(events: DataFrame, lookups: Lookups) -> DataFrame:
-    """Replace ``user_segments`` by the ``cohort`` in it, null if there is none."""
+    """Replace ``user_segments`` by the ``cohort`` in it, null if there is none.
+
+    Parsing JSON costs far more than anything else done to an event, and a device sends the same
+    text again and again. Where the result is summed anyway, group by the text first.
+    """
     cohort = event_cohort(F.col("user_segments"), lookups["price_tag"])
     return events.withColumn("cohort", once(cohort)).drop("user_segments")
 
@@ -72,29 +78,32 @@ def with_own_cohort(events: DataFrame, lookups: Lookups) -> DataFrame:
 def fill_cohorts(rows: DataFrame, requests: DataFrame, lookups: Lookups) -> DataFrame:
     """Give rows without a ``cohort`` that of their device's best-tagged ad request of the day.
 
-    Adds ``origin``: ``event``, ``ad_request`` or ``none``.
+    Adds ``origin``: ``event``, ``ad_request`` or ``none``. Rows with nothing to look up join under
+    a scattered key that matches nothing, so null and shared device ids do not pile up in one task.
     """
+    device_day = F.concat("dw_d_id", F.lit("@"), F.unix_date("cd").cast("string"))
     longest = F.max(F.struct(F.length("user_segment"), "user_segment"))["user_segment"]
     fallback = (
         requests.where(F.isnotnull("dw_d_id") & F.isnotnull("user_segment"))
-        .groupBy(*DEVICE_DAY)
+        .groupBy(device_day.alias("_key"))
         .agg(longest.alias("_segment"))
     )
+    key = F.coalesce(F.when(F.isnull("cohort"), device_day), F.hash(*rows.columns).cast("string"))
     borrowed = request_cohort(F.col("_segment"), lookups["tag_code"], lookups["price_tag"])
     origin = F.when(F.isnotnull("cohort"), "event").when(F.isnotnull("_segment"), "ad_request").otherwise("none")
     return (
-        rows.join(fallback, DEVICE_DAY, "left")
+        rows.withColumn("_key", key)
+        .join(fallback, "_key", "left")
         .withColumns({"origin": origin, "cohort": F.coalesce("cohort", borrowed)})
-        .drop("_segment")
+        .drop("_key", "_segment")
     )
 
 
 def event_cohorts(events: DataFrame, requests: DataFrame, lookups: Lookups) -> DataFrame:
     """Every event's cohort and its origin. Only the few untagged events are shuffled."""
-    own = with_own_cohort(events.select(*DEVICE_DAY, "content_id", "user_segments"), lookups)
-    needs_fallback = F.isnull("cohort") & F.isnotnull("dw_d_id")
-    settled = own.where(~needs_fallback).withColumn("origin", F.nvl2("cohort", F.lit("event"), F.lit("none")))
-    return settled.unionByName(fill_cohorts(own.where(needs_fallback), requests, lookups))
+    own = materialize(with_own_cohort(events.select("cd", "dw_d_id", "content_id", "user_segments"), lookups))
+    tagged = own.where(F.isnotnull("cohort")).withColumn("origin", F.lit("event"))
+    return tagged.unionByName(fill_cohorts(own.where(F.isnull("cohort")), requests, lookups))
 
 
 def observed_feeds(events: DataFrame, languages: Mapping[str, str]) -> DataFrame:
@@ -107,9 +116,12 @@ def observed_feeds(events: DataFrame, languages: Mapping[str, str]) -> DataFrame
     named = F.transform(listed, lambda part: by_longest_prefix(F.trim(part), languages))
     repaired = F.when(platform.endswith("ndroid"), "android").when(platform == "mb", "mobile").otherwise(platform)
     return (
-        spellings.select(*MATCH, F.explode(named).alias("languages"), repaired.alias("platforms"))
+        spellings.select(*MATCH, F.explode(named).alias("language"), repaired.alias("platform"))
         .groupBy(*MATCH)
-        .agg(*(F.sort_array(F.array_remove(F.collect_set(name), "")).alias(name) for name in ("languages", "platforms")))
+        .agg(
+            F.sort_array(F.array_remove(F.collect_set("language"), "")).alias("languages"),
+            F.sort_array(F.array_remove(F.collect_set("platform"), "")).alias("platforms"),
+        )
     )
 
 

@@ -28,7 +28,8 @@ def watch_event_archive(
         distinct_days(run.read("watch_events")),
         lambda days: watching.archive_sample(run.read("watch_events", days), columns),
     )
-    return watching.archive_totals(conform(archive, "cd date, hr int, suffix string, dw_p_id string, watch_time double"))
+    counted = conform(archive, "cd date, hr int, suffix string, dw_p_id string, watch_time double")
+    return watching.archive_totals(counted)
 
 
 def daily_watch_conversion(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotcast.models import backtests, baselines, series
-from slotcast.operators import accounts, audience, bookings, segments
+from slotcast.operators import accounts, audience, bookings, segments, training
 from slotcast.plans.run import Run
 from slotcast.settings import DEFAULTS, Settings
 from slotcast.sources.warehouse import distinct_days
@@ -15,7 +15,7 @@ VIEWER_SERIES = ["vv", "sub_vv", "free_vv"]
 USAGE_MATCH_DAYS = 5
 
 
-def past_viewing(run: Run) -> DataFrame:
+def _past_viewing(run: Run) -> DataFrame:
     return run.read("daily_watch").where(F.col("cd") < run.settings.run_date)
 
 
@@ -34,11 +34,11 @@ def store_daily_viewers(run: Run) -> DataFrame:
     """Extend the previous snapshot by the days after its last one."""
 
     def extended() -> DataFrame:
-        previous = run.previous_snapshot("daily_viewers")
+        previous = run.snapshot_before("daily_viewers", run.settings.run_date)
         counted = [] if previous is None else distinct_days(previous, "ds")
         if not counted:
-            return audience.viewers_per_day(past_viewing(run))
-        return previous.unionByName(audience.viewers_per_day(past_viewing(run).where(F.col("cd") > counted[-1])))
+            return audience.viewers_per_day(_past_viewing(run))
+        return previous.unionByName(audience.viewers_per_day(_past_viewing(run).where(F.col("cd") > counted[-1])))
 
     return run.snapshot("daily_viewers", extended)
 
@@ -84,10 +84,17 @@ def masked_viewer_backtest(spark: SparkSession, data_dir: str, settings: Setting
         .agg(F.min("match_date").alias("first_date"), F.max("match_date").alias("last_date"))
         .where(F.col("last_date") < settings.run_date)
     )
-    history = audience.viewers_per_day(past_viewing(run)).select("ds", F.col("vv").alias("y"))
+    history = audience.viewers_per_day(_past_viewing(run)).select("ds", F.col("vv").alias("y"))
     return backtests.masked_periods(history, seasons, run.day_effects, series.VIEWERS)
 
 
+def tournament_daily_viewers(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Average the daily viewers over each season's match days; watch rates are parts of these."""
+    run = Run(spark, data_dir, settings)
+    matches = run.bookings.withColumnRenamed("season_name", "tournament")
+    return training.tournament_viewers(matches, audience.viewers_per_day(_past_viewing(run)))
+
+
 def match_audience(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Count each match's free viewers and subscribers, and how long they watched on average."""
     return audience.audience_per_match(Run(spark, data_dir, settings).match_rows("daily_watch"))
@@ -102,7 +109,8 @@ def audience_funnel(spark: SparkSession, data_dir: str, settings: Settings = DEF
 def viewer_uplift(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Restate daily viewers as if everyone had the free access that one carrier's customers have."""
     run = Run(spark, data_dir, settings)
-    return audience.free_access_uplift(past_viewing(run), run.read("ad_requests"), run.matches, settings.control_carrier)
+    requests = run.read("ad_requests")
+    return audience.free_access_uplift(_past_viewing(run), requests, run.matches, settings.control_carrier)
 
 
 def watch_time_summary(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from slotcast.functions.clock import on_days
 from slotcast.functions.numbers import sum_or_zero
-from slotcast.operators import samples, totals
+from slotcast.operators import evaluation, features, samples, totals
 from slotcast.operators.bookings import BOOKING
 from slotcast.operators.grouping import union_all
 from slotcast.plans import audience, engagement, forecasts, matches, midroll, on_demand, preroll
@@ -18,7 +18,7 @@ from slotcast.settings import DEFAULTS, Settings
 
 def _learned_totals(run: Run) -> DataFrame:
     """From viewer counts and new labels through the models to the stored forecast per match."""
-    viewers, features = in_parallel(
+    viewers, _ = in_parallel(
         run.spark, [lambda: audience.store_daily_viewers(run), lambda: matches.store_features(run)]
     )
 
@@ -32,10 +32,20 @@ def _learned_totals(run: Run) -> DataFrame:
         return engagement.store_predictions(run)
 
     estimates = in_parallel(run.spark, [predictions, viewer_series])
-    estimated = totals.with_learned_estimates(run.bookings.where("should_update"), features, *estimates)
+    estimated = totals.with_learned_estimates(run.bookings.where("should_update"), run.features, *estimates)
     return forecasts.store_totals(run, "match_totals", forecasts.with_totals(run, estimated), publish=True)
 
 
+def _store_monitors(run: Run) -> None:
+    """Store what a person should look at: unseen values, jumps since the last forecast, and new results."""
+    run_date = run.settings.run_date
+    runs = run.warehouse.snapshots("match_totals").history(run_date).withColumnRenamed("run", "run_date")
+    played = run.warehouse.snapshots("new_training_matches").read(run_date)
+    run.snapshot("unseen_value_alerts", features.unseen_values(run.upcoming, run.training))
+    run.snapshot("drift_alerts", evaluation.drift_alerts(runs).where(F.col("run_date") == run_date))
+    run.snapshot("new_match_scorecard", evaluation.scorecard(played, runs), publish=True)
+
+
 def live_daily_run(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Run the live-sports day from bookings and logs to the published forecast per match and cohort.
 
@@ -48,10 +58,15 @@ def live_daily_run(spark: SparkSession, data_dir: str, settings: Settings = DEFA
     match_totals, shares, _ = in_parallel(
         spark, [lambda: _learned_totals(run), lambda: midroll.store_shares(run), lambda: preroll.store_facts(run)]
     )
-    allocated = (
-        midroll.store_allocation(run, "midroll_allocation", match_totals, shares, publish=True)
-        .groupBy(*BOOKING)
-        .agg(F.sum("inventory").alias("allocated_inventory"), F.sum("reach").alias("allocated_reach"))
+    allocation, _ = in_parallel(
+        spark,
+        [
+            lambda: midroll.store_allocation(run, "midroll_allocation", match_totals, shares, publish=True),
+            lambda: _store_monitors(run),
+        ],
+    )
+    allocated = allocation.groupBy(*BOOKING).agg(
+        F.sum("inventory").alias("allocated_inventory"), F.sum("reach").alias("allocated_reach")
     )
     summary = match_totals.select(
         *BOOKING,

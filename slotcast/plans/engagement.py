@@ -44,7 +44,7 @@ def label_matches(run: Run, known: DataFrame, viewers: DataFrame) -> DataFrame:
 
 def store_training(run: Run, viewers: DataFrame) -> DataFrame:
     """Write the previous training rows plus the new ones as this run's snapshot; return the new ones."""
-    previous = run.training
+    previous = run.training_before(run.settings.run_date)
     new_rows = run.snapshot("new_training_matches", lambda: label_matches(run, previous, viewers))
     run.training = run.snapshot("training_matches", previous.unionByName(new_rows.select(previous.columns)))
     return new_rows
@@ -113,6 +113,11 @@ def tree_model_search(
     return trees.search(Run(spark, data_dir, settings).training, grid)
 
 
+def forest_model_search(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Run the same search over random forests, to see whether boosting is the better choice."""
+    return trees.search(Run(spark, data_dir, settings).training, trees.FOREST_GRID).drop("learning_rate")
+
+
 def residual_bias(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Measure the watch time by which each tournament beat its fitted figures, to add to its forecasts."""
     return baselines.watch_time_bias(Run(spark, data_dir, settings).training)

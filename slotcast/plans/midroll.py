@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from slotcast.functions.identity import in_quarter_sample
 from slotcast.operators import allocation, cohorts, concentration, delivery, segments, smoothing
 from slotcast.operators.catalog import of_matches
 from slotcast.operators.cohorts import COHORT, MEASURES, SPREAD_ATTRIBUTES, BlankSpreader
@@ -14,6 +17,7 @@ from slotcast.plans.broadcast import store_playout_rejects
 from slotcast.plans.delivery import device_seconds
 from slotcast.plans.forecasts import upcoming_totals
 from slotcast.plans.run import Days, Run
+from slotcast.session import in_parallel
 from slotcast.settings import DEFAULTS, Settings
 from slotcast.sources.messages import MessageSink, folder_sink
 from slotcast.sources.scratch import materialize
@@ -21,26 +25,36 @@ from slotcast.sources.warehouse import distinct_days
 
 HISTORY_MATCH_DAYS = 30
 SHARES = ("ad_time_share", "reach_share")
+ALLOCATION_KEY = ("match_id", *COHORT, "custom_cohort")
 
 
-def _device_delivery(run: Run, days: Days = None) -> DataFrame:
+def _device_delivery(run: Run, days: Days, sampled: bool = False) -> DataFrame:
+    events = run.read("watch_events", days)
+    if sampled:
+        events = events.where(in_quarter_sample("dw_p_id"))
     breaks = of_matches(run.breaks(days), run.focal_matches)
-    return delivery.device_delivery(run.read("watch_events", days), breaks, run.read("ad_requests", days), run.lookups)
+    return delivery.device_delivery(events, breaks, run.read("ad_requests", days), run.lookups)
+
+
+def _measure(run: Run, days: Days) -> DataFrame:
+    return delivery.cohort_facts(_device_delivery(run, days, run.settings.sample_cohort_facts))
 
 
 def store_facts(run: Run) -> DataFrame:
     """Measure the focal match days that the facts table lacks, and return all of it."""
-    store_playout_rejects(run)
-    return run.daily("midroll_cohort_facts").fill(
-        distinct_days(run.focal_matches), lambda days: delivery.cohort_facts(_device_delivery(run, days))
-    )
+
+    def fill() -> DataFrame:
+        return run.daily("midroll_cohort_facts").fill(distinct_days(run.focal_matches), partial(_measure, run))
+
+    stored, _ = in_parallel(run.spark, [fill, partial(store_playout_rejects, run)])
+    return stored
 
 
 def facts(run: Run) -> DataFrame:
     """The cohort facts for an analysis: the kept table if there is an output folder, else a scratch one."""
     if run.settings.output_dir:
         return store_facts(run)
-    return materialize(delivery.cohort_facts(_device_delivery(run, distinct_days(run.focal_matches))))
+    return materialize(_measure(run, distinct_days(run.focal_matches)))
 
 
 def _rollup(run: Run) -> DataFrame:
@@ -54,11 +68,14 @@ def _recent_rollup(run: Run) -> tuple[DataFrame, BlankSpreader]:
 
 
 def store_shares(run: Run) -> DataFrame:
-    def shares() -> DataFrame:
+    def regular_shares() -> DataFrame:
         rollup, spreader = _recent_rollup(run)
         smoothed = smoothing.smoothed_shares(rollup, COHORT, spreader)
-        seeded = smoothing.seed_values(smoothed, "language", smoothing.PLANNED_LANGUAGES, SHARES)
-        return segments.split_by_custom_audience(seeded, store_audience_usage(run), SHARES[0])
+        return smoothing.seed_values(smoothed, "language", smoothing.PLANNED_LANGUAGES, SHARES)
+
+    def shares() -> DataFrame:
+        regular, usage = in_parallel(run.spark, [regular_shares, lambda: store_audience_usage(run)])
+        return segments.split_by_custom_audience(regular, usage, SHARES[0])
 
     return run.snapshot("midroll_cohort_shares", shares)
 
@@ -68,8 +85,7 @@ def store_allocation(run: Run, name: str, totals: DataFrame, shares: DataFrame,
 
     def allocated() -> DataFrame:
         rows = allocation.allocate(allocation.best_booking_per_match(totals), shares, "MIDROLL", SHARES[0])
-        key = ["match_id", *COHORT, "custom_cohort"]
-        return rows.select(*key, *rows.drop(*key).columns)
+        return rows.select(*ALLOCATION_KEY, *rows.drop(*ALLOCATION_KEY).columns)
 
     if totals.isEmpty() and not run.was_attempted(name):
         return allocated()
@@ -77,7 +93,8 @@ def store_allocation(run: Run, name: str, totals: DataFrame, shares: DataFrame,
 
 
 def _baseline_allocation(run: Run) -> DataFrame:
-    return store_allocation(run, "baseline_midroll_allocation", materialize(upcoming_totals(run)), store_shares(run))
+    totals, shares = in_parallel(run.spark, [lambda: materialize(upcoming_totals(run)), lambda: store_shares(run)])
+    return store_allocation(run, "baseline_midroll_allocation", totals, shares)
 
 
 def midroll_cohort_facts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -113,7 +130,7 @@ def forecast_messages(
     run = Run(spark, data_dir, settings)
     rows = allocation.with_messages(_baseline_allocation(run), version=settings.run_date.isoformat())
     deliver = sink or folder_sink(str(run.warehouse.snapshots("forecast_messages").location(settings.run_date)))
-    deliver(rows.select(F.concat_ws("|", "match_id", *COHORT, "custom_cohort").alias("key"), F.col("message").alias("value")))
+    deliver(rows.select(F.concat_ws("|", *ALLOCATION_KEY).alias("key"), F.col("message").alias("value")))
     return rows.drop("tournament_id", "season_id", "request_id", "ad_placement")
 
 
@@ -129,6 +146,17 @@ def reach_overcount_audit(spark: SparkSession, data_dir: str, settings: Settings
     return delivery.reach_overcount(_device_delivery(run, days), delivery.match_totals(device_seconds(run, days)))
 
 
+def quarter_sample_audit(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Show per day and attribute how far ad time shares would move if only a quarter of profiles were measured."""
+    run = Run(spark, data_dir, settings)
+    days = distinct_days(run.focal_matches)
+    whole, sample = (
+        cohorts.roll_up(delivery.cohort_facts(_device_delivery(run, days, sampled)), run.lookups)
+        for sampled in (False, True)
+    )
+    return cohorts.attribute_share_gaps(whole, sample)
+
+
 def collapsed_cohorts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Regroup all delivery into the few cohorts that are large enough to sell."""
     run = Run(spark, data_dir, settings)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from datetime import date
 from functools import cache
 
@@ -18,6 +18,8 @@ from slotcast.settings import DEFAULTS, Settings
 from slotcast.sources.scratch import materialize
 from slotcast.sources.warehouse import distinct_days
 
+YOUNG_ADULT_MIDROLL = {"adPlacement": ("MIDROLL",), "ageBucket": ("18-24", "25-34")}
+
 
 def request_days(run: Run) -> list[date]:
     return distinct_days(run.read("ad_requests"))
@@ -41,7 +43,8 @@ def _as_history(inventory: DataFrame) -> DataFrame:
 
 
 def store_content(run: Run) -> DataFrame:
-    return run.warehouse.replace("content_catalog", _content(run))
+    """Replace the catalog. The copy under the run date lets a resumed run go on with the same one."""
+    return run.snapshot("content_catalog_used", lambda: run.warehouse.replace("content_catalog", _content(run)))
 
 
 def store_backup(run: Run, days: Collection[date]) -> DataFrame:
@@ -135,6 +138,17 @@ def targeting_index(spark: SparkSession, data_dir: str, settings: Settings = DEF
     return targeting.tag_volumes(*store_index(run, request_days(run), _compact(run)))
 
 
+def targeted_inventory(
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    wanted: Mapping[str, Collection[str]] = YOUNG_ADULT_MIDROLL,
+) -> DataFrame:
+    """Estimate from the index the daily users, breaks and slots that one campaign's targeting would get."""
+    run = Run(spark, data_dir, settings)
+    return targeting.search(*store_index(run, request_days(run), _compact(run)), wanted)
+
+
 def targeting_availability(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Estimate the on-demand inventory of every combination of placement, gender, age and interest."""
     compact = _compact(Run(spark, data_dir, settings))

@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Collection, Sequence
-from datetime import date
+from datetime import date, timedelta
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slotcast.functions.clock import parse_date
+from slotcast.functions.clock import on_days, parse_date
 from slotcast.models.series import day_effects
 from slotcast.operators import bookings, breaks, catalog, features
 from slotcast.session import tune
@@ -34,6 +34,8 @@ class Run:
         self.settings = settings
         self.resume = resume
         self.inputs = Inputs(spark, str(data_dir), settings.sources)
+        root = StoragePath(spark, settings.output_dir) if settings.output_dir else scratch_folder(spark)
+        self.warehouse = Warehouse(root, settings.report_database)
 
     def read(self, name: str, days: Days = None) -> DataFrame:
         return self.inputs.read(name, days)
@@ -42,12 +44,6 @@ class Run:
         """The rows of a log that belong to catalog matches."""
         return catalog.of_matches(self.read(name, days), self.matches)
 
-    @cached_property
-    def warehouse(self) -> Warehouse:
-        folder = self.settings.output_dir
-        root = StoragePath(self.spark, folder) if folder else scratch_folder(self.spark)
-        return Warehouse(root, self.settings.report_database)
-
     def daily(self, name: str, subpartitions: Sequence[str] = ()) -> DailyTable:
         return self.warehouse.daily(name, subpartitions, open_from=self.settings.run_date)
 
@@ -78,11 +74,11 @@ class Run:
         """Whether this run date has a snapshot of the table, complete or not."""
         return self.warehouse.snapshots(name).location(self.settings.run_date).exists()
 
-    def previous_snapshot(self, name: str) -> DataFrame | None:
-        """The last complete snapshot of a table before the run date."""
+    def snapshot_before(self, name: str, day: date) -> DataFrame | None:
+        """The last complete snapshot of a table before a day."""
         table = self.warehouse.snapshots(name)
-        day = table.latest_before(self.settings.run_date)
-        return table.read(day) if day else None
+        latest = table.latest_before(day)
+        return table.read(latest) if latest else None
 
     @cached_property
     def lookups(self) -> Lookups:
@@ -104,14 +100,21 @@ class Run:
     def seasons(self) -> DataFrame:
         return catalog.match_keys(self.catalog, "season")
 
+    @cached_property
+    def _all_breaks(self) -> DataFrame:
+        return breaks.feed_breaks(self.read("playout_log"), self.settings.utc_offset)
+
     def breaks(self, days: Days = None) -> DataFrame:
-        return breaks.feed_breaks(self.read("playout_log", days), self.settings.utc_offset)
+        return self._all_breaks if days is None else self._all_breaks.where(on_days(days))
+
+    def training_before(self, day: date) -> DataFrame:
+        """The training table as the last run before a day left it; the input table if there was none."""
+        stored = self.snapshot_before("training_matches", day)
+        return self.read("training_matches") if stored is None else stored
 
     @cached_property
     def training(self) -> DataFrame:
-        """The training table as the previous run left it, or the input table before the first run."""
-        previous = self.previous_snapshot("training_matches") if self.settings.output_dir else None
-        return self.read("training_matches") if previous is None else previous
+        return self.training_before(self.settings.run_date + timedelta(days=1))
 
     @cached_property
     def booking_history(self) -> DataFrame:

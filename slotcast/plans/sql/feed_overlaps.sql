@@ -1,6 +1,6 @@
 -- Every overlap of a focal match's report with a break of its feed.
 SELECT e.cd, e.content_id, b.playout_id, e.language, e.platform, e.country, e.city, e.state,
-    coalesce(own.cohort, borrowed.cohort) AS cohort, e.dw_d_id,
+    coalesce(own.cohort, borrowed.cohort) AS cohort, e.dw_d_id, e.dw_p_id,
     least(end_s, break_end) - greatest(start_s, break_start) AS seconds
 FROM watched_spans e
 JOIN catalog_matches m ON m.cd = e.cd AND m.content_id = e.content_id AND m.focal

@@ -11,6 +11,12 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
+# In local mode one JVM does all the work, so it needs more than Spark's default heap.
+_LOCAL_JVM = {
+    "spark.driver.memory": "6g",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+}
+
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session for the jobs. Leave ``master`` unset under ``spark-submit``."""
@@ -19,6 +25,9 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.session.timeZone": "UTC",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.sql.artifact.isolation.enabled": "false",
+        **(_LOCAL_JVM if master and master.startswith("local") else {}),
         **(conf or {}),
     }
     builder = SparkSession.builder.appName("slotcast").config(map=options)

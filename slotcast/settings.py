@@ -38,6 +38,8 @@ class Settings:
         control_carrier: The carrier whose customers already watch for free.
         retention: Part of the audience that stays through a break.
         viewer_uplift: Factor on the daily viewers behind a match forecast.
+        sample_cohort_facts: Measure mid-roll cohorts on a quarter of the profiles. The facts are
+            not scaled back up, which is enough where only their shares are used.
         files_per_batch: The most input files that a streaming job takes into one batch.
         poll_interval: How often a streaming job looks for new files, such as ``"1 minute"``.
             Without one, it stops once it has caught up.
@@ -55,6 +57,7 @@ class Settings:
     control_carrier: str = "zuvo"
     retention: float = 1.0
     viewer_uplift: float = 1.0
+    sample_cohort_facts: bool = False
     files_per_batch: int = 1000
     poll_interval: str | None = None
 

@@ -56,9 +56,14 @@ def _positional(schema: StructType) -> StructType:
     return StructType([StructField(f"_col{n}", column.dataType) for n, column in enumerate(schema)])
 
 
+def _named(name: str) -> Column:
+    """A column by its literal name; report headings come from data and may hold dots or backticks."""
+    return F.col(f"`{name.replace('`', '``')}`")
+
+
 def _edit_text(rows: DataFrame, edit: Callable[[Column], Column]) -> DataFrame:
     names = [column.name for column in rows.schema if column.dataType == StringType()]
-    return rows.withColumns({name: edit(F.col(name)) for name in names})
+    return rows.withColumns({name: edit(_named(name)) for name in names})
 
 
 def _escape_null_marker(text: Column) -> Column:

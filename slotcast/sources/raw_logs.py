@@ -29,7 +29,11 @@ def _column_name(header: str) -> str:
 def read_whole_files(spark: SparkSession, folder: str) -> DataFrame:
     """One row per CSV file below a folder: ``file_path`` as ``DAY/NAME.csv`` and its bytes."""
     files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.csv")
-    return files.select(_day_and_file(F.col("path")).alias("file_path"), F.col("content").alias("body"))
+    file_path = _day_and_file(F.col("path")).alias("file_path")
+    # A scan passes over empty files, so they are taken from Spark's listing.
+    listed = spark.createDataFrame([(unquote(uri),) for uri in files.inputFiles()], "path string")
+    empty = listed.select(file_path).subtract(files.select(file_path)).withColumn("body", F.lit(b""))
+    return files.select(file_path, F.col("content").alias("body")).unionByName(empty)
 
 
 def read_csv_by_header(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:

@@ -84,6 +84,12 @@ class SnapshotTable:
         location = str(self.location(run_date))
         return read_table(self.folder.spark, location, self.schema(run_date), self.format_name)
 
+    def history(self, run_date: date) -> DataFrame:
+        """A run's snapshot together with all complete earlier ones, told apart by the column ``run``."""
+        runs = [day for day in _partition_days(self.folder, "run") if day <= run_date and self.is_complete(day)]
+        schema = self.schema(run_date).add("run", "date")
+        return read_table(self.folder.spark, str(self.folder), schema, self.format_name).where(on_days(runs, "run"))
+
 
 @dataclass(frozen=True)
 class DailyTable:

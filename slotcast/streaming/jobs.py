@@ -87,7 +87,8 @@ def stream_placement_inventory(spark: SparkSession, data_dir: str, settings: Set
         )
 
     requests = _stream(run, "ad_requests").select(*placements.RAW_GROUP, "break_id")
-    return keep_current(requests, folder, changes, _adding(["cd", "ad_placement"], ["inventory"]), settings.poll_interval)
+    merge = _adding(["cd", "ad_placement"], ["inventory"])
+    return keep_current(requests, folder, changes, merge, settings.poll_interval)
 
 
 def stream_booking_upsert(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -96,10 +97,12 @@ def stream_booking_upsert(spark: SparkSession, data_dir: str, settings: Settings
     folder = run.warehouse.root / "stream_bookings"
 
     def changes(requests: DataFrame, batch_id: int) -> DataFrame:
-        write_table(bookings.rejected_requests(requests), str(folder / "rejects" / f"batch={batch_id}"), mode="overwrite")
+        rejects = folder / "rejects" / f"batch={batch_id}"
+        write_table(bookings.rejected_requests(requests), str(rejects), mode="overwrite")
         return bookings.flatten_requests(requests)
 
-    booked = keep_current(_stream(run, "booking_requests"), folder, changes, bookings.latest_bookings, settings.poll_interval)
+    arriving = _stream(run, "booking_requests")
+    booked = keep_current(arriving, folder, changes, bookings.latest_bookings, settings.poll_interval)
     return booked.select(
         *bookings.BOOKING, "fetch_id", "request_date", "match_date", "stage", "team1", "team2", "break_seconds"
     )
