@@ -59,11 +59,8 @@ def funnel(daily_watch: DataFrame, matches: DataFrame, bases: DataFrame) -> Data
     are those with other viewing plus the match's viewers without any, and no row has to be
     repeated per match. ``bases`` has ``ds``, ``registered`` and ``subscribers``.
     """
-    viewing = (
-        daily_watch.join(matches, "cd", "left_semi")
-        .join(matches.withColumn("is_match", F.lit(True)), MATCH, "left")
-        .withColumns({"content_id": F.when(F.col("is_match"), F.col("content_id")), "tier": _tier()})
-    )
+    marked = daily_watch.join(matches.withColumn("is_match", F.lit(True)), MATCH, "left")
+    viewing = marked.withColumns({"content_id": F.when(F.col("is_match"), F.col("content_id")), "tier": _tier()})
     elsewhere = F.isnull("content_id")
     profiles = (
         viewing.select(*MATCH, "tier", "dw_p_id")

@@ -71,7 +71,7 @@ def match_keys(catalog: DataFrame, *extra: str) -> DataFrame:
 
 
 def of_matches(log: DataFrame, matches: DataFrame) -> DataFrame:
-    """The rows of a log that belong to the matches. On a partitioned log, other days are not read."""
+    """The rows of a log that belong to the matches."""
     return log.join(matches.select(*MATCH), MATCH, "left_semi")
 
 

@@ -4,13 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from slotcast.sources.scratch import materialize
 
-def _bin(instant: str) -> Column:
-    clamped = F.least(F.greatest(instant, "_first"), "_last")
-    return F.floor((clamped - F.col("_first")) / F.col("_width"))
+_GRID = ("_first", "_last", "_width")
+
+
+def _binned(rows: DataFrame, start: str, end: str, first_bin: str) -> DataFrame:
+    """One row per ``_bin`` of the grid that an interval touches, each knowing the first of them."""
+    first, last = (f"floor((least(greatest({edge}, _first), _last) - _first) / _width)" for edge in (start, end))
+    return rows.selectExpr("*", f"{first} AS {first_bin}", f"explode(sequence({first}, {last})) AS _bin")
 
 
 def overlap_join(
@@ -26,6 +31,9 @@ def overlap_join(
     spreads over many join keys. Bins widen to keep their number under ``max_bins``, so an interval
     of years costs no more than one of days. A pair is kept only in the bin where its overlap
     begins, which makes the result independent of the bin size.
+
+    The binned breaks are stored first. Spark then knows their size: if they are small it
+    broadcasts them and the spans are never shuffled, otherwise it shuffles both sides.
     """
     keys = list(keys)
     distinct = (
@@ -37,20 +45,16 @@ def overlap_join(
     gridded = distinct.withColumns(
         {"_first": F.min("break_start").over(timeline), "_last": F.max("break_end").over(timeline)}
     ).withColumn("_width", F.greatest(F.lit(min_bin), F.ceil((F.col("_last") - F.col("_first")) / max_bins)))
-    grids = gridded.select(*keys, "_first", "_last", "_width").distinct()
-
-    def binned(rows: DataFrame, start: str, end: str, first_bin: str) -> DataFrame:
-        return rows.select(
-            "*", _bin(start).alias(first_bin), F.explode(F.sequence(_bin(start), _bin(end))).alias("_bin")
-        ).drop("_first", "_last", "_width")
+    break_bins = materialize(_binned(gridded, "break_start", "break_end", "_break_bin"))
+    grids = break_bins.select(*keys, *_GRID).distinct()
 
     in_reach = spans.join(grids, keys).where("start_s < end_s AND start_s < _last AND end_s > _first")
     return (
-        binned(in_reach, "start_s", "end_s", "_span_bin")
-        .join(binned(gridded, "break_start", "break_end", "_break_bin"), [*keys, "_bin"])
+        _binned(in_reach, "start_s", "end_s", "_span_bin")
+        .join(break_bins.drop(*_GRID), [*keys, "_bin"])
         .where("_bin = greatest(_span_bin, _break_bin) AND start_s < break_end AND end_s > break_start")
         .withColumn("overlap", F.least("end_s", "break_end") - F.greatest("start_s", "break_start"))
-        .drop("_bin", "_span_bin", "_break_bin")
+        .drop("_bin", "_span_bin", "_break_bin", *_GRID)
     )
 
 

@@ -56,8 +56,8 @@ def store_viewer_forecast(run: Run, viewers: DataFrame) -> DataFrame:
 
 def store_audience_usage(run: Run) -> DataFrame:
     def usage() -> DataFrame:
-        past_matches = run.catalog.where(F.col("start_date") < run.settings.run_date)
-        viewing = run.read("daily_watch", distinct_days(past_matches, "start_date")[-USAGE_MATCH_DAYS:])
+        past_days = [day for day in run.match_days if day < run.settings.run_date]
+        viewing = run.read("daily_watch", past_days[-USAGE_MATCH_DAYS:])
         requested = run.snapshot("requested_segments", bookings.requested_segments(run.read("booking_requests")))
         return segments.audience_usage(run.read("segment_members"), viewing, requested)
 
@@ -103,7 +103,8 @@ def match_audience(spark: SparkSession, data_dir: str, settings: Settings = DEFA
 def audience_funnel(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Show per match and tier how many users there were, how many came that day and how many watched."""
     run = Run(spark, data_dir, settings)
-    return audience.funnel(run.read("daily_watch"), run.matches, _subscribers(run).join(_registrations(run), "ds"))
+    bases = _subscribers(run).join(_registrations(run), "ds")
+    return audience.funnel(run.read("daily_watch", run.match_days), run.matches, bases)
 
 
 def viewer_uplift(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -11,7 +11,7 @@ from slotcast.settings import DEFAULTS, Settings
 from slotcast.sources.warehouse import distinct_days
 
 
-def device_seconds(run: Run, days: Days = None) -> DataFrame:
+def device_seconds(run: Run, days: Days) -> DataFrame:
     return delivery.device_seconds(run.read("watch_events", days), billed_breaks(run.breaks(days)))
 
 
@@ -46,20 +46,20 @@ def match_inventory(spark: SparkSession, data_dir: str, settings: Settings = DEF
 def multi_feed_inventory(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Measure matches and seasons on three break lists, so that one faulty log does not decide."""
     run = Run(spark, data_dir, settings)
-    return delivery.inventory_under_lists(run.read("watch_events"), run.breaks(), run.seasons)
+    return delivery.inventory_under_lists(run.read("watch_events", run.match_days), run.breaks(), run.seasons)
 
 
 def tournament_reach_rate(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Measure which part of its season's devices each match reached."""
     run = Run(spark, data_dir, settings)
-    return delivery.season_reach_rates(device_seconds(run), run.seasons)
+    return delivery.season_reach_rates(device_seconds(run, run.match_days), run.seasons)
 
 
 def approximate_reach_rollup(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Keep daily device sketches and estimate reach at four levels from them, without rereading events."""
     run = Run(spark, data_dir, settings)
     sketches = run.daily("reach_sketches").fill(
-        distinct_days(run.matches), lambda days: delivery.reach_sketches(run.match_rows("watch_events", days))
+        run.match_days, lambda days: delivery.reach_sketches(run.match_rows("watch_events", days))
     )
     return delivery.rolled_up_reach(sketches, run.seasons)
 
@@ -75,7 +75,7 @@ def concurrency_ad_time(spark: SparkSession, data_dir: str, settings: Settings =
     """Estimate ad time per delivery tag from the servers' viewer counts instead of player reports."""
     run = Run(spark, data_dir, settings)
     return run.daily("concurrency_ad_time").fill(
-        distinct_days(run.matches),
+        run.match_days,
         lambda days: concurrency.ad_time_by_tag(run.match_rows("live_concurrency", days), run.breaks(days)),
     )
 

@@ -21,7 +21,6 @@ from slotcast.session import in_parallel
 from slotcast.settings import DEFAULTS, Settings
 from slotcast.sources.messages import MessageSink, folder_sink
 from slotcast.sources.scratch import materialize
-from slotcast.sources.warehouse import distinct_days
 
 HISTORY_MATCH_DAYS = 30
 SHARES = ("ad_time_share", "reach_share")
@@ -44,7 +43,7 @@ def store_facts(run: Run) -> DataFrame:
     """Measure the focal match days that the facts table lacks, and return all of it."""
 
     def fill() -> DataFrame:
-        return run.daily("midroll_cohort_facts").fill(distinct_days(run.focal_matches), partial(_measure, run))
+        return run.daily("midroll_cohort_facts").fill(run.focal_days, partial(_measure, run))
 
     stored, _ = in_parallel(run.spark, [fill, partial(store_playout_rejects, run)])
     return stored
@@ -54,7 +53,7 @@ def facts(run: Run) -> DataFrame:
     """The cohort facts for an analysis: the kept table if there is an output folder, else a scratch one."""
     if run.settings.output_dir:
         return store_facts(run)
-    return materialize(_measure(run, distinct_days(run.focal_matches)))
+    return materialize(_measure(run, run.focal_days))
 
 
 def _rollup(run: Run) -> DataFrame:
@@ -142,14 +141,14 @@ def smoothing_backtest(spark: SparkSession, data_dir: str, settings: Settings =
 def reach_overcount_audit(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Show by how much adding up cohort reach overstates a match's devices, and check against its label."""
     run = Run(spark, data_dir, settings)
-    days = distinct_days(run.focal_matches)
+    days = run.focal_days
     return delivery.reach_overcount(_device_delivery(run, days), delivery.match_totals(device_seconds(run, days)))
 
 
 def quarter_sample_audit(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Show per day and attribute how far ad time shares would move if only a quarter of profiles were measured."""
     run = Run(spark, data_dir, settings)
-    days = distinct_days(run.focal_matches)
+    days = run.focal_days
     whole, sample = (
         cohorts.roll_up(delivery.cohort_facts(_device_delivery(run, days, sampled)), run.lookups)
         for sampled in (False, True)

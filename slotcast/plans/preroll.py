@@ -14,23 +14,22 @@ from slotcast.plans.forecasts import upcoming_totals
 from slotcast.plans.run import Days, Run
 from slotcast.settings import DEFAULTS, Settings
 from slotcast.sources.scratch import materialize
-from slotcast.sources.warehouse import distinct_days
 
 HISTORY_MATCH_DAYS = 15
 
 
-def _measure(run: Run, days: Days = None) -> DataFrame:
+def _measure(run: Run, days: Days) -> DataFrame:
     return preroll.cohort_facts(of_matches(run.read("ad_requests", days), run.focal_matches), run.lookups)
 
 
 def store_facts(run: Run) -> DataFrame:
     """Measure the focal match days that the facts table lacks, and return all of it."""
-    return run.daily("preroll_cohort_facts").fill(distinct_days(run.focal_matches), lambda days: _measure(run, days))
+    return run.daily("preroll_cohort_facts").fill(run.focal_days, lambda days: _measure(run, days))
 
 
 def _facts(run: Run) -> DataFrame:
     """The cohort facts for an analysis: the kept table if there is an output folder, else a scratch one."""
-    return store_facts(run) if run.settings.output_dir else materialize(_measure(run))
+    return store_facts(run) if run.settings.output_dir else materialize(_measure(run, run.focal_days))
 
 
 def store_shares(run: Run) -> DataFrame:

@@ -18,7 +18,7 @@ from slotcast.sources.folders import StoragePath
 from slotcast.sources.inputs import Inputs
 from slotcast.sources.lookups import Lookups
 from slotcast.sources.scratch import materialize, scratch_folder
-from slotcast.sources.warehouse import DailyTable, Warehouse
+from slotcast.sources.warehouse import DailyTable, Warehouse, distinct_days
 
 Days = Collection[date] | None
 
@@ -26,6 +26,9 @@ Days = Collection[date] | None
 class Run:
     """Shared datasets are derived on first use. A stage that stores one puts the stored table in its place.
 
+    Those that are joined with logs are materialized, so that Spark decides on their true size
+    whether to broadcast them.
+
     With ``resume``, snapshots that are already complete for the run date are read instead of rebuilt.
     """
 
@@ -41,8 +44,8 @@ class Run:
         return self.inputs.read(name, days)
 
     def match_rows(self, name: str, days: Days = None) -> DataFrame:
-        """The rows of a log that belong to catalog matches."""
-        return catalog.of_matches(self.read(name, days), self.matches)
+        """The rows of a log that belong to catalog matches. Days without a match are not read."""
+        return catalog.of_matches(self.read(name, self.match_days if days is None else days), self.matches)
 
     def daily(self, name: str, subpartitions: Sequence[str] = ()) -> DailyTable:
         return self.warehouse.daily(name, subpartitions, open_from=self.settings.run_date)
@@ -90,15 +93,23 @@ class Run:
 
     @cached_property
     def matches(self) -> DataFrame:
-        return catalog.match_keys(self.catalog)
+        return materialize(catalog.match_keys(self.catalog))
+
+    @cached_property
+    def match_days(self) -> list[date]:
+        return distinct_days(self.catalog, "start_date")
 
     @cached_property
     def focal_matches(self) -> DataFrame:
-        return catalog.match_keys(self.catalog.where(catalog.is_focal(self.lookups["focal"])))
+        return materialize(catalog.match_keys(self.catalog.where(catalog.is_focal(self.lookups["focal"]))))
+
+    @cached_property
+    def focal_days(self) -> list[date]:
+        return distinct_days(self.focal_matches)
 
     @cached_property
     def seasons(self) -> DataFrame:
-        return catalog.match_keys(self.catalog, "season")
+        return materialize(catalog.match_keys(self.catalog, "season"))
 
     @cached_property
     def _all_breaks(self) -> DataFrame:

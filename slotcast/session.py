@@ -18,6 +18,11 @@ _LOCAL_JVM = {
 }
 
 
+def is_local(master: str | None) -> bool:
+    """Whether all tasks run in this one process."""
+    return (master or "").partition("[")[0] == "local"
+
+
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session for the jobs. Leave ``master`` unset under ``spark-submit``."""
     options = {
@@ -27,7 +32,7 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.sql.artifact.isolation.enabled": "false",
-        **(_LOCAL_JVM if master and master.startswith("local") else {}),
+        **(_LOCAL_JVM if is_local(master) else {}),
         **(conf or {}),
     }
     builder = SparkSession.builder.appName("slotcast").config(map=options)
@@ -42,11 +47,12 @@ def tune(spark: SparkSession) -> SparkSession:
     defaults = {
         # Split the hot match or device of a join even when that costs one more shuffle.
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-        # Small shuffles often feed a fan-out or hundreds of day folders, so they stay parallel.
-        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "2k",
         # List day folders with one task per core, not one per folder.
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism,
     }
+    if is_local(spark.sparkContext.master):
+        # On small data a write costs by the folder, not by the byte, so tiny shuffles stay parallel.
+        defaults["spark.sql.adaptive.coalescePartitions.minPartitionSize"] = "2k"
     for key, value in defaults.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, str(value))

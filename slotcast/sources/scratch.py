@@ -8,6 +8,7 @@ from functools import lru_cache
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
+from slotcast.session import is_local
 from slotcast.sources.folders import StoragePath
 
 
@@ -16,7 +17,7 @@ def _shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root
-    if context.master.partition("[")[0] == "local":
+    if is_local(context.master):
         return f"file://{tempfile.gettempdir()}"
     raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
 

@@ -132,14 +132,18 @@ class DailyTable:
             self._mark(complete - days, rows.schema)
         attempted = days.intersection(_partition_days(self.folder, "cd"))
         if attempted:
-            # A dynamic overwrite passes over days whose new result is empty.
-            rows = materialize(rows)
-            for day in attempted.difference(distinct_days(rows)):
-                nothing = rows.where(F.lit(False)).drop("cd")
-                write_table(nothing, str(self.folder / f"cd={day}"), "parquet", self.subpartitions, "overwrite")
+            self._overwrite(materialize(rows), attempted)
+        else:
+            write_table(rows, str(self.folder), partition_by=("cd", *self.subpartitions), mode="append")
+        self._mark(complete | days, rows.schema)
+
+    def _overwrite(self, rows: DataFrame, attempted: set[date]) -> None:
         partitions = ("cd", *self.subpartitions)
         write_table(rows, str(self.folder), "parquet", partitions, "overwrite", partitionOverwriteMode="dynamic")
-        self._mark(complete | days, rows.schema)
+        # A dynamic overwrite passes over days whose new result is empty.
+        for day in attempted.difference(distinct_days(rows)):
+            nothing = rows.where(F.lit(False)).drop("cd")
+            write_table(nothing, str(self.folder / f"cd={day}"), "parquet", self.subpartitions, "overwrite")
 
     def fill(self, days: Collection[date], build: Callable[[list[date]], DataFrame]) -> DataFrame:
         """Compute the days that are not complete yet, and return the rows of all ``days``.
