@@ -20,7 +20,7 @@ from slotcast.models.terms import vocabulary
 from slotcast.operators.features import CORE_LABELS, feature_terms, labelled
 from slotcast.operators.grouping import first_per_key
 from slotcast.session import in_parallel
-from slotcast.sources.scratch import collect_bounded, materialize
+from slotcast.sources.scratch import collect_bounded, materialize, small_frame
 
 MAX_FOLDS = 10_000
 MAX_TERMS = 100_000
@@ -112,9 +112,10 @@ def search(training: DataFrame, grid: Sequence[TreeSetting] = QUICK_GRID, test_y
         for fold in collect_bounded(folds, MAX_FOLDS, "folds")
         for settings in shapes.values()
     ]
-    scores = spark.createDataFrame(
-        list(chain.from_iterable(in_parallel(spark, fits))),
+    scores = small_frame(
+        spark,
         "label string, tournament string, trees int, depth int, learning_rate double, miss double",
+        chain.from_iterable(in_parallel(spark, fits)),
     )
 
     scored = folds.join(scores, _FOLD).withColumn("error", F.try_divide("miss", "mean_label"))

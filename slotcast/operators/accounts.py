@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slotcast.functions.clock import day_of, days_around, parse_instant
 from slotcast.functions.identity import profile_id
+from slotcast.operators.grouping import ranked
 from slotcast.operators.intervals import merge_intervals
 
 PLAN = ("partner", "billing_interval_unit", "billing_frequency")
@@ -31,8 +32,8 @@ def _daily_balance(changes: DataFrame, first: date, last: date) -> DataFrame:
         .groupBy(F.greatest("ds", F.lit(eve)).alias("ds"))
         .agg(F.sum("change").alias("change"))
     )
-    # One row per calendar day is left, whatever the number of accounts.
-    return daily.withColumn("balance", F.sum("change").over(Window.orderBy("ds"))).where(F.col("ds") >= first)
+    balances = ranked(daily, ["ds"], running="change").where(F.col("ds") >= first)
+    return balances.select("ds", "change", F.col("running_total").alias("balance"))
 
 
 def subscribers_per_day(accounts: DataFrame, first: date, last: date) -> DataFrame:

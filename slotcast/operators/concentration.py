@@ -5,13 +5,13 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slotcast.functions.numbers import sum_or_zero, sums
 from slotcast.operators.cohorts import COHORT, MEASURES
 from slotcast.operators.grouping import overall, ranked, union_all, with_shares
-from slotcast.sources.scratch import materialize
+from slotcast.sources.scratch import materialize, small_frame
 
 # Percent of inventory that each attribute's kept values must cover, at three levels of strictness.
 COVERAGE_PERCENTS = {
@@ -52,18 +52,17 @@ def curve_deciles(curve: DataFrame) -> DataFrame:
 def top_series(facts: DataFrame, count: int = 20) -> DataFrame:
     """The daily delivery of the ``count`` tag cohorts with the most ad time overall."""
     daily = materialize(facts.groupBy("cohort", "cd").agg(*sums(MEASURES)))
-    by_size = [F.desc("ad_time"), F.asc("cohort")]
     top = (
         daily.where(F.col("cohort") != "")
         .groupBy("cohort")
         .agg(*sums(["ad_time"]))
-        .orderBy(*by_size)
-        .limit(count)
-        .select("cohort", F.row_number().over(Window.orderBy(*by_size)).alias("cohort_rank"))
+        .orderBy(F.desc("ad_time"), "cohort")
+        .take(count)
     )
+    places = ((row.cohort, place) for place, row in enumerate(top, start=1))
     return (
         with_shares(daily, {"day_share": "ad_time"}, ["cd"])
-        .join(top, "cohort")
+        .join(small_frame(facts.sparkSession, "cohort string, cohort_rank int", places), "cohort")
         .select("cohort", "cd", "cohort_rank", *MEASURES, "day_share")
     )
 

@@ -6,15 +6,18 @@ import math
 from collections.abc import Mapping, Sequence
 from datetime import date
 from functools import reduce
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from slotcast.functions.clock import on_days
 from slotcast.functions.numbers import sum_or_zero
-from slotcast.sources.scratch import materialize
+from slotcast.sources.scratch import collect_bounded, materialize, small_frame
 from slotcast.sources.warehouse import distinct_days
 
+MAX_SLICES = 1_000_000
+
 
 def union_all(*frames: DataFrame) -> DataFrame:
     """Stack frames by column name; columns that a frame lacks are null."""
@@ -83,6 +86,28 @@ def compare_distributions(left: DataFrame, right: DataFrame, by: Sequence[str],
     )
 
 
+def _slice_offsets(sizes: DataFrame, by: Sequence[str]) -> DataFrame:
+    """For each group's slices: the rows and weight before the slice, and those of the whole group."""
+    if by:
+        group = Window.partitionBy(*by)
+        so_far = group.orderBy("_slice")
+        return sizes.select(
+            *by,
+            "_slice",
+            (F.sum("rows").over(so_far) - F.col("rows")).alias("_rows_before"),
+            (F.sum("weight").over(so_far) - F.col("weight")).alias("_weight_before"),
+            F.sum("rows").over(group).alias("group_size"),
+            F.sum("weight").over(group).alias("group_total"),
+        )
+    slices = sorted(collect_bounded(sizes, MAX_SLICES, "shuffle partitions"))
+    rows, weight = (list(accumulate((one[name] for one in slices), initial=0)) for name in ("rows", "weight"))
+    return small_frame(
+        sizes.sparkSession,
+        "_slice int, _rows_before bigint, _weight_before bigint, group_size bigint, group_total bigint",
+        [(one["_slice"], rows[n], weight[n], rows[-1], weight[-1]) for n, one in enumerate(slices)],
+    )
+
+
 def ranked(
     rows: DataFrame,
     order: Sequence[Column | str],
@@ -92,37 +117,26 @@ def ranked(
 ) -> DataFrame:
     """Number each group's rows from 1 without moving a group to one task.
 
-    Adds ``position`` and ``group_size`` and, for a ``running`` measure, ``running_total`` and
-    ``group_total``. ``order`` must leave no ties, and ``by`` must not hold nulls.
+    Adds ``position`` and ``group_size``, and the ``running_total`` and ``group_total`` of the
+    integer measure ``running``. ``order`` must leave no ties, and ``by`` must not hold nulls.
 
-    The rows are cut into consecutive ranges, which are stored so that a retried task cannot cut
-    them differently. Each range is numbered on its own and shifted by the ranges before it.
+    The rows are cut into consecutive slices, which are stored so that a retried task cannot cut
+    them differently. Each slice is numbered on its own and shifted by the slices before it.
     """
     ranges = rows.repartitionByRange(*([slices] if slices else []), *by, *order)
     sliced = materialize(ranges.withColumn("_slice", F.spark_partition_id()))
-    counters = {("position", "group_size"): F.lit(1)}
-    if running:
-        counters["running_total", "group_total"] = F.col(running)
-
-    # These two windows see one row per range, so their size is set by the number of partitions.
-    group = Window.partitionBy(*by)
-    earlier = group.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    subtotals = sliced.groupBy(*by, "_slice").agg(*(F.sum(step).alias(name) for (name, _), step in counters.items()))
-    offsets = subtotals.select(
-        *by,
-        "_slice",
-        *(F.coalesce(F.sum(name).over(earlier), F.lit(0)).alias(f"_{name}") for name, _ in counters),
-        *(F.sum(name).over(group).alias(total) for name, total in counters),
-    )
-
+    weight = F.col(running) if running else F.lit(0)
+    sizes = sliced.groupBy(*by, "_slice").agg(F.count("*").alias("rows"), F.sum(weight).alias("weight"))
     so_far = Window.partitionBy(*by, "_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     return (
-        sliced.withColumns({name: F.sum(step).over(so_far) for (name, _), step in counters.items()})
-        .join(offsets, [*by, "_slice"])
+        sliced.withColumns({"_row": F.row_number().over(so_far), "_weight": F.sum(weight).over(so_far)})
+        .join(_slice_offsets(sizes, by), [*by, "_slice"])
         .select(
             *rows.columns,
-            *((F.col(name) + F.col(f"_{name}")).alias(name) for name, _ in counters),
-            *(total for _, total in counters),
+            (F.col("_rows_before") + F.col("_row")).alias("position"),
+            (F.col("_weight_before") + F.col("_weight")).alias("running_total"),
+            "group_size",
+            "group_total",
         )
     )
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from slotcast.models import backtests, baselines, series
 from slotcast.operators import accounts, audience, bookings, segments, training
 from slotcast.plans.run import Run
+from slotcast.session import in_parallel
 from slotcast.settings import DEFAULTS, Settings
 from slotcast.sources.warehouse import distinct_days
 
@@ -103,8 +104,8 @@ def match_audience(spark: SparkSession, data_dir: str, settings: Settings = DEFA
 def audience_funnel(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Show per match and tier how many users there were, how many came that day and how many watched."""
     run = Run(spark, data_dir, settings)
-    bases = _subscribers(run).join(_registrations(run), "ds")
-    return audience.funnel(run.read("daily_watch", run.match_days), run.matches, bases)
+    subscribers, registrations = in_parallel(spark, [lambda: _subscribers(run), lambda: _registrations(run)])
+    return audience.funnel(run.read("daily_watch", run.match_days), run.matches, subscribers.join(registrations, "ds"))
 
 
 def viewer_uplift(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

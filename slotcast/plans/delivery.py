@@ -15,8 +15,12 @@ def device_seconds(run: Run, days: Days) -> DataFrame:
     return delivery.device_seconds(run.read("watch_events", days), billed_breaks(run.breaks(days)))
 
 
-def store_match_inventory(run: Run, days: Days) -> DataFrame:
-    return run.daily("match_inventory").fill(days, lambda missing: delivery.match_totals(device_seconds(run, missing)))
+def store_match_inventory(run: Run, days: Days = None) -> DataFrame:
+    """Measure the days that are missing and whose broadcast log has come in."""
+    return run.daily("match_inventory").fill(
+        distinct_days(run.read("playout_log", days)),
+        lambda missing: delivery.match_totals(device_seconds(run, missing)),
+    )
 
 
 def watch_intervals(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -39,8 +43,7 @@ def content_availability(spark: SparkSession, data_dir: str, settings: Settings
 
 def match_inventory(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Count the mid-roll slots and devices that each match delivered, the truth that forecasts aim at."""
-    run = Run(spark, data_dir, settings)
-    return store_match_inventory(run, distinct_days(run.read("playout_log")))
+    return store_match_inventory(Run(spark, data_dir, settings))
 
 
 def multi_feed_inventory(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

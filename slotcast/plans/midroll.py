@@ -21,6 +21,7 @@ from slotcast.session import in_parallel
 from slotcast.settings import DEFAULTS, Settings
 from slotcast.sources.messages import MessageSink, folder_sink
 from slotcast.sources.scratch import materialize
+from slotcast.sources.warehouse import distinct_days
 
 HISTORY_MATCH_DAYS = 30
 SHARES = ("ad_time_share", "reach_share")
@@ -40,10 +41,14 @@ def _measure(run: Run, days: Days) -> DataFrame:
 
 
 def store_facts(run: Run) -> DataFrame:
-    """Measure the focal match days that the facts table lacks, and return all of it."""
+    """Measure the focal match days that the facts table lacks, and return all of it.
+
+    A day is left for a later run until its broadcast log has come in.
+    """
 
     def fill() -> DataFrame:
-        return run.daily("midroll_cohort_facts").fill(run.focal_days, partial(_measure, run))
+        logged_days = distinct_days(run.read("playout_log", run.focal_days))
+        return run.daily("midroll_cohort_facts").fill(logged_days, partial(_measure, run))
 
     stored, _ = in_parallel(run.spark, [fill, partial(store_playout_rejects, run)])
     return stored
@@ -51,7 +56,7 @@ def store_facts(run: Run) -> DataFrame:
 
 def facts(run: Run) -> DataFrame:
     """The cohort facts for an analysis: the kept table if there is an output folder, else a scratch one."""
-    if run.settings.output_dir:
+    if run.keeps_output:
         return store_facts(run)
     return materialize(_measure(run, run.focal_days))
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Collection, Mapping
 from datetime import date
-from functools import cache
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ from slotcast.functions.clock import on_days
 from slotcast.models import backtests, series
 from slotcast.operators import catalog, placements, samples, targeting
 from slotcast.operators.grouping import overall
-from slotcast.plans.run import Run
+from slotcast.plans.run import Days, Run
 from slotcast.settings import DEFAULTS, Settings
 from slotcast.sources.scratch import materialize
 from slotcast.sources.warehouse import distinct_days
@@ -29,13 +29,24 @@ def _content(run: Run) -> DataFrame:
     return catalog.on_demand_content(run.read("cms_records"))
 
 
-def _compact(run: Run) -> DataFrame:
-    enriched = samples.enriched_sample(run.read("ad_requests"), _content(run), run.lookups)
+def _compact(run: Run, days: Days = None) -> DataFrame:
+    enriched = samples.enriched_sample(run.read("ad_requests", days), materialize(_content(run)), run.lookups)
     return samples.compact_sample(enriched, run.lookups["price_tag"])
 
 
+def _compact_sample(run: Run) -> DataFrame:
+    """The compact sample for an analysis, from the kept table if there is an output folder."""
+    if run.keeps_output:
+        return run.daily("compact_sample").fill(request_days(run), partial(_compact, run))
+    return _compact(run)
+
+
 def _inventory(run: Run) -> DataFrame:
-    return placements.daily_series(placements.raw_counts(run.read("ad_requests")), run.lookups["placement"])
+    """The daily series for a forecast, from the kept counts if there is an output folder."""
+    if run.keeps_output:
+        return store_inventory(run, request_days(run))
+    daily = placements.daily_series(placements.raw_counts(run.read("ad_requests")), run.lookups["placement"])
+    return materialize(daily.drop("requests"))
 
 
 def _as_history(inventory: DataFrame) -> DataFrame:
@@ -57,7 +68,9 @@ def store_enriched(run: Run, days: Collection[date], requests: DataFrame, conten
     sample = run.daily("enriched_requests").fill(
         days, lambda missing: samples.enriched_sample(requests.where(on_days(missing)), content, run.lookups)
     )
-    run.snapshot("enriched_request_summary", samples.sample_summary(sample))
+    run.daily("enriched_request_summary").fill(
+        days, lambda missing: samples.sample_summary(sample.where(on_days(missing)))
+    )
     return sample
 
 
@@ -121,7 +134,7 @@ def request_backup_sample(spark: SparkSession, data_dir: str, settings: Settings
 def enriched_request_sample(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Keep one user in a hundred's on-demand requests, cleaned and joined with their content."""
     run = Run(spark, data_dir, settings)
-    return store_enriched(run, request_days(run), run.read("ad_requests"), _content(run))
+    return store_enriched(run, request_days(run), run.read("ad_requests"), materialize(_content(run)))
 
 
 def compact_vod_sample(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -135,7 +148,7 @@ def compact_vod_sample(spark: SparkSession, data_dir: str, settings: Settings =
 def targeting_index(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Index each day of the compact sample, and report what every tag leads to in the stored index."""
     run = Run(spark, data_dir, settings)
-    return targeting.tag_volumes(*store_index(run, request_days(run), _compact(run)))
+    return targeting.tag_volumes(*store_index(run, request_days(run), _compact_sample(run)))
 
 
 def targeted_inventory(
@@ -146,12 +159,12 @@ def targeted_inventory(
 ) -> DataFrame:
     """Estimate from the index the daily users, breaks and slots that one campaign's targeting would get."""
     run = Run(spark, data_dir, settings)
-    return targeting.search(*store_index(run, request_days(run), _compact(run)), wanted)
+    return targeting.search(*store_index(run, request_days(run), _compact_sample(run)), wanted)
 
 
 def targeting_availability(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Estimate the on-demand inventory of every combination of placement, gender, age and interest."""
-    compact = _compact(Run(spark, data_dir, settings))
+    compact = _compact_sample(Run(spark, data_dir, settings))
     return targeting.availability(compact, ["ad_placement", "gender", "age_bucket", "ibt"]).withColumnRenamed(
         "ibt", "interest"
     )
@@ -172,7 +185,7 @@ def placement_inventory(spark: SparkSession, data_dir: str, settings: Settings =
 def placement_forecast(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Forecast each placement's daily inventory for a year, and publish it as a table and as JSON."""
     run = Run(spark, data_dir, settings)
-    return store_forecast(run, materialize(_inventory(run).drop("requests")))
+    return store_forecast(run, _inventory(run))
 
 
 def placement_backtest(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

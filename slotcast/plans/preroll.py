@@ -12,6 +12,7 @@ from slotcast.operators.grouping import latest_days
 from slotcast.plans.audience import store_audience_usage
 from slotcast.plans.forecasts import upcoming_totals
 from slotcast.plans.run import Days, Run
+from slotcast.session import in_parallel
 from slotcast.settings import DEFAULTS, Settings
 from slotcast.sources.scratch import materialize
 
@@ -29,7 +30,7 @@ def store_facts(run: Run) -> DataFrame:
 
 def _facts(run: Run) -> DataFrame:
     """The cohort facts for an analysis: the kept table if there is an output folder, else a scratch one."""
-    return store_facts(run) if run.settings.output_dir else materialize(_measure(run, run.focal_days))
+    return store_facts(run) if run.keeps_output else materialize(_measure(run, run.focal_days))
 
 
 def store_shares(run: Run) -> DataFrame:
@@ -37,10 +38,13 @@ def store_shares(run: Run) -> DataFrame:
         recent = latest_days(_facts(run), HISTORY_MATCH_DAYS, run.settings.run_date).fillna("")
         return BlankSpreader(recent, preroll.SPREAD_ATTRIBUTES, preroll.MEASURES).spread(recent)
 
-    def shares() -> DataFrame:
+    def regular_shares() -> DataFrame:
         weighted = run.snapshot("preroll_weighted_facts", weighted_facts, reuse=True)
-        decayed = smoothing.decayed_shares(weighted, preroll.COHORT, preroll.MEASURES)
-        return segments.split_by_custom_audience(decayed, store_audience_usage(run), "inventory_share")
+        return smoothing.decayed_shares(weighted, preroll.COHORT, preroll.MEASURES)
+
+    def shares() -> DataFrame:
+        regular, usage = in_parallel(run.spark, [regular_shares, lambda: store_audience_usage(run)])
+        return segments.split_by_custom_audience(regular, usage, "inventory_share")
 
     return run.snapshot("preroll_cohort_shares", shares)
 
@@ -58,8 +62,9 @@ def preroll_cohort_shares(spark: SparkSession, data_dir: str, settings: Settings
 def preroll_allocation(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Split every upcoming booking's pre-roll forecast over the cohorts that can watch it."""
     run = Run(spark, data_dir, settings)
-    totals = upcoming_totals(run).withColumn("inventory", F.col("preroll_inventory"))
-    rows = allocation.allocate(totals, store_shares(run), "PREROLL", "inventory_share", platform="device_platform")
+    totals, shares = in_parallel(spark, [lambda: materialize(upcoming_totals(run)), lambda: store_shares(run)])
+    preroll_totals = totals.withColumn("inventory", F.col("preroll_inventory"))
+    rows = allocation.allocate(preroll_totals, shares, "PREROLL", "inventory_share", platform="device_platform")
     return run.snapshot("baseline_preroll_allocation", rows, partition_by=["tournament_id"])
 
 

@@ -47,6 +47,11 @@ class Run:
         """The rows of a log that belong to catalog matches. Days without a match are not read."""
         return catalog.of_matches(self.read(name, self.match_days if days is None else days), self.matches)
 
+    @property
+    def keeps_output(self) -> bool:
+        """Whether stored tables outlast this run, and so are worth building an analysis on."""
+        return self.settings.output_dir is not None
+
     def daily(self, name: str, subpartitions: Sequence[str] = ()) -> DailyTable:
         return self.warehouse.daily(name, subpartitions, open_from=self.settings.run_date)
 

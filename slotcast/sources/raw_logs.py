@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from slotcast.functions.clock import parse_date
 from slotcast.sources.formats import conform
-from slotcast.sources.scratch import collect_bounded
+from slotcast.sources.scratch import collect_bounded, small_frame
 
 MAX_FILES = 1_000_000
 
@@ -31,7 +31,7 @@ def read_whole_files(spark: SparkSession, folder: str) -> DataFrame:
     files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.csv")
     file_path = _day_and_file(F.col("path")).alias("file_path")
     # A scan passes over empty files, so they are taken from Spark's listing.
-    listed = spark.createDataFrame([(unquote(uri),) for uri in files.inputFiles()], "path string")
+    listed = small_frame(spark, "path string", [[unquote(uri)] for uri in files.inputFiles()])
     empty = listed.select(file_path).subtract(files.select(file_path)).withColumn("body", F.lit(b""))
     return files.select(file_path, F.col("content").alias("body")).unionByName(empty)
 

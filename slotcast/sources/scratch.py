@@ -4,9 +4,13 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterable, Sequence
 from functools import lru_cache
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from slotcast.session import is_local
 from slotcast.sources.folders import StoragePath
@@ -50,3 +54,10 @@ def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:
     if len(fetched) > limit:
         raise ValueError(f"Expected at most {limit} {what}")
     return fetched
+
+
+def small_frame(spark: SparkSession, schema: str, records: Iterable[Sequence]) -> DataFrame:
+    """A few rows as a frame. Going through Arrow spares every later scan a Python worker."""
+    struct = StructType.fromDDL(schema)
+    named = [dict(zip(struct.names, record)) for record in records]
+    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(struct)))

@@ -71,6 +71,14 @@ def test_complete_match_days_are_not_measured_again(match):
     assert first_day < data_files(match.output / "midroll_cohort_facts")
 
 
+@pytest.mark.parametrize("job", ["match_inventory", "midroll_cohort_facts"])
+def test_a_day_waits_for_its_broadcast_log(match, job):
+    match.add("watch_events", event(0, 10))
+    assert rows(match.run(job)) == []
+    match.add("playout_log", aired(0, 10))
+    assert rows(match.run(job), "cd") == [(DAY,)]
+
+
 def test_cohort_facts_can_be_measured_on_the_quarter_sample(match):
     match.add("playout_log", aired(0, 10))
     match.add("watch_events", *(event(0, 10, f"d{n}", dw_p_id=f"{n:x}") for n in range(16)))
