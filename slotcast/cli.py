@@ -44,6 +44,7 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--utc-offset", type=_utc_offset, metavar="+HH:MM")
     parser.add_argument("--history-start", type=date.fromisoformat, metavar="YYYY-MM-DD")
     parser.add_argument("--density-baseline-day", type=date.fromisoformat, metavar="YYYY-MM-DD")
+    parser.add_argument("--untypical-days", type=date.fromisoformat, nargs="+", metavar="YYYY-MM-DD")
     parser.add_argument("--peer-tournament")
     parser.add_argument("--control-carrier")
     parser.add_argument("--retention", type=float)

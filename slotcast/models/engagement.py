@@ -38,6 +38,11 @@ def _is_rate() -> Column:
     return F.col("label").isin(*RATE_LABELS)
 
 
+def within_range(estimate: Column) -> Column:
+    """An estimate of the row's ``label`` that is at least 0, also if missing, and at most 1 for a rate."""
+    return F.least(F.greatest(estimate, F.lit(0.0)), F.when(_is_rate(), 1.0))
+
+
 def _each(labels: Iterable[str]) -> Column:
     return F.explode(json_literal(list(labels), "array<string>"))
 
@@ -90,10 +95,9 @@ def learned_estimates(upcoming: DataFrame, training: DataFrame, holdout_from: da
         upcoming.withColumn("label", _each(LABELS)).withColumn("split", F.lit("upcoming")),
         labelled(training.where(held_out)).withColumn("split", F.lit("holdout")),
     )
-    positive = F.greatest(F.exp(models.predict(model, feature_terms())) - _OFFSET, F.lit(0.0))
     return (
         merge_world_cups(cases)
-        .withColumn("estimate", F.least(positive, F.when(_is_rate(), 1.0)))
+        .withColumn("estimate", within_range(F.exp(models.predict(model, feature_terms())) - _OFFSET))
         .groupBy("split", *BOOKING, "content_id", "label")
         .agg(F.avg("target").alias("actual"), F.avg("estimate").alias("estimate"))
     )

@@ -19,10 +19,11 @@ from pyspark.sql import functions as F
 
 from slotcast.functions.text import json_literal
 from slotcast.models.terms import vocabulary
-from slotcast.sources.scratch import materialize
+from slotcast.sources.scratch import collect_bounded, materialize
 
 # The curvature is a dense matrix over the terms, which this keeps to a few megabytes per model.
 MAX_TERMS = 1000
+MAX_MODELS = 32
 MAX_PASSES = 500
 GRADIENT_TOLERANCE = 1e-10
 
@@ -132,10 +133,12 @@ def fit(examples: DataFrame, penalty: float) -> LinearModels:
     distinct = materialize(examples.groupBy("model", "terms", "target", "threshold").count())
     terms = vocabulary(distinct, MAX_TERMS)
     known = json_literal(terms, "array<string>")
-    rows = distinct.withColumn("slots", F.transform("terms", lambda term: F.array_position(known, term))).drop("terms")
-    tasks = rows.rdd.getNumPartitions()
+    slots = F.transform("terms", lambda term: F.array_position(known, term))
+    tasks = max(1, len(distinct.inputFiles()))
+    rows = distinct.withColumn("slots", slots).drop("terms").coalesce(tasks)
 
-    trials = {row.model: np.zeros(len(terms) + 1) for row in distinct.select("model").distinct().collect()}
+    models = collect_bounded(distinct.select("model").distinct(), MAX_MODELS, "models")
+    trials = {row.model: np.zeros(len(terms) + 1) for row in models}
     best, caution = {}, dict.fromkeys(trials, 1.0)
     for _ in range(MAX_PASSES):
         for model, sums in _one_pass(rows, tasks, trials).items():

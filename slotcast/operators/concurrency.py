@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from slotcast.functions.clock import HOUR, MINUTE
+from slotcast.functions.clock import MINUTE
 from slotcast.functions.numbers import plain_decimal, sums
 from slotcast.functions.tags import DELIVERY_PREFIX, delivery_tokens
 from slotcast.operators.catalog import MATCH
 from slotcast.operators.delivery import SLOT_SECONDS
 from slotcast.operators.grouping import with_shares
-from slotcast.operators.intervals import overlap_join
+from slotcast.operators.intervals import BinnedBreaks
 from slotcast.sources.scratch import materialize
 
 _MICROS = 1_000_000
@@ -47,7 +47,8 @@ def ad_time_by_tag(samples: DataFrame, breaks: DataFrame, platform: str = "andro
         (F.col("break_end") * _MICROS + 1).alias("break_end"),
     )
     return (
-        overlap_join(instants, closed_breaks, [*MATCH, "language"], min_bin=HOUR // 4 * _MICROS)
+        BinnedBreaks(closed_breaks, [*MATCH, "language"], min_bin=15 * MINUTE * _MICROS)
+        .overlaps(instants)
         .groupBy(*MATCH, "ssai_tag")
         .agg(F.sum("copies").alias("samples"), (MINUTE * F.sum(F.col("viewers") * F.col("copies"))).alias("ad_time"))
     )

@@ -12,7 +12,7 @@ from slotcast.functions.text import or_blank
 from slotcast.operators.breaks import ANY_PLATFORM, BREAK, billed_breaks, valid_breaks
 from slotcast.operators.catalog import MATCH
 from slotcast.operators.grouping import rows_of, union_all
-from slotcast.operators.intervals import overlap_join
+from slotcast.operators.intervals import BinnedBreaks
 from slotcast.operators.watching import billed_spans, fill_cohorts, watched_spans, with_own_cohort
 from slotcast.sources.lookups import Lookups
 from slotcast.sources.scratch import materialize
@@ -47,10 +47,13 @@ def device_delivery(events: DataFrame, breaks: DataFrame, requests: DataFrame, l
     """
     feeds = breaks.select(*MATCH, "playout_id", "language", "country", F.col("platform").alias("aired_on"), *BREAK)
     spans = watched_spans(events, lookups["language"], "user_segments")
-    overlaps = overlap_join(spans, feeds, [*MATCH, "language", "country"]).where(
-        (F.col("aired_on") == F.col("platform")) | (F.col("aired_on") == ANY_PLATFORM)
+    devices = (
+        BinnedBreaks(feeds, [*MATCH, "language", "country"])
+        .overlaps(spans)
+        .where((F.col("aired_on") == F.col("platform")) | (F.col("aired_on") == ANY_PLATFORM))
+        .groupBy(*FEED_AND_PLACE, "dw_d_id", "user_segments")
+        .agg(_ad_seconds().alias("ad_time"))
     )
-    devices = overlaps.groupBy(*FEED_AND_PLACE, "dw_d_id", "user_segments").agg(_ad_seconds().alias("ad_time"))
     return fill_cohorts(with_own_cohort(devices, lookups), requests, lookups).drop("origin")
 
 
@@ -61,9 +64,9 @@ def cohort_facts(devices: DataFrame) -> DataFrame:
     )
 
 
-def device_seconds(events: DataFrame, break_list: DataFrame, *by: str) -> DataFrame:
+def device_seconds(events: DataFrame, break_list: BinnedBreaks, *by: str) -> DataFrame:
     """Each device's whole ``ad_seconds`` inside a match's break list, whatever its feed."""
-    overlaps = overlap_join(billed_spans(events), break_list, MATCH)
+    overlaps = break_list.overlaps(billed_spans(events))
     return overlaps.groupBy(*by, *MATCH, "dw_d_id").agg(_ad_seconds().alias("ad_seconds"))
 
 
@@ -109,7 +112,7 @@ def inventory_under_lists(
     )
     # The bare season rows make matches that nobody watched appear too.
     measured = (
-        union_all(device_seconds(events, lists, "list").join(seasons, MATCH), seasons)
+        union_all(device_seconds(events, BinnedBreaks(lists, MATCH), "list").join(seasons, MATCH), seasons)
         .groupingSets([["list", "season", *MATCH], ["list", "season"]], "list", "season", *MATCH)
         .agg(slots(F.sum("ad_seconds")).alias("inventory"), F.count_distinct("dw_d_id").alias("reach"))
     )

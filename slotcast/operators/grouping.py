@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from datetime import date
 from functools import reduce
 from itertools import accumulate
@@ -44,9 +44,10 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
     return rows.withColumn("_position", position).where(F.col("_position") == 1).drop("_position")
 
 
-def latest_days(rows: DataFrame, count: int, before: date) -> DataFrame:
-    """The rows of the last ``count`` days that exist before a date."""
-    return rows.where(on_days(distinct_days(rows.where(F.col("cd") < before))[-count:]))
+def latest_days(rows: DataFrame, count: int, before: date, excluded: Collection[date] = ()) -> DataFrame:
+    """The rows of the last ``count`` days that exist before a date and are not excluded."""
+    usable = rows.where((F.col("cd") < before) & ~on_days(excluded))
+    return rows.where(on_days(distinct_days(usable)[-count:]))
 
 
 def with_shares(rows: DataFrame, shares: Mapping[str, str], by: Sequence[str] = ()) -> DataFrame:

@@ -18,44 +18,46 @@ def _binned(rows: DataFrame, start: str, end: str, first_bin: str) -> DataFrame:
     return rows.selectExpr("*", f"{first} AS {first_bin}", f"explode(sequence({first}, {last})) AS _bin")
 
 
-def overlap_join(
-    spans: DataFrame, breaks: DataFrame, keys: Sequence[str], min_bin: int = 900, max_bins: int = 256
-) -> DataFrame:
-    """Pair spans ``[start_s, end_s)`` with the breaks ``[break_start, break_end)`` they overlap.
-
-    Returns the columns of both sides, the pair's positive ``overlap``, and ``copies``: how often
-    that very break row occurs.
-
-    Each key's timeline, from its first break to its last, is cut into bins, and the two sides meet
-    on key and bin. A span is therefore compared only with breaks close to it, and a popular match
-    spreads over many join keys. Bins widen to keep their number under ``max_bins``, so an interval
-    of years costs no more than one of days. A pair is kept only in the bin where its overlap
-    begins, which makes the result independent of the bin size.
-
-    The binned breaks are stored first. Spark then knows their size: if they are small it
-    broadcasts them and the spans are never shuffled, otherwise it shuffles both sides.
+class BinnedBreaks:
+    """Breaks ``[break_start, break_end)``, prepared for joining with the spans that overlap them.
+
+    Each key's timeline, from its first break to its last, is cut into bins, and spans and breaks
+    meet on key and bin. A span is therefore compared only with breaks close to it, and a popular
+    match spreads over many join keys. Bins widen to keep their number under ``max_bins``, so an
+    interval of years costs no more than one of days.
+
+    The bins are stored. Spark then knows their size: if they are small it broadcasts them and the
+    spans are never shuffled, otherwise it shuffles both sides.
     """
-    keys = list(keys)
-    distinct = (
-        breaks.where(F.col("break_end") > F.col("break_start"))
-        .groupBy(*breaks.columns)
-        .agg(F.count("*").alias("copies"))
-    )
-    timeline = Window.partitionBy(*keys)
-    gridded = distinct.withColumns(
-        {"_first": F.min("break_start").over(timeline), "_last": F.max("break_end").over(timeline)}
-    ).withColumn("_width", F.greatest(F.lit(min_bin), F.ceil((F.col("_last") - F.col("_first")) / max_bins)))
-    break_bins = materialize(_binned(gridded, "break_start", "break_end", "_break_bin"))
-    grids = break_bins.select(*keys, *_GRID).distinct()
-
-    in_reach = spans.join(grids, keys).where("start_s < end_s AND start_s < _last AND end_s > _first")
-    return (
-        _binned(in_reach, "start_s", "end_s", "_span_bin")
-        .join(break_bins.drop(*_GRID), [*keys, "_bin"])
-        .where("_bin = greatest(_span_bin, _break_bin) AND start_s < break_end AND end_s > break_start")
-        .withColumn("overlap", F.least("end_s", "break_end") - F.greatest("start_s", "break_start"))
-        .drop("_bin", "_span_bin", "_break_bin", *_GRID)
-    )
+
+    def __init__(self, breaks: DataFrame, keys: Sequence[str], min_bin: int = 900, max_bins: int = 256):
+        self.keys = list(keys)
+        timeline = Window.partitionBy(*keys)
+        gridded = (
+            breaks.where("break_start < break_end")
+            .groupBy(*breaks.columns)
+            .agg(F.count("*").alias("copies"))
+            .withColumns({"_first": F.min("break_start").over(timeline), "_last": F.max("break_end").over(timeline)})
+            .withColumn("_width", F.greatest(F.lit(min_bin), F.ceil((F.col("_last") - F.col("_first")) / max_bins)))
+        )
+        self._bins = materialize(_binned(gridded, "break_start", "break_end", "_break_bin"))
+
+    def overlaps(self, spans: DataFrame) -> DataFrame:
+        """Pair spans ``[start_s, end_s)`` with the breaks they overlap.
+
+        Returns the columns of both sides, the pair's positive ``overlap``, and ``copies``: how often
+        that very break row occurs. A pair is kept only in the bin where its overlap begins, which
+        makes the result independent of the bin size.
+        """
+        grids = self._bins.select(*self.keys, *_GRID).distinct()
+        in_reach = spans.join(grids, self.keys).where("start_s < end_s AND start_s < _last AND end_s > _first")
+        return (
+            _binned(in_reach, "start_s", "end_s", "_span_bin")
+            .join(self._bins.drop(*_GRID), [*self.keys, "_bin"])
+            .where("_bin = greatest(_span_bin, _break_bin) AND start_s < break_end AND end_s > break_start")
+            .withColumn("overlap", F.least("end_s", "break_end") - F.greatest("start_s", "break_start"))
+            .drop("_bin", "_span_bin", "_break_bin", *_GRID)
+        )
 
 
 def merge_intervals(rows: DataFrame, keys: Sequence[str], start: str, end: str) -> DataFrame:

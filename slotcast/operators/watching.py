@@ -86,16 +86,16 @@ def fill_cohorts(rows: DataFrame, requests: DataFrame, lookups: Lookups) -> Data
     fallback = (
         requests.where(F.isnotnull("dw_d_id") & F.isnotnull("user_segment"))
         .groupBy(device_day.alias("_key"))
-        .agg(longest.alias("_segment"))
+        .agg(longest.alias("segment"))
+        .select("_key", request_cohort(F.col("segment"), lookups["tag_code"], lookups["price_tag"]).alias("_borrowed"))
     )
     key = F.coalesce(F.when(F.isnull("cohort"), device_day), F.hash(*rows.columns).cast("string"))
-    borrowed = request_cohort(F.col("_segment"), lookups["tag_code"], lookups["price_tag"])
-    origin = F.when(F.isnotnull("cohort"), "event").when(F.isnotnull("_segment"), "ad_request").otherwise("none")
+    origin = F.when(F.isnotnull("cohort"), "event").when(F.isnotnull("_borrowed"), "ad_request").otherwise("none")
     return (
         rows.withColumn("_key", key)
         .join(fallback, "_key", "left")
-        .withColumns({"origin": origin, "cohort": F.coalesce("cohort", borrowed)})
-        .drop("_key", "_segment")
+        .withColumns({"origin": origin, "cohort": F.coalesce("cohort", "_borrowed")})
+        .drop("_key", "_borrowed")
     )
 
 

@@ -6,13 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from slotcast.operators import audience, concurrency, delivery, preroll, watching
 from slotcast.operators.breaks import billed_breaks
+from slotcast.operators.catalog import MATCH
+from slotcast.operators.intervals import BinnedBreaks
 from slotcast.plans.run import Days, Run
 from slotcast.settings import DEFAULTS, Settings
 from slotcast.sources.warehouse import distinct_days
 
 
+def break_list(run: Run, days: Days = None) -> BinnedBreaks:
+    return BinnedBreaks(billed_breaks(run.breaks(days)), MATCH)
+
+
 def device_seconds(run: Run, days: Days) -> DataFrame:
-    return delivery.device_seconds(run.read("watch_events", days), billed_breaks(run.breaks(days)))
+    return delivery.device_seconds(run.read("watch_events", days), break_list(run, days))
 
 
 def store_match_inventory(run: Run, days: Days = None) -> DataFrame:

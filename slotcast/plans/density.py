@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotcast.operators import density
-from slotcast.operators.grouping import latest_days, union_all
+from slotcast.operators.grouping import union_all
 from slotcast.plans.midroll import facts
 from slotcast.plans.run import Run
 from slotcast.settings import DEFAULTS, Settings
@@ -19,15 +19,12 @@ def _targeting(run: Run) -> Targeting:
     return Targeting.parse(run.lookups["targeting"])
 
 
-def _recent(run: Run, rows: DataFrame) -> DataFrame:
-    return latest_days(rows, HISTORY_MATCH_DAYS, run.settings.run_date)
-
-
 def cohort_density(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Class cohorts by their recent reach and deliver the classes as JSON, keeping a dated copy."""
     run = Run(spark, data_dir, settings)
     targeting = _targeting(run)
-    levels = run.snapshot("cohort_density", density.density_levels(_recent(run, facts(run)), run.lookups, targeting))
+    recent = run.recent(facts(run), HISTORY_MATCH_DAYS)
+    levels = run.snapshot("cohort_density", density.density_levels(recent, run.lookups, targeting))
     run.warehouse.replace("cohort_density_delivery", levels.where(F.col("level") == "fine").drop("level"), "json")
     return levels
 
@@ -36,7 +33,7 @@ def delivery_tag_export(spark: SparkSession, data_dir: str, settings: Settings =
     """Write the density classes as JSON, keyed by the delivery tags that the service itself uses."""
     run = Run(spark, data_dir, settings)
     targeting = _targeting(run)
-    fine = density.fine_cohorts(_recent(run, facts(run)), run.lookups, targeting)
+    fine = density.fine_cohorts(run.recent(facts(run), HISTORY_MATCH_DAYS), run.lookups, targeting)
     classes = density.classify(density.coarse_cohorts(fine, targeting))
     return run.snapshot("delivery_tag_density", density.delivery_tags(classes, targeting), "json")
 
@@ -46,7 +43,7 @@ def density_baseline_check(spark: SparkSession, data_dir: str, settings: Setting
     run = Run(spark, data_dir, settings)
     targeting, rows = _targeting(run), facts(run)
     periods = union_all(
-        _recent(run, rows).withColumn("current", F.lit(True)),
+        run.recent(rows, HISTORY_MATCH_DAYS).withColumn("current", F.lit(True)),
         rows.where(F.col("cd") == settings.density_baseline_day).withColumn("current", F.lit(False)),
     )
     fine = density.density_levels(periods, run.lookups, targeting, ["current"]).where(F.col("level") == "fine")

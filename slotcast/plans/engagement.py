@@ -58,7 +58,7 @@ def store_predictions(run: Run, holdout_from: date | None = None) -> DataFrame:
         is_upcoming = F.col("split") == "upcoming"
         floored = engagement.raise_to_peer_floor(
             estimates.where(is_upcoming), run.upcoming, run.training, run.settings.peer_tournament
-        )
+        ).withColumn("estimate", engagement.within_range(F.col("estimate")))
         return union_all(floored.select(estimates.columns), estimates.where(~is_upcoming))
 
     if run.upcoming.isEmpty() and not run.was_attempted("engagement_predictions"):

@@ -11,7 +11,6 @@ from slotcast.functions.identity import in_quarter_sample
 from slotcast.operators import allocation, cohorts, concentration, delivery, segments, smoothing
 from slotcast.operators.catalog import of_matches
 from slotcast.operators.cohorts import COHORT, MEASURES, SPREAD_ATTRIBUTES, BlankSpreader
-from slotcast.operators.grouping import latest_days
 from slotcast.plans.audience import store_audience_usage
 from slotcast.plans.broadcast import store_playout_rejects
 from slotcast.plans.delivery import device_seconds
@@ -66,7 +65,7 @@ def _rollup(run: Run) -> DataFrame:
 
 
 def _recent_rollup(run: Run) -> tuple[DataFrame, BlankSpreader]:
-    recent = latest_days(facts(run), HISTORY_MATCH_DAYS, run.settings.run_date)
+    recent = run.recent(facts(run), HISTORY_MATCH_DAYS)
     rollup = materialize(cohorts.roll_up(recent, run.lookups))
     return rollup, BlankSpreader(rollup, SPREAD_ATTRIBUTES, MEASURES)
 

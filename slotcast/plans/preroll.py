@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from slotcast.operators import allocation, concentration, preroll, segments, smoothing
 from slotcast.operators.catalog import of_matches
 from slotcast.operators.cohorts import BlankSpreader
-from slotcast.operators.grouping import latest_days
 from slotcast.plans.audience import store_audience_usage
 from slotcast.plans.forecasts import upcoming_totals
 from slotcast.plans.run import Days, Run
@@ -35,7 +34,7 @@ def _facts(run: Run) -> DataFrame:
 
 def store_shares(run: Run) -> DataFrame:
     def weighted_facts() -> DataFrame:
-        recent = latest_days(_facts(run), HISTORY_MATCH_DAYS, run.settings.run_date).fillna("")
+        recent = run.recent(_facts(run), HISTORY_MATCH_DAYS).fillna("")
         return BlankSpreader(recent, preroll.SPREAD_ATTRIBUTES, preroll.MEASURES).spread(recent)
 
     def regular_shares() -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from slotcast.functions.clock import on_days, parse_date
 from slotcast.models.series import day_effects
 from slotcast.operators import bookings, breaks, catalog, features
+from slotcast.operators.grouping import latest_days
 from slotcast.session import tune
 from slotcast.settings import DEFAULTS, Settings
 from slotcast.sources.folders import StoragePath
@@ -47,6 +48,10 @@ class Run:
         """The rows of a log that belong to catalog matches. Days without a match are not read."""
         return catalog.of_matches(self.read(name, self.match_days if days is None else days), self.matches)
 
+    def recent(self, facts: DataFrame, days: int) -> DataFrame:
+        """The facts of the last typical match days before the run date."""
+        return latest_days(facts, days, self.settings.run_date, self.settings.untypical_days)
+
     @property
     def keeps_output(self) -> bool:
         """Whether stored tables outlast this run, and so are worth building an analysis on."""

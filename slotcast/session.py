@@ -44,15 +44,16 @@ def tune(spark: SparkSession) -> SparkSession:
 
     None of them changes a result.
     """
+    cores = spark.sparkContext.defaultParallelism
     defaults = {
         # Split the hot match or device of a join even when that costs one more shuffle.
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
         # List day folders with one task per core, not one per folder.
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism,
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
+        # Few bytes may feed a fan-out or hundreds of day folders, so a small cluster keeps even
+        # tiny shuffles parallel. From 4096 cores on this is Spark's own default.
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": min(256 * cores, 2**20),
     }
-    if is_local(spark.sparkContext.master):
-        # On small data a write costs by the folder, not by the byte, so tiny shuffles stay parallel.
-        defaults["spark.sql.adaptive.coalescePartitions.minPartitionSize"] = "2k"
     for key, value in defaults.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, str(value))

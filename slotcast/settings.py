@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field
 from datetime import date, timedelta
 
@@ -34,6 +34,7 @@ class Settings:
         utc_offset: Offset of the clocks in broadcast logs and of local calendar days.
         history_start: First day of the subscriber and registration series.
         density_baseline_day: The match day that density classes are checked against.
+        untypical_days: Match days that cohort shares and density classes must not learn from.
         peer_tournament: Its matches without the home team set the floor of engagement estimates.
         control_carrier: The carrier whose customers already watch for free.
         retention: Part of the audience that stays through a break.
@@ -53,6 +54,7 @@ class Settings:
     utc_offset: timedelta = timedelta(hours=5, minutes=30)
     history_start: date = date(2023, 1, 1)
     density_baseline_day: date = date(2023, 11, 12)
+    untypical_days: Collection[date] = ()
     peer_tournament: str = "meridian world cup"
     control_carrier: str = "zuvo"
     retention: float = 1.0

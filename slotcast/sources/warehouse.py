@@ -12,6 +12,7 @@ import logging
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
+from itertools import chain
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException, PySparkException
@@ -28,6 +29,9 @@ log = logging.getLogger(__name__)
 
 MAX_DAYS = 100_000
 
+# After this many failed days the fault is taken to lie with the job, not with the days.
+MAX_BAD_DAYS = 10
+
 
 def distinct_days(rows: DataFrame, column: str = "cd") -> list[date]:
     """The days that a frame covers, oldest first."""
@@ -40,8 +44,13 @@ def _partition_days(folder: StoragePath, column: str) -> list[date]:
     return [date.fromisoformat(name[len(prefix) :]) for name in folder.names() if name.startswith(prefix)]
 
 
+def _quoted(path: StoragePath) -> str:
+    """A location as a SQL string."""
+    return "'" + path.qualified().replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 class IncompleteDays(RuntimeError):
-    """Some days failed. All the others are stored and marked complete."""
+    """These ``days`` could not be computed. All the others are stored and marked complete."""
 
     def __init__(self, table: StoragePath, days: Collection[date]):
         super().__init__(f"{table} is missing {', '.join(map(str, sorted(days)))}")
@@ -153,24 +162,24 @@ class DailyTable:
         :class:`IncompleteDays` is raised.
         """
         missing = sorted(set(days) - self.complete_days())
-        if missing or not self._ledger_names():
-            failures = self._attempt(missing, build)
-            if failures:
-                raise IncompleteDays(self.folder, failures) from next(iter(failures.values()))
-        return self.read(days)
-
-    def _attempt(self, days: list[date], build: Callable[[list[date]], DataFrame]) -> dict[date, Exception]:
-        try:
-            self.replace(build(days), days)
-            return {}
-        except (PySparkException, Py4JJavaError) as error:
-            if isinstance(error, AnalysisException) or not days:
+        if not missing and not self._ledger_names():
+            self.replace(build([]), [])
+        pending, failures = [missing] if missing else [], {}
+        while pending and len(failures) < MAX_BAD_DAYS:
+            part = pending.pop()
+            try:
+                self.replace(build(part), part)
+            except AnalysisException:
                 raise
-            if len(days) == 1:
-                log.error("Could not compute %s of %s", days[0], self.folder)
-                return {days[0]: error}
-        middle = len(days) // 2
-        return self._attempt(days[:middle], build) | self._attempt(days[middle:], build)
+            except (PySparkException, Py4JJavaError) as error:
+                log.warning("Could not compute %s to %s of %s", part[0], part[-1], self.folder)
+                if len(part) == 1:
+                    failures[part[0]] = error
+                else:
+                    pending += [part[len(part) // 2 :], part[: len(part) // 2]]
+        if failures:
+            raise IncompleteDays(self.folder, list(chain(failures, *pending))) from next(iter(failures.values()))
+        return self.read(days)
 
 
 @dataclass(frozen=True)
@@ -197,15 +206,14 @@ class Warehouse:
     def publish(self, name: str, table: SnapshotTable, run_date: date) -> str:
         """Register a snapshot table in the catalog with all its partitions; return its full name."""
         spark = self.root.spark
-        root = self.root.qualified()
-        database = self.database or f"slotcast_{hashlib.sha256(root.encode()).hexdigest()[:12]}"
+        database = self.database or f"slotcast_{hashlib.sha256(self.root.qualified().encode()).hexdigest()[:12]}"
         full_name = f"`{database}`.`{name}`"
         partitions = ", ".join(f"`{column}`" for column in ("run", *table.partition_by))
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{root}/_catalog'")
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION {_quoted(self.root / '_catalog')}")
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS {full_name} ({table.schema(run_date).toNullable().toDDL()}, run DATE) "
             f"USING {file_format(table.format_name).source} PARTITIONED BY ({partitions}) "
-            f"LOCATION '{table.folder.qualified()}'"
+            f"LOCATION {_quoted(table.folder)}"
         )
         spark.sql(f"REPAIR TABLE {full_name} SYNC PARTITIONS")
         return full_name

@@ -9,12 +9,11 @@ from pyspark.sql import functions as F
 
 from slotcast.functions.numbers import sums
 from slotcast.operators import bookings, delivery, placements, presence
-from slotcast.operators.breaks import billed_breaks
 from slotcast.operators.catalog import MATCH, of_matches
+from slotcast.plans.delivery import break_list
 from slotcast.plans.run import Run
 from slotcast.settings import DEFAULTS, Settings
 from slotcast.sources.formats import write_table
-from slotcast.sources.scratch import materialize
 from slotcast.sources.warehouse import distinct_days
 from slotcast.streaming.state import Journal, keep_current
 
@@ -43,10 +42,10 @@ def stream_match_inventory(spark: SparkSession, data_dir: str, settings: Setting
     """Add arriving watch events to each match's ad seconds, inventory and exact reach."""
     run = Run(spark, data_dir, settings)
     folder = run.warehouse.root / "stream_match_inventory"
-    break_list, journal = materialize(billed_breaks(run.breaks())), Journal(folder / "devices")
+    breaks, journal = break_list(run), Journal(folder / "devices")
 
     def changes(events: DataFrame, batch_id: int) -> DataFrame:
-        devices = delivery.device_seconds(events, break_list)
+        devices = delivery.device_seconds(events, breaks)
         added = journal.add(batch_id, devices, distinct_days(events), _name_new_devices_only)
         return delivery.match_totals(added)
 

@@ -1,8 +1,11 @@
 """Viewer counts, subscriptions, custom audiences and tag audits on hand-built rows."""
 
 import random
+import statistics
 from datetime import date, timedelta
 
+import pytest
+
 from tests.support import DAY, assert_as_stated, booking_request, data_files, event, live_match, rows
 
 
@@ -63,3 +66,16 @@ def test_tag_changes_are_found_across_time_slices(workspace):
     workspace.add("watch_events", *events)
     for job in ("delivery_tag_changes", "last_tag_share_bias"):
         assert_as_stated(workspace.run(job), job, workspace.data)
+
+
+def test_watch_time_quartiles_stand_near_their_rank(workspace):
+    seconds = [float(value) for value in range(-10, 4990)]
+    random.Random(9).shuffle(seconds)
+    drama = [{"cms_genre": " Drama", "watch_time": value} for value in (*seconds, None, float("nan"), float("inf"))]
+    workspace.add("daily_watch", *drama[:2000], {"watch_time": 7.0})
+    workspace.add("daily_watch", *drama[2000:])
+    quartiles = (pytest.approx(value, abs=50) for value in (1240, 2490, 3740))
+    assert rows(workspace.run("watch_time_summary")) == [
+        ("", 1, 7.0, None, 7.0, 7.0, 7.0, 7.0, 7.0),
+        ("drama", 5000, 2489.5, pytest.approx(statistics.stdev(seconds)), -10.0, 4989.0, *quartiles),
+    ]

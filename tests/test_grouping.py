@@ -42,6 +42,7 @@ def test_fan_out_is_complete_for_any_number_of_blocks(spark, variants, block_siz
 def test_latest_days_are_existing_days_before_the_date(spark):
     table = frame(spark, "cd date", [(date(2024, 1, day),) for day in (1, 5, 5, 9, 20)])
     assert [day.day for (day,) in rows(latest_days(table, 2, date(2024, 1, 20)))] == [5, 5, 9]
+    assert [day.day for (day,) in rows(latest_days(table, 2, date(2024, 1, 20), [date(2024, 1, 5)]))] == [1, 9]
 
 
 def test_distributions_are_compared_over_the_items_of_both(spark):

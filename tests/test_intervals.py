@@ -5,7 +5,7 @@ from collections import Counter
 
 import pytest
 
-from slotcast.operators.intervals import merge_intervals, overlap_join
+from slotcast.operators.intervals import BinnedBreaks, merge_intervals
 from tests.support import frame, rows
 
 SPANS = "key string, start_s double, end_s bigint"
@@ -14,7 +14,7 @@ BREAKS = "key string, break_start bigint, break_end bigint"
 
 def test_touching_is_not_overlapping(spark):
     breaks = frame(spark, BREAKS, [("k", 90, 110), ("k", 150, 200), ("k", 160, 170), ("k", 50, 100)])
-    pairs = overlap_join(frame(spark, SPANS, [("k", 100.0, 160)]), breaks, ["key"])
+    pairs = BinnedBreaks(breaks, ["key"]).overlaps(frame(spark, SPANS, [("k", 100.0, 160)]))
     assert rows(pairs, "break_start", "overlap") == [(90, 10), (150, 10)]
 
 
@@ -36,7 +36,7 @@ def test_overlap_join_equals_all_pairs_for_any_bins(spark, min_bin, max_bins):
         if None not in (key, start, end, first, last) and key == other and min(end, last) > max(start, first)
     )
 
-    pairs = overlap_join(frame(spark, SPANS, spans), frame(spark, BREAKS, breaks), ["key"], min_bin, max_bins)
+    pairs = BinnedBreaks(frame(spark, BREAKS, breaks), ["key"], min_bin, max_bins).overlaps(frame(spark, SPANS, spans))
     found = Counter()
     for *pair, copies in rows(pairs, "key", "start_s", "end_s", "break_start", "break_end", "overlap", "copies"):
         found[tuple(pair)] += copies

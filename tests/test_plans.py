@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from slotcast import Settings, Source
 from slotcast.operators.grouping import ranked
-from slotcast.operators.intervals import overlap_join
+from slotcast.operators.intervals import BinnedBreaks
 from slotcast.operators.watching import fill_cohorts
 from slotcast.sources.lookups import Lookups
 from tests.support import DAY, JOBS, assert_as_stated, frame, rows
@@ -85,7 +85,7 @@ def largest_task_share(result) -> float:
 def test_one_hot_match_is_spread_over_tasks(spark, no_broadcasts):
     spans = spark.range(20_000).selectExpr("id % 1 AS key", "id * 2 AS start_s", "id * 2 + 60 AS end_s")
     breaks = spark.range(100).selectExpr("id % 1 AS key", "id * 400 AS break_start", "id * 400 + 90 AS break_end")
-    assert largest_task_share(overlap_join(spans, breaks, ["key"])) < 0.3
+    assert largest_task_share(BinnedBreaks(breaks, ["key"]).overlaps(spans)) < 0.3
 
 
 def test_one_hot_device_is_spread_over_tasks(spark, no_broadcasts):

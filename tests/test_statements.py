@@ -1,12 +1,27 @@
 """Every job returns what its plain SQL statement says."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from slotcast import statements
 from tests.support import JOBS, assert_as_stated
 
 
-@pytest.mark.parametrize("name", [name for name in JOBS if name in statements.names()])
-def test_job_equals_its_statement(spark, data_root, name):
+@pytest.fixture(scope="module")
+def comparisons(spark, data_root, request):
+    """The selected comparisons, started side by side: on small tables one job leaves most cores idle."""
     data_dir = data_root / "sf0.01"
-    assert_as_stated(JOBS[name](spark, str(data_dir)), name, data_dir)
+
+    def compare(name):
+        assert_as_stated(JOBS[name](spark, str(data_dir)), name, data_dir)
+
+    selected = [item.callspec.params["name"] for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(compare, name) for name in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", [name for name in JOBS if name in statements.names()])
+def test_job_equals_its_statement(comparisons, name):
+    comparisons[name].result()

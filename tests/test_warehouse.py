@@ -61,6 +61,19 @@ def test_one_bad_day_does_not_stop_the_others(warehouse, table):
     assert rows(daily.fill(DAYS, lambda days: source)) == list(enumerate(DAYS))
 
 
+def test_a_job_that_fails_on_every_day_gives_up_early(warehouse, table, monkeypatch):
+    monkeypatch.setattr("slotcast.sources.warehouse.MAX_BAD_DAYS", 1)
+    attempts = []
+
+    def build(days):
+        attempts.append(days)
+        return failing_on(days[0], table((1, days[0])))
+
+    with pytest.raises(IncompleteDays) as failure:
+        warehouse.daily("facts").fill(DAYS, build)
+    assert failure.value.days == DAYS and attempts == [DAYS, DAYS[:2], DAYS[:1]]
+
+
 def test_a_faulty_query_is_not_retried_day_by_day(warehouse, table):
     with pytest.raises(AnalysisException):
         warehouse.daily("facts").fill(DAYS, lambda days: table().select("no_such_column"))
@@ -98,7 +111,8 @@ def test_a_failed_snapshot_is_never_taken_for_the_previous_one(warehouse, table)
     assert [snapshots.latest_before(day) for day in (FIRST, THIRD)] == [None, FIRST]
 
 
-def test_published_partitions_follow_the_snapshots(spark, warehouse, table):
+def test_published_partitions_follow_the_snapshots(spark, tmp_path, table):
+    warehouse = Warehouse(StoragePath(spark, tmp_path / "the team's reports"))
     snapshots = warehouse.snapshots("report", partition_by=["value"])
     for run_date, value in ((FIRST, 1), (SECOND, 2), (SECOND, 3)):
         snapshots.write(table((value, FOURTH)), run_date)
