@@ -8,8 +8,10 @@ from dataclasses import fields
 from datetime import date, datetime, timedelta
 
 from slotcast.jobs import all_jobs
+from slotcast.plans.run import Run
 from slotcast.session import build_session
 from slotcast.settings import Settings, Source
+from slotcast.sources.formats import FILE_FORMATS
 from slotcast.sources.schemas import INPUT_SCHEMAS
 
 
@@ -53,15 +55,23 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--files-per-batch", type=int)
     parser.add_argument("--poll-interval")
     parser.add_argument("--master", default=None, help="Spark master, if not run through spark-submit")
+    parser.add_argument("--save", choices=FILE_FORMATS, default=None, help="also store the result under results/JOB")
     parser.add_argument("--show", type=int, default=20, metavar="ROWS", help="result rows to print")
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    options = _parser().parse_args(arguments)
+    parser = _parser()
+    options = parser.parse_args(arguments)
     given = {field.name: getattr(options, field.name) for field in fields(Settings) if field.name in options}
     settings = Settings(**given, sources=dict(options.source))
-    result = all_jobs()[options.job](build_session(options.master), options.data_dir, settings)
+    if options.save and not settings.output_dir:
+        parser.error("--save needs --output-dir")
+
+    spark = build_session(options.master)
+    result = all_jobs()[options.job](spark, options.data_dir, settings)
+    if options.save:
+        result = Run(spark, options.data_dir, settings).snapshot(f"results/{options.job}", result, options.save)
     if options.show:
         result.show(options.show, truncate=40)
 

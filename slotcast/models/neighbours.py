@@ -9,6 +9,7 @@ on only each match's best few.
 from __future__ import annotations
 
 import math
+from collections.abc import Mapping
 
 import numpy as np
 import pandas as pd
@@ -27,25 +28,28 @@ _CANDIDATE_SCHEMA = (
 )
 
 
-def _unit_vectors(bags: pd.Series, terms: pd.Index) -> np.ndarray:
-    """Term counts, scaled so that each feature's part of a row has length 1."""
+def _vectors(bags: pd.Series, terms: pd.Index, weights: Mapping[str, float]) -> np.ndarray:
+    """Term counts, scaled per feature so that the product of two rows is their similarity."""
     counts = np.zeros((len(bags), len(terms)))
     owners = np.repeat(np.arange(len(bags)), bags.map(len))
     np.add.at(counts, (owners, terms.get_indexer(np.concatenate(bags.to_list()))), 1)
     features = np.array([term.partition("=")[0] for term in terms])
     for feature in np.unique(features):
         part = counts[:, features == feature]
-        counts[:, features == feature] = part / np.maximum(np.linalg.norm(part, axis=1, keepdims=True), 1)
+        length = np.maximum(np.linalg.norm(part, axis=1, keepdims=True), 1)
+        counts[:, features == feature] = part / length * math.sqrt(weights[feature] / sum(weights.values()))
     return counts
 
 
-def _best_in_blocks(upcoming: pd.DataFrame, past: pd.DataFrame, count: int) -> pd.DataFrame:
+def _best_in_blocks(
+    upcoming: pd.DataFrame, past: pd.DataFrame, count: int, weights: Mapping[str, float]
+) -> pd.DataFrame:
     if upcoming.empty or past.empty:
         return pd.DataFrame()
     terms = pd.Index(sorted({term for bag in [*upcoming["terms"], *past["terms"]] for term in bag}))
-    products = _unit_vectors(upcoming["terms"], terms) @ _unit_vectors(past["terms"], terms).T
+    products = _vectors(upcoming["terms"], terms, weights) @ _vectors(past["terms"], terms, weights).T
     same_tournament = upcoming["tournament"].to_numpy()[:, None] == past["tournament"].to_numpy()
-    similarity = np.where(same_tournament, -1, np.round(products / len(FEATURES), 9))
+    similarity = np.where(same_tournament, -1, np.round(products, 9))
 
     found = []
     for label in LABELS:
@@ -74,11 +78,19 @@ def _in_grid(rows: DataFrame, own: str, own_blocks: int, other: str, other_block
     )
 
 
-def neighbour_estimates(upcoming: DataFrame, training: DataFrame, count: int = 5, block_size: int = 2000) -> DataFrame:
+def neighbour_estimates(
+    upcoming: DataFrame,
+    training: DataFrame,
+    count: int = 5,
+    feature_weights: Mapping[str, float] | None = None,
+    block_size: int = 2000,
+) -> DataFrame:
     """Per match and label, the similarity-weighted mean over the nearest matches of other tournaments.
 
     The search is exact. Ties go to the later match, then the smaller content id and label value.
+    Features weigh 1 unless ``feature_weights`` says otherwise.
     """
+    weights = {**dict.fromkeys(FEATURES, 1.0), **(feature_weights or {})}
     asking = materialize(upcoming.select(*BOOKING, "tournament", feature_terms().alias("terms")))
     past = materialize(
         training.distinct().select("content_id", "match_date", "tournament", feature_terms().alias("terms"), *LABELS)
@@ -88,7 +100,7 @@ def neighbour_estimates(upcoming: DataFrame, training: DataFrame, count: int = 5
         _in_grid(asking, "upcoming_block", rows, "past_block", columns)
         .groupBy(*_BLOCKS)
         .cogroup(_in_grid(past, "past_block", columns, "upcoming_block", rows).groupBy(*_BLOCKS))
-        .applyInPandas(lambda left, right: _best_in_blocks(left, right, count), _CANDIDATE_SCHEMA)
+        .applyInPandas(lambda left, right: _best_in_blocks(left, right, count, weights), _CANDIDATE_SCHEMA)
     )
     nearest = Window.partitionBy(*BOOKING, "label").orderBy(
         F.desc("similarity"), F.desc("match_date"), "content_id", "target"

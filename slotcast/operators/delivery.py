@@ -47,10 +47,10 @@ def device_delivery(events: DataFrame, breaks: DataFrame, requests: DataFrame, l
     """
     feeds = breaks.select(*MATCH, "playout_id", "language", "country", F.col("platform").alias("aired_on"), *BREAK)
     spans = watched_spans(events, lookups["language"], "user_segments")
+    watchable = F.array(F.lit(ANY_PLATFORM), F.nullif("platform", F.lit(ANY_PLATFORM)))
     devices = (
-        BinnedBreaks(feeds, [*MATCH, "language", "country"])
-        .overlaps(spans)
-        .where((F.col("aired_on") == F.col("platform")) | (F.col("aired_on") == ANY_PLATFORM))
+        BinnedBreaks(feeds, [*MATCH, "language", "country", "aired_on"])
+        .overlaps(spans.withColumn("aired_on", F.explode(watchable)))
         .groupBy(*FEED_AND_PLACE, "dw_d_id", "user_segments")
         .agg(_ad_seconds().alias("ad_time"))
     )

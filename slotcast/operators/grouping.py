@@ -44,6 +44,17 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
     return rows.withColumn("_position", position).where(F.col("_position") == 1).drop("_position")
 
 
+def restrict_to(rows: DataFrame, allowed: DataFrame, column: str, max_listed: int = 1000) -> DataFrame:
+    """The rows whose ``column`` occurs in ``allowed``.
+
+    A few values become a filter, which lets the scan skip partitions; more of them are joined.
+    """
+    listed = allowed.select(column).take(max_listed + 1)
+    if len(listed) <= max_listed:
+        return rows.where(F.col(column).isin([row[0] for row in listed]))
+    return rows.join(allowed, column, "left_semi").select(rows.columns)
+
+
 def latest_days(rows: DataFrame, count: int, before: date, excluded: Collection[date] = ()) -> DataFrame:
     """The rows of the last ``count`` days that exist before a date and are not excluded."""
     usable = rows.where((F.col("cd") < before) & ~on_days(excluded))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from slotcast.functions.clock import DAY, day_of
 from slotcast.functions.numbers import sum_or_zero
 from slotcast.functions.text import or_blank
-from slotcast.operators.grouping import fan_out, with_shares
+from slotcast.operators.grouping import fan_out, restrict_to, with_shares
 
 
 def audience_usage(members: DataFrame, daily_watch: DataFrame, requested: DataFrame) -> DataFrame:
@@ -19,7 +19,7 @@ def audience_usage(members: DataFrame, daily_watch: DataFrame, requested: DataFr
     ``requested`` maps each ``segment`` to its ``code``. Without any member, one neutral row stands
     in, so that splitting by custom audience leaves shares as they are.
     """
-    members = members.join(requested.select("segment"), "segment", "left_semi")
+    members = restrict_to(members, requested, "segment")
     if members.isEmpty():
         return members.sparkSession.sql("SELECT true AS is_cricket, '' AS segments, 1D AS watch_time, 1L AS reach")
 

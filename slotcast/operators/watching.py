@@ -37,11 +37,13 @@ def watched_spans(events: DataFrame, languages: Mapping[str, str], *extra: str)
     A missing feed language is taken from the audio track. Placeholders are split evenly over the
     default feeds by the parity of the end second, which a retried task repeats exactly.
     """
-    language = F.coalesce(F.lower("language"), language_name(F.col("audio_language"), languages))
+    reported = F.coalesce(F.lower("language"), language_name(F.col("audio_language"), languages))
+    language = F.col("language")
     default = F.when(F.col("end_s") % 2 == 0, DEFAULT_LANGUAGES[0]).otherwise(DEFAULT_LANGUAGES[1])
     return (
         events.withColumn("end_s", _reported_end())
         .where(F.isnotnull("end_s") & is_positive(F.col("watch_time")))
+        .withColumn("language", once(reported))
         .select(
             "cd",
             "dw_d_id",

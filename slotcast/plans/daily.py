@@ -112,10 +112,11 @@ def on_demand_daily_run(spark: SparkSession, data_dir: str, settings: Settings =
         return inventory
 
     stages, inventory = in_parallel(spark, [sampling, forecasting])
-    counted = {"request_rows": run.read("ad_requests", days), **stages}
+    counted = {"request_rows": run.read("ad_requests"), **stages}
     tallies = (rows.select("cd", F.lit(1).alias(name)) for name, rows in counted.items())
     return (
         union_all(*tallies, inventory.select("cd", "inventory"))
+        .where(on_days(days))
         .groupBy("cd")
         .agg(*(sum_or_zero(name).alias(name) for name in (*counted, "inventory")))
     )

@@ -132,7 +132,8 @@ def forecast_messages(
     """Send the mid-roll allocation to the booking system as JSON messages; by default to a folder."""
     run = Run(spark, data_dir, settings)
     rows = allocation.with_messages(_baseline_allocation(run), version=settings.run_date.isoformat())
-    deliver = sink or folder_sink(str(run.warehouse.snapshots("forecast_messages").location(settings.run_date)))
+    run_folder = run.warehouse.snapshots("forecast_messages").location(settings.run_date)
+    deliver = sink or folder_sink(str(run_folder), mode="overwrite")
     deliver(rows.select(F.concat_ws("|", *ALLOCATION_KEY).alias("key"), F.col("message").alias("value")))
     return rows.drop("tournament_id", "season_id", "request_id", "ad_placement")
 

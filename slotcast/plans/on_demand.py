@@ -141,6 +141,8 @@ def compact_vod_sample(spark: SparkSession, data_dir: str, settings: Settings =
     """Rebuild the weighted 1-in-300 sample of video breaks for the days that the request log holds."""
     run = Run(spark, data_dir, settings)
     table, days = run.daily("compact_sample"), request_days(run)
+    for derived in ("targeting_index", "targeting_rows"):
+        run.daily(derived).reopen(days)
     table.replace(_compact(run), days)
     return table.read(days)
 

@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame
 MessageSink = Callable[[DataFrame], None]
 
 
-def folder_sink(location: str) -> MessageSink:
-    """Add the messages to a folder, one per line. Like a topic, it keeps earlier deliveries."""
-    return lambda messages: messages.select("value").write.mode("append").text(location)
+def folder_sink(location: str, mode: str = "errorifexists") -> MessageSink:
+    """Write the messages to a folder, one per line."""
+    return lambda messages: messages.select("value").write.mode(mode).text(location)
 
 
 def kafka_sink(bootstrap_servers: str, topic: str) -> MessageSink:

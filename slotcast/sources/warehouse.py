@@ -119,10 +119,12 @@ class DailyTable:
         names = self._ledger_names()
         return json.loads((self.folder / "_complete" / names[-1]).read_text()) if names else {"days": []}
 
+    def _schema(self) -> StructType:
+        return StructType.fromJson(self._ledger()["schema"])
+
     def _mark(self, days: Collection[date], schema: StructType) -> None:
-        closed = sorted(day.isoformat() for day in days if day < self.open_from)
         entry = self.folder / "_complete" / f"{len(self._ledger_names()):08d}.json"
-        entry.create_text(json.dumps({"days": closed, "schema": schema.jsonValue()}))
+        entry.create_text(json.dumps({"days": sorted(map(str, days)), "schema": schema.jsonValue()}))
 
     def complete_days(self) -> set[date]:
         """The finished days, including those that turned out to have no rows."""
@@ -130,21 +132,26 @@ class DailyTable:
 
     def read(self, days: Collection[date] | None = None) -> DataFrame:
         """The rows of the given days, by default of all complete ones."""
-        schema = StructType.fromJson(self._ledger()["schema"])
-        rows = read_table(self.folder.spark, str(self.folder), schema)
+        rows = read_table(self.folder.spark, str(self.folder), self._schema())
         return rows.where(on_days(self.complete_days() if days is None else days))
 
+    def reopen(self, days: Collection[date]) -> None:
+        """Mark days as unfinished, so that they are computed again when next asked for."""
+        complete = self.complete_days()
+        if not complete.isdisjoint(days):
+            self._mark(complete.difference(days), self._schema())
+
     def replace(self, rows: DataFrame, days: Collection[date]) -> None:
         """Make ``rows`` the content of these days, in one Spark job. Other days are not touched."""
-        rows, days, complete = rows.where(on_days(days)), set(days), self.complete_days()
-        if complete & days:
-            self._mark(complete - days, rows.schema)
-        attempted = days.intersection(_partition_days(self.folder, "cd"))
-        if attempted:
+        self.reopen(days)
+        rows = rows.where(on_days(days))
+        attempted = set(days).intersection(_partition_days(self.folder, "cd"))
+        # Appending commits faster, but would also commit what a killed run left in _temporary.
+        if attempted or (self.folder / "_temporary").exists():
             self._overwrite(materialize(rows), attempted)
         else:
             write_table(rows, str(self.folder), partition_by=("cd", *self.subpartitions), mode="append")
-        self._mark(complete | days, rows.schema)
+        self._mark(self.complete_days().union(day for day in days if day < self.open_from), rows.schema)
 
     def _overwrite(self, rows: DataFrame, attempted: set[date]) -> None:
         partitions = ("cd", *self.subpartitions)
@@ -155,7 +162,10 @@ class DailyTable:
             write_table(nothing, str(self.folder / f"cd={day}"), "parquet", self.subpartitions, "overwrite")
 
     def fill(self, days: Collection[date], build: Callable[[list[date]], DataFrame]) -> DataFrame:
-        """Compute the days that are not complete yet, and return the rows of all ``days``.
+        """Compute the days that are not complete yet, and return the table up to the run.
+
+        The result also holds earlier days that were not asked for, since logs expire sooner than
+        what was measured on them.
 
         ``build`` gets the missing days at once, so a backfill is a single Spark job. If that job
         fails, the days are halved until the bad ones stand alone; the rest are stored before
@@ -179,7 +189,7 @@ class DailyTable:
                     pending += [part[len(part) // 2 :], part[: len(part) // 2]]
         if failures:
             raise IncompleteDays(self.folder, list(chain(failures, *pending))) from next(iter(failures.values()))
-        return self.read(days)
+        return self.read({*days, *(day for day in self.complete_days() if day < self.open_from)})
 
 
 @dataclass(frozen=True)

@@ -21,6 +21,7 @@ from pyspark.sql.types import StructType
 from slotcast.functions.clock import on_days
 from slotcast.sources.folders import StoragePath
 from slotcast.sources.formats import read_table, write_table
+from slotcast.sources.scratch import small_frame
 
 
 @dataclass(frozen=True)
@@ -32,11 +33,11 @@ class Journal:
     def _read(self, schema: StructType, days: Collection[date]) -> DataFrame:
         spark = self.folder.spark
         weeks = {f"week={day - timedelta(days=day.weekday())}" for day in days}.intersection(self.folder.names())
-        reader = spark.read.schema(f"{schema.toNullable().toDDL()}, week date, batch bigint")
+        stored = f"{schema.toNullable().toDDL()}, week date, batch bigint"
         if not weeks:
-            return reader.parquet()
+            return small_frame(spark, stored, [])
         locations = (str(self.folder / week) for week in weeks)
-        return reader.option("basePath", str(self.folder)).parquet(*locations).where(on_days(days))
+        return spark.read.schema(stored).option("basePath", str(self.folder)).parquet(*locations).where(on_days(days))
 
     def add(
         self,

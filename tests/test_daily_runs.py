@@ -131,10 +131,11 @@ def test_command_line(season, tmp_path, capsys):
     (tmp_path / "periods.json").write_text('{"kind": "period", "term": "launch", "meaning": "2024-01-01/2024-01-01"}')
     folders = ["--data-dir", str(season.data), "--output-dir", str(season.output)]
     options = ["--run-date", "2024-06-02", "--home-team", "nobody", f"--source=lookups=json:{tmp_path}/periods.json"]
-    main(["event_calendar", *folders, *options])
+    main(["event_calendar", *folders, *options, "--save", "parquet"])
 
     assert "period:launch" in capsys.readouterr().out
     files = data_files(season.output / "event_calendar" / "run=2024-06-02")
     lines = {line for path in files for line in path.read_text().splitlines()}
     assert {"ds,kind,holiday,lower_window,upper_window", "2024-08-01,scope,international,0,0"} < lines
     assert not any("home" in line for line in lines)
+    assert season.stored("results/event_calendar").count() == len(lines) - 1

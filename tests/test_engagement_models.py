@@ -117,6 +117,19 @@ def test_neighbours_are_exact_across_blocks(workspace):
     assert_as_stated(estimates, "similar_match_forecast", workspace.data)
 
 
+@pytest.mark.parametrize(("feature", "nearest"), [("teams", "same teams"), ("match_stage", "same stage")])
+def test_a_heavier_feature_decides_the_nearest_match(spark, feature, nearest):
+    upcoming = frame(spark, "training_matches", [past_match(tournament="new")])
+    history = [past_match("same teams", match_stage=["final"]), past_match("same stage", teams=["x", "y"])]
+    estimates = neighbours.neighbour_estimates(
+        upcoming.selectExpr("*", "1L AS tournament_id", "1L AS match_id"),
+        frame(spark, "training_matches", history),
+        count=1,
+        feature_weights={feature: 3.0},
+    )
+    assert rows(estimates, "neighbours") == [([nearest],)] * len(LABELS)
+
+
 def test_tree_search_finds_the_depth_that_an_interaction_needs(spark):
     history = [
         past_match(

@@ -7,7 +7,7 @@ from itertools import accumulate, product
 import pytest
 from pyspark.sql import functions as F
 
-from slotcast.operators.grouping import compare_distributions, fan_out, latest_days, ranked, with_shares
+from slotcast.operators.grouping import compare_distributions, fan_out, latest_days, ranked, restrict_to, with_shares
 from slotcast.operators.profiling import wide_report
 from tests.support import assert_rows, frame, rows
 
@@ -39,6 +39,13 @@ def test_fan_out_is_complete_for_any_number_of_blocks(spark, variants, block_siz
     assert rows(result) == list(product(range(3), range(variants)))
 
 
+@pytest.mark.parametrize("max_listed", [1, 10])
+def test_restricting_by_list_and_by_join_agree(spark, max_listed):
+    table = frame(spark, "id int, name string", [(1, "a"), (2, "b"), (3, None), (4, "a")])
+    allowed = frame(spark, "name string", [("a",), ("a",), (None,)])
+    assert rows(restrict_to(table, allowed, "name", max_listed)) == [(1, "a"), (4, "a")]
+
+
 def test_latest_days_are_existing_days_before_the_date(spark):
     table = frame(spark, "cd date", [(date(2024, 1, day),) for day in (1, 5, 5, 9, 20)])
     assert [day.day for (day,) in rows(latest_days(table, 2, date(2024, 1, 20)))] == [5, 5, 9]

@@ -11,7 +11,7 @@ import pytest
 from slotcast.operators import targeting
 from slotcast.operators.allocation import MESSAGE_FIELDS
 from slotcast.plans import archive
-from slotcast.settings import Settings
+from slotcast.settings import Settings, Source
 from tests.support import DAY, JOBS, data_files, event, rows
 
 
@@ -47,6 +47,21 @@ def test_untyped_preroll_is_counted_but_not_sampled(shop):
     assert rows(shop.run("enriched_request_sample"), "content_type") == [("movie",), ("movie",)]
 
 
+def test_the_series_outlives_the_days_that_the_log_retains(shop):
+    shop.add("ad_requests", request(break_id="old"))
+    shop.run("placement_inventory")
+    retained = shop.add("ad_requests", request(break_id="new", cd=DAY + timedelta(days=1)))
+    series = shop.run("placement_inventory", sources={"ad_requests": Source("parquet", str(retained))})
+    assert rows(series, "cd", "inventory") == [(DAY, 1), (DAY + timedelta(days=1), 1)]
+
+
+def test_the_index_follows_a_rebuilt_sample(shop):
+    for breaks in (1, 2):
+        shop.add("ad_requests", request())
+        shop.run("compact_vod_sample")
+        assert set(rows(shop.run("targeting_index"), "breaks")) == {(breaks,)}
+
+
 def test_row_ids_are_stable_and_posting_blocks_do_not_change_answers(shop):
     interests = ["a,b", "b", "b,c,c", "", None]
     shop.add(
@@ -88,6 +103,9 @@ def test_conversion_checks_all_formats_before_writing_any(spark, workspace):
 
 
 def test_delivered_messages_parse_back_to_the_allocation(spark, data_root, tmp_path):
+    earlier_attempt = tmp_path / "forecast_messages" / "run=2024-07-01"
+    earlier_attempt.mkdir(parents=True)
+    (earlier_attempt / "part-0.txt").write_text("{}")
     result = JOBS["forecast_messages"](spark, str(data_root / "sf0.001"), Settings(output_dir=str(tmp_path)))
     files = data_files(tmp_path / "forecast_messages")
     delivered = [line for path in files for line in path.read_text("utf-8").splitlines()]

@@ -38,7 +38,8 @@ def test_only_missing_days_are_built(warehouse, table):
     daily = warehouse.daily("facts")
     daily.fill([FIRST, SECOND], build)
     assert rows(daily.fill([FIRST, SECOND, THIRD], build)) == [(1, FIRST), (3, THIRD)]
-    assert rows(daily.fill([SECOND, THIRD], build)) == [(3, THIRD)]
+    assert rows(daily.fill([SECOND, THIRD], build)) == [(1, FIRST), (3, THIRD)]
+    assert rows(daily.read([SECOND, THIRD])) == [(3, THIRD)]
     assert asked == [[FIRST, SECOND], [THIRD]]
 
 
@@ -52,6 +53,12 @@ def test_leftovers_of_a_stopped_run_are_hidden_and_then_replaced(spark, warehous
     assert rows(spark.read.parquet(str(tmp_path / "facts"))) == [(1, FIRST), (2, SECOND)]
 
 
+def test_task_output_of_a_killed_run_is_not_committed_by_the_next(warehouse, table, tmp_path):
+    abandoned = tmp_path / "facts" / "_temporary" / "0" / "task_202401010000000000_0001_m_000000"
+    table((1, FIRST)).write.parquet(str(abandoned), partitionBy="cd")
+    assert rows(warehouse.daily("facts").fill([FIRST], lambda days: table((1, FIRST)))) == [(1, FIRST)]
+
+
 def test_one_bad_day_does_not_stop_the_others(warehouse, table):
     daily, source = warehouse.daily("facts"), table(*enumerate(DAYS))
     with pytest.raises(IncompleteDays) as failure:
@@ -85,6 +92,13 @@ def test_an_open_day_is_measured_again(warehouse, table):
     assert rows(daily.fill(DAYS[:2], lambda days: table((2, FIRST), (2, SECOND)))) == [(1, FIRST), (2, SECOND)]
 
 
+def test_a_backdated_run_neither_sees_nor_forgets_later_days(warehouse, table):
+    warehouse.daily("facts").replace(table((4, FOURTH)), [FOURTH])
+    backdated = warehouse.daily("facts", open_from=SECOND)
+    assert rows(backdated.fill([FIRST], lambda days: table((1, FIRST)))) == [(1, FIRST)]
+    assert backdated.complete_days() == {FIRST, FOURTH}
+
+
 def test_replacing_days_leaves_the_others(warehouse, table, tmp_path):
     daily = warehouse.daily("facts")
     daily.replace(table(*enumerate(DAYS)), DAYS)
