@@ -11,7 +11,7 @@ from slotcast.jobs import all_jobs
 from slotcast.plans.run import Run
 from slotcast.session import build_session
 from slotcast.settings import Settings, Source
-from slotcast.sources.formats import FILE_FORMATS
+from slotcast.sources.formats import TABLE_FORMATS
 from slotcast.sources.schemas import INPUT_SCHEMAS
 
 
@@ -55,7 +55,7 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--files-per-batch", type=int)
     parser.add_argument("--poll-interval")
     parser.add_argument("--master", default=None, help="Spark master, if not run through spark-submit")
-    parser.add_argument("--save", choices=FILE_FORMATS, default=None, help="also store the result under results/JOB")
+    parser.add_argument("--save", choices=TABLE_FORMATS, default=None, help="also store the result under results/JOB")
     parser.add_argument("--show", type=int, default=20, metavar="ROWS", help="result rows to print")
     return parser
 

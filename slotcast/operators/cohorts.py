@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from slotcast.functions.numbers import sums
 from slotcast.functions.tags import cohort_tags, decoded_tags
 from slotcast.functions.text import or_blank, translate
-from slotcast.operators.grouping import compare_distributions
+from slotcast.operators.grouping import compare_distributions, or_scattered
 from slotcast.operators.watching import DEFAULT_LANGUAGES
 from slotcast.sources.lookups import Lookups
 from slotcast.sources.scratch import collect_bounded, materialize
@@ -77,7 +77,7 @@ class BlankSpreader:
         """
         keys = [name for name in rows.columns if name not in self.measures]
         for attribute in filter(self._totals.__contains__, self.attributes):
-            blank_in = F.when(F.col(attribute) == "", attribute)
+            blank_in = or_scattered(F.when(F.col(attribute) == "", attribute), rows)
             weighted = {
                 name: F.col(name) * F.coalesce(F.col(f"_{name}") / self._divisor(attribute, name), F.lit(1.0))
                 for name in self.measures

@@ -38,6 +38,15 @@ def overall(rows: DataFrame, aggregate: Column) -> Column:
     return rows.agg(aggregate).scalar()
 
 
+def or_scattered(key: Column, rows: DataFrame) -> Column:
+    """A text key for an outer join, in which null gives way to a number taken from the whole row.
+
+    No real key may be a bare number. The row then still finds no partner, but rows without a key no
+    longer all meet in one task.
+    """
+    return F.coalesce(key, F.hash(*rows.columns).cast("string"))
+
+
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """The first row of each key. Spark picks a winner per task before it shuffles."""
     position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))

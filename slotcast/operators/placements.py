@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slotcast.functions.numbers import sums
@@ -39,6 +39,10 @@ def daily_series(counts: DataFrame, placements: Mapping[str, str]) -> DataFrame:
 
 
 def nested_forecast(forecast: DataFrame) -> DataFrame:
-    """One row per placement with a ``forecast`` map from date to value; its size is the calendar's."""
-    by_date = F.map_from_entries(F.sort_array(F.collect_list(F.struct(F.col("ds").cast("string"), "yhat"))))
-    return forecast.groupBy("ad_placement").agg(by_date.alias("forecast"))
+    """One JSON document, placement to date to value. The sold placements and the calendar bound its size."""
+
+    def keyed(key: Column | str, value: str) -> Column:
+        return F.map_from_entries(F.collect_list(F.struct(key, value)))
+
+    by_placement = forecast.groupBy("ad_placement").agg(keyed(F.col("ds").cast("string"), "yhat").alias("by_date"))
+    return by_placement.agg(F.to_json(keyed("ad_placement", "by_date")).alias("value"))

@@ -13,6 +13,7 @@ from slotcast.functions.numbers import is_positive, sum_or_zero
 from slotcast.functions.tags import event_cohort, request_cohort
 from slotcast.functions.text import by_longest_prefix, language_name, lowered, once
 from slotcast.operators.catalog import MATCH
+from slotcast.operators.grouping import or_scattered
 from slotcast.sources.lookups import Lookups
 from slotcast.sources.scratch import materialize
 
@@ -80,8 +81,8 @@ def with_own_cohort(events: DataFrame, lookups: Lookups) -> DataFrame:
 def fill_cohorts(rows: DataFrame, requests: DataFrame, lookups: Lookups) -> DataFrame:
     """Give rows without a ``cohort`` that of their device's best-tagged ad request of the day.
 
-    Adds ``origin``: ``event``, ``ad_request`` or ``none``. Rows with nothing to look up join under
-    a scattered key that matches nothing, so null and shared device ids do not pile up in one task.
+    Adds ``origin``: ``event``, ``ad_request`` or ``none``. Only rows with something to look up
+    join under their device, so null and shared device ids do not pile up in one task.
     """
     device_day = F.concat("dw_d_id", F.lit("@"), F.unix_date("cd").cast("string"))
     longest = F.max(F.struct(F.length("user_segment"), "user_segment"))["user_segment"]
@@ -91,7 +92,7 @@ def fill_cohorts(rows: DataFrame, requests: DataFrame, lookups: Lookups) -> Data
         .agg(longest.alias("segment"))
         .select("_key", request_cohort(F.col("segment"), lookups["tag_code"], lookups["price_tag"]).alias("_borrowed"))
     )
-    key = F.coalesce(F.when(F.isnull("cohort"), device_day), F.hash(*rows.columns).cast("string"))
+    key = or_scattered(F.when(F.isnull("cohort"), device_day), rows)
     origin = F.when(F.isnotnull("cohort"), "event").when(F.isnotnull("_borrowed"), "ad_request").otherwise("none")
     return (
         rows.withColumn("_key", key)

@@ -102,7 +102,7 @@ def store_forecast(run: Run, inventory: DataFrame) -> DataFrame:
         return series.forecast(history, run.day_effects, "ad_placement", series.INVENTORY, start).drop("yearly")
 
     forecast = run.snapshot("placement_forecast", predicted, partition_by=["ad_placement"], publish=True)
-    run.snapshot("placement_forecast_json", placements.nested_forecast(forecast), "json")
+    run.snapshot("placement_forecast_json", placements.nested_forecast(forecast), "text")
     return forecast
 
 

@@ -3,7 +3,8 @@ WITH copied AS (
     SELECT *, unnest(range(copies)) AS copy FROM training_labels
 ), variants AS (
     SELECT content_id, ordering, masked, label, target,
-        [if(ordering = 'ascending', list_sort(one, 'ASC', 'NULLS FIRST'), list_sort(one, 'DESC', 'NULLS LAST')) FOR one IN [
+        [if(ordering = 'ascending', list_sort(one, 'ASC', 'NULLS FIRST'),
+            list_sort(one, 'DESC', 'NULLS LAST')) FOR one IN [
             [if(name LIKE '%world cup%', 'world cup', name) FOR name IN tournament_name],
             if(masked, ['<unk>'], if_contain_home_team),
             if(masked, ['<unk>', '<unk>'], teams),

@@ -24,7 +24,8 @@ SELECT fetch_id, entry, cd AS request_date, request_id,
     try_cast(m ->> 'matchStartHour' AS INT) AS match_start_hour,
     try_cast(m ->> 'estimatedMatchDuration' AS INT) AS estimated_match_duration,
     lower(m ->> 'matchCategory') AS match_category,
-    CASE WHEN raw_stage LIKE '%group%' THEN 'group' WHEN raw_stage LIKE '%knockout%' THEN 'final' ELSE raw_stage END AS stage,
+    CASE WHEN raw_stage LIKE '%group%' THEN 'group' WHEN raw_stage LIKE '%knockout%' THEN 'final' ELSE raw_stage END
+        AS stage,
     lower(teams ->> '$[0].name') AS team1,
     lower(teams ->> '$[1].name') AS team2,
     if(raw_tier1 LIKE '%tier%', raw_tier1, 'tier' || raw_tier1) AS tier1,

@@ -7,5 +7,6 @@ WITH newest AS (
         PARTITION BY tournament_id, match_id ORDER BY request_date DESC, fetch_id DESC, entry DESC) = 1
 )
 SELECT *, request_date < DATE '2024-07-01' AS from_old_request, match_date < DATE '2024-07-01' AS finished,
-    NOT finished AND (NOT from_old_request OR EXISTS (FROM newest WHERE match_date = DATE '2024-06-30')) AS should_update
+    NOT finished AND (NOT from_old_request OR EXISTS (FROM newest WHERE match_date = DATE '2024-06-30'))
+        AS should_update
 FROM newest

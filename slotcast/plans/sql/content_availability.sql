@@ -4,7 +4,8 @@ WITH watched AS (
     FROM watch_events JOIN catalog_matches USING (cd, content_id)
 ), parts AS (
     SELECT cd, content_id,
-        trim(unnest(if(contains(language, '['), string_split(translate(language, '[]"', ''), ','), [language])), ' ') AS part,
+        trim(unnest(if(contains(language, '['), string_split(translate(language, '[]"', ''), ','), [language])), ' ')
+            AS part,
         CASE WHEN platform LIKE '%ndroid' THEN 'android' WHEN platform = 'mb' THEN 'mobile' ELSE platform END AS device
     FROM watched
 ), named AS (

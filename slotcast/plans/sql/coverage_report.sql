@@ -1,6 +1,7 @@
 -- Daily shares of devices and breaks that lack an attribute.
 WITH devices AS (
-    SELECT cd, dw_d_id, count(*) FILTER (origin = 'event') = 0 AS event_tags, count(*) FILTER (cohort != '') = 0 AS any_tags,
+    SELECT cd, dw_d_id, count(*) FILTER (origin = 'event') = 0 AS event_tags,
+        count(*) FILTER (cohort != '') = 0 AS any_tags,
         count(*) FILTER (contains('|' || cohort, '|NCCS_')) = 0 AS social_class
     FROM watch_cohort_tags WHERE dw_d_id IS NOT NULL GROUP BY cd, dw_d_id
 ), checked AS (

@@ -1,7 +1,8 @@
 -- Watch time and reach per combination of booked audiences.
 WITH listed AS (
     SELECT fetch_id, generate_subscripts(audiences, 1) AS place, unnest(audiences) AS audience
-    FROM (SELECT fetch_id, (request -> '$.customAudiences[*]') || (request -> '$.customAudienceResponses[*]') AS audiences
+    FROM (SELECT fetch_id, (request -> '$.customAudiences[*]') || (request -> '$.customAudienceResponses[*]')
+        AS audiences
           FROM booking_documents)
 ), requested AS (
     SELECT audience ->> 'segmentName' AS name, audience ->> 'customCohort' AS code FROM listed

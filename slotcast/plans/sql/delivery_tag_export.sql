@@ -6,7 +6,8 @@ WITH codes AS (
     WHERE (audience ->> 'enabled')::BOOLEAN IS NOT FALSE
 ), tokenised AS (
     SELECT *, list_sort([
-        {position: rules[n].position, name: rules[n].name, text: if(value = rules[n].fallback, value, rules[n].prefix || value)}
+        {position: rules[n].position, name: rules[n].name,
+            text: if(value = rules[n].fallback, value, rules[n].prefix || value)}
         FOR value, n IN [age, price, gender, state, city, platform, nccs]]) AS tokens
     FROM cohort_density CROSS JOIN targeting_rules WHERE level = 'coarse'
 )

@@ -1,6 +1,7 @@
 -- Current against baseline classes.
 WITH pairs AS (
-    SELECT coalesce(c.density, 'absent') AS density, coalesce(b.density, 'absent') AS baseline_density, count(*) AS cohorts,
+    SELECT coalesce(c.density, 'absent') AS density, coalesce(b.density, 'absent') AS baseline_density,
+        count(*) AS cohorts,
         sum(coalesce(c.reach, 0))::BIGINT AS reach, sum(coalesce(b.reach, 0))::BIGINT AS baseline_reach
     FROM (FROM classed_cohorts WHERE period = 'current') c
     FULL JOIN (FROM classed_cohorts WHERE period = 'baseline') b USING (fine)

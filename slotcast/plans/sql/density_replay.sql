@@ -11,7 +11,8 @@ WITH daily AS (
         CASE WHEN place <= 0.02 THEN 'super_dense' WHEN place <= 0.52 THEN 'dense' ELSE 'sparse' END AS density
     FROM sizes WINDOW one AS (PARTITION BY side, cd)
 ), cells AS (
-    SELECT t.cd, t.density AS truth, coalesce(f.density, 'absent') AS forecast, count(*) AS cohorts, sum(t.size)::BIGINT AS reach
+    SELECT t.cd, t.density AS truth, coalesce(f.density, 'absent') AS forecast, count(*) AS cohorts,
+        sum(t.size)::BIGINT AS reach
     FROM classes t LEFT JOIN classes f ON f.side = 'forecast' AND f.cd = t.cd AND f.coarse = t.coarse
     WHERE t.side = 'truth' GROUP BY ALL
 )

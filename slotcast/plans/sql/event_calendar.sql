@@ -11,9 +11,11 @@ WITH scoped AS (
     FROM scoped
     GROUP BY match_date
 ), entries AS (
-    SELECT ds, kind, holiday FROM days UNPIVOT (holiday FOR kind IN (stage, format, name, pay_model, scope, home, super))
+    SELECT ds, kind, holiday
+    FROM days UNPIVOT (holiday FOR kind IN (stage, format, name, pay_model, scope, home, super))
     UNION ALL
-    SELECT unnest(generate_series(meaning[:10]::DATE, meaning[12:]::DATE, INTERVAL 1 DAY))::DATE, 'period:' || term, term
+    SELECT unnest(generate_series(meaning[:10]::DATE, meaning[12:]::DATE, INTERVAL 1 DAY))::DATE,
+        'period:' || term, term
     FROM lookups WHERE kind = 'period'
 )
 SELECT *, 0 AS lower_window, 0 AS upper_window FROM entries

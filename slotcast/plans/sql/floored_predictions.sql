@@ -8,5 +8,6 @@ WITH pool AS (
 ), floors AS (
     SELECT label, avg(target) - stddev_samp(target) AS lower_bound FROM pool GROUP BY label HAVING bool_or(upcoming)
 )
-SELECT tournament_id, match_id, label, f.estimate AS raw_estimate, lower_bound, greatest(f.estimate, lower_bound) AS estimate
+SELECT tournament_id, match_id, label, f.estimate AS raw_estimate, lower_bound,
+    greatest(f.estimate, lower_bound) AS estimate
 FROM similar_match_forecast f LEFT JOIN floors USING (label)

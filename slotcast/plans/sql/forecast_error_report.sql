@@ -5,7 +5,8 @@ WITH measured AS (
 ), scored AS (
     SELECT *, (SELECT avg(o.amount) FROM measured o
                WHERE o.measure = m.measure AND o.tournament != m.tournament
-                 AND o.match_type IS NOT DISTINCT FROM m.match_type AND o.vod_type IS NOT DISTINCT FROM m.vod_type) AS guess
+                 AND o.match_type IS NOT DISTINCT FROM m.match_type AND o.vod_type IS NOT DISTINCT FROM m.vod_type)
+                 AS guess
     FROM measured m
 )
 SELECT tournament, measure, count(*) AS matches, sum(amount)::BIGINT AS actual, sum(guess) AS forecast,

@@ -1,7 +1,8 @@
 -- Actual figures beside the first and last earlier forecast.
 WITH runs AS (
     SELECT c.content_id, c.match_date, r.* EXCLUDE (match_date),
-        min(run_date) OVER (PARTITION BY c.content_id) AS first_run, max(run_date) OVER (PARTITION BY c.content_id) AS last_run
+        min(run_date) OVER (PARTITION BY c.content_id) AS first_run,
+        max(run_date) OVER (PARTITION BY c.content_id) AS last_run
     FROM training_candidates c JOIN forecast_runs r USING (tournament_id, match_id)
     WHERE run_date <= c.match_date AND c.content_id IN (SELECT content_id FROM training_set_update)
 ), figures AS (
@@ -12,7 +13,8 @@ WITH runs AS (
     WHERE run_date = if(source LIKE 'dynamic%', last_run, first_run)
     UNION ALL
     SELECT content_id, 'actual', match_date, NULL, match_active_free_num, match_active_sub_num,
-        match_active_free_num * watch_time_per_free_per_match, match_active_sub_num * watch_time_per_subscriber_per_match,
+        match_active_free_num * watch_time_per_free_per_match,
+        match_active_sub_num * watch_time_per_subscriber_per_match,
         total_inventory, total_reach
     FROM training_set_update
 )

@@ -11,7 +11,8 @@ WITH parsed AS (
 )
 SELECT file_path, line_no, try_cast(path.day AS DATE) AS log_date, path.matchup,
     list_min([{edits: levenshtein(name, path.language), place: place, name: name} FOR name, place IN
-        ['hindi', 'english', 'bengali', 'dugout', 'tamil', 'telugu', 'malayalam', 'kannada', 'marathi']]).name AS language,
+        ['hindi', 'english', 'bengali', 'dugout', 'tamil', 'telugu', 'malayalam', 'kannada', 'marathi']]).name
+        AS language,
     path.platform, path.country,
     epoch(log_date)::BIGINT + clock + if(clock < 10800, 86400, 0) - 19800 AS break_start, seconds
 FROM parsed

@@ -6,7 +6,8 @@ WITH played AS (
     WHERE season IS NOT NULL AND start_date IS NOT NULL AND NOT regexp_matches(lower(title), 'warm-up|follow on')
     QUALIFY row_number() OVER (PARTITION BY season, content_id ORDER BY start_date, title) = 1
 ), named AS (
-    SELECT season, content_id, start_date, string_agg(coalesce(term, team), ' vs ' ORDER BY coalesce(term, team)) AS matchup
+    SELECT season, content_id, start_date,
+        string_agg(coalesce(term, team), ' vs ' ORDER BY coalesce(term, team)) AS matchup
     FROM (SELECT *, unnest(teams) AS team FROM played)
     LEFT JOIN lookups ON kind = 'team_short' AND meaning = team
     GROUP BY ALL

@@ -1,6 +1,7 @@
 -- Every match times every cohort, restricted and rescaled one list at a time.
 WITH best AS (
-    FROM upcoming_match_totals QUALIFY row_number() OVER (PARTITION BY match_id ORDER BY inventory DESC, tournament_id) = 1
+    FROM upcoming_match_totals QUALIFY row_number() OVER (PARTITION BY match_id ORDER BY inventory DESC,
+        tournament_id) = 1
 ), split AS (
     SELECT match_id, s.* EXCLUDE (ad_time_share, reach_share), tournament_id, season_id, request_id,
         content_languages, platforms_supported, inventory * ad_time_share AS i, reach * reach_share AS r,

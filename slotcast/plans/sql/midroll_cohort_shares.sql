@@ -6,7 +6,8 @@ WITH daily AS (
     SELECT * EXCLUDE (cd, amount, share), map(list(cd), list(share)) AS shares FROM daily GROUP BY ALL
 ), smoothed AS (
     SELECT * EXCLUDE (shares, days),
-        list_reduce([coalesce(shares[day], 0) FOR day IN days[:-2]], lambda level, share: 0.8 * level + 0.2 * share) AS share
+        list_reduce([coalesce(shares[day], 0) FOR day IN days[:-2]], lambda level, share: 0.8 * level + 0.2 * share)
+            AS share
     FROM histories, (SELECT list_sort(list(DISTINCT cd)) AS days FROM daily)
     WHERE len(days) >= 2
 ), crossed AS (

@@ -5,7 +5,8 @@ WITH feed_lists AS (
 ), pairs AS (
     SELECT 'billed' AS list, * FROM billed_overlaps
     UNION ALL
-    SELECT language, cd, content_id, dw_d_id, (least(end_s, break_end) - greatest(start_s, break_start))::BIGINT AS seconds
+    SELECT language, cd, content_id, dw_d_id,
+        (least(end_s, break_end) - greatest(start_s, break_start))::BIGINT AS seconds
     FROM billed_spans JOIN feed_lists USING (cd, content_id) WHERE seconds > 0
 ), per_match AS (
     SELECT season, cd, content_id, nullif(sum(seconds) // 10, 0) AS slots, nullif(count(DISTINCT dw_d_id), 0) AS devices

@@ -1,5 +1,6 @@
 -- Live pre-roll per day and eighteen attributes.
-SELECT cd, string_split(lower(demo_gender), ',')[1] AS gender, string_split(lower(demo_age_range), ',')[1] AS age_bucket,
+SELECT cd, string_split(lower(demo_gender), ',')[1] AS gender,
+    string_split(lower(demo_age_range), ',')[1] AS age_bucket,
     coalesce(language_name, 'unknown') AS language, coalesce(carrier_name, 'other') AS carrier,
     lower(city) AS city, lower(state) AS state, lower(location_cluster) AS location_cluster, lower(pincode) AS pincode,
     lower(ibt) AS ibt, lower(device_brand) AS device_brand, lower(device_model) AS device_model,

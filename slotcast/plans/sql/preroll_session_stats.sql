@@ -9,6 +9,7 @@ WITH counted AS (
     WHERE lower(ad_placement) = 'preroll'
     GROUP BY ALL
 )
-SELECT counted.*, slots / nullif(inventory, 0) AS slots_per_break, inventory / nullif(profiles, 0) AS sessions_per_profile,
+SELECT counted.*, slots / nullif(inventory, 0) AS slots_per_break,
+    inventory / nullif(profiles, 0) AS sessions_per_profile,
     profiles / nullif(if(tier = 'free', free_viewers, sub_viewers), 0) AS reach_ratio
 FROM counted LEFT JOIN match_audience USING (cd, content_id)

@@ -1,6 +1,7 @@
 -- Summed against distinct reach per match.
 WITH summed AS (
-    SELECT cd, content_id, sum(reach)::BIGINT AS summed_reach, sum(ad_time) AS ad_time FROM midroll_cohort_facts GROUP BY ALL
+    SELECT cd, content_id, sum(reach)::BIGINT AS summed_reach, sum(ad_time) AS ad_time FROM midroll_cohort_facts
+    GROUP BY ALL
 ), devices AS (
     SELECT cd, content_id, count(DISTINCT dw_d_id) AS distinct_reach FROM feed_overlaps GROUP BY ALL
 )

@@ -5,7 +5,8 @@ WITH cells AS (
     UNPIVOT INCLUDE NULLS (cell FOR attribute IN (city, state, location_cluster, pincode, demo_gender, demo_age_range,
         ibt, content_language, device_brand, device_model, device_carrier, device_platform, user_account_type))
 ), tops AS (
-    SELECT attribute, value AS top_value, count(*) AS top_rows FROM cells WHERE value IS NOT NULL GROUP BY attribute, value
+    SELECT attribute, value AS top_value, count(*) AS top_rows FROM cells WHERE value IS NOT NULL
+    GROUP BY attribute, value
     QUALIFY row_number() OVER (PARTITION BY attribute ORDER BY count(*) DESC, value) = 1
 )
 SELECT attribute, count(*) FILTER (value IS NULL) AS null_rows, count(*) FILTER (value = '') AS empty_rows,

@@ -18,7 +18,8 @@ WITH means AS (
 SELECT *, (free_minutes + sub_minutes) / nullif(estimated_match_duration, 0) AS concurrency,
     floor(round(concurrency * break_seconds / 10, 6))::BIGINT AS inventory,
     floor(round(free_viewers + sub_viewers, 6))::BIGINT AS reach,
-    floor(round(free_viewers * if(tournament_type = 'avod', sub_sessions, free_sessions) + sub_viewers * sub_sessions, 6))::BIGINT
+    floor(round(free_viewers * if(tournament_type = 'avod', sub_sessions, free_sessions) + sub_viewers * sub_sessions,
+        6))::BIGINT
         AS preroll_inventory
 FROM booking_history JOIN means USING (fetch_id, entry)
 WHERE estimated_match_duration > 0 AND inventory IS NOT NULL AND preroll_inventory IS NOT NULL

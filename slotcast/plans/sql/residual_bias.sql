@@ -1,6 +1,7 @@
 -- Actual against fitted minutes per tournament and tier.
 WITH tiers AS (
-    SELECT tournament, match_type, vod_type, 'free' AS tier, total_frees_number AS base, match_active_free_num AS viewers,
+    SELECT tournament, match_type, vod_type, 'free' AS tier, total_frees_number AS base,
+        match_active_free_num AS viewers,
         frees_watching_match_rate AS rate, watch_time_per_free_per_match AS minutes
     FROM training_matches
     UNION ALL

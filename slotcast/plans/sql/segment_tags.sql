@@ -1,6 +1,7 @@
 -- The tags and the delivery tag in every distinct, valid segments text.
 WITH documents AS (
-    SELECT DISTINCT user_segments, try_cast(user_segments AS JSON) AS document FROM watch_events WHERE json_valid(user_segments)
+    SELECT DISTINCT user_segments, try_cast(user_segments AS JSON) AS document FROM watch_events
+    WHERE json_valid(user_segments)
 )
 SELECT user_segments,
     [tag ->> '$' FOR tag IN if(json_type(document) = 'ARRAY', document -> '$[*]', document -> '$.data[*]')

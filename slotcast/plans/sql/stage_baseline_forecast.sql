@@ -23,7 +23,8 @@ WITH based AS (
 ), chosen AS (
     SELECT *, [place FOR mean, place IN options IF mean IS NOT NULL][1] AS place FROM means
 )
-SELECT tournament_id, match_id, label, base_tournament, ['knockout', 'same_teams', 'home', 'stage', 'all'][place] AS basis,
+SELECT tournament_id, match_id, label, base_tournament,
+    ['knockout', 'same_teams', 'home', 'stage', 'all'][place] AS basis,
     CASE WHEN boosted IS NOT TRUE THEN options[place]
          WHEN label LIKE '%rate' THEN least(options[place] + 0.1, 1) ELSE options[place] * 1.5 END AS estimate
 FROM chosen

@@ -5,7 +5,8 @@ WITH named AS (
         device_model AS deviceModel, device_carrier AS deviceCarrier, device_platform AS devicePlatform,
         device_price AS devicePrice, user_account_type AS userAccountType, ad_placement AS adPlacement,
         content_id AS contentId, content_type AS contentType, content_language AS contentLanguage, show_id AS showId,
-        genre, season_no AS seasonNo, channel, CASE premium WHEN true THEN 'True' WHEN false THEN 'False' END AS premium, nccs
+        genre, season_no AS seasonNo, channel,
+        CASE premium WHEN true THEN 'True' WHEN false THEN 'False' END AS premium, nccs
     FROM compact_vod_sample
 ), tags AS (
     SELECT *, unnest(list_distinct(string_split(coalesce(cell, 'None'), ','))) AS tag

@@ -5,6 +5,7 @@ WITH top AS (
 ), days AS (
     SELECT cd, sum(ad_time) AS total FROM midroll_cohort_facts GROUP BY cd
 )
-SELECT cohort, cd, cohort_rank, sum(f.ad_time) AS ad_time, sum(reach)::BIGINT AS reach, sum(f.ad_time / total) AS day_share
+SELECT cohort, cd, cohort_rank, sum(f.ad_time) AS ad_time, sum(reach)::BIGINT AS reach,
+    sum(f.ad_time / total) AS day_share
 FROM midroll_cohort_facts f JOIN top USING (cohort) JOIN days USING (cd)
 GROUP BY ALL

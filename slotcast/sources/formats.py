@@ -5,8 +5,9 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StringType, StructField, StructType
 
 # CSV that keeps null apart from empty text, and keeps padding, commas, quotes and line breaks.
@@ -30,7 +31,7 @@ class FileFormat:
     positional: bool = False
 
 
-FILE_FORMATS = {
+TABLE_FORMATS = {
     "parquet": FileFormat("parquet"),
     "parquet_gzip": FileFormat("parquet", {"compression": "gzip"}),
     "parquet_plain": FileFormat("parquet", {"compression": "none"}),
@@ -41,6 +42,9 @@ FILE_FORMATS = {
     "csv_gzip": FileFormat("csv", {**_CSV, "compression": "gzip"}),
 }
 
+# Text holds ready-made documents, one per row of a single column.
+FILE_FORMATS = {**TABLE_FORMATS, "text": FileFormat("text")}
+
 
 def file_format(name: str) -> FileFormat:
     if name not in FILE_FORMATS:
@@ -74,13 +78,11 @@ def _restore_null_marker(text: Column) -> Column:
     return F.regexp_replace(text, r"\A\\(\\+N)\z", "$1")
 
 
-def read_table(
-    spark: SparkSession, location: str, schema: StructType | str, format_name: str = "parquet"
+def _load(
+    reader: DataFrameReader | DataStreamReader, location: str, schema: StructType | str, format_name: str
 ) -> DataFrame:
-    """Scan a file or folder with a declared schema. Columns that a file lacks are null."""
     spec, schema = file_format(format_name), as_struct(schema)
-    stored = _positional(schema) if spec.positional else schema
-    rows = spark.read.load(location, spec.source, stored, **spec.options)
+    rows = reader.load(location, spec.source, _positional(schema) if spec.positional else schema, **spec.options)
     if spec.positional:
         rows = rows.toDF(*schema.names)
     if spec.source == "csv":
@@ -88,6 +90,18 @@ def read_table(
     return rows if rows.columns == schema.names else rows.select(schema.names)
 
 
+def read_table(spark: SparkSession, location: str, schema: StructType | str, format_name: str = "parquet") -> DataFrame:
+    """Scan a file or folder with a declared schema. Columns that a file lacks are null."""
+    return _load(spark.read, location, schema, format_name)
+
+
+def stream_table(
+    spark: SparkSession, location: str, schema: StructType | str, format_name: str, files_per_batch: int
+) -> DataFrame:
+    """Like :func:`read_table`, as a stream of the files that arrive."""
+    return _load(spark.readStream.option("maxFilesPerTrigger", files_per_batch), location, schema, format_name)
+
+
 def write_table(
     rows: DataFrame,
     location: str,

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from slotcast.functions.clock import on_days
 from slotcast.settings import Source
 from slotcast.sources.folders import StoragePath
-from slotcast.sources.formats import as_struct, conform, file_format, read_table
+from slotcast.sources.formats import conform, read_table, stream_table
 from slotcast.sources.raw_logs import read_csv_by_header, read_whole_files
 from slotcast.sources.schemas import INPUT_SCHEMAS
 
@@ -50,13 +50,9 @@ class Inputs:
     def stream(self, name: str, files_per_batch: int) -> DataFrame:
         """A table as a stream of the files that arrive in its folder."""
         source = self.source(name)
-        spec = file_format(source.kind)
         location = source.location
         if StoragePath(self.spark, location).is_file():
             # A file stream takes a folder or a pattern, so a lone file is given as a pattern.
             folder, _, file_name = location.rpartition("/")
             location = f"{folder}/{{{file_name}}}"
-        schema = as_struct(INPUT_SCHEMAS[name])
-        return self.spark.readStream.load(
-            location, spec.source, schema, maxFilesPerTrigger=files_per_batch, **spec.options
-        )
+        return stream_table(self.spark, location, INPUT_SCHEMAS[name], source.kind, files_per_batch)

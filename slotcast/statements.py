@@ -2,7 +2,8 @@
 
 They lie in the ``sql`` folders beside the jobs and are written the obvious way, with none of the
 measures that make the jobs scale, so the two can be checked against each other. A statement reads
-the input tables by name, and may read other statements as if they were tables.
+the input tables by name, and may read other statements as if they were tables. All of them assume
+the default settings.
 """
 
 from __future__ import annotations

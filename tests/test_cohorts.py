@@ -1,7 +1,9 @@
 """Hand-worked cases of spreading, smoothing, allocating and classing cohorts."""
 
+import random
 from collections import Counter
 from datetime import timedelta
+from itertools import product
 
 import pytest
 
@@ -40,6 +42,23 @@ def test_weights_are_taken_before_any_spreading(spark):
     assert_rows(spread, [("f", "young", 12.0), ("f", "old", 3.0), ("m", "young", 3.0), ("m", "old", 2.0)])
 
 
+def test_spreading_keeps_totals_and_forecast_shares_sum_to_one(spark):
+    draw = random.Random(6)
+    records = [
+        (DAY + timedelta(days=draw.randrange(6)), *draw.choices(["", "a", "b"], k=2), draw.randrange(50))
+        for _ in range(80)
+    ]
+    facts = frame(spark, "cd date, gender string, language string, reach bigint", records)
+    attributes = ["gender", "language"]
+    spreader = BlankSpreader(facts, attributes, ["reach"])
+    assert_rows(spreader.spread(facts).groupBy("cd").sum(), rows(facts.groupBy("cd").sum()))
+
+    shares = smoothing.smoothed_shares(facts, attributes, spreader)
+    seeded = rows(smoothing.seed_values(shares, "language", ["a", "c"], ["reach_share"]))
+    assert [cohort[:2] for cohort in seeded] == list(product("ab", "abc"))
+    assert sum(share for *_, share in seeded) == pytest.approx(1)
+
+
 def test_smoothing_ignores_the_newest_day(spark):
     facts = daily_shares(spark, [0.3, 0, 0.5, 0.1, 0, 0.9])
     assert_rows(smoothed(facts), [("f", 0.20288), ("m", 0.79712)])

@@ -104,9 +104,8 @@ def test_hidden_seasons_are_predicted(spark, data_root):
 def test_placement_forecast_adds_up_is_calibrated_and_published(spark, data_root, tmp_path):
     settings = Settings(output_dir=str(tmp_path), report_database="placement_reports")
     result = JOBS["placement_forecast"](spark, str(data_root / "sf0.1"), settings).toPandas().sort_values("ds")
-    files = data_files(tmp_path / "placement_forecast_json")
-    lines = [line for path in files for line in path.read_text().splitlines()]
-    exported = {record["ad_placement"]: record["forecast"] for record in map(json.loads, lines)}
+    [document] = data_files(tmp_path / "placement_forecast_json")
+    exported = json.loads(document.read_text())
 
     assert spark.table("placement_reports.placement_forecast").count() == len(result)
     assert np.allclose(result["yhat"], result["trend"] + result["weekly"] + result["events"])

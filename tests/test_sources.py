@@ -9,7 +9,7 @@ from slotcast import Settings, Source
 from slotcast.plans.demand import demand_from_database
 from slotcast.sources import scratch
 from slotcast.sources.database import Database
-from slotcast.sources.formats import FILE_FORMATS, conform, read_table, write_table
+from slotcast.sources.formats import TABLE_FORMATS, conform, read_table, write_table
 from slotcast.sources.inputs import Inputs
 from slotcast.sources.targeting import ATTRIBUTES, Targeting
 from tests.support import DAY, NOON, frame, rows
@@ -17,7 +17,7 @@ from tests.support import DAY, NOON, frame, rows
 AWKWARD_TEXTS = [None, "", " ", " a, b ", '"', 'say "hi"', "a\nb", "a\r\nb", "\\", r"\N", r"\\N", "#x", "null", "தமிழ்"]
 
 
-@pytest.mark.parametrize("name", FILE_FORMATS)
+@pytest.mark.parametrize("name", TABLE_FORMATS)
 def test_every_format_returns_what_was_written(spark, tmp_path, name):
     records = [(text, text, DAY, 0.1 + 0.2) for text in AWKWARD_TEXTS] + [(None,) * 4, ("x", "x", None, float("inf"))]
     table = frame(spark, "first string, `dotted.name` string, day date, size double", records)

@@ -6,6 +6,7 @@ from datetime import timedelta
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from slotcast import Source
 from slotcast.streaming.state import LiveTable
 from tests.support import DAY, aired, assert_as_stated, booked, booking_request, event, live_match, rows
 
@@ -87,6 +88,13 @@ def test_a_batch_that_is_replayed_after_a_crash_counts_once(service, monkeypatch
     assert rows(service.run("stream_match_inventory")) == [(DAY, "m1", 40, 4, 2)]
 
 
+def test_events_may_arrive_in_day_folders(spark, service, tmp_path):
+    events = spark.read.parquet(str(service.add("watch_events", event(0, 15), event(0, 20, day=9))))
+    events.write.orc(str(tmp_path / "by_day"), partitionBy="cd")
+    result = service.run("stream_match_inventory", sources={"watch_events": Source("orc", str(tmp_path / "by_day"))})
+    assert rows(result, "cd", "ad_seconds") == [(DAY, 15), (DAY + timedelta(days=9), 20)]
+
+
 def test_unreadable_requests_are_set_aside(service):
     # The second body is a made-up error page.
     service.add("booking_requests", booking_request(1, DAY, booked(7)), {"fetch_id": 2, "cd": DAY, "body": "timeout"})
