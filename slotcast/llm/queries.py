@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from slotcast.llm.jaccard import jaccard_join
+from slotcast.llm.language_model import fit_language_model
 from slotcast.llm.repeats import remove_repeats
 
 
@@ -24,3 +26,20 @@ def repeated_string_removal(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2("kept", 256).alias("kept_sha256"),
         "removed",
     )
+
+
+def _in_fold(folds: int, fold: int) -> Column:
+    """A stable split of documents by id. A null id is in no fold."""
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log10 probability under a trigram model of nine tenths of the corpus."""
+    docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(10, 0)
+    scores = fit_language_model(docs.where(~held_out)).score(docs)
+    return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group, linking documents whose three-word shingles are 90% alike."""
+    return jaccard_join(read_table(spark, data_dir, "documents"), width=3, threshold=0.9)
