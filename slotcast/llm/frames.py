@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import pickle
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 
 import pyarrow as pa
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -50,6 +52,21 @@ def broadcast_if_small(stored: DataFrame) -> DataFrame:
     return F.broadcast(stored) if stored.count() <= BROADCAST_ROWS else stored
 
 
+class _WithCode:
+    """Unpickles as the given object, even where its class is not installed."""
+
+    def __init__(self, value: object):
+        self._pickled = cloudpickle.dumps(value)
+
+    def __reduce__(self):
+        return pickle.loads, (self._pickled,)
+
+
+def share(spark: SparkSession, model: object) -> Broadcast:
+    """Broadcast a model of bounded size together with its code."""
+    return spark.sparkContext.broadcast(_WithCode(model))
+
+
 def attach(docs: DataFrame, key: Column, facts: DataFrame, facts_key: str) -> DataFrame:
     """Left join one row of facts to each document; the facts replace columns of the same name."""
     wanted, given = unused_name(), unused_name()
@@ -90,18 +107,15 @@ def with_text_columns(docs: DataFrame, compute: Callable[..., Columns], ddl: str
     return computed.withColumns({name: F.col(result)[name] for name in schema.names}).drop(result)
 
 
-def map_partitions(
-    rows: DataFrame, compute: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], ddl: str
-) -> DataFrame:
-    """``mapInArrow`` for a function that yields its results as columns by name."""
+def map_batches(rows: DataFrame, compute: Callable[[pa.RecordBatch], Iterable[Columns]], ddl: str) -> DataFrame:
+    """``mapInArrow`` for a function that takes one batch and yields its results as columns by name."""
     _limit_batches(rows.sparkSession)
     schema = arrow_schema(ddl)
-    return rows.mapInArrow(lambda batches: (pa.record_batch(dict(part), schema) for part in compute(batches)), ddl)
 
+    def evaluate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (pa.record_batch(dict(part), schema) for batch in batches if len(batch) for part in compute(batch))
 
-def map_batches(rows: DataFrame, compute: Callable[[pa.RecordBatch], Iterable[Columns]], ddl: str) -> DataFrame:
-    """Like ``map_partitions``, for a function that needs one batch at a time."""
-    return map_partitions(rows, lambda batches: (part for batch in batches for part in compute(batch)), ddl)
+    return rows.mapInArrow(evaluate, ddl)
 
 
 def map_groups(rows: DataFrame, keys: list[str], compute: Callable[[pa.Table], Columns], ddl: str) -> DataFrame:

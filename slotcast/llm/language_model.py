@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from slotcast.llm import parcels
 from slotcast.llm.arrays import mix, offsets_of, reduce_runs, run_offsets, sum_by_key, to_lists
-from slotcast.llm.frames import Columns, map_batches, map_groups, row_key, store, with_text_columns
+from slotcast.llm.frames import Columns, map_batches, map_groups, row_key, share, store, with_text_columns
 from slotcast.llm.ngram_trie import ID_BITS, ID_MASK, STEPS, Trie, quantise, write_trie
 from slotcast.llm.texts import Texts, chunks
 from slotcast.operators.grouping import union_all
@@ -72,6 +72,7 @@ class Vocabulary:
 class LanguageModel:
     """A fitted model. Its tables and trie files last as long as the Spark application."""
 
+    counts: np.ndarray
     vocabulary: Broadcast
     word_backoff_steps: Broadcast
     rare_words: DataFrame
@@ -87,7 +88,7 @@ class LanguageModel:
         ``score`` (log10 probability) and ``base_score``, that of an add-0.1 unigram model. A null text
         is empty and so is one end mark. Repeated rows and null ids are scored like any other.
         """
-        counts = self.vocabulary.value.counts
+        counts = self.counts
         keyed = docs.select("doc_id", row_key().alias("row"), F.col("text").cast("string"))
         words = store(
             with_text_columns(
@@ -152,7 +153,7 @@ def fit_language_model(
         raise ValueError("discount must be in (0, 1], strength at least 0, and frequent_words below 2**21 - 2")
     spark, texts = docs.sparkSession, docs.select(F.col("text").cast("string"))
     known, rare_words, rare_types = _count_words(texts, frequent_words)
-    vocabulary = spark.sparkContext.broadcast(known)
+    vocabulary = share(spark, known)
     shards, folder = parcels.shard_count(spark, int(known.counts.sum())), scratch_folder(spark).qualified()
 
     counted = "shard int, keys binary, counts binary"
@@ -173,7 +174,7 @@ def fit_language_model(
     trie_bytes = map_groups(union_all(ngrams, every_shard), ["shard"], build, "bytes long").agg(F.sum("bytes")).first()[0]
     backoffs.unpersist()
     backoff_steps = spark.sparkContext.broadcast(quantise(left_over).astype(np.int16))
-    return LanguageModel(vocabulary, backoff_steps, rare_words, rare_types, folder, shards, trie_bytes)
+    return LanguageModel(known.counts, vocabulary, backoff_steps, rare_words, rare_types, folder, shards, trie_bytes)
 
 
 def _count_words(texts: DataFrame, limit: int) -> tuple[Vocabulary, DataFrame, int]:
