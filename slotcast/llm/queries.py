@@ -1,13 +1,24 @@
-"""Each corpus operator applied to its table in a data folder, with production settings."""
+"""Each corpus operator applied to its table in a data folder, with production settings.
+
+The results are reports: counts, verdicts and digests that can be stored and compared between runs.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from slotcast.llm.decontamination import mark_contamination
 from slotcast.llm.jaccard import jaccard_join
+from slotcast.llm.language_id import fit_text_model, identify_languages
 from slotcast.llm.language_model import fit_language_model
+from slotcast.llm.mixing import cyclic_weights, plan_mix, with_size_and_quality
+from slotcast.llm.pii import find_pii, fit_tagger
+from slotcast.llm.pii_examples import made_up_examples
+from slotcast.llm.pii_patterns import PATTERN_KINDS
+from slotcast.llm.quality import apply_quality_rules, score_quality
 from slotcast.llm.repeats import remove_repeats
+from slotcast.llm.statistics import COUNTS
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -15,6 +26,24 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def _in_fold(folds: int, fold: int) -> Column:
+    """A stable split of documents by id. A null id is in no fold."""
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
+
+
+def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every web page, with a text model learned from the documents."""
+    model = fit_text_model(read_table(spark, data_dir, "documents"))
+    return identify_languages(read_table(spark, data_dir, "pages"), model)
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log10 probability under a trigram model of nine tenths of the corpus."""
+    docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(10, 0)
+    scores = fit_language_model(docs.where(~held_out)).score(docs)
+    return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
+
+
 def repeated_string_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: what goes when all repeated 200-byte strings are removed, and a digest of the rest."""
     n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
@@ -28,18 +57,63 @@ def repeated_string_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _in_fold(folds: int, fold: int) -> Column:
-    """A stable split of documents by id. A null id is in no fold."""
-    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
+def standard_mix(docs: DataFrame) -> DataFrame:
+    """Plan 150% of the corpus, with sources weighing 5, 2 and 1 in turn and at most two epochs of each."""
+    return plan_mix(with_size_and_quality(docs), cyclic_weights(docs, (5, 2, 1)), budget=1.5, max_epochs=2)
 
 
-def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's log10 probability under a trigram model of nine tenths of the corpus."""
-    docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(10, 0)
-    scores = fit_language_model(docs.where(~held_out)).score(docs)
-    return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words that the standard mix takes from every document."""
+    taken = (F.col("size") * F.col("copies")).alias("taken")
+    return standard_mix(read_table(spark, data_dir, "documents")).select(
+        "doc_id", "size", "source_size", "target", taken, "source", "copies"
+    )
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, whether it holds a benchmark item, and which ones."""
+    marked = mark_contamination(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    return marked.select(
+        "doc_id",
+        (F.size("leaks") > 0).alias("contaminated"),
+        F.size("leaks").cast("long").alias("n_items"),
+        F.coalesce(F.array_max("leaks.similarity"), F.lit(0.0)).alias("similarity"),
+        "leaks",
+    )
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality score, learned from the labels of three quarters of the ids."""
+    held_out = _in_fold(4, 2)
+    labels = read_table(spark, data_dir, "labels").where(~held_out)
+    return score_quality(read_table(spark, data_dir, "documents"), labels).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted")
+    )
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's group, linking documents whose three-word shingles are 90% alike."""
     return jaccard_join(read_table(spark, data_dir, "documents"), width=3, threshold=0.9)
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: the patterns' matches by kind, their digest, and all spans as ``kind:start:end``."""
+
+    def listed(spans: str) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("base_spans", lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    return find_pii(read_table(spark, data_dir, "documents"), fit_tagger(made_up_examples(spark))).select(
+        "doc_id",
+        *map(count, PATTERN_KINDS),
+        F.sha2(listed("base_spans"), 256).alias("base_sha256"),
+        listed("spans").alias("spans"),
+    )
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's counts, and whether the hard rules and the boosted trees keep it."""
+    judged = apply_quality_rules(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+    return judged.select("doc_id", *COUNTS, "base_failed", "kept", "tree_score")
