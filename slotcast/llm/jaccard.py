@@ -153,10 +153,10 @@ def _own_shingles(keyed: DataFrame, width: int, shards: int) -> DataFrame:
 
     def count(shard: pa.Table) -> Columns:
         _, owners = sole_owners(parcels.unpack(shard["shingles"], np.uint32), parcels.unpack(shard["owners"], np.int64))
-        return dict(zip(("set_id", "own"), np.unique(owners[owners != SHARED], return_counts=True)))
+        return parcels.pack_sums(*np.unique(owners[owners != SHARED], return_counts=True), shards)
 
     sent = map_batches(keyed.select("text"), send, "shard int, shingles binary, owners binary")
-    return map_groups(sent, ["shard"], count, "set_id long, own long").groupBy("set_id").agg(F.sum("own").alias("own"))
+    return parcels.totals(map_groups(sent, ["shard"], count, parcels.SUMS), "set_id", "own")
 
 
 def _sets_that_may_link(keyed: DataFrame, members: DataFrame, width: int, limit: Fraction) -> DataFrame:

@@ -10,12 +10,15 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from slotcast.llm.arrays import run_offsets
+from slotcast.llm.arrays import mix, run_offsets, sum_by_key
+from slotcast.llm.frames import Columns, map_groups
 
 # Records that one task holds in memory when it works on a shard.
-SHARD_RECORDS = 1_500_000
+SHARD_RECORDS = 1_000_000
+# The schema of parcels that hold partial sums.
+SUMS = "shard int, keys binary, sums binary"
 
 
 def shard_count(spark: SparkSession, records: int) -> int:
@@ -28,7 +31,7 @@ def shard_of(hashes: np.ndarray, shards: int) -> np.ndarray:
     return ((hashes >> 32) * shards >> 32).astype(np.min_scalar_type(shards))
 
 
-def pack(shard: np.ndarray, **fields: np.ndarray) -> dict[str, object]:
+def pack(shard: np.ndarray, **fields: np.ndarray) -> Columns:
     """One parcel per shard that has records. Records keep their order, so runs still compress."""
     order = np.argsort(shard, kind="stable")
     offsets = run_offsets(shard[order])
@@ -42,3 +45,18 @@ def pack(shard: np.ndarray, **fields: np.ndarray) -> dict[str, object]:
 def unpack(parcels: pa.Array | pa.ChunkedArray, dtype) -> np.ndarray:
     """One field of all records in these parcels. A null parcel holds none."""
     return np.frombuffer(b"".join(parcels.drop_null().to_pylist()), dtype)
+
+
+def pack_sums(keys: np.ndarray, sums: np.ndarray, shards: int) -> Columns:
+    """One task's partial sums by 64-bit key, as parcels of the schema ``SUMS``."""
+    return pack(shard_of(mix(keys), shards), keys=keys, sums=sums)
+
+
+def unpack_sums(shard: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys of one shard's parcels in order, with their totals."""
+    return sum_by_key(unpack(shard["keys"], np.int64), unpack(shard["sums"], np.int64))
+
+
+def totals(sums: DataFrame, key: str, value: str) -> DataFrame:
+    """Parcels of partial sums as ordinary rows, one per key."""
+    return map_groups(sums, ["shard"], lambda shard: dict(zip((key, value), unpack_sums(shard))), f"{key} long, {value} long")
