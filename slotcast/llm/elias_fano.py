@@ -8,11 +8,9 @@ from __future__ import annotations
 
 import numpy as np
 
-from slotcast.llm.arrays import octets, offsets_of, owners_of
+from slotcast.llm.arrays import octets, offsets_of, owners_of, ranges, run_offsets
 
 _HEADER = np.dtype("<i8")
-_BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little")
-_NTH_SET_BIT = np.argsort(1 - _BITS_OF_BYTE, axis=1, kind="stable").astype(np.uint8)
 
 
 def _with_header(first: int, second: int, body: bytes) -> bytes:
@@ -43,28 +41,18 @@ class PackedInts:
         return (self._octets[bit >> 3].view(np.int64) >> (bit & 7) & (1 << self._width) - 1) + self._least
 
 
-class _Select:
-    """Finds the n-th set bit through a running count per byte."""
-
-    def __init__(self, bits: np.ndarray):
-        self._bits, self._before = bits, offsets_of(_BITS_OF_BYTE.sum(axis=1, dtype=np.int64)[bits])
-
-    def __call__(self, numbers: np.ndarray) -> np.ndarray:
-        byte = np.searchsorted(self._before, numbers, "right") - 1
-        return 8 * byte + _NTH_SET_BIT[self._bits[byte], numbers - self._before[byte]]
-
-
 class EliasFano:
     """A rising sequence of n values below u, in about ``2 + log2(u / n)`` bits each.
 
     Low bits are packed. The rest of a value names its bucket: a 0 bit opens each bucket, and each
-    value in it adds a 1 bit.
+    value in it adds a 1 bit. Opening the sequence lists where those bits are; the low bits stay in place.
     """
 
     def __init__(self, data: np.ndarray):
         self._count, self._largest, body = _split_header(data)
         self._shift, high_bytes = self._layout(self._count, self._largest)
-        self._one, self._zero = _Select(body[:high_bytes]), _Select(~body[:high_bytes])
+        high = np.unpackbits(body[:high_bytes], bitorder="little").view(bool)
+        self._ones, self._zeros = np.flatnonzero(high), np.flatnonzero(~high)
         self._low = PackedInts(body[high_bytes:])
 
     @staticmethod
@@ -82,12 +70,12 @@ class EliasFano:
         return _with_header(len(values), values[-1], body)
 
     def __getitem__(self, indices: np.ndarray) -> np.ndarray:
-        return (self._one(indices) - indices - 1) << self._shift | self._low[indices]
+        return (self._ones[indices] - indices - 1) << self._shift | self._low[indices]
 
     def successor(self, targets: np.ndarray) -> np.ndarray:
         """The index of the first value that is at least the target; the length if there is none."""
         bucket, low = np.minimum(targets, self._largest) >> self._shift, targets & (1 << self._shift) - 1
-        first, end = self._zero(bucket) - bucket, self._zero(bucket + 1) - bucket - 1
+        first, end = self._zeros[bucket] - bucket, self._zeros[bucket + 1] - bucket - 1
         unsettled = np.flatnonzero(first < end)
         while len(unsettled):
             middle = first[unsettled] + end[unsettled] >> 1
@@ -121,11 +109,13 @@ class TrieLevel:
     def find(self, parents: np.ndarray, words: np.ndarray) -> np.ndarray:
         """The index of each parent's child with that word; -1 if there is none, or the parent is -1."""
         children = np.full(len(parents), -1)
-        asked = np.flatnonzero(parents >= 0)
-        first, end = self._pointers[parents[asked]], self._pointers[parents[asked] + 1]
-        asked, first, end = (values[first < end] for values in (asked, first, end))
-        targets = self._words[first] + words[asked] + 1
-        at = np.minimum(self._words.successor(targets), end)
+        runs = run_offsets(parents)
+        run = np.flatnonzero(parents[runs[:-1]] >= 0)
+        first, end = self._pointers[parents[runs[run]]], self._pointers[parents[runs[run]] + 1]
+        counts = np.diff(runs)[run] * (first < end)
+        asked = ranges(runs[run], counts)
+        targets = np.repeat(self._words[first], counts) + words[asked] + 1
+        at = np.minimum(self._words.successor(targets), np.repeat(end, counts))
         children[asked] = np.where(self._words[at] == targets, at - 1, -1)
         return children
 

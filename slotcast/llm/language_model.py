@@ -19,7 +19,6 @@ from functools import cached_property, partial
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -128,17 +127,15 @@ class LanguageModel:
         )
 
     def _ngram_gains(self, keyed: DataFrame) -> DataFrame:
-        """Per row and shard, the steps gained over unigrams. Any task can open any shard, so hot ones are split."""
+        """Per row, the steps gained over unigrams. Any task can open any shard, so hot ones are split."""
         asked = map_batches(
             keyed.select("row", "text"),
             partial(_ask, vocabulary=self.vocabulary, shards=self.shards),
             "shard int, keys binary, rows binary",
         )
-        return map_batches(
-            asked.hint("rebalance", "shard").sortWithinPartitions("shard"),
-            partial(_answer, vocabulary=self.vocabulary, backoff_steps=self.word_backoff_steps, folder=self.folder),
-            "row long, steps long",
-        )
+        answer = partial(_answer, self.vocabulary, self.word_backoff_steps, self.folder, self.shards)
+        answers = map_batches(asked.hint("rebalance", "shard").sortWithinPartitions("shard"), answer, parcels.SUMS)
+        return parcels.totals(answers, "row", "steps")
 
 
 def fit_language_model(
@@ -156,9 +153,8 @@ def fit_language_model(
     vocabulary = share(spark, known)
     shards, folder = parcels.shard_count(spark, int(known.counts.sum())), scratch_folder(spark).qualified()
 
-    counted = "shard int, keys binary, counts binary"
-    partial_counts = map_batches(texts, partial(_count_trigrams, vocabulary=vocabulary, shards=shards), counted)
-    counts = map_groups(partial_counts, ["shard"], partial(_total_trigrams, shards=shards), counted)
+    partial_counts = map_batches(texts, partial(_count_trigrams, vocabulary=vocabulary, shards=shards), parcels.SUMS)
+    counts = map_groups(partial_counts, ["shard"], partial(_total_trigrams, shards=shards), parcels.SUMS)
     ngrams = store(
         map_groups(
             counts,
@@ -201,23 +197,18 @@ def _shard_of_pair(keys: np.ndarray, shards: int) -> np.ndarray:
     return parcels.shard_of(mix(keys >> ID_BITS), shards)
 
 
-def _sum_counts(shard: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    return sum_by_key(parcels.unpack(shard["keys"], np.int64), parcels.unpack(shard["counts"], np.int64))
-
-
 def _count_trigrams(batch: pa.RecordBatch, vocabulary: Broadcast, shards: int) -> Iterator[Columns]:
     """Count each token with its two neighbours. Whole trigrams pick the shard, so no context is hot."""
     ids = vocabulary.value.encode_all(batch["text"])
     following = np.where(ids == END, DROPPED, np.roll(ids, -1))
-    keys, counts = np.unique(_keys(np.roll(ids, 1), ids, following), return_counts=True)
-    yield parcels.pack(parcels.shard_of(mix(keys), shards), keys=keys, counts=counts)
+    yield parcels.pack_sums(*np.unique(_keys(np.roll(ids, 1), ids, following), return_counts=True), shards)
 
 
 def _total_trigrams(shard: pa.Table, shards: int) -> Columns:
     """Total the counts, fold trigrams seen once into their context, and regroup by context."""
-    keys, counts = _sum_counts(shard)
+    keys, counts = parcels.unpack_sums(shard)
     keys, counts = sum_by_key(np.where(counts > 1, keys, keys | DROPPED), counts)
-    return parcels.pack(_shard_of_pair(keys, shards), keys=keys, counts=counts)
+    return parcels.pack(_shard_of_pair(keys, shards), keys=keys, sums=counts)
 
 
 def _discount(shard: pa.Table, vocabulary: Broadcast, shards: int, discount: float, strength: float) -> Columns:
@@ -225,7 +216,7 @@ def _discount(shard: pa.Table, vocabulary: Broadcast, shards: int, discount: flo
 
     A bigram, keyed ``(v, w, DROPPED)``, carries its own back-off; a trigram, keyed ``(v, w, u)``, that of "u v".
     """
-    keys, counts = _sum_counts(shard)
+    keys, counts = parcels.unpack_sums(shard)
     offsets = run_offsets(keys >> ID_BITS)
     bigrams, totals = keys[offsets[:-1]] | DROPPED, reduce_runs(counts, offsets)
     bigram_shares = (totals - discount) / (vocabulary.value.counts[bigrams >> 2 * ID_BITS] + strength)
@@ -254,6 +245,10 @@ def _word_backoffs(ngrams: DataFrame, ids: int) -> np.ndarray:
     return 1 - np.bincount(totals[0].to_numpy(), totals[1].to_numpy(), ids)
 
 
+def _trie_location(folder: str, shard: pa.Table | pa.RecordBatch) -> str:
+    return f"{folder}/{shard['shard'][0]}.trie"
+
+
 def _build_trie(shard: pa.Table, vocabulary: Broadcast, word_backoffs: Broadcast, folder: str) -> Columns:
     """Interpolate one shard's probabilities and write its trie."""
     keys = parcels.unpack(shard["keys"], np.int64)
@@ -264,8 +259,7 @@ def _build_trie(shard: pa.Table, vocabulary: Broadcast, word_backoffs: Broadcast
     unigram = word_backoffs.value[bigrams >> ID_BITS] * vocabulary.value.probabilities[bigrams & ID_MASK]
     bigram = shares[short] + unigram
     trigram = shares[~short] / backoffs[~short] + bigram[np.searchsorted(bigrams, trigrams >> ID_BITS)]
-    location = f"{folder}/{shard['shard'][0]}.trie"
-    return {"bytes": [write_trie(location, bigrams, bigram, backoffs[short], trigrams, trigram)]}
+    return {"bytes": [write_trie(_trie_location(folder, shard), bigrams, bigram, backoffs[short], trigrams, trigram)]}
 
 
 def _unigram_steps(before: np.ndarray, ids: np.ndarray, vocabulary: Broadcast, backoff_steps: Broadcast) -> np.ndarray:
@@ -293,12 +287,13 @@ def _ask(batch: pa.RecordBatch, vocabulary: Broadcast, shards: int) -> Iterator[
     yield parcels.pack(_shard_of_pair(keys, shards), keys=keys, rows=rows)
 
 
-def _answer(batch: pa.RecordBatch, vocabulary: Broadcast, backoff_steps: Broadcast, folder: str) -> Iterator[Columns]:
-    for shard in pc.unique(batch["shard"]):
-        asked = batch.filter(pc.equal(batch["shard"], shard))
+def _answer(
+    vocabulary: Broadcast, backoff_steps: Broadcast, folder: str, shards: int, batch: pa.RecordBatch
+) -> Iterator[Columns]:
+    for asked in parcels.by_shard(batch, "keys", 8 * parcels.SHARD_RECORDS):
         keys, rows = parcels.unpack(asked["keys"], np.int64), parcels.unpack(asked["rows"], np.int64)
         order = np.argsort(keys)
-        known, steps = Trie(f"{folder}/{shard}.trie").look_up(keys[order])
-        known = order[known]
-        steps -= _unigram_steps(keys[known] >> 2 * ID_BITS, keys[known] >> ID_BITS & ID_MASK, vocabulary, backoff_steps)
-        yield dict(zip(("row", "steps"), sum_by_key(rows[known], steps)))
+        known, steps = Trie(_trie_location(folder, asked)).look_up(keys[order])
+        known, gains, runs = order[known], np.zeros(len(keys), np.int64), run_offsets(rows)
+        gains[known] = steps - _unigram_steps(*np.divmod(keys[known] >> ID_BITS, 1 << ID_BITS), vocabulary, backoff_steps)
+        yield parcels.pack_sums(rows[runs[:-1]], reduce_runs(gains, runs), shards)

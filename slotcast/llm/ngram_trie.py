@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.fs
 
-from slotcast.llm.arrays import changes
+from slotcast.llm.arrays import run_offsets
 from slotcast.llm.elias_fano import PackedInts, TrieLevel
 
 # Three word ids fit into one integer key.
@@ -84,12 +84,12 @@ class Trie:
         The steps are those of the longest known n-gram plus the back-off of "v w". That is charged
         in advance for the next word; a stored trigram's probability already makes up for it.
         """
-        fresh = changes(keys >> ID_BITS)
-        pairs = keys[fresh] >> ID_BITS
-        firsts = self._firsts.find(np.zeros(len(pairs), np.int64), pairs >> ID_BITS)
-        bigram = self._bigrams.find(firsts, pairs & ID_MASK)[np.cumsum(fresh) - 1]
-        known = np.flatnonzero(bigram >= 0)
-        bigram = bigram[known]
+        node = np.zeros(len(keys), np.int64)
+        for level, paths in ((self._firsts, keys >> 2 * ID_BITS), (self._bigrams, keys >> ID_BITS)):
+            runs = run_offsets(paths)
+            node = np.repeat(level.find(node[runs[:-1]], paths[runs[:-1]] & ID_MASK), np.diff(runs))
+        known = np.flatnonzero(node >= 0)
+        bigram = node[known]
         trigram = self._trigrams.find(bigram, keys[known] & ID_MASK)
         steps = self._bigram_steps[bigram]
         steps[trigram >= 0] = self._trigram_steps[trigram[trigram >= 0]]

@@ -1,18 +1,21 @@
 """Shuffling one record per word without one Spark row per word.
 
-A task packs all its records for the same shard into one row, a parcel, with one binary column per
+A task packs all its records for the same shard into one row, a parcel, with one compressed column per
 field. Spark moves and regroups the parcels as usual, at a fraction of the cost of separate rows.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
-from slotcast.llm.arrays import mix, run_offsets, sum_by_key
+from slotcast.llm.arrays import mix, run_offsets, slices, sum_by_key
 from slotcast.llm.frames import Columns, map_groups
 
 # Records that one task holds in memory when it works on a shard.
@@ -35,16 +38,28 @@ def pack(shard: np.ndarray, **fields: np.ndarray) -> Columns:
     """One parcel per shard that has records. Records keep their order, so runs still compress."""
     order = np.argsort(shard, kind="stable")
     offsets = run_offsets(shard[order])
-    parcels: dict[str, object] = {"shard": shard[order[offsets[:-1]]].astype(np.int32)}
-    for name, values in fields.items():
-        bounds = pa.array(offsets * values.itemsize, pa.int32()).buffers()[1]
-        parcels[name] = pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, bounds, pa.py_buffer(values[order])])
-    return parcels
+    codec = pa.Codec("zstd", 1)
+
+    def compressed(values: np.ndarray) -> list[bytes]:
+        parts = (values[start:end] for start, end in pairwise(offsets.tolist()))
+        return [part.nbytes.to_bytes(4, "little") + codec.compress(part, asbytes=True) for part in parts]
+
+    columns = {name: compressed(values[order]) for name, values in fields.items()}
+    return {"shard": shard[order[offsets[:-1]]].astype(np.int32), **columns}
 
 
 def unpack(parcels: pa.Array | pa.ChunkedArray, dtype) -> np.ndarray:
     """One field of all records in these parcels. A null parcel holds none."""
-    return np.frombuffer(b"".join(parcels.drop_null().to_pylist()), dtype)
+    codec = pa.Codec("zstd")
+    parts = (codec.decompress(one[4:], int.from_bytes(one[:4], "little")) for one in parcels.drop_null().to_pylist())
+    return np.frombuffer(b"".join(parts), dtype)
+
+
+def by_shard(batch: pa.RecordBatch, field: str, max_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Runs of parcels of one shard whose ``field`` unpacks to at most ``max_bytes``, or single parcels."""
+    sizes = np.array([int.from_bytes(one, "little") for one in pc.binary_slice(batch[field], 0, 4).to_pylist()])
+    for start, end in pairwise(run_offsets(batch["shard"].to_numpy()).tolist()):
+        yield from (batch[start:end][part] for part in slices(sizes[start:end], max_bytes))
 
 
 def pack_sums(keys: np.ndarray, sums: np.ndarray, shards: int) -> Columns:
