@@ -27,16 +27,25 @@ def _is_list(segments: Column) -> Column:
     return segments.startswith("[") | F.btrim(segments, F.lit(" \t\r\n")).startswith("[")
 
 
-def _segment_document(segments: Column, fields: str) -> Column:
-    """Parse a player's segments, a JSON list or object, into an array of one struct.
+def _from_document(segments: Column, fields: str, read: Callable[[Column], Column]) -> Column:
+    """Apply ``read`` to a player's segments as a struct; null unless all of the text is one JSON list or object.
 
-    A bare list is read as the ``data`` of an object, so one parse serves both shapes. The outer
-    brackets make text that trails the document an error.
+    A bare list is read as the ``data`` of an object. The parser ignores trailing text, so a seal
+    with the text's own hash is put right behind it and must come out as the very next value.
     """
-    document = F.when(_is_list(segments), F.concat(F.lit('[{"data":'), segments, F.lit("}]"))).otherwise(
-        F.concat(F.lit("["), segments, F.lit("]"))
-    )
-    return F.from_json(document, f"array<struct<{fields}>>", STRICT_JSON)
+    seal = F.xxhash64(segments).cast("string")
+
+    def parse(opening: str, closing: str, element: str) -> Column:
+        sealed = F.concat(F.lit("["), segments, F.lit(f',{opening}["'), seal, F.lit(f'"]{closing}]'))
+        return F.from_json(sealed, f"array<{element}>", STRICT_JSON)
+
+    def if_sealed(values: Column) -> Column:
+        return F.when(F.get(values, 1)["data"] == F.array(seal), read(values[0]))
+
+    blank = F.from_json(F.lit("{}"), fields)
+    lists = F.transform(parse("", "", "array<string>"), lambda data: blank.withField("data", data))
+    values = F.when(_is_list(segments), lists).otherwise(parse('{"data":', "}", f"struct<{fields}>"))
+    return F.transform(F.array(values), if_sealed)[0]
 
 
 def _is_female(tag: Column) -> Column:
@@ -65,7 +74,7 @@ def event_cohort(segments: Column, price_tags: Collection[str]) -> Column:
         nested = starts_with_any(tag, ("[", "{")) & tag.contains('"')
         return _is_cohort_tag(tag, price_tags) & ~nested
 
-    tags = F.get(_segment_document(segments, "data: array<string>"), 0)["data"]
+    tags = _from_document(segments, "data array<string>", lambda document: document["data"])
     cohort = sorted_text(F.array_distinct(F.filter(tags, keep)), "|")
     # Unlike nullif, this does not evaluate the parse a second time.
     return F.get(F.array_remove(F.array(cohort), ""), 0)
@@ -109,7 +118,7 @@ def delivery_tag(segments: Column) -> Column:
         named = document["ssaiTag"]
         return F.when(_is_list(segments), listed).when(F.schema_of_variant(named) == "STRING", named.cast("string"))
 
-    return F.get(F.transform(_segment_document(segments, "data: array<string>, ssaiTag: variant"), pick), 0)
+    return _from_document(segments, "data array<string>, ssaiTag variant", pick)
 
 
 def delivery_tokens(tag: Column | str) -> Column:

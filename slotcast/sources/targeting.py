@@ -60,11 +60,7 @@ def _rule(document: dict) -> TargetingRule:
     listed = {
         value: group for value, group in document["metaData"].items() if value != "type" and isinstance(group, str)
     }
-    accepted = document["acceptableValues"]
-    if document["metaData"].get("type") == "gender":
-        # Such a rule names the codes that decoded genders already have.
-        accepted = [*accepted, *listed.values()]
-    groups = listed | {value: value for value in accepted} if document["enabled"] else {}
+    groups = listed | {value: value for value in document["acceptableValues"]} if document["enabled"] else {}
     return TargetingRule(groups, document["defaultValue"], document["prefix"], document["order"])
 
 

@@ -82,6 +82,17 @@ def test_user_hash_is_reproducible_anywhere(spark):
     check(spark, identity.user_hash, {**hashes, identity.OPTED_OUT_ID: None, None: None})
 
 
+# Made-up broken texts that would turn valid if they were wrapped in brackets.
+ALMOST_JSON = [
+    '{"data":["NCCS_A"],"ssaiTag":"SSAI::1"},{"data":[]}',
+    '{"data":["NCCS_A"],"ssaiTag":"SSAI::1"}]junk',
+    '["NCCS_A","SSAI::1"]}]',
+    '["NCCS_A","SSAI::1"]]',
+    '["NCCS_A","SSAI::1"],"x":1',
+    '["NCCS_A","SSAI::1"],["0"]',
+]
+
+
 def test_event_cohorts(spark):
     found = {
         '["NCCS_B","x","CITY_Z","NCCS_B"]': "CITY_Z|NCCS_B",
@@ -90,7 +101,7 @@ def test_event_cohorts(spark):
     }
     nothing = ['["x"]', "[]", '{"data": "NCCS_A"}', '"NCCS_A"', "17", "null", "", None]
     broken = ['["NCCS_A","R_M', '["NCCS_A"] x', "['NCCS_A']", '{"data": ["NCCS_A"], "ssaiTag": "S', '{"data": ["P_1"]']
-    check(spark, lambda value: tags.event_cohort(value, ["PRICE"]), found | dict.fromkeys(nothing + broken))
+    check(spark, lambda value: tags.event_cohort(value, ["PRICE"]), found | dict.fromkeys(nothing + broken + ALMOST_JSON))
 
 
 def test_request_cohorts_expand_short_codes(spark):
@@ -112,5 +123,6 @@ def test_first_tag_that_tells_decides_each_attribute(spark):
 
 def test_delivery_tags(spark):
     found = {'["a", "SSAI::1", "SSAI::2"]': "SSAI::1", '{"data": ["SSAI::1"], "ssaiTag": "own"}': "own"}
+    found['{"data": 5, "ssaiTag": "despite odd data"}'] = "despite odd data"
     missing = ['{"data": ["SSAI::1"]}', '{"ssaiTag": 17}', '{"ssaiTag": null}', '"SSAI::1"', '["SSAI::1"', "", None]
-    check(spark, tags.delivery_tag, found | dict.fromkeys(missing))
+    check(spark, tags.delivery_tag, found | dict.fromkeys(missing + ALMOST_JSON))

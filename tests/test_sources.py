@@ -126,7 +126,7 @@ def test_targeting_rules():
         }
     )
     assert targeting.rules["age"].groups == {"18-24": "YNG", "YNG": "YNG"}
-    assert targeting.rules["gender"].groups == {"male": "m", "m": "m"}
+    assert targeting.rules["gender"].groups == {"male": "m"}
     assert targeting.rules["city"].groups == {}
     assert targeting.custom_codes == ("C_6_1",)
 
