@@ -50,11 +50,15 @@ class StoragePath:
         with closing(self._files.open(self._path)) as stream:
             return bytes(stream.readAllBytes()).decode()
 
+    def write_text(self, text: str) -> None:
+        """Write this file in place. A crash may leave only a part of it."""
+        with closing(self._files.create(self._path)) as stream:
+            stream.write(text.encode())
+
     def create_text(self, text: str) -> None:
         """Create this file so that readers see all of it or nothing. It must not exist yet."""
         draft = StoragePath(self.spark, self.location.rpartition("/")[0]) / f".draft-{uuid.uuid4().hex}"
-        with closing(self._files.create(draft._path)) as stream:
-            stream.write(text.encode())
+        draft.write_text(text)
         if self.exists() or not self._files.rename(draft._path, self._path):
             raise FileExistsError(f"{self} was written by another run")
 

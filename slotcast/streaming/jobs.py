@@ -14,8 +14,7 @@ from slotcast.plans.delivery import break_list
 from slotcast.plans.run import Run
 from slotcast.settings import DEFAULTS, Settings
 from slotcast.sources.formats import write_table
-from slotcast.sources.warehouse import distinct_days
-from slotcast.streaming.state import Journal, keep_current
+from slotcast.streaming.state import Counting, keep_counting, keep_current
 
 _SPAN_COLUMNS = (*MATCH, "dw_d_id", "ts_occurred_ms", "event_time", "received_at", "watch_time")
 
@@ -38,56 +37,56 @@ def _name_new_devices_only(devices: DataFrame, earlier: DataFrame) -> DataFrame:
     )
 
 
+def _keep_counting(run: Run, name: str, stream: DataFrame, counting: Counting) -> DataFrame:
+    return keep_counting(stream, run.warehouse.root / name, counting, run.settings.poll_interval)
+
+
 def stream_match_inventory(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Add arriving watch events to each match's ad seconds, inventory and exact reach."""
     run = Run(spark, data_dir, settings)
-    folder = run.warehouse.root / "stream_match_inventory"
-    breaks, journal = break_list(run), Journal(folder / "devices")
-
-    def changes(events: DataFrame, batch_id: int) -> DataFrame:
-        devices = delivery.device_seconds(events, breaks)
-        added = journal.add(batch_id, devices, distinct_days(events), _name_new_devices_only)
-        return delivery.match_totals(added)
+    breaks = break_list(run)
 
     def merge(rows: DataFrame) -> DataFrame:
         summed = _adding(MATCH, ["ad_seconds", "total_inventory", "total_reach"])(rows)
         return summed.withColumn("total_inventory", delivery.slots(F.col("ad_seconds")))
 
-    events = _stream(run, "watch_events").select(*_SPAN_COLUMNS)
-    return keep_current(events, folder, changes, merge, settings.poll_interval)
+    counting = Counting(
+        key=["content_id", "dw_d_id"],
+        ids_of=lambda events: delivery.device_seconds(events, breaks),
+        new_part=_name_new_devices_only,
+        totals_of=delivery.match_totals,
+        merge=merge,
+    )
+    return _keep_counting(run, "stream_match_inventory", _stream(run, "watch_events").select(*_SPAN_COLUMNS), counting)
 
 
 def stream_minute_concurrency(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Add arriving watch events to the number of devices watching each match at every full minute."""
     run = Run(spark, data_dir, settings)
-    folder = run.warehouse.root / "stream_minute_concurrency"
-    journal = Journal(folder / "devices")
-
-    def changes(events: DataFrame, batch_id: int) -> DataFrame:
-        watched = presence.minutes_watched(of_matches(events, run.matches))
-        return presence.devices_per_minute(journal.add(batch_id, watched, distinct_days(events), presence.without))
-
+    counting = Counting(
+        key=["content_id", "hour", "dw_d_id"],
+        ids_of=lambda events: presence.minutes_watched(of_matches(events, run.matches)),
+        new_part=presence.without,
+        totals_of=presence.devices_per_minute,
+        merge=_adding([*MATCH, "minute_s"], ["devices"]),
+    )
     events = _stream(run, "watch_events").select(*_SPAN_COLUMNS)
-    return keep_current(events, folder, changes, _adding([*MATCH, "minute_s"], ["devices"]), settings.poll_interval)
+    return _keep_counting(run, "stream_minute_concurrency", events, counting)
 
 
 def stream_placement_inventory(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Add arriving ad requests to the daily inventory per placement, counting no break twice."""
     run = Run(spark, data_dir, settings)
-    folder = run.warehouse.root / "stream_placement_inventory"
-    sold, journal = run.lookups["placement"], Journal(folder / "breaks")
-
-    def changes(requests: DataFrame, batch_id: int) -> DataFrame:
-        new_breaks = journal.add(batch_id, requests.distinct(), distinct_days(requests), DataFrame.subtract)
-        return (
-            placements.sold_placements(new_breaks, sold)
-            .groupBy("cd", "ad_placement")
-            .agg(F.count("break_id").alias("inventory"))
-        )
-
-    requests = _stream(run, "ad_requests").select(*placements.RAW_GROUP, "break_id")
-    merge = _adding(["cd", "ad_placement"], ["inventory"])
-    return keep_current(requests, folder, changes, merge, settings.poll_interval)
+    sold = run.lookups["placement"]
+    counting = Counting(
+        key=["logged_as", "content_id", "content_type", "break_id"],
+        ids_of=lambda requests: placements.sold_placements(requests, sold).distinct(),
+        new_part=DataFrame.subtract,
+        totals_of=lambda breaks: breaks.groupBy("cd", "ad_placement").agg(F.count("break_id").alias("inventory")),
+        merge=_adding(["cd", "ad_placement"], ["inventory"]),
+    )
+    requests = _stream(run, "ad_requests").select(*placements.RAW_GROUP, "break_id", F.col("ad_placement").alias("logged_as"))
+    return _keep_counting(run, "stream_placement_inventory", requests, counting)
 
 
 def stream_booking_upsert(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

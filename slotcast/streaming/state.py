@@ -1,61 +1,123 @@
 """The state of the streaming jobs, kept as tables on shared storage.
 
 The counts must be exact however late a row comes, so no watermark may ever expire an id. In Spark's
-state store, every id ever seen would stay on the executors. Here old ids lie untouched in Parquet,
-a batch reads only those of the days it has rows for, and it is summed before it is shuffled.
+state store, every id ever seen would stay on the executors. Here ids and totals lie in Parquet by
+day, and a batch reads and writes only the days that it has rows for.
 
-Both tables tolerate a batch being replayed, which is what makes a restart safe.
+A batch writes where nothing current is stored and then records that it is done, so it can be replayed.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Sequence
+from contextlib import suppress
 from dataclasses import dataclass
-from datetime import date, timedelta
+from datetime import date
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from slotcast.functions.clock import on_days
+from slotcast.functions.text import json_literal
 from slotcast.sources.folders import StoragePath
 from slotcast.sources.formats import read_table, write_table
-from slotcast.sources.scratch import small_frame
+from slotcast.sources.scratch import materialize, small_frame
+from slotcast.sources.warehouse import distinct_days
+
+# A day's ids are compacted into one part when they have this many.
+MAX_PARTS = 8
+
+Step = Callable[[DataFrame], DataFrame]
+
+
+@dataclass(frozen=True)
+class Counting:
+    """How a job counts. Ids are rows with ``cd`` and the columns of ``key``.
+
+    ``ids_of`` sums a batch per id, ``new_part`` takes from that what earlier rows of the same ids have
+    counted, ``totals_of`` turns the rest into result rows, and ``merge`` adds up result rows.
+    """
+
+    key: Sequence[str]
+    ids_of: Step
+    new_part: Callable[[DataFrame, DataFrame], DataFrame]
+    totals_of: Step
+    merge: Step
 
 
 @dataclass(frozen=True)
-class Journal:
-    """What each batch added, in ``<folder>/week=MONDAY/batch=N``."""
+class _DayParts:
+    """Rows in ``<folder>/cd=DAY/part=N``. Only the listed ``parts`` count; the others are free to be overwritten."""
 
     folder: StoragePath
+    parts: dict[str, list[int]]
 
-    def _read(self, schema: StructType, days: Collection[date]) -> DataFrame:
+    def read(self, schema: StructType, days: Collection[date | str]) -> DataFrame:
         spark = self.folder.spark
-        weeks = {f"week={day - timedelta(days=day.weekday())}" for day in days}.intersection(self.folder.names())
-        stored = f"{schema.toNullable().toDDL()}, week date, batch bigint"
-        if not weeks:
-            return small_frame(spark, stored, [])
-        locations = (str(self.folder / week) for week in weeks)
-        return spark.read.schema(stored).option("basePath", str(self.folder)).parquet(*locations).where(on_days(days))
-
-    def add(
-        self,
-        batch_id: int,
-        rows: DataFrame,
-        days: Collection[date],
-        new_part: Callable[[DataFrame, DataFrame], DataFrame],
-    ) -> DataFrame:
-        """Store and return ``new_part(rows, earlier)``, where ``earlier`` is what past batches added."""
-        earlier = self._read(rows.schema, days).where(F.col("batch") < batch_id).select(rows.columns)
-        news = new_part(rows, earlier).withColumns({"week": F.trunc("cd", "week"), "batch": F.lit(batch_id)})
-        write_table(news, str(self.folder), "parquet", ["week", "batch"], "overwrite", partitionOverwriteMode="dynamic")
-        return self._read(rows.schema, days).where(F.col("batch") == batch_id).select(rows.columns)
+        locations = [f"{self.folder}/cd={day}/part={part}" for day in days for part in self.parts.get(str(day), ())]
+        if not locations:
+            return small_frame(spark, schema.toNullable().toDDL(), [])
+        return spark.read.schema(schema).option("basePath", str(self.folder)).parquet(*locations).select(schema.names)
+
+    def add(self, rows: DataFrame, days: Collection[date], max_parts: int, merge: Step = lambda rows: rows) -> None:
+        """Store the rows as one more part of each day. Where that would be too many, one merged part replaces all."""
+        used = {str(day): self.parts.get(str(day), []) for day in days}
+        full = [day for day in days if len(used[str(day)]) >= max_parts]
+        if full:
+            rows = merge(rows.unionByName(self.read(rows.schema, full)))
+        free = {day: min(set(range(len(parts) + 1)) - set(parts)) for day, parts in used.items()}
+        rows = rows.withColumn("part", json_literal(free, "map<string, int>")[F.col("cd").cast("string")])
+        write_table(rows, str(self.folder), "parquet", ["cd", "part"], "overwrite", partitionOverwriteMode="dynamic")
+        self.parts.update({day: [free[day], *(parts if len(parts) < max_parts else ())] for day, parts in used.items()})
+
+
+class LiveCounts:
+    """The ids and totals of one counting job. Two ledger files take turns, so one of them is always whole."""
+
+    def __init__(self, folder: StoragePath):
+        self._folder, self._ledger = folder, {"batch": -1, "ids": {}, "totals": {}}
+        for file in filter(StoragePath.exists, map(self._ledger_file, (0, 1))):
+            with suppress(json.JSONDecodeError, Py4JJavaError):
+                self._ledger = max(self._ledger, json.loads(file.read_text()), key=lambda ledger: ledger["batch"])
+        self._ids, self._totals = (_DayParts(folder / name, self._ledger[name]) for name in ("ids", "totals"))
+
+    def _ledger_file(self, batch_id: int) -> StoragePath:
+        return self._folder / f"ledger-{batch_id % 2}.json"
+
+    def last_batch(self) -> int:
+        return self._ledger["batch"]
+
+    def read(self) -> DataFrame:
+        """The totals after the last finished batch."""
+        return self._totals.read(StructType.fromJson(self._ledger["schema"]), list(self._totals.parts))
+
+    def count(self, batch_id: int, batch: DataFrame, counting: Counting) -> None:
+        """Add a batch, which is scanned once. While it is small, the stored ids are only scanned, not shuffled."""
+        ids = materialize(counting.ids_of(batch))
+        days = distinct_days(ids)
+        if any(str(day) in self._ids.parts for day in days):
+            stored = self._ids.read(ids.schema, days)
+            same_id = [stored[name].eqNullSafe(ids[name]) for name in ("cd", *counting.key)]
+            ids = materialize(counting.new_part(ids, stored.join(ids, same_id, "left_semi")))
+            days = distinct_days(ids)
+        totals = counting.merge(counting.totals_of(ids))
+        if days:
+            self._ids.add(ids, days, MAX_PARTS)
+            self._totals.add(totals, days, 1, counting.merge)
+        self.commit(batch_id, totals.schema)
+
+    def commit(self, batch_id: int, schema: StructType) -> None:
+        """Make the parts written since the last commit count."""
+        self._ledger.update(batch=batch_id, schema=schema.jsonValue())
+        self._ledger_file(batch_id).write_text(json.dumps(self._ledger))
 
 
 @dataclass(frozen=True)
 class LiveTable:
-    """A table that every batch updates. Two copies take turns, so one of them is always whole."""
+    """A small table that every batch rewrites. Two copies take turns, so one of them is always whole."""
 
     folder: StoragePath
 
@@ -64,9 +126,9 @@ class LiveTable:
         versions = [json.loads(marker.read_text()) for marker in markers if marker.exists()]
         return max(versions, key=lambda version: version["batch"], default=None)
 
-    def last_batch(self) -> int | None:
+    def last_batch(self) -> int:
         current = self._current()
-        return current["batch"] if current else None
+        return current["batch"] if current else -1
 
     def read(self) -> DataFrame:
         current = self._current()
@@ -84,30 +146,59 @@ class LiveTable:
         (location / "_COMPLETE").create_text(json.dumps(version))
 
 
+def _apply_once(
+    stream: DataFrame,
+    folder: StoragePath,
+    last_batch: Callable[[], int],
+    apply: Callable[[DataFrame, int], None],
+    poll_interval: str | None,
+) -> None:
+    """Apply each batch that is not done yet, going on from the checkpoint in ``folder``.
+
+    This ends when the files that have arrived are processed, unless a ``poll_interval`` keeps it waiting for more.
+    """
+
+    def unless_done(batch: DataFrame, batch_id: int) -> None:
+        done = last_batch()
+        if done not in (batch_id - 1, batch_id):
+            raise RuntimeError(f"The checkpoint in {folder} is at batch {batch_id}, but its table at {done}")
+        if done != batch_id:
+            apply(batch, batch_id)
+
+    trigger = {"processingTime": poll_interval} if poll_interval else {"availableNow": True}
+    writer = stream.writeStream.foreachBatch(unless_done).trigger(**trigger)
+    writer.start(checkpointLocation=str(folder / "checkpoint")).awaitTermination()
+
+
+def _no_rows(stream: DataFrame) -> DataFrame:
+    return small_frame(stream.sparkSession, stream.schema.toNullable().toDDL(), [])
+
+
+def keep_counting(
+    stream: DataFrame, folder: StoragePath, counting: Counting, poll_interval: str | None = None
+) -> DataFrame:
+    """Count each batch into the totals in ``folder``, once, and return the totals."""
+    counts = LiveCounts(folder)
+    _apply_once(stream, folder, counts.last_batch, lambda batch, n: counts.count(n, batch, counting), poll_interval)
+    if counts.last_batch() < 0:
+        return counting.merge(counting.totals_of(counting.ids_of(_no_rows(stream))))
+    return counts.read()
+
+
 def keep_current(
     stream: DataFrame,
     folder: StoragePath,
     changes_of: Callable[[DataFrame, int], DataFrame],
-    merge: Callable[[DataFrame], DataFrame],
+    merge: Step,
     poll_interval: str | None = None,
 ) -> DataFrame:
-    """Upsert each batch's changes into the table in ``folder``, once, and return the table.
-
-    This ends when the files that have arrived are processed, unless a ``poll_interval`` keeps it
-    waiting for more. A later call goes on from the checkpoint in the same folder.
-    """
+    """Upsert each batch's changes into the table in ``folder``, once, and return the table."""
     table = LiveTable(folder / "table")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        done = table.last_batch()
-        if done is not None and done > batch_id:
-            raise RuntimeError(f"The checkpoint in {folder} is older than its table")
-        if done != batch_id:
-            table.upsert(batch_id, changes_of(batch, batch_id), merge)
+        table.upsert(batch_id, changes_of(batch, batch_id), merge)
 
-    trigger = {"processingTime": poll_interval} if poll_interval else {"availableNow": True}
-    writer = stream.writeStream.foreachBatch(apply).trigger(**trigger)
-    writer.start(checkpointLocation=str(folder / "checkpoint")).awaitTermination()
-    if table.last_batch() is None:
-        apply(stream.sparkSession.createDataFrame([], stream.schema), -1)
+    _apply_once(stream, folder, table.last_batch, apply, poll_interval)
+    if table.last_batch() < 0:
+        apply(_no_rows(stream), -1)
     return table.read()

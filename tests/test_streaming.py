@@ -7,8 +7,19 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from slotcast import Source
-from slotcast.streaming.state import LiveTable
-from tests.support import DAY, aired, assert_as_stated, booked, booking_request, event, live_match, rows
+from slotcast.streaming import state
+from tests.support import (
+    DAY,
+    NOON,
+    aired,
+    assert_as_stated,
+    booked,
+    booking_request,
+    data_files,
+    event,
+    live_match,
+    rows,
+)
 
 
 def some_events(draw):
@@ -69,23 +80,57 @@ def test_batches_and_restarts_do_not_change_the_result(service, job):
         assert_as_stated(result, job, service.data)
 
 
-@pytest.mark.parametrize("table_updated", [False, True])
-def test_a_batch_that_is_replayed_after_a_crash_counts_once(service, monkeypatch, table_updated):
-    service.add("watch_events", event(0, 15))
-    service.run("stream_match_inventory")
-    service.add("watch_events", event(0, 15), event(0, 10, "d2"))
-    upsert = LiveTable.upsert
+def viewing(device, day=0):
+    return "watch_events", event(0, 15, device, day)
 
-    def crash(*arguments):
-        if table_updated:
-            upsert(*arguments)
+
+def ad_break(name, day=0):
+    return "ad_requests", {"cd": DAY + timedelta(days=day), "ad_placement": "PREROLL", "break_id": name}
+
+
+# Per job: a row with a given id, and the first day's result after the ids a, a and b.
+COUNTED = {
+    "stream_match_inventory": (viewing, (DAY, "m1", 45, 4, 2)),
+    "stream_minute_concurrency": (viewing, (DAY, "m1", NOON, 2)),
+    "stream_placement_inventory": (ad_break, (DAY, "PREROLL", 2)),
+}
+
+
+@pytest.mark.parametrize("job", COUNTED)
+def test_a_batch_that_is_replayed_after_a_crash_counts_once(service, monkeypatch, job):
+    (row, expected), commit = COUNTED[job], state.LiveCounts.commit
+    service.add(*row("a"))
+    service.run(job)
+
+    def crash_while_committing(*_):
+        (service.output / job / "ledger-1.json").write_text('{"batch": 1, "ids')
+        raise RuntimeError("power cut")
+
+    def crash_afterwards(*arguments):
+        commit(*arguments)
         raise RuntimeError("power cut")
 
-    with monkeypatch.context() as patch:
-        patch.setattr(LiveTable, "upsert", crash)
-        with pytest.raises(StreamingQueryException, match="power cut"):
-            service.run("stream_match_inventory")
-    assert rows(service.run("stream_match_inventory")) == [(DAY, "m1", 40, 4, 2)]
+    service.add(*row("a"), row("b")[1])
+    for crash in (crash_while_committing, crash_afterwards):
+        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
+            patch.setattr(state.LiveCounts, "commit", crash)
+            service.run(job)
+    assert rows(service.run(job)) == [expected]
+
+
+@pytest.mark.parametrize("job", COUNTED)
+def test_a_day_is_compacted_and_other_days_are_left_alone(service, monkeypatch, job):
+    monkeypatch.setattr(state, "MAX_PARTS", 2)
+    row, folder = COUNTED[job][0], service.output / job
+    service.add(*row("a"), row("z", day=9)[1])
+    service.run(job)
+    other_day = {path for path in data_files(folder) if "cd=2024-06-10" in path.parts}
+
+    for name in "bcda":
+        service.add(*row(name))
+    assert [found[-1] for found in rows(service.run(job, files_per_batch=1))] == [4, 1]
+    assert len(other_day) == 2 and other_day < data_files(folder)
+    assert len(list((folder / "ids" / f"cd={DAY}").glob("part=*"))) == 3
 
 
 def test_events_may_arrive_in_day_folders(spark, service, tmp_path):
