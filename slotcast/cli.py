@@ -14,13 +14,28 @@ from slotcast.settings import Settings, Source
 from slotcast.sources.formats import TABLE_FORMATS
 from slotcast.sources.schemas import INPUT_SCHEMAS
 
+_CSV_OPTIONS = {
+    "tab": ("separator", "\t"),
+    "semicolon": ("separator", ";"),
+    "pipe": ("separator", "|"),
+    "headerless": ("header", False),
+}
+
 
 def _source(text: str) -> tuple[str, Source]:
     table, _, place = text.partition("=")
-    kind, _, location = place.partition(":")
+    form, _, location = place.partition(":")
+    kind, *options = form.split("+")
     if table not in INPUT_SCHEMAS or not location:
         raise argparse.ArgumentTypeError(f"expected TABLE=KIND:LOCATION with a table out of {', '.join(INPUT_SCHEMAS)}")
-    return table, Source(kind, location)
+    if not set(options) <= set(_CSV_OPTIONS):
+        raise argparse.ArgumentTypeError(f"a kind may be followed by +{', +'.join(_CSV_OPTIONS)}")
+    return table, Source(kind, location, **dict(_CSV_OPTIONS[option] for option in options))
+
+
+def _tier_override(text: str) -> tuple[tuple[date, str], str]:
+    day, team, tier = text.split(":")
+    return (date.fromisoformat(day), team), tier
 
 
 def _utc_offset(text: str) -> timedelta:
@@ -40,6 +55,7 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--data-dir", required=True, help="folder of the input tables")
     parser.add_argument("--output-dir", help="root of the output tables; without it nothing is kept")
     parser.add_argument("--run-date", type=date.fromisoformat, required=True, metavar="YYYY-MM-DD")
+    parser.add_argument("--redo-days", type=date.fromisoformat, nargs="+", metavar="YYYY-MM-DD")
     parser.add_argument("--source", type=_source, action="append", default=[], metavar="TABLE=KIND:LOCATION")
     parser.add_argument("--report-database")
     parser.add_argument("--home-team")
@@ -51,7 +67,12 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--control-carrier")
     parser.add_argument("--retention", type=float)
     parser.add_argument("--viewer-uplift", type=float)
-    parser.add_argument("--sample-cohort-facts", action="store_true")
+    parser.add_argument("--train-on-home-tours", action="store_true")
+    parser.add_argument("--tree-counts", type=int, nargs="+")
+    parser.add_argument("--tree-depths", type=int, nargs="+")
+    parser.add_argument("--learning-rates", type=float, nargs="+")
+    parser.add_argument("--landmark-tournament")
+    parser.add_argument("--tier", type=_tier_override, action="append", default=[], metavar="DATE:TEAM:TIER")
     parser.add_argument("--files-per-batch", type=int)
     parser.add_argument("--poll-interval")
     parser.add_argument("--master", default=None, help="Spark master, if not run through spark-submit")
@@ -64,7 +85,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser = _parser()
     options = parser.parse_args(arguments)
     given = {field.name: getattr(options, field.name) for field in fields(Settings) if field.name in options}
-    settings = Settings(**given, sources=dict(options.source))
+    settings = Settings(**given, sources=dict(options.source), tier_overrides=dict(options.tier))
     if options.save and not settings.output_dir:
         parser.error("--save needs --output-dir")
 

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from slotcast.models.series import SeriesModel, fit_and_predict
-from slotcast.operators.grouping import fan_out, rows_of
+from slotcast.operators.grouping import product, rows_of
 
 
 class Scheme(NamedTuple):
@@ -98,7 +98,7 @@ def masked_periods(history: DataFrame, periods: DataFrame, effects: DataFrame, m
     """
     inside = F.col("ds").between(F.col("first_date"), F.col("last_date"))
     masked = F.col("masked")
-    days = fan_out(history, periods).withColumn("masked", F.explode(F.lit([True, False])))
+    days = product(history, periods).withColumn("masked", F.explode(F.lit([True, False])))
     return (
         fit_and_predict(days, effects, [*periods.columns, "masked"], model, train=~(masked & inside))
         .where(inside)

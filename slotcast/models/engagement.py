@@ -74,7 +74,8 @@ def learned_estimates(upcoming: DataFrame, training: DataFrame, holdout_from: da
 
     Features scale an audience rather than add to it, so the models are linear in the log of the
     label; that also keeps estimates positive. Held-out matches are scored by separate models that
-    have seen only earlier ones. All models are fitted in the same passes.
+    have seen only earlier ones. All models are fitted in the same passes. A label without training
+    rows is estimated as 0, with ``has_model`` false.
     """
     split, model = F.col("split"), F.concat_ws(":", "split", "label")
     held_out = F.col("match_date") >= holdout_from if holdout_from else F.lit(None).cast("boolean")
@@ -100,6 +101,7 @@ def learned_estimates(upcoming: DataFrame, training: DataFrame, holdout_from: da
         .withColumn("estimate", within_range(F.exp(models.predict(model, feature_terms())) - _OFFSET))
         .groupBy("split", *BOOKING, "content_id", "label")
         .agg(F.avg("target").alias("actual"), F.avg("estimate").alias("estimate"))
+        .withColumn("has_model", model.isin(*models.weights))
     )
 
 

@@ -3,32 +3,37 @@
 MLlib's Huber regression estimates the loss's scale along with the weights and fits one label per
 run. Here the threshold is given, and one pass over the rows advances every model: tasks sum loss,
 gradient and curvature over their rows, and only those sums leave the executors.
+
+Curvature is a full matrix over the most frequent terms and a diagonal over all others, so the sums
+grow only in proportion to the vocabulary. L-BFGS makes up for what the diagonal leaves out.
 """
 
 from __future__ import annotations
 
 import math
+from collections import deque
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slotcast.functions.text import json_literal
 from slotcast.models.terms import vocabulary
-from slotcast.sources.scratch import collect_bounded, materialize
+from slotcast.sources.scratch import materialize
 
-# The curvature is a dense matrix over the terms, which this keeps to a few megabytes per model.
-MAX_TERMS = 1000
-MAX_MODELS = 32
+# The intercept and the most frequent terms, whose curvature is kept in full.
+DENSE_TERMS = 256
 MAX_PASSES = 500
 GRADIENT_TOLERANCE = 1e-10
 
 # Partial sums are added in a tree, this many at a time.
 _FAN_IN = 16
+_REMEMBERED_STEPS = 20
 _SUMS_SCHEMA = "model string, sums binary"
 
 
@@ -49,28 +54,48 @@ class LinearModels:
         )
 
 
-@dataclass(frozen=True)
-class _Point:
-    """A weight vector with the objective's value, slope and curvature there."""
-
-    weights: np.ndarray
-    objective: float
-    gradient: np.ndarray
-    curvature: np.ndarray
-    outlier_curvature: np.ndarray
-
-    @classmethod
-    def from_sums(cls, weights: np.ndarray, sums: np.ndarray, penalty: float) -> _Point:
-        size = len(weights)
-        means = sums[1:] / sums[0]
-        ridge = np.r_[0.0, np.full(size - 1, 2 * penalty)]
-        inliers, outliers = means[1 + size :].reshape(2, size, size)
-        objective = float(means[0] + ridge @ weights**2 / 2)
-        return cls(weights, objective, means[1 : 1 + size] + ridge * weights, inliers + np.diag(ridge), outliers)
-
-    def step(self, caution: float) -> np.ndarray:
-        """A Newton step for ``caution`` 0; for 1, a reweighted least squares step, which cannot overshoot."""
-        return self.weights - np.linalg.solve(self.curvature + caution * self.outlier_curvature, self.gradient)
+class _Descent:
+    """One model's way to the minimum. ``trial`` is the weight vector to evaluate next."""
+
+    def __init__(self, size: int, penalty: float):
+        self.trial, self.objective = np.zeros(size), math.inf
+        self.weights = self.gradient = self._blocks = self._diagonals = None
+        self._ridge, self._dense = np.r_[0.0, np.full(size - 1, 2 * penalty)], min(size, DENSE_TERMS)
+        self._history = deque(maxlen=_REMEMBERED_STEPS if size > DENSE_TERMS else 0)
+        self._caution = self._length = 1.0
+
+    def advance(self, sums: np.ndarray) -> None:
+        """Take the trial if it lowers the objective and grow bolder; else grow more cautious."""
+        size, trial = len(self.trial), self.trial
+        [loss], slope, diagonals, blocks = np.split(sums[1:] / sums[0], [1, 1 + size, 1 + 3 * size])
+        objective, gradient = float(loss + self._ridge @ trial**2 / 2), slope + self._ridge * trial
+        if objective <= self.objective * (1 + 1e-13):
+            if self.weights is not None:
+                self._caution, self._length = max(self._caution / 3, 1e-6), 1.0
+                if (trial - self.weights) @ (gradient - self.gradient) > 0:
+                    self._history.append((trial - self.weights, gradient - self.gradient))
+            self.weights, self.objective, self.gradient = trial, objective, gradient
+            self._diagonals, self._blocks = diagonals.reshape(2, size), blocks.reshape(2, self._dense, self._dense)
+        else:
+            self._caution, self._length = min(self._caution * 5, 1.0), self._length / 2
+        self.trial = self.weights - self._length * self._direction()
+
+    def _solve(self, vector: np.ndarray) -> np.ndarray:
+        """Divide by the curvature: Newton's at caution 0, and at 1 that of reweighted least squares."""
+        mix, ridge = np.array([1, self._caution]), self._ridge
+        block = np.tensordot(mix, self._blocks, 1) + np.diag(ridge[: self._dense])
+        rest = vector[self._dense :] / (mix @ self._diagonals + ridge)[self._dense :]
+        return np.r_[np.linalg.solve(block, vector[: self._dense]), rest]
+
+    def _direction(self) -> np.ndarray:
+        vector, parts = self.gradient, []
+        for step, change in reversed(self._history):
+            parts.append(step @ vector / (step @ change))
+            vector = vector - parts[-1] * change
+        vector = self._solve(vector)
+        for step, change in self._history:
+            vector = vector + step * (parts.pop() - change @ vector / (step @ change))
+        return vector
 
 
 def _as_rows(sums: Mapping[str, np.ndarray]) -> Iterator[pd.DataFrame]:
@@ -78,28 +103,38 @@ def _as_rows(sums: Mapping[str, np.ndarray]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"model": [model], "sums": [values.tobytes()]})
 
 
-def _sum_rows(trials: Mapping[str, np.ndarray], batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _model_sums(rows: pd.DataFrame, terms: pd.Index, weights: np.ndarray) -> np.ndarray:
+    """Rows, loss, slope, and the curvature of inliers and of outliers, as diagonals and as blocks."""
+    size, dense = len(weights), min(len(weights), DENSE_TERMS)
+    listed = rows["terms"].reset_index(drop=True).explode().dropna()
+    cells = np.r_[np.arange(len(rows)) * size, listed.index.to_numpy() * size + terms.get_indexer(listed) + 1]
+    cells, counts = np.unique(cells, return_counts=True)
+    row, slot = np.divmod(cells, size)
+    frequent = np.zeros((len(rows), dense))
+    frequent[row[slot < dense], slot[slot < dense]] = counts[slot < dense]
+
+    copies, threshold = rows["count"].to_numpy(float), rows["threshold"].to_numpy()
+    residual = rows["target"].to_numpy() - np.bincount(row, counts * weights[slot])
+    clipped = np.clip(residual, -threshold, threshold)
+    pull = copies * threshold / np.maximum(np.abs(residual), threshold)
+    bends = [pull * (clipped == residual), pull * (clipped != residual)]
+    return np.concatenate(
+        [
+            [copies.sum(), copies @ (clipped * (residual - clipped / 2))],
+            -np.bincount(slot, counts * (copies * clipped)[row], size),
+            *(np.bincount(slot, counts**2 * bend[row], size) for bend in bends),
+            *(((frequent.T * bend) @ frequent).ravel() for bend in bends),
+        ]
+    )
+
+
+def _sum_rows(
+    terms: Broadcast, trials: Mapping[str, np.ndarray], batches: Iterator[pd.DataFrame]
+) -> Iterator[pd.DataFrame]:
     sums = {}
     for batch in batches:
         for model, rows in batch[batch["model"].isin(trials)].groupby("model"):
-            inputs = np.zeros((len(rows), len(trials[model])))
-            inputs[:, 0] = 1
-            owners = np.repeat(np.arange(len(rows)), rows["slots"].map(len))
-            np.add.at(inputs, (owners, np.concatenate(rows["slots"].to_list())), 1)
-
-            copies, threshold = rows["count"].to_numpy(float), rows["threshold"].to_numpy()
-            residual = rows["target"].to_numpy() - inputs @ trials[model]
-            clipped = np.clip(residual, -threshold, threshold)
-            inlier = clipped == residual
-            pull = threshold / np.maximum(np.abs(residual), threshold)
-            sums[model] = sums.get(model, 0) + np.concatenate(
-                [
-                    [copies.sum(), copies @ (clipped * (residual - clipped / 2))],
-                    -inputs.T @ (copies * clipped),
-                    ((inputs.T * (copies * inlier)) @ inputs).ravel(),
-                    ((inputs.T * (copies * pull * ~inlier)) @ inputs).ravel(),
-                ]
-            )
+            sums[model] = sums.get(model, 0) + _model_sums(rows, terms.value, trials[model])
     yield from _as_rows(sums)
 
 
@@ -115,8 +150,8 @@ def _add_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     yield from _as_rows(_add(part for batch in batches for part in batch.itertuples(index=False)))
 
 
-def _one_pass(rows: DataFrame, tasks: int, trials: Mapping[str, np.ndarray]) -> dict[str, np.ndarray]:
-    parts = rows.mapInPandas(partial(_sum_rows, trials), _SUMS_SCHEMA)
+def _one_pass(rows: DataFrame, tasks: int, terms: Broadcast, trials: Mapping[str, np.ndarray]) -> dict[str, np.ndarray]:
+    parts = rows.mapInPandas(partial(_sum_rows, terms, trials), _SUMS_SCHEMA)
     while tasks > _FAN_IN:
         tasks = math.ceil(tasks / _FAN_IN)
         parts = parts.repartition(tasks).mapInPandas(_add_batches, _SUMS_SCHEMA)
@@ -127,34 +162,20 @@ def fit(examples: DataFrame, penalty: float) -> LinearModels:
     """Minimise, per model, the mean Huber loss plus ``penalty`` times the sum of squared weights.
 
     ``examples`` has a ``model`` name, ``terms``, a ``target`` and the ``threshold`` at which the
-    loss turns from squared to linear. The intercept is not penalised. Steps grow bolder while they
-    lower the objective and more cautious when they don't; about ten passes reach the minimum.
+    loss turns from squared to linear. The intercept is not penalised. About ten passes reach the
+    minimum for a small vocabulary, and some dozens for a large one.
     """
     distinct = materialize(examples.groupBy("model", "terms", "target", "threshold").count())
-    terms = vocabulary(distinct, MAX_TERMS)
-    known = json_literal(terms, "array<string>")
-    slots = F.transform("terms", lambda term: F.array_position(known, term))
-    tasks = max(1, len(distinct.inputFiles()))
-    rows = distinct.withColumn("slots", slots).drop("terms").coalesce(tasks)
-
-    models = collect_bounded(distinct.select("model").distinct(), MAX_MODELS, "models")
-    trials = {row.model: np.zeros(len(terms) + 1) for row in models}
-    best, caution = {}, dict.fromkeys(trials, 1.0)
+    terms, tasks = vocabulary(distinct), max(1, len(distinct.inputFiles()))
+    shared_terms = examples.sparkSession.sparkContext.broadcast(pd.Index(terms))
+    descents = {row.model: _Descent(len(terms) + 1, penalty) for row in distinct.select("model").distinct().collect()}
+    moving = list(descents)
     for _ in range(MAX_PASSES):
-        for model, sums in _one_pass(rows, tasks, trials).items():
-            point = _Point.from_sums(trials[model], sums, penalty)
-            if model not in best:
-                best[model] = point
-            elif point.objective <= best[model].objective * (1 + 1e-13) or caution[model] == 1:
-                best[model], caution[model] = point, caution[model] / 3
-            else:
-                caution[model] = min(1.0, caution[model] * 5)
-        trials = {
-            model: point.step(caution[model])
-            for model, point in best.items()
-            if np.abs(point.gradient).max() > GRADIENT_TOLERANCE
-        }
-        if not trials:
-            weights = {model: point.weights for model, point in best.items()}
-            return LinearModels(terms, weights, {model: point.objective for model, point in best.items()})
-    raise RuntimeError(f"No convergence for {', '.join(trials)} after {MAX_PASSES} passes")
+        trials = {model: descents[model].trial for model in moving}
+        for model, sums in _one_pass(distinct.coalesce(tasks), tasks, shared_terms, trials).items():
+            descents[model].advance(sums)
+        moving = [model for model in moving if np.abs(descents[model].gradient).max() > GRADIENT_TOLERANCE]
+        if not moving:
+            weights = {model: descent.weights for model, descent in descents.items()}
+            return LinearModels(terms, weights, {model: descent.objective for model, descent in descents.items()})
+    raise RuntimeError(f"No convergence for {', '.join(moving)} after {MAX_PASSES} passes")

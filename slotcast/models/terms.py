@@ -5,10 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slotcast.sources.scratch import collect_bounded
 
-
-def vocabulary(rows: DataFrame, limit: int) -> list[str]:
-    """The sorted distinct elements of the ``terms`` column."""
-    terms = rows.select(F.explode("terms")).distinct()
-    return sorted(row[0] for row in collect_bounded(terms, limit, "distinct feature values"))
+def vocabulary(rows: DataFrame) -> list[str]:
+    """The distinct elements of the ``terms`` column, most frequent first. A model has a weight for each."""
+    counts = rows.select(F.explode("terms").alias("term")).groupBy("term").count().toArrow()
+    return counts.sort_by([("count", "descending"), ("term", "ascending")])["term"].to_pylist()

@@ -1,32 +1,41 @@
-"""Choosing the settings of tree ensembles by leaving out one tournament at a time."""
+"""Tree ensembles for the engagement labels: choosing their settings, and forecasting with them.
+
+Boosting is thousands of tiny dependent steps, so each booster is fitted by one task, on at most
+``max_examples`` labelled matches, and Spark runs the fits side by side. Forests are MLlib jobs.
+"""
 
 from __future__ import annotations
 
-import math
-from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from datetime import date
 from functools import partial
-from itertools import chain, product
+from itertools import islice, product
 from typing import NamedTuple
 
+import numpy as np
+import pandas as pd
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
-from pyspark.sql import DataFrame, Window
+from pyspark.ml.regression import RandomForestRegressor
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from slotcast.functions.numbers import is_finite
+from slotcast.functions.text import once
+from slotcast.models import boosting
 from slotcast.models.terms import vocabulary
-from slotcast.operators.features import CORE_LABELS, feature_terms, labelled
-from slotcast.operators.grouping import first_per_key
+from slotcast.operators.features import CORE_LABELS, feature_terms, is_exactly, labelled
+from slotcast.operators.grouping import first_per_key, rows_of, union_all
 from slotcast.session import in_parallel
 from slotcast.sources.scratch import collect_bounded, materialize, small_frame
 
 MAX_FOLDS = 10_000
-MAX_TERMS = 100_000
-ROWS_PER_TASK = 200_000
+MAX_EXAMPLES = 200_000
+# How many ordinary matches a home-team match of the landmark tournament counts for.
+LANDMARK_WEIGHT = 200
 
 _FOLD = ["label", "tournament"]
+_SCORES = "label string, tournament string, trees int, depth int, learning_rate double, miss double"
 
 
 class TreeSetting(NamedTuple):
@@ -43,9 +52,13 @@ def grid_of(
     return tuple(TreeSetting(*setting) for setting in product(trees, depths, learning_rates))
 
 
-QUICK_GRID = grid_of((1, 3, 5), (3, 5), (0.2,))
 FOREST_GRID = grid_of((9, 33), (5, 9))
-FULL_GRID = grid_of(range(1, 98, 4), range(1, 14, 2), (0.01, 0.05, 0.1, 0.2))
+FORECAST_SETTINGS = dict.fromkeys(CORE_LABELS, TreeSetting(trees=73, depth=3, learning_rate=0.2))
+
+
+def _is_example(max_examples: int, *by: str) -> Column:
+    """Whether a row is among those of its group that a booster learns from, chosen by hash."""
+    return F.row_number().over(Window.partitionBy(*by).orderBy(F.xxhash64("terms", "target"))) <= max_examples
 
 
 def _folds(rows: DataFrame, test_year: int) -> DataFrame:
@@ -73,52 +86,110 @@ def _folds(rows: DataFrame, test_year: int) -> DataFrame:
     )
 
 
-def _score_fold(vectors: DataFrame, label: str, tournament: str, settings: Sequence[TreeSetting]) -> list[tuple]:
-    """The mean absolute error of one forest, or of boosters that are all stages of the longest one."""
-    rows = vectors.where(F.col("label") == label)
-    test, train = rows.where(F.col("tournament") == tournament), rows.where(F.col("tournament") != tournament)
-    trees, depth, learning_rate = max(settings)
-    common = {"labelCol": "target", "maxDepth": depth, "minInstancesPerNode": 3, "seed": 0}
-    if learning_rate:
-        booster = GBTRegressor(maxIter=trees, stepSize=learning_rate, **common).fit(train)
-        errors = dict(enumerate(booster.evaluateEachIteration(test, "absolute"), start=1))
-    else:
-        forest = RandomForestRegressor(numTrees=trees, **common).fit(train)
-        errors = {trees: RegressionEvaluator(labelCol="target", metricName="mae").evaluate(forest.transform(test))}
-    return [(label, tournament, *setting, errors[setting.trees]) for setting in settings]
+def _score_boosters(rows: DataFrame, folds: DataFrame, grid: Sequence[TreeSetting], max_examples: int) -> DataFrame:
+    """Each fold's mean absolute error per setting. Smaller boosters are stages of the largest of their shape."""
+    spark, fit = rows.sparkSession, ["label", "tested", "depth", "learning_rate"]
 
+    def score(key: tuple, matches: pd.DataFrame) -> pd.DataFrame:
+        label, tested, depth, rate = key
+        counts = {setting.trees for setting in grid if setting[1:] == (depth, rate)}
+        matches = boosting.in_fixed_order(matches.assign(weight=matches["tournament"] != tested))
+        test, target = ~matches["weight"].to_numpy(), matches["target"].to_numpy()
+        stages = zip(range(1, max(counts) + 1), boosting.grow_trees(matches, depth, rate))
+        misses = ((count, np.abs(target - stage.estimates)[test].mean()) for count, stage in stages if count in counts)
+        return pd.DataFrame([(label, tested, count, depth, rate, miss) for count, miss in misses])
 
-def search(training: DataFrame, grid: Sequence[TreeSetting] = QUICK_GRID, test_year: int = 2022) -> DataFrame:
-    """Each core label's best setting, with its relative error on every tournament of ``test_year``.
+    shapes = sorted({setting[1:] for setting in grid})
+    return (
+        rows.withColumn("example", _is_example(max_examples, "label"))
+        .join(folds.select("label", F.col("tournament").alias("tested")), "label")
+        .where(F.col("example") | (F.col("tournament") == F.col("tested")))
+        .select("*", rows_of(*({"depth": F.lit(depth), "learning_rate": F.lit(rate)} for depth, rate in shapes)))
+        .repartition(4 * spark.sparkContext.defaultParallelism, *fit)
+        .groupBy(*fit)
+        .applyInPandas(score, _SCORES)
+    )
 
-    Every fit is a distributed MLlib job, and the fits run side by side.
-    """
-    spark = training.sparkSession
+
+def _score_forests(rows: DataFrame, folds: DataFrame, grid: Sequence[TreeSetting]) -> DataFrame:
+    encoder = CountVectorizerModel.from_vocabulary(vocabulary(rows) or [""], "terms", "features")
+    spark, vectors = rows.sparkSession, materialize(encoder.transform(rows).drop("terms"))
+
+    def score(label: str, tournament: str, setting: TreeSetting) -> tuple:
+        matches, is_test = vectors.where(F.col("label") == label), F.col("tournament") == tournament
+        forest = RandomForestRegressor(
+            labelCol="target", numTrees=setting.trees, maxDepth=setting.depth, minInstancesPerNode=3, seed=0
+        ).fit(matches.where(~is_test))
+        miss = RegressionEvaluator(labelCol="target", metricName="mae").evaluate(forest.transform(matches.where(is_test)))
+        return label, tournament, *setting, miss
+
+    tests = collect_bounded(folds.select(*_FOLD), MAX_FOLDS, "folds")
+    return small_frame(spark, _SCORES, in_parallel(spark, [partial(score, *fold, one) for fold in tests for one in grid]))
+
+
+def search(
+    training: DataFrame, grid: Sequence[TreeSetting], test_year: int = 2022, max_examples: int = MAX_EXAMPLES
+) -> DataFrame:
+    """Each core label's best setting, with its relative error on every tournament of ``test_year``."""
     rows = materialize(
         labelled(training, CORE_LABELS)
         .where(is_finite("target"))
         .select(*_FOLD, "match_date", "target", feature_terms().alias("terms"))
     )
     folds = materialize(_folds(rows, test_year))
-    encoder = CountVectorizerModel.from_vocabulary(vocabulary(rows, MAX_TERMS) or [""], "terms", "features")
-    tasks = max(1, math.ceil(rows.count() / ROWS_PER_TASK))
-    vectors = materialize(encoder.transform(rows).drop("terms").coalesce(tasks))
-
-    shapes = defaultdict(list)
-    for setting in grid:
-        shapes[setting._replace(trees=0) if setting.learning_rate else setting].append(setting)
-    fits = [
-        partial(_score_fold, vectors, fold.label, fold.tournament, settings)
-        for fold in collect_bounded(folds, MAX_FOLDS, "folds")
-        for settings in shapes.values()
-    ]
-    scores = small_frame(
-        spark,
-        "label string, tournament string, trees int, depth int, learning_rate double, miss double",
-        chain.from_iterable(in_parallel(spark, fits)),
+    boosters, forests = [one for one in grid if one.learning_rate], [one for one in grid if not one.learning_rate]
+    scores = union_all(
+        *([_score_boosters(rows, folds, boosters, max_examples)] if boosters else []),
+        *([_score_forests(rows, folds, forests)] if forests else []),
     )
 
     scored = folds.join(scores, _FOLD).withColumn("error", F.try_divide("miss", "mean_label"))
     mean_error = F.avg("error").over(Window.partitionBy("label", *TreeSetting._fields))
     simplest_best = [F.asc_nulls_last("mean_error"), *TreeSetting._fields]
     return first_per_key(scored.withColumn("mean_error", mean_error), _FOLD, simplest_best).drop("miss", "mean_error")
+
+
+def weighted_estimates(
+    matches: DataFrame,
+    settings: Mapping[str, TreeSetting],
+    landmark_tournament: str,
+    holdout_from: date,
+    max_examples: int = MAX_EXAMPLES,
+) -> DataFrame:
+    """Estimate each label of ``settings`` for past and ``upcoming`` matches, from their named ``inputs``.
+
+    Past matches are scored by trees that saw only those before ``holdout_from``, upcoming ones by
+    trees that saw all. A label without such matches is estimated as 0.
+    """
+    is_landmark = (F.col("tournament") == landmark_tournament) & is_exactly("if_contain_home_team", "1")
+    past = labelled(matches.where(~F.col("upcoming")), list(settings)).withColumns(
+        {
+            "split": F.when(F.col("match_date") < holdout_from, "fitted").otherwise("holdout"),
+            "weight": F.when(is_landmark, LANDMARK_WEIGHT).otherwise(1),
+        }
+    )
+    upcoming = matches.where("upcoming").drop(*settings).withColumn("split", F.lit("upcoming"))
+    cases = union_all(past, upcoming.withColumn("label", F.explode(F.lit(list(settings)))))
+    cases = cases.withColumn("terms", once(boosting.threshold_terms(F.col("inputs"))))
+
+    def fit(key: tuple, examples: pd.DataFrame) -> pd.DataFrame:
+        count, depth, rate = settings[key[0]]
+        stages = islice(boosting.grow_trees(boosting.in_fixed_order(examples), depth, rate), count)
+        return pd.DataFrame([(*key, depth, [{"splits": stage.splits, "leaves": stage.leaves} for stage in stages])])
+
+    models = (
+        cases.where(is_finite("target"))
+        .withColumn("upcoming", F.explode(F.lit([False, True])))
+        .where(F.col("upcoming") | (F.col("split") == "fitted"))
+        .withColumn("example", _is_example(max_examples, "label", "upcoming"))
+        .where("example")
+        .select("label", "upcoming", "terms", "target", "weight")
+        .groupBy("label", "upcoming")
+        .applyInPandas(fit, f"label string, upcoming boolean, depth int, trees array<{boosting.TREE}>")
+    )
+    estimate = F.coalesce(boosting.predict(F.col("trees"), F.col("depth"), F.col("terms")), F.lit(0.0))
+    return cases.join(materialize(models), ["label", "upcoming"], "left").select(
+        *("split", "content_id", "match_date", "label", "weight", "tier_code"),
+        F.col("target").alias("actual"),
+        estimate.alias("estimate"),
+    )

@@ -40,13 +40,14 @@ def roll_up(facts: DataFrame, lookups: Lookups) -> DataFrame:
     return decoded.groupBy("cd", *COHORT).agg(*sums(MEASURES))
 
 
-def attribute_share_gaps(rollup: DataFrame, other: DataFrame) -> DataFrame:
-    """Per day and attribute, how far two rollups disagree on its values' shares of ad time."""
+def attribute_share_gaps(rollup: DataFrame, sample: DataFrame) -> DataFrame:
+    """Per day and attribute, how far a rollup and a sample of it disagree on its values' shares of ad time."""
     sides = (
         side.unpivot(["cd", F.col("ad_time").alias("weight")], list(COHORT), "attribute", "value")
-        for side in (rollup, other)
+        for side in (rollup, sample)
     )
-    return compare_distributions(*sides, ["cd", "attribute"], "value").withColumnRenamed("items", "distinct_values")
+    gaps = compare_distributions(*sides, ["cd", "attribute"], "value", keep_left=True)
+    return gaps.withColumnRenamed("items", "distinct_values").withColumn("empty_sample", F.isnull("cosine"))
 
 
 class BlankSpreader:

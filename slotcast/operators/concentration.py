@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from slotcast.functions.numbers import sum_or_zero, sums
 from slotcast.operators.cohorts import COHORT, MEASURES
-from slotcast.operators.grouping import overall, ranked, union_all, with_shares
+from slotcast.operators.grouping import overall, ranked, rows_of, union_all, with_shares
 from slotcast.sources.scratch import materialize, small_frame
 
 # Percent of inventory that each attribute's kept values must cover, at three levels of strictness.
@@ -148,3 +148,28 @@ def coverage_cut(facts: DataFrame, percents: Mapping[str, Sequence[int]] = COVER
         .select("attribute", "total", F.posexplode("kept").alias("n", "kept"))
         .select((F.col("n") + 1).alias("level"), "attribute", F.get(limits, "n").alias("percent"), "total", "kept")
     )
+
+
+def with_share_ratio(shares: DataFrame) -> DataFrame:
+    """Add each cohort's ``ratio`` of inventory share to reach share, null without a reach share."""
+    return shares.withColumn("ratio", F.when(F.col("reach_share") > 0, F.try_divide("ad_time_share", "reach_share")))
+
+
+def ratios_by_attribute(ratios: DataFrame, attributes: Sequence[str]) -> DataFrame:
+    """Summarise :func:`with_share_ratio` per attribute value, and for ``all`` cohorts.
+
+    The exact median is read off a distributed ranking, since one group holds every cohort.
+    """
+    groups = ({"attribute": F.lit(name), "value": F.lit("") if name == "all" else name} for name in ("all", *attributes))
+    members = ratios.select("ad_time_share", "reach_share", F.col("ratio").alias("own"), rows_of(*groups))
+    in_order = ranked(members.withColumn("defined", F.isnotnull("own")), ["own"], ["attribute", "value", "defined"])
+    is_middle = F.abs(2 * F.col("position") - F.col("group_size") - 1) <= 1
+    return in_order.groupBy("attribute", "value").agg(
+        F.count("*").alias("cohorts"),
+        *sums(["ad_time_share", "reach_share"]),
+        F.try_divide(F.sum("ad_time_share"), F.sum("reach_share")).alias("ratio"),
+        F.avg("own").alias("mean_ratio"),
+        F.min("own").alias("min_ratio"),
+        F.avg(F.when(is_middle, F.col("own"))).alias("median_ratio"),
+        F.max("own").alias("max_ratio"),
+    )

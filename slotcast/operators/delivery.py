@@ -42,19 +42,17 @@ def device_delivery(events: DataFrame, breaks: DataFrame, requests: DataFrame, l
     """The ``ad_time`` of each device per feed, place and cohort.
 
     An event meets the breaks of its own feed and of the feed for any platform. Only events that
-    touch a break go on, and they are summed per device before their JSON is parsed and the ad log
-    is joined. A device may have several rows for one cohort.
+    touch a break have their JSON parsed, and they are summed per device and cohort before the ad
+    log is joined. A device has two rows for a cohort that it both reported and borrowed.
     """
     feeds = breaks.select(*MATCH, "playout_id", "language", "country", F.col("platform").alias("aired_on"), *BREAK)
     spans = watched_spans(events, lookups["language"], "user_segments")
     watchable = F.array(F.lit(ANY_PLATFORM), F.nullif("platform", F.lit(ANY_PLATFORM)))
-    devices = (
-        BinnedBreaks(feeds, [*MATCH, "language", "country", "aired_on"])
-        .overlaps(spans.withColumn("aired_on", F.explode(watchable)))
-        .groupBy(*FEED_AND_PLACE, "dw_d_id", "user_segments")
-        .agg(_ad_seconds().alias("ad_time"))
+    overlaps = BinnedBreaks(feeds, [*MATCH, "language", "country", "aired_on"]).overlaps(
+        spans.withColumn("aired_on", F.explode(watchable))
     )
-    return fill_cohorts(with_own_cohort(devices, lookups), requests, lookups).drop("origin")
+    devices = with_own_cohort(overlaps, lookups).groupBy(*FACT_KEYS, "dw_d_id").agg(_ad_seconds().alias("ad_time"))
+    return fill_cohorts(devices, requests, lookups).drop("origin")
 
 
 def cohort_facts(devices: DataFrame) -> DataFrame:
@@ -173,8 +171,9 @@ def rolled_up_reach(sketches: DataFrame, seasons: DataFrame) -> DataFrame:
             {"level": F.lit("season_platform"), "content_id": unused, "platform": "platform"},
         ),
     )
+    in_any_season = sketches.join(seasons, MATCH, "left_semi")
     return (
-        union_all(by_season, sketches.select(F.lit("all").alias("level"), "events", "devices"))
+        union_all(by_season, in_any_season.select(F.lit("all").alias("level"), "events", "devices"))
         .groupBy("level", "season", "content_id", "platform")
         .agg(sum_or_zero("events").alias("events"), F.hll_sketch_estimate(F.hll_union_agg("devices")).alias("reach"))
     )

@@ -4,14 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from slotcast.functions.clock import day_number
 from slotcast.functions.numbers import sums
 from slotcast.operators.bookings import BOOKING
-from slotcast.operators.grouping import rows_of, union_all
+from slotcast.operators.grouping import first_per_key, rows_of, union_all
+from slotcast.sources.warehouse import distinct_days
 
 FIGURES = ("free_viewers", "sub_viewers", "free_minutes", "sub_minutes", "inventory", "reach")
+PLAYED_MATCH = ["content_id", "match_date"]
 
 
 def drift_alerts(runs: DataFrame, factor: float = 2.0) -> DataFrame:
@@ -31,16 +34,10 @@ def drift_alerts(runs: DataFrame, factor: float = 2.0) -> DataFrame:
     )
 
 
-def scorecard(played: DataFrame, runs: DataFrame, uplift: float = 1.3) -> DataFrame:
-    """Each labelled match's actual figures beside the forecasts made up to its day.
-
-    ``dynamic`` is the last such forecast and ``static`` the first; both also appear multiplied by
-    ``uplift``, the margin that sales plans add.
-    """
-    actual = played.select(
-        "content_id",
-        "match_date",
-        F.lit("actual").alias("source"),
+def actual_figures(played: DataFrame) -> DataFrame:
+    """The ``FIGURES`` that labelled matches really had."""
+    return played.select(
+        *PLAYED_MATCH,
         F.col("match_active_free_num").alias("free_viewers"),
         F.col("match_active_sub_num").alias("sub_viewers"),
         (F.col("match_active_free_num") * F.col("watch_time_per_free_per_match")).alias("free_minutes"),
@@ -48,6 +45,15 @@ def scorecard(played: DataFrame, runs: DataFrame, uplift: float = 1.3) -> DataFr
         F.col("total_inventory").alias("inventory"),
         F.col("total_reach").alias("reach"),
     )
+
+
+def scorecard(played: DataFrame, runs: DataFrame, uplift: float = 1.3) -> DataFrame:
+    """Each labelled match's actual figures beside the forecasts made up to its day.
+
+    ``dynamic`` is the last such forecast and ``static`` the first; both also appear multiplied by
+    ``uplift``, the margin that sales plans add.
+    """
+    actual = actual_figures(played).withColumn("source", F.lit("actual"))
     run = F.struct("run_date", *FIGURES)
     variants = (
         {"source": F.lit(name + suffix), "run": name, "factor": F.lit(factor)}
@@ -79,6 +85,58 @@ def scorecard(played: DataFrame, runs: DataFrame, uplift: float = 1.3) -> DataFr
     )
 
 
+def standing_forecasts(stored: DataFrame) -> DataFrame:
+    """Per known match, origin and run date, the forecast that was written last."""
+    order = [F.desc_nulls_last(name) for name in ("forecast_id", *FIGURES)]
+    return first_per_key(stored.dropna(subset=PLAYED_MATCH), [*PLAYED_MATCH, "origin", "run_date"], order)
+
+
+def run_to_run_drift(standing: DataFrame, factor: float = 2.0) -> DataFrame:
+    """Matches whose inventory moved by more than ``factor`` between two consecutive runs of the model."""
+    runs = standing.where(F.col("origin") == "model")
+    number = day_number(distinct_days(runs, "run_date"), "run_date")
+    inventory = F.col("inventory").cast("double")
+    new = runs.select(*PLAYED_MATCH, number.alias("run"), "run_date", inventory.alias("forecast"))
+    old = runs.select(
+        *PLAYED_MATCH, (number + 1).alias("run"), inventory.alias("baseline"), F.col("run_date").alias("baseline_date")
+    )
+    return (
+        new.join(old, [*PLAYED_MATCH, "run"])
+        .withColumns({"monitor": F.lit("drift"), "measure": F.lit("inventory"), "ratio": F.try_divide("forecast", "baseline")})
+        .where(~F.col("ratio").between(1 / factor, factor))
+        .drop("run")
+    )
+
+
+def forecast_scores(standing: DataFrame, played: DataFrame) -> DataFrame:
+    """Each figure of the forecasts made up to a match's day, against the actual one as ``baseline``.
+
+    ``dynamic`` is the model's last forecast, ``static`` its first, and ``outside`` another team's last.
+    """
+
+    def figures() -> Column:
+        return F.array(*(F.col(name).cast("double") for name in FIGURES))
+
+    def made_by(origin: str) -> Column:
+        return F.when(F.col("origin") == origin, F.struct("run_date", figures().alias("figures")))
+
+    picks = {"dynamic": F.max(made_by("model")), "static": F.min(made_by("model")), "outside": F.max(made_by("outside"))}
+    measures = (
+        {"measure": F.lit(name), "forecast": F.col("run.figures")[place], "baseline": F.col("actuals")[place]}
+        for place, name in enumerate(FIGURES)
+    )
+    return (
+        standing.where(F.col("run_date") <= F.col("match_date"))
+        .groupBy(*PLAYED_MATCH)
+        .agg(*(pick.alias(name) for name, pick in picks.items()))
+        .unpivot(PLAYED_MATCH, list(picks), "monitor", "run")
+        .where(F.isnotnull("run"))
+        .join(actual_figures(played).select(*PLAYED_MATCH, figures().alias("actuals")), PLAYED_MATCH)
+        .select("monitor", *PLAYED_MATCH, "run.run_date", rows_of(*measures))
+        .withColumns({"baseline_date": F.lit(None).cast("date"), "ratio": F.try_divide("forecast", "baseline")})
+    )
+
+
 def in_millions(card: DataFrame) -> DataFrame:
     """A scorecard for display: volumes in millions, everything with one decimal."""
     volumes = {name: F.round(F.col(name) / 1e6, 1) for name in (*FIGURES, "free_reach", "sub_reach")}

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from datetime import date
+from itertools import combinations_with_replacement
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -39,6 +41,7 @@ RATE_LABELS = ("frees_watching_match_rate", "subscribers_watching_match_rate", "
 KNOCKOUT_STAGES = ("semi-final", "final")
 HOME_CONTINENT = "AS"
 WORLD_CUP = "world cup"
+TIERS = ("tier1", "tier2", "tier3")
 
 # Categories whose joint value is a feature of its own, most significant first.
 CROSSES = {
@@ -158,19 +161,19 @@ def _crossed(codes: Column, features: Sequence[str]) -> Column:
     return F.struct(width.alias("width"), F.array(index).alias("indexes"))
 
 
-def encode(matches: DataFrame, vocabulary: DataFrame) -> DataFrame:
+def encode(matches: DataFrame, vocabulary: DataFrame, keys: Sequence[str] = BOOKING) -> DataFrame:
     """Each match's features and feature crosses as vocabulary ``indexes`` and multi-hot ``counts``."""
     widths = vocabulary.groupBy("feature").agg((F.max("index") + 1).alias("width"))
     in_list_order = F.sort_array(F.collect_list(F.struct("slot", "index")))["index"]
     codes = (
-        feature_values(merge_world_cups(matches), *BOOKING)
+        feature_values(merge_world_cups(matches), *keys)
         .join(vocabulary, ["feature", "value"], "left")
         .join(widths, "feature", "left")
         .fillna({"index": 0, "width": 1})
-        .repartition(*BOOKING)
-        .groupBy(*BOOKING, "feature", "width")
+        .repartition(*keys)
+        .groupBy(*keys, "feature", "width")
         .agg(in_list_order.alias("indexes"))
-        .groupBy(*BOOKING)
+        .groupBy(*keys)
         .agg(F.map_from_entries(F.collect_list(F.struct("feature", F.struct("width", "indexes")))).alias("codes"))
     )
     crosses = F.map_from_arrays(
@@ -180,12 +183,58 @@ def encode(matches: DataFrame, vocabulary: DataFrame) -> DataFrame:
         F.sequence(F.lit(0), F.col("width") - 1), lambda slot: F.size(F.filter("indexes", lambda index: index == slot))
     )
     return (
-        codes.select(*BOOKING, F.explode(F.map_concat("codes", crosses)).alias("feature", "code"))
-        .select(*BOOKING, "feature", "code.*")
+        codes.select(*keys, F.explode(F.map_concat("codes", crosses)).alias("feature", "code"))
+        .select(*keys, "feature", "code.*")
         .withColumn("counts", counts)
     )
 
 
+def override_tiers(matches: DataFrame, overrides: Mapping[tuple[date, str], str]) -> DataFrame:
+    """Replace a team's tier on given dates, say when it fields its second string."""
+    by_key = {f"{day}|{team}": tier for (day, team), tier in overrides.items()}
+
+    def corrected(tier: Column, slot: Column) -> Column:
+        key = F.concat(F.col("match_date").cast("string"), F.lit("|"), F.get("teams", slot))
+        return F.coalesce(translate(key, by_key), tier)
+
+    return matches.withColumn("teams_tier", F.transform("teams_tier", corrected))
+
+
+def with_tree_inputs(matches: DataFrame, training: DataFrame) -> DataFrame:
+    """Add ``tier_code``, from 0 for two top teams to 5 for two of the third tier, and named ``inputs``.
+
+    Inputs are the non-zero counts of :func:`encode`, as in ``teams=arvenia`` or ``cross_vod_type=17``.
+    The code stands for the tiers, and a single-valued feature with two training values is one 0/1 input.
+    """
+    keyed, vocabulary = matches.withColumn("_kind", F.to_json(F.struct(*FEATURES))), vocabularies(training)
+    two_valued = (
+        feature_values(merge_world_cups(training))
+        .groupBy("feature")
+        .agg(((F.max("slot") == 0) & (F.count_distinct(F.nullif("value", F.lit(UNKNOWN))) == 2)).alias("flag"))
+    )
+    name = F.concat_ws("=", "feature", F.coalesce("value", F.col("index").cast("string")))
+    entry = F.when(F.col("flag"), F.struct("feature", (F.col("index") == 2).cast("int").alias("count"))).otherwise(
+        F.struct(name.alias("feature"), F.get("counts", "index").alias("count"))
+    )
+    inputs = (
+        encode(keyed.select("_kind", *FEATURES).distinct(), vocabulary, ["_kind"])
+        .where(F.col("feature") != "teams_tier")
+        .withColumn("index", F.explode(F.array_distinct(F.array_compact("indexes"))))
+        .join(vocabulary, ["feature", "index"], "left")
+        .join(two_valued, "feature", "left")
+        .groupBy("_kind")
+        .agg(F.map_from_entries(F.sort_array(F.collect_list(entry))).alias("inputs"))
+    )
+    pairs = F.lit([list(pair) for pair in combinations_with_replacement(TIERS, 2)])
+    code = (F.nullif(F.array_position(pairs, F.sort_array("teams_tier")), F.lit(0)) - 1).cast("int")
+    tier_input = F.create_map(F.lit("tier_code"), code)
+    return (
+        keyed.join(inputs, "_kind", "left")
+        .withColumns({"tier_code": code, "inputs": F.coalesce(F.map_concat("inputs", tier_input), tier_input)})
+        .drop("_kind")
+    )
+
+
 def augment(training: DataFrame) -> DataFrame:
     """Labelled copies of each match in both team orders, and of knockouts with the teams masked.
 

@@ -2,21 +2,18 @@
 
 from __future__ import annotations
 
-import math
-from collections.abc import Collection, Mapping, Sequence
-from datetime import date
+from collections.abc import Mapping, Sequence
 from functools import reduce
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from slotcast.functions.clock import on_days
 from slotcast.functions.numbers import sum_or_zero
 from slotcast.sources.scratch import collect_bounded, materialize, small_frame
-from slotcast.sources.warehouse import distinct_days
 
 MAX_SLICES = 1_000_000
+BROADCAST_VARIANTS = 10_000
 
 
 def union_all(*frames: DataFrame) -> DataFrame:
@@ -64,12 +61,6 @@ def restrict_to(rows: DataFrame, allowed: DataFrame, column: str, max_listed: in
     return rows.join(allowed, column, "left_semi").select(rows.columns)
 
 
-def latest_days(rows: DataFrame, count: int, before: date, excluded: Collection[date] = ()) -> DataFrame:
-    """The rows of the last ``count`` days that exist before a date and are not excluded."""
-    usable = rows.where((F.col("cd") < before) & ~on_days(excluded))
-    return rows.where(on_days(distinct_days(usable)[-count:]))
-
-
 def with_shares(rows: DataFrame, shares: Mapping[str, str], by: Sequence[str] = ()) -> DataFrame:
     """Add each measure's part of its group's total, null where the total is 0.
 
@@ -86,16 +77,21 @@ def with_shares(rows: DataFrame, shares: Mapping[str, str], by: Sequence[str] =
     return rows.join(totals, list(by)).select(*rows.columns, *parts)
 
 
-def compare_distributions(left: DataFrame, right: DataFrame, by: Sequence[str], item: str) -> DataFrame:
-    """Per group with ``weight`` on both sides: the cosine and the gaps between the items' shares."""
+def compare_distributions(
+    left: DataFrame, right: DataFrame, by: Sequence[str], item: str, keep_left: bool = False
+) -> DataFrame:
+    """Per group with ``weight`` on both sides: the cosine and the gaps between the items' shares.
+
+    ``keep_left`` also keeps groups without weight on the right. Their shares there are 0 and their cosine null.
+    """
     weights = materialize(
         union_all(left.withColumnRenamed("weight", "left"), right.withColumnRenamed("weight", "right"))
         .groupBy(*by, item)
         .agg(sum_or_zero("left").alias("left"), sum_or_zero("right").alias("right"))
     )
-    p, q = F.col("p"), F.col("q")
+    shares, p, q = with_shares(weights, {"p": "left", "q": "right"}, by), F.col("p"), F.col("q")
     return (
-        with_shares(weights, {"p": "left", "q": "right"}, by)
+        (shares.fillna(0.0, "q") if keep_left else shares)
         .dropna(subset=["p", "q"])
         .groupBy(*by)
         .agg(
@@ -162,17 +158,12 @@ def ranked(
     )
 
 
-def fan_out(rows: DataFrame, variants: DataFrame, block_size: int = 10_000) -> DataFrame:
-    """Repeat every row once per variant, for results that are defined as such a product.
+def product(rows: DataFrame, variants: DataFrame) -> DataFrame:
+    """Every row with every variant: a cross join, for results that are defined as that product.
 
-    The rows are not shuffled. The variants are counted and handed to the tasks in blocks of about
-    ``block_size``, with one pass over the rows per block.
+    The variants are stored and counted. A few are broadcast; more are paired partition by partition.
     """
     variants = materialize(variants)
-    blocks = max(1, math.ceil(variants.count() / block_size))
-    block = F.pmod(F.xxhash64(*variants.columns), F.lit(blocks))
-    packed = F.collect_list(F.struct(*variants.columns))
-    passes = (
-        rows.withColumn("_variants", overall(variants.where(block == number), packed)) for number in range(blocks)
-    )
-    return union_all(*(one.select(*rows.columns, F.inline("_variants")) for one in passes))
+    if variants.count() <= BROADCAST_VARIANTS:
+        return rows.crossJoin(F.broadcast(variants))
+    return materialize(rows).crossJoin(variants.hint("shuffle_replicate_nl"))

@@ -7,9 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from slotcast.sources.scratch import materialize
+from slotcast.sources.scratch import BROADCAST_ROWS, materialize
 
 _GRID = ("_first", "_last", "_width")
+_GRID_COPIES = 64
 
 
 def _binned(rows: DataFrame, start: str, end: str, first_bin: str) -> DataFrame:
@@ -27,7 +28,7 @@ class BinnedBreaks:
     interval of years costs no more than one of days.
 
     The bins are stored. Spark then knows their size: if they are small it broadcasts them and the
-    spans are never shuffled, otherwise it shuffles both sides.
+    spans are never shuffled, otherwise it shuffles both sides, on key and bin.
     """
 
     def __init__(self, breaks: DataFrame, keys: Sequence[str], min_bin: int = 900, max_bins: int = 256):
@@ -41,6 +42,16 @@ class BinnedBreaks:
             .withColumn("_width", F.greatest(F.lit(min_bin), F.ceil((F.col("_last") - F.col("_first")) / max_bins)))
         )
         self._bins = materialize(_binned(gridded, "break_start", "break_end", "_break_bin"))
+        openings = self._bins.where("_bin = 0 AND break_start = _first").select(*keys, *_GRID)
+        self._grids, self._few_grids = openings.distinct(), openings.count() <= BROADCAST_ROWS
+
+    def _with_grid(self, spans: DataFrame) -> DataFrame:
+        """Give each span its key's grid, of which there is one row. Spans never meet on the bare key."""
+        if self._few_grids:
+            return spans.join(F.broadcast(self._grids), self.keys)
+        copies = self._grids.withColumn("_copy", F.explode(F.sequence(F.lit(0), F.lit(_GRID_COPIES - 1))))
+        salted = spans.withColumn("_copy", F.pmod(F.hash("start_s", "end_s"), F.lit(_GRID_COPIES)))
+        return salted.join(copies, [*self.keys, "_copy"]).drop("_copy")
 
     def overlaps(self, spans: DataFrame) -> DataFrame:
         """Pair spans ``[start_s, end_s)`` with the breaks they overlap.
@@ -49,8 +60,7 @@ class BinnedBreaks:
         that very break row occurs. A pair is kept only in the bin where its overlap begins, which
         makes the result independent of the bin size.
         """
-        grids = self._bins.select(*self.keys, *_GRID).distinct()
-        in_reach = spans.join(grids, self.keys).where("start_s < end_s AND start_s < _last AND end_s > _first")
+        in_reach = self._with_grid(spans).where("start_s < end_s AND start_s < _last AND end_s > _first")
         return (
             _binned(in_reach, "start_s", "end_s", "_span_bin")
             .join(self._bins.drop(*_GRID), [*self.keys, "_bin"])

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from slotcast.functions.clock import DAY, day_of
 from slotcast.functions.numbers import sum_or_zero
 from slotcast.functions.text import or_blank
-from slotcast.operators.grouping import fan_out, restrict_to, with_shares
+from slotcast.operators.grouping import product, restrict_to, with_shares
 
 
 def audience_usage(members: DataFrame, daily_watch: DataFrame, requested: DataFrame) -> DataFrame:
@@ -48,7 +48,7 @@ def split_by_custom_audience(shares: DataFrame, usage: DataFrame, inventory_shar
         .agg(F.sum("watch_time").alias("watch_time"), F.sum("reach").alias("reach"))
     )
     parts = with_shares(cricket, {"time_part": "watch_time", "reach_part": "reach"}).fillna(0.0)
-    return fan_out(shares, parts.drop("watch_time", "reach")).select(
+    return product(shares, parts.drop("watch_time", "reach")).select(
         *shares.drop(inventory_share, "reach_share").columns,
         "custom_cohort",
         (F.col(inventory_share) * F.col("time_part")).alias(inventory_share),

@@ -17,6 +17,9 @@ from slotcast.operators.samples import COMPACT_MODULUS, TARGETING_ATTRIBUTES
 # A posting list is cut into blocks of this many row ids, so a tag that most rows have is many small lists.
 BLOCK_SIZE = 32_768
 
+# The attributes as the index and the ad server name them.
+INDEXED_ATTRIBUTES = tuple(map(camel_case, TARGETING_ATTRIBUTES))
+
 _ROW = ["cd", "row_id"]
 
 
@@ -45,9 +48,7 @@ def forward_table(numbered: DataFrame) -> DataFrame:
 
 def inverted_index(numbered: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
     """Attribute and tag to sorted ``row_ids``, one row per ``block`` of ids."""
-    cells = F.map_from_arrays(
-        F.lit([camel_case(name) for name in TARGETING_ATTRIBUTES]), F.array(*map(_cell, TARGETING_ATTRIBUTES))
-    )
+    cells = F.map_from_arrays(F.lit(list(INDEXED_ATTRIBUTES)), F.array(*map(_cell, TARGETING_ATTRIBUTES)))
     return (
         numbered.select(*_ROW, F.explode(cells).alias("attribute", "cell"))
         .withColumn("tag", F.explode(comma_parts("cell")))
@@ -56,14 +57,15 @@ def inverted_index(numbered: DataFrame, block_size: int = BLOCK_SIZE) -> DataFra
     )
 
 
-def _postings(index: DataFrame) -> DataFrame:
+def postings(index: DataFrame) -> DataFrame:
+    """One row per tag and row id."""
     return index.select("cd", "attribute", "tag", F.explode("row_ids").alias("row_id"))
 
 
 def tag_volumes(index: DataFrame, forward: DataFrame) -> DataFrame:
     """The rows, users, breaks and slots that each tag leads to."""
     return (
-        _postings(index)
+        postings(index)
         .join(forward, _ROW)
         .groupBy("cd", "attribute", "tag")
         .agg(F.count("*").alias("row_count"), *_volumes().values())
@@ -75,11 +77,11 @@ def search(index: DataFrame, forward: DataFrame, wanted: Mapping[str, Collection
 
     Only the posting lists of the wanted tags are read.
     """
-    if not wanted:
-        raise ValueError("Name at least one attribute to search by")
+    if not wanted or not set(wanted) <= set(INDEXED_ATTRIBUTES):
+        raise ValueError(f"Search by one or more of {', '.join(INDEXED_ATTRIBUTES)}, not by {sorted(wanted)}")
     listed = reduce(or_, ((F.col("attribute") == name) & F.col("tag").isin(*tags) for name, tags in wanted.items()))
     matching = (
-        _postings(index.where(listed))
+        postings(index.where(listed))
         .groupBy(*_ROW)
         .agg(F.size(F.collect_set("attribute")).alias("attributes"))
         .where(F.col("attributes") == len(wanted))

@@ -32,15 +32,18 @@ def with_learned_estimates(
     """Estimate each booking's labels by the engagement models and the daily viewer forecast.
 
     ``viewers`` has ``ds``, ``free_vv`` and ``sub_vv``. A season that lies wholly beyond it gets
-    the mean of all its days, and a label without a model counts as 0.
+    the mean of all its days, and a label without a model counts as 0. ``stand_ins`` names the
+    figures of a booking that were filled in so.
     """
-    engagement = predictions.groupBy(*BOOKING).pivot("label", list(LABELS)).agg(F.max("estimate"))
+    engagement = predictions.where("has_model").groupBy(*BOOKING).pivot("label", list(LABELS)).agg(F.max("estimate"))
     seasons = tournament_viewers(features, viewers)
     all_days = {name: overall(viewers, F.avg(series)) for name, series in DAILY_VIEWERS.items()}
+    unknown = F.array(*(F.when(F.isnull(name), name) for name in (*LABELS, *DAILY_VIEWERS)))
     return (
         bookings.join(engagement, BOOKING, "left")
-        .fillna(0.0, list(LABELS))
         .join(seasons, F.col("season_name").eqNullSafe(F.col("tournament")), "left")
+        .withColumn("stand_ins", F.array_compact(unknown))
+        .fillna(0.0, list(LABELS))
         .withColumns({name: F.coalesce(name, mean, F.lit(0.0)) for name, mean in all_days.items()})
         .drop("tournament", "match_days")
     )

@@ -33,11 +33,17 @@ MEASURED_LABELS = (
 )
 
 
-def unlabelled_matches(features: DataFrame, training: DataFrame, lookups: Lookups) -> DataFrame:
-    """Finished focal matches that the training table lacks, one per content id, with their ``cd``."""
+def unlabelled_matches(
+    features: DataFrame, training: DataFrame, lookups: Lookups, touring_team: str | None = None
+) -> DataFrame:
+    """Finished focal matches that the training table lacks, one per content id, with their ``cd``.
+
+    Tours whose name holds ``touring_team`` count as focal too.
+    """
+    season = F.col("tournament")
     eligible = features.where(
         F.col("finished")
-        & contains_any(F.col("tournament"), lookups["focal"])
+        & (contains_any(season, lookups["focal"]) | (season.contains(" tour ") & season.contains(F.lit(touring_team))))
         & ~on_days(lookups.by_date("excluded_day"), "match_date")
     )
     new = eligible.join(training.select("content_id"), "content_id", "left_anti")

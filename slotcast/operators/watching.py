@@ -13,9 +13,8 @@ from slotcast.functions.numbers import is_positive, sum_or_zero
 from slotcast.functions.tags import event_cohort, request_cohort
 from slotcast.functions.text import by_longest_prefix, language_name, lowered, once
 from slotcast.operators.catalog import MATCH
-from slotcast.operators.grouping import or_scattered
 from slotcast.sources.lookups import Lookups
-from slotcast.sources.scratch import materialize
+from slotcast.sources.scratch import broadcast_if_small, materialize
 
 # The device comes first because sorts compare their leading key fastest, and it has the fewest ties.
 DEVICE_DAY = ["dw_d_id", "cd"]
@@ -69,11 +68,7 @@ def billed_spans(events: DataFrame) -> DataFrame:
 
 
 def with_own_cohort(events: DataFrame, lookups: Lookups) -> DataFrame:
-    """Replace ``user_segments`` by the ``cohort`` in it, null if there is none.
-
-    Parsing JSON costs far more than anything else done to an event, and a device sends the same
-    text again and again. Where the result is summed anyway, group by the text first.
-    """
+    """Replace ``user_segments`` by the far shorter ``cohort`` in it, null if there is none."""
     cohort = event_cohort(F.col("user_segments"), lookups["price_tag"])
     return events.withColumn("cohort", once(cohort)).drop("user_segments")
 
@@ -81,32 +76,34 @@ def with_own_cohort(events: DataFrame, lookups: Lookups) -> DataFrame:
 def fill_cohorts(rows: DataFrame, requests: DataFrame, lookups: Lookups) -> DataFrame:
     """Give rows without a ``cohort`` that of their device's best-tagged ad request of the day.
 
-    Adds ``origin``: ``event``, ``ad_request`` or ``none``. Only rows with something to look up
-    join under their device, so null and shared device ids do not pile up in one task.
+    Adds ``origin``: ``event``, ``ad_request`` or ``none``. The rows are stored, so sum them per
+    device first. Tagged rows and those without a device go around the join, and only the requests
+    of the remaining devices are compared and decoded.
     """
-    device_day = F.concat("dw_d_id", F.lit("@"), F.unix_date("cd").cast("string"))
+    rows = materialize(rows).withColumn("origin", F.when(F.isnotnull("cohort"), "event").otherwise("none"))
+    asks = F.isnull("cohort") & F.isnotnull("dw_d_id")
     longest = F.max(F.struct(F.length("user_segment"), "user_segment"))["user_segment"]
     fallback = (
-        requests.where(F.isnotnull("dw_d_id") & F.isnotnull("user_segment"))
-        .groupBy(device_day.alias("_key"))
-        .agg(longest.alias("segment"))
-        .select("_key", request_cohort(F.col("segment"), lookups["tag_code"], lookups["price_tag"]).alias("_borrowed"))
-    )
-    key = or_scattered(F.when(F.isnull("cohort"), device_day), rows)
-    origin = F.when(F.isnotnull("cohort"), "event").when(F.isnotnull("_borrowed"), "ad_request").otherwise("none")
-    return (
-        rows.withColumn("_key", key)
-        .join(fallback, "_key", "left")
-        .withColumns({"origin": origin, "cohort": F.coalesce("cohort", "_borrowed")})
-        .drop("_key", "_borrowed")
+        requests.where(F.isnotnull("user_segment"))
+        .join(broadcast_if_small(rows.where(asks).select(DEVICE_DAY)), DEVICE_DAY, "left_semi")
+        .groupBy(DEVICE_DAY)
+        .agg(request_cohort(longest, lookups["tag_code"], lookups["price_tag"]).alias("cohort"))
     )
+    borrowed = rows.where(asks).drop("cohort").join(fallback, DEVICE_DAY, "left")
+    origin = F.when(F.isnotnull("cohort"), "ad_request").otherwise("none")
+    return rows.where(~asks).unionByName(borrowed.withColumn("origin", origin))
 
 
 def event_cohorts(events: DataFrame, requests: DataFrame, lookups: Lookups) -> DataFrame:
-    """Every event's cohort and its origin. Only the few untagged events are shuffled."""
-    own = materialize(with_own_cohort(events.select("cd", "dw_d_id", "content_id", "user_segments"), lookups))
-    tagged = own.where(F.isnotnull("cohort")).withColumn("origin", F.lit("event"))
-    return tagged.unionByName(fill_cohorts(own.where(F.isnull("cohort")), requests, lookups))
+    """Every event's cohort and its origin.
+
+    Equal events of one input split travel as a single row with their count. So a device id that
+    millions share is no hot key, and no task has to write out more events than a split held.
+    """
+    own = with_own_cohort(events.select("cd", "dw_d_id", "content_id", "user_segments"), lookups)
+    counted = own.withColumn("split", F.spark_partition_id()).groupBy(*own.columns, "split").count()
+    filled = fill_cohorts(counted, requests, lookups).repartition("split", "dw_d_id")
+    return filled.withColumn("copy", F.explode(F.sequence(F.lit(1), "count"))).select(*own.columns, "origin")
 
 
 def observed_feeds(events: DataFrame, languages: Mapping[str, str]) -> DataFrame:
@@ -131,7 +128,7 @@ def observed_feeds(events: DataFrame, languages: Mapping[str, str]) -> DataFrame
 def archive_sample(events: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """A quarter of the profiles' raw events with the archive's keys ``cd``, ``hr`` and ``suffix``."""
     return events.where(in_quarter_sample("dw_p_id")).select(
-        *dict.fromkeys(["cd", *(columns or events.columns)]),
+        *dict.fromkeys(["cd", *(columns or events.columns), "dw_p_id", "watch_time"]),
         hour_of(F.unix_seconds("received_at")).alias("hr"),
         id_suffix("dw_p_id").alias("suffix"),
     )

@@ -8,12 +8,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from slotcast.functions.clock import on_days
 from slotcast.operators import audience, watching
 from slotcast.operators.grouping import union_all
 from slotcast.plans.run import Run
 from slotcast.session import in_parallel
 from slotcast.settings import DEFAULTS, Settings
-from slotcast.sources.formats import conform, file_format
+from slotcast.sources.formats import file_format
 from slotcast.sources.warehouse import distinct_days
 
 EXCHANGE_FORMATS = ("parquet", "parquet_gzip", "orc", "orc_positional", "json", "csv", "csv_gzip")
@@ -22,14 +23,16 @@ EXCHANGE_FORMATS = ("parquet", "parquet_gzip", "orc", "orc_positional", "json",
 def watch_event_archive(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, columns: Sequence[str] | None = None
 ) -> DataFrame:
-    """Archive a quarter of the profiles' events, all columns or the given ones, and count what is stored."""
+    """Archive a quarter of the profiles' events, all columns or the given ones, and count what is stored.
+
+    The counted columns are always kept. An archive that holds days with other columns is refused.
+    """
     run = Run(spark, data_dir, settings)
-    archive = run.daily("watch_event_archive", ["hr", "suffix"]).fill(
-        distinct_days(run.read("watch_events")),
-        lambda days: watching.archive_sample(run.read("watch_events", days), columns),
-    )
-    counted = conform(archive, "cd date, hr int, suffix string, dw_p_id string, watch_time double")
-    return watching.archive_totals(counted)
+    archive = run.daily("watch_event_archive", ["hr", "suffix"])
+    sample = watching.archive_sample(run.read("watch_events"), columns)
+    archive.require_columns(sample.columns)
+    stored = archive.fill(distinct_days(run.read("watch_events")), lambda days: sample.where(on_days(days)))
+    return watching.archive_totals(stored)
 
 
 def daily_watch_conversion(

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from slotcast.functions.clock import on_days
 from slotcast.models import backtests, baselines, series
 from slotcast.operators import accounts, audience, bookings, segments, training
 from slotcast.plans.run import Run
@@ -32,14 +33,15 @@ def _registrations(run: Run) -> DataFrame:
 
 
 def store_daily_viewers(run: Run) -> DataFrame:
-    """Extend the previous snapshot by the days after its last one."""
+    """Extend the previous snapshot by the days that it lacks, late ones included."""
 
     def extended() -> DataFrame:
         previous = run.snapshot_before("daily_viewers", run.settings.run_date)
-        counted = [] if previous is None else distinct_days(previous, "ds")
-        if not counted:
+        if previous is None:
             return audience.viewers_per_day(_past_viewing(run))
-        return previous.unionByName(audience.viewers_per_day(_past_viewing(run).where(F.col("cd") > counted[-1])))
+        previous = previous.where(~on_days(run.settings.redo_days, "ds"))
+        uncounted = _past_viewing(run).where(~on_days(distinct_days(previous, "ds")))
+        return previous.unionByName(audience.viewers_per_day(uncounted))
 
     return run.snapshot("daily_viewers", extended)
 

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotcast.operators import breaks, legacy
 from slotcast.operators.grouping import union_all
 from slotcast.plans.run import Run
-from slotcast.settings import DEFAULTS, Settings
+from slotcast.settings import DEFAULTS, Settings, Source
+from slotcast.sources.raw_logs import read_csv_by_header
+from slotcast.sources.schemas import INPUT_SCHEMAS
 from slotcast.sources.scratch import materialize
 
 
@@ -16,6 +20,23 @@ def store_playout_rejects(run: Run) -> DataFrame:
     return run.snapshot("playout_rejects", breaks.unreadable_rows(run.read("playout_log"), run.settings.utc_offset))
 
 
+def store_playout_files(run: Run, deliveries: Mapping[str, Source]) -> DataFrame:
+    """Store folders of raw broadcast files as one table by day. Each folder's name becomes its rows' ``dialect``."""
+    schema = INPUT_SCHEMAS["playout_log"]
+    rows = union_all(
+        *(
+            read_csv_by_header(run.spark, source.location, schema, source.separator, source.header).withColumn(
+                "dialect", F.lit(name)
+            )
+            for name, source in deliveries.items()
+        )
+    )
+    keys = ["dialect", "cd", "file_name"]
+    cells = rows.drop(*keys).columns
+    filled = rows.dropna(how="all", subset=cells).select(*keys, *cells).drop("sr_no")
+    return run.snapshot("playout_rows", filled, partition_by=["cd"])
+
+
 def _legacy_rows(run: Run) -> DataFrame:
     return legacy.log_rows(run.read("legacy_logs"), run.lookups["log_header"])
 

@@ -29,19 +29,27 @@ def _learned_totals(run: Run) -> DataFrame:
 
     def predictions() -> DataFrame:
         engagement.store_training(run, viewers)
-        return engagement.store_predictions(run)
+        return engagement.store_predictions(run, "live_engagement_predictions")
 
     estimates = in_parallel(run.spark, [predictions, viewer_series])
     estimated = totals.with_learned_estimates(run.bookings.where("should_update"), run.features, *estimates)
     return forecasts.store_totals(run, "match_totals", forecasts.with_totals(run, estimated), publish=True)
 
 
+def _cohort_shares(run: Run) -> DataFrame:
+    """Bring the whole facts table up to date, then forecast the shares from its last days."""
+    midroll.store_facts(run)
+    return midroll.store_shares(run)
+
+
 def _store_monitors(run: Run) -> None:
-    """Store what a person should look at: unseen values, jumps since the last forecast, and new results."""
+    """Store what a person should look at: unseen values, stand-in figures, jumps, and new results."""
     run_date = run.settings.run_date
     runs = run.warehouse.snapshots("match_totals").history(run_date).withColumnRenamed("run", "run_date")
     played = run.warehouse.snapshots("new_training_matches").read(run_date)
     run.snapshot("unseen_value_alerts", features.unseen_values(run.upcoming, run.training))
+    doubtful = runs.where((F.col("run_date") == run_date) & (F.size("stand_ins") > 0))
+    run.snapshot("stand_in_alerts", doubtful.select(*BOOKING, "match_date", "stand_ins"))
     run.snapshot("drift_alerts", evaluation.drift_alerts(runs).where(F.col("run_date") == run_date))
     run.snapshot("new_match_scorecard", evaluation.scorecard(played, runs), publish=True)
 
@@ -56,7 +64,7 @@ def live_daily_run(spark: SparkSession, data_dir: str, settings: Settings = DEFA
     matches.store_catalog(run)
     matches.store_bookings(run)
     match_totals, shares, _ = in_parallel(
-        spark, [lambda: _learned_totals(run), lambda: midroll.store_shares(run), lambda: preroll.store_facts(run)]
+        spark, [lambda: _learned_totals(run), lambda: _cohort_shares(run), lambda: preroll.store_facts(run)]
     )
     allocation, _ = in_parallel(
         spark,
@@ -89,7 +97,8 @@ def on_demand_daily_run(spark: SparkSession, data_dir: str, settings: Settings =
     """Sample, index, count and forecast every day of the request log that is not done yet.
 
     Each sample is drawn from the stored one before it, so only the backup and the inventory count
-    read the full log. The result has each day's row counts after every stage.
+    read the full log. The result has each day's row counts after every stage; days that an earlier
+    run has counted are taken from its summary.
     """
     run = Run(spark, data_dir, settings, resume=True)
     days = [day for day in on_demand.request_days(run) if day < settings.run_date]
@@ -111,12 +120,18 @@ def on_demand_daily_run(spark: SparkSession, data_dir: str, settings: Settings =
         on_demand.store_backtest(run, inventory)
         return inventory
 
+    def summary() -> DataFrame:
+        previous = run.snapshot_before("on_demand_summary", settings.run_date)
+        kept = [] if previous is None else [previous.where(~on_days(settings.redo_days))]
+        counted = {"request_rows": run.read("ad_requests"), **stages}
+        tallies = (rows.select("cd", F.lit(1).alias(name)) for name, rows in counted.items())
+        new = (
+            union_all(*tallies, inventory.select("cd", "inventory"))
+            .where(on_days(set(days).difference(*map(distinct_days, kept))))
+            .groupBy("cd")
+            .agg(*(sum_or_zero(name).alias(name) for name in (*counted, "inventory")))
+        )
+        return union_all(new, *kept)
+
     stages, inventory = in_parallel(spark, [sampling, forecasting])
-    counted = {"request_rows": run.read("ad_requests"), **stages}
-    tallies = (rows.select("cd", F.lit(1).alias(name)) for name, rows in counted.items())
-    return (
-        union_all(*tallies, inventory.select("cd", "inventory"))
-        .where(on_days(days))
-        .groupBy("cd")
-        .agg(*(sum_or_zero(name).alias(name) for name in (*counted, "inventory")))
-    )
+    return run.snapshot("on_demand_summary", summary).where(on_days(days))

@@ -22,8 +22,10 @@ def device_seconds(run: Run, days: Days) -> DataFrame:
 
 
 def store_match_inventory(run: Run, days: Days = None) -> DataFrame:
-    """Measure the days that are missing and whose broadcast log has come in."""
-    return run.daily("match_inventory").fill(
+    """Measure the days that are missing and whose broadcast log and events have come in."""
+    return run.measure(
+        "match_inventory",
+        ["watch_events"],
         distinct_days(run.read("playout_log", days)),
         lambda missing: delivery.match_totals(device_seconds(run, missing)),
     )
@@ -67,8 +69,11 @@ def tournament_reach_rate(spark: SparkSession, data_dir: str, settings: Settings
 def approximate_reach_rollup(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Keep daily device sketches and estimate reach at four levels from them, without rereading events."""
     run = Run(spark, data_dir, settings)
-    sketches = run.daily("reach_sketches").fill(
-        run.match_days, lambda days: delivery.reach_sketches(run.match_rows("watch_events", days))
+    sketches = run.measure(
+        "reach_sketches",
+        ["watch_events"],
+        run.match_days,
+        lambda days: delivery.reach_sketches(run.match_rows("watch_events", days)),
     )
     return delivery.rolled_up_reach(sketches, run.seasons)
 
@@ -83,7 +88,9 @@ def preroll_session_stats(spark: SparkSession, data_dir: str, settings: Settings
 def concurrency_ad_time(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Estimate ad time per delivery tag from the servers' viewer counts instead of player reports."""
     run = Run(spark, data_dir, settings)
-    return run.daily("concurrency_ad_time").fill(
+    return run.measure(
+        "concurrency_ad_time",
+        ["playout_log", "live_concurrency"],
         run.match_days,
         lambda days: concurrency.ad_time_by_tag(run.match_rows("live_concurrency", days), run.breaks(days)),
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from slotcast.operators import density
 from slotcast.operators.grouping import union_all
-from slotcast.plans.midroll import facts
+from slotcast.plans.midroll import facts, recent_facts
 from slotcast.plans.run import Run
 from slotcast.settings import DEFAULTS, Settings
 from slotcast.sources.targeting import Targeting
@@ -23,7 +23,7 @@ def cohort_density(spark: SparkSession, data_dir: str, settings: Settings = DEFA
     """Class cohorts by their recent reach and deliver the classes as JSON, keeping a dated copy."""
     run = Run(spark, data_dir, settings)
     targeting = _targeting(run)
-    recent = run.recent(facts(run), HISTORY_MATCH_DAYS)
+    recent = recent_facts(run, HISTORY_MATCH_DAYS)
     levels = run.snapshot("cohort_density", density.density_levels(recent, run.lookups, targeting))
     run.warehouse.replace("cohort_density_delivery", levels.where(F.col("level") == "fine").drop("level"), "json")
     return levels
@@ -33,7 +33,7 @@ def delivery_tag_export(spark: SparkSession, data_dir: str, settings: Settings =
     """Write the density classes as JSON, keyed by the delivery tags that the service itself uses."""
     run = Run(spark, data_dir, settings)
     targeting = _targeting(run)
-    fine = density.fine_cohorts(run.recent(facts(run), HISTORY_MATCH_DAYS), run.lookups, targeting)
+    fine = density.fine_cohorts(recent_facts(run, HISTORY_MATCH_DAYS), run.lookups, targeting)
     classes = density.classify(density.coarse_cohorts(fine, targeting))
     return run.snapshot("delivery_tag_density", density.delivery_tags(classes, targeting), "json")
 
@@ -41,10 +41,10 @@ def delivery_tag_export(spark: SparkSession, data_dir: str, settings: Settings =
 def density_baseline_check(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Compare the current classes with those of the baseline day, to notice when the tags have shifted."""
     run = Run(spark, data_dir, settings)
-    targeting, rows = _targeting(run), facts(run)
+    targeting, baseline = _targeting(run), settings.density_baseline_day
     periods = union_all(
-        run.recent(rows, HISTORY_MATCH_DAYS).withColumn("current", F.lit(True)),
-        rows.where(F.col("cd") == settings.density_baseline_day).withColumn("current", F.lit(False)),
+        recent_facts(run, HISTORY_MATCH_DAYS).withColumn("current", F.lit(True)),
+        facts(run, [baseline]).where(F.col("cd") == baseline).withColumn("current", F.lit(False)),
     )
     fine = density.density_levels(periods, run.lookups, targeting, ["current"]).where(F.col("level") == "fine")
     return density.class_confusion(fine.where(F.col("current")), fine.where(~F.col("current")))

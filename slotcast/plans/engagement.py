@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotcast.models import baselines, engagement, neighbours, trees
-from slotcast.operators import audience, preroll, training
+from slotcast.operators import audience, features, preroll, training
 from slotcast.operators.grouping import union_all
 from slotcast.plans.audience import store_daily_viewers
 from slotcast.plans.delivery import store_match_inventory
@@ -22,7 +22,8 @@ from slotcast.sources.warehouse import distinct_days
 
 def label_matches(run: Run, known: DataFrame, viewers: DataFrame) -> DataFrame:
     """Label the finished matches that ``known`` lacks. Days that were measured before are not read again."""
-    matches = training.unlabelled_matches(run.features, known, run.lookups)
+    touring_team = run.settings.home_team if run.settings.train_on_home_tours else None
+    matches = training.unlabelled_matches(run.features, known, run.lookups, touring_team)
     days = distinct_days(matches)
 
     def audience_of(missing: list[date]) -> DataFrame:
@@ -35,8 +36,8 @@ def label_matches(run: Run, known: DataFrame, viewers: DataFrame) -> DataFrame:
         run.spark,
         [
             lambda: store_match_inventory(run, days),
-            lambda: run.daily("match_audience").fill(days, audience_of),
-            lambda: run.daily("preroll_sessions").fill(days, sessions_of),
+            lambda: run.measure("match_audience", ["daily_watch"], days, audience_of),
+            lambda: run.measure("preroll_sessions", ["ad_requests"], days, sessions_of),
         ],
     )
     return training.attach_labels(matches, training.tournament_viewers(run.features, viewers), *measurements)
@@ -50,7 +51,7 @@ def store_training(run: Run, viewers: DataFrame) -> DataFrame:
     return new_rows
 
 
-def store_predictions(run: Run, holdout_from: date | None = None) -> DataFrame:
+def store_predictions(run: Run, name: str, holdout_from: date | None = None) -> DataFrame:
     """Train the models and store the upcoming matches' floored estimates, if any match is upcoming."""
 
     def predictions() -> DataFrame:
@@ -61,9 +62,9 @@ def store_predictions(run: Run, holdout_from: date | None = None) -> DataFrame:
         ).withColumn("estimate", engagement.within_range(F.col("estimate")))
         return union_all(floored.select(estimates.columns), estimates.where(~is_upcoming))
 
-    if run.upcoming.isEmpty() and not run.was_attempted("engagement_predictions"):
+    if run.upcoming.isEmpty() and not run.was_attempted(name):
         return predictions()
-    return run.snapshot("engagement_predictions", predictions, partition_by=["label"])
+    return run.snapshot(name, predictions, partition_by=["label"])
 
 
 def training_set_update(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -75,7 +76,8 @@ def training_set_update(spark: SparkSession, data_dir: str, settings: Settings =
 
 def engagement_forecast(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Predict all seven engagement labels for upcoming matches, and for recent ones as a held-out test."""
-    return store_predictions(Run(spark, data_dir, settings), engagement.HOLDOUT_FROM)
+    run = Run(spark, data_dir, settings)
+    return store_predictions(run, "engagement_predictions", engagement.HOLDOUT_FROM).drop("has_model")
 
 
 def robust_engagement_fit(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -103,13 +105,9 @@ def stage_baseline_forecast(spark: SparkSession, data_dir: str, settings: Settin
     return baselines.stage_estimates(run.upcoming, run.training, settings.home_team)
 
 
-def tree_model_search(
-    spark: SparkSession,
-    data_dir: str,
-    settings: Settings = DEFAULTS,
-    grid: Sequence[trees.TreeSetting] = trees.QUICK_GRID,
-) -> DataFrame:
+def tree_model_search(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Find the boosted-tree setting that best predicts tournaments it was not trained on."""
+    grid = trees.grid_of(settings.tree_counts, settings.tree_depths, settings.learning_rates)
     return trees.search(Run(spark, data_dir, settings).training, grid)
 
 
@@ -118,6 +116,21 @@ def forest_model_search(spark: SparkSession, data_dir: str, settings: Settings =
     return trees.search(Run(spark, data_dir, settings).training, trees.FOREST_GRID).drop("learning_rate")
 
 
+def weighted_tree_forecast(
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    tree_settings: Mapping[str, trees.TreeSetting] = trees.FORECAST_SETTINGS,
+) -> DataFrame:
+    """Predict the core labels by boosted trees that heed landmark matches, and test them on later matches."""
+    run = Run(spark, data_dir, settings)
+    matches = union_all(run.training.withColumn("upcoming", F.lit(False)), run.upcoming.withColumn("upcoming", F.lit(True)))
+    matches = materialize(features.with_tree_inputs(features.override_tiers(matches, settings.tier_overrides), run.training))
+    run.snapshot("tree_model_inputs", matches.select("content_id", "match_date", "upcoming", "inputs"))
+    estimates = trees.weighted_estimates(matches, tree_settings, settings.landmark_tournament, engagement.HOLDOUT_FROM)
+    return run.snapshot("tree_estimates", estimates, partition_by=["label"])
+
+
 def residual_bias(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Measure the watch time by which each tournament beat its fitted figures, to add to its forecasts."""
     return baselines.watch_time_bias(Run(spark, data_dir, settings).training)

@@ -6,16 +6,20 @@ same formula with learned estimates.
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotcast.models import baselines
 from slotcast.operators import evaluation, totals
 from slotcast.operators.bookings import BOOKING, latest_bookings
+from slotcast.operators.grouping import union_all
 from slotcast.plans.audience import store_daily_viewers
 from slotcast.plans.engagement import label_matches
 from slotcast.plans.run import Run
 from slotcast.settings import DEFAULTS, Settings
+from slotcast.sources.scratch import materialize
 
 
 def with_totals(run: Run, estimated: DataFrame) -> DataFrame:
@@ -82,6 +86,30 @@ def forecast_scorecard(spark: SparkSession, data_dir: str, settings: Settings =
     return card
 
 
+def _stored_runs(run: Run) -> DataFrame:
+    """The table of forecast runs, and the match totals that live daily runs have left in the output folder."""
+    own = run.warehouse.snapshots("match_totals")
+    latest = own.latest_before(run.settings.run_date + timedelta(days=1))
+    if latest is None:
+        return run.read("forecast_runs")
+    identified = own.history(latest).join(run.features.select(*BOOKING, "content_id"), BOOKING)
+    origin, run_date = F.lit("model").alias("origin"), F.col("run").alias("run_date")
+    return union_all(
+        run.read("forecast_runs"), identified.select(origin, run_date, *evaluation.PLAYED_MATCH, *evaluation.FIGURES)
+    )
+
+
+def live_forecast_monitors(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Watch the stored forecasts: alert on leaps between runs, and score ours and an outside one on played matches."""
+    run = Run(spark, data_dir, settings)
+    standing = materialize(evaluation.standing_forecasts(_stored_runs(run)))
+    played = label_matches(run, run.read("training_matches"), store_daily_viewers(run))
+    return union_all(
+        run.snapshot("stored_run_scores", evaluation.forecast_scores(standing, played), partition_by=["match_date"]),
+        run.snapshot("stored_run_drift", evaluation.run_to_run_drift(standing), partition_by=["run_date"]),
+    )
+
+
 def forecast_error_report(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Score forecasts made from other tournaments' means, per match and summed per tournament."""
     run = Run(spark, data_dir, settings)

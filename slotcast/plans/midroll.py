@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +22,6 @@ from slotcast.session import in_parallel
 from slotcast.settings import DEFAULTS, Settings
 from slotcast.sources.messages import MessageSink, folder_sink
 from slotcast.sources.scratch import materialize
-from slotcast.sources.warehouse import distinct_days
 
 HISTORY_MATCH_DAYS = 30
 SHARES = ("ad_time_share", "reach_share")
@@ -36,28 +37,28 @@ def _device_delivery(run: Run, days: Days, sampled: bool = False) -> DataFrame:
 
 
 def _measure(run: Run, days: Days) -> DataFrame:
-    return delivery.cohort_facts(_device_delivery(run, days, run.settings.sample_cohort_facts))
+    return delivery.cohort_facts(_device_delivery(run, days))
 
 
-def store_facts(run: Run) -> DataFrame:
-    """Measure the focal match days that the facts table lacks, and return all of it.
-
-    A day is left for a later run until its broadcast log has come in.
-    """
+def _fill_facts(run: Run, days: Collection[date]) -> DataFrame:
+    return run.measure("midroll_cohort_facts", ["playout_log", "watch_events"], days, partial(_measure, run))
 
-    def fill() -> DataFrame:
-        logged_days = distinct_days(run.read("playout_log", run.focal_days))
-        return run.daily("midroll_cohort_facts").fill(logged_days, partial(_measure, run))
 
-    stored, _ = in_parallel(run.spark, [fill, partial(store_playout_rejects, run)])
+def store_facts(run: Run) -> DataFrame:
+    """Measure the focal match days that the facts table lacks, and return all of it."""
+    stored, _ = in_parallel(run.spark, [lambda: _fill_facts(run, run.focal_days), partial(store_playout_rejects, run)])
     return stored
 
 
-def facts(run: Run) -> DataFrame:
-    """The cohort facts for an analysis: the kept table if there is an output folder, else a scratch one."""
-    if run.keeps_output:
-        return store_facts(run)
-    return materialize(_measure(run, run.focal_days))
+def facts(run: Run, days: Days = None) -> DataFrame:
+    """The cohort facts of at least these focal days: the kept table if there is an output folder, else a scratch one."""
+    days = run.focal_days if days is None else days
+    return _fill_facts(run, days) if run.keeps_output else materialize(_measure(run, days))
+
+
+def recent_facts(run: Run, count: int) -> DataFrame:
+    """The facts of the last ``count`` match days. Older events are not read."""
+    return run.recent(partial(facts, run), run.logged_days(["playout_log"], run.focal_days), count)
 
 
 def _rollup(run: Run) -> DataFrame:
@@ -65,7 +66,7 @@ def _rollup(run: Run) -> DataFrame:
 
 
 def _recent_rollup(run: Run) -> tuple[DataFrame, BlankSpreader]:
-    recent = run.recent(facts(run), HISTORY_MATCH_DAYS)
+    recent = recent_facts(run, HISTORY_MATCH_DAYS)
     rollup = materialize(cohorts.roll_up(recent, run.lookups))
     return rollup, BlankSpreader(rollup, SPREAD_ATTRIBUTES, MEASURES)
 
@@ -121,6 +122,13 @@ def midroll_cohort_shares(spark: SparkSession, data_dir: str, settings: Settings
     return store_shares(Run(spark, data_dir, settings))
 
 
+def inventory_reach_ratio(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Show which attribute values hold more of the inventory than of the reach, and so see ads more often."""
+    run = Run(spark, data_dir, settings)
+    ratios = run.snapshot("cohort_share_ratios", concentration.with_share_ratio(store_shares(run)))
+    return concentration.ratios_by_attribute(ratios, [*COHORT, "custom_cohort"])
+
+
 def midroll_allocation(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Split every upcoming match's mid-roll forecast over the cohorts that can watch it."""
     return _baseline_allocation(Run(spark, data_dir, settings))
@@ -151,7 +159,10 @@ def reach_overcount_audit(spark: SparkSession, data_dir: str, settings: Settings
 
 
 def quarter_sample_audit(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Show per day and attribute how far ad time shares would move if only a quarter of profiles were measured."""
+    """Show per day and attribute how far ad time shares would move if only a quarter of profiles were measured.
+
+    A day on which that quarter saw no break is marked ``empty_sample``; all its sampled shares are 0.
+    """
     run = Run(spark, data_dir, settings)
     days = run.focal_days
     whole, sample = (

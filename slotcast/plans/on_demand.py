@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from slotcast.functions.clock import on_days
 from slotcast.models import backtests, series
-from slotcast.operators import catalog, placements, samples, targeting
+from slotcast.operators import campaigns, catalog, placements, samples, targeting
 from slotcast.operators.grouping import overall
 from slotcast.plans.run import Days, Run
+from slotcast.session import in_parallel
 from slotcast.settings import DEFAULTS, Settings
 from slotcast.sources.scratch import materialize
 from slotcast.sources.warehouse import distinct_days
@@ -138,9 +139,9 @@ def enriched_request_sample(spark: SparkSession, data_dir: str, settings: Settin
 
 
 def compact_vod_sample(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Rebuild the weighted 1-in-300 sample of video breaks for the days that the request log holds."""
+    """Rebuild the weighted 1-in-300 sample of video breaks: the days to redo, or else all that the log holds."""
     run = Run(spark, data_dir, settings)
-    table, days = run.daily("compact_sample"), request_days(run)
+    table, days = run.daily("compact_sample"), distinct_days(run.read("ad_requests", settings.redo_days or None))
     for derived in ("targeting_index", "targeting_rows"):
         run.daily(derived).reopen(days)
     table.replace(_compact(run), days)
@@ -164,6 +165,23 @@ def targeted_inventory(
     return targeting.search(*store_index(run, request_days(run), _compact_sample(run)), wanted)
 
 
+def campaign_supply_forecast(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Forecast the video breaks open to each running or planned ad set, and how often they cover its target.
+
+    Ad sets whose targeting cannot be read are stored apart, with the faulty entries.
+    """
+    run = Run(spark, data_dir, settings)
+    (index, forward), forecast, _ = in_parallel(
+        spark,
+        [
+            lambda: store_index(run, request_days(run), _compact_sample(run)),
+            lambda: store_forecast(run, _inventory(run)),
+            lambda: run.snapshot("rejected_ad_sets", campaigns.rejected(run.read("ad_sets"))),
+        ],
+    )
+    return run.snapshot("campaign_supply_forecast", campaigns.supply(run.read("ad_sets"), index, forward, forecast))
+
+
 def targeting_availability(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Estimate the on-demand inventory of every combination of placement, gender, age and interest."""
     compact = _compact_sample(Run(spark, data_dir, settings))

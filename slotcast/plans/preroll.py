@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,19 +24,20 @@ def _measure(run: Run, days: Days) -> DataFrame:
     return preroll.cohort_facts(of_matches(run.read("ad_requests", days), run.focal_matches), run.lookups)
 
 
-def store_facts(run: Run) -> DataFrame:
-    """Measure the focal match days that the facts table lacks, and return all of it."""
-    return run.daily("preroll_cohort_facts").fill(run.focal_days, lambda days: _measure(run, days))
+def store_facts(run: Run, days: Days = None) -> DataFrame:
+    """Measure the focal match days, or the given ones, that the facts table lacks, and return all of it."""
+    days = run.focal_days if days is None else days
+    return run.measure("preroll_cohort_facts", ["ad_requests"], days, partial(_measure, run))
 
 
-def _facts(run: Run) -> DataFrame:
-    """The cohort facts for an analysis: the kept table if there is an output folder, else a scratch one."""
-    return store_facts(run) if run.keeps_output else materialize(_measure(run, run.focal_days))
+def _facts(run: Run, days: Days) -> DataFrame:
+    """The cohort facts of at least these days: the kept table if there is an output folder, else a scratch one."""
+    return store_facts(run, days) if run.keeps_output else materialize(_measure(run, days))
 
 
 def store_shares(run: Run) -> DataFrame:
     def weighted_facts() -> DataFrame:
-        recent = run.recent(_facts(run), HISTORY_MATCH_DAYS).fillna("")
+        recent = run.recent(partial(_facts, run), run.focal_days, HISTORY_MATCH_DAYS).fillna("")
         return BlankSpreader(recent, preroll.SPREAD_ATTRIBUTES, preroll.MEASURES).spread(recent)
 
     def regular_shares() -> DataFrame:
@@ -69,4 +72,5 @@ def preroll_allocation(spark: SparkSession, data_dir: str, settings: Settings =
 
 def attribute_coverage_cut(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Show how many pre-roll cohorts remain if rare attribute values are not offered."""
-    return concentration.coverage_cut(_facts(Run(spark, data_dir, settings)))
+    run = Run(spark, data_dir, settings)
+    return concentration.coverage_cut(_facts(run, run.focal_days))

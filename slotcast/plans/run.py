@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Collection, Sequence
 from datetime import date, timedelta
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 from slotcast.functions.clock import on_days, parse_date
 from slotcast.models.series import day_effects
 from slotcast.operators import bookings, breaks, catalog, features
-from slotcast.operators.grouping import latest_days
-from slotcast.session import tune
+from slotcast.operators.grouping import union_all
 from slotcast.settings import DEFAULTS, Settings
 from slotcast.sources.folders import StoragePath
 from slotcast.sources.inputs import Inputs
@@ -34,12 +33,13 @@ class Run:
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, resume: bool = False):
-        self.spark = tune(spark)
+        self.spark = spark
         self.settings = settings
         self.resume = resume
         self.inputs = Inputs(spark, str(data_dir), settings.sources)
         root = StoragePath(spark, settings.output_dir) if settings.output_dir else scratch_folder(spark)
         self.warehouse = Warehouse(root, settings.report_database)
+        self._reopened: set[str] = set()
 
     def read(self, name: str, days: Days = None) -> DataFrame:
         return self.inputs.read(name, days)
@@ -48,17 +48,48 @@ class Run:
         """The rows of a log that belong to catalog matches. Days without a match are not read."""
         return catalog.of_matches(self.read(name, self.match_days if days is None else days), self.matches)
 
-    def recent(self, facts: DataFrame, days: int) -> DataFrame:
-        """The facts of the last typical match days before the run date."""
-        return latest_days(facts, days, self.settings.run_date, self.settings.untypical_days)
+    def logged_days(self, logs: Sequence[str], days: Collection[date]) -> list[date]:
+        """Those of the days on which each of the logs has rows."""
+        for log in logs:
+            days = distinct_days(self.read(log, days)) if days else []
+        return sorted(days)
+
+    def recent(self, facts_of: Callable[[list[date]], DataFrame], days: Collection[date], count: int) -> DataFrame:
+        """The facts of the last ``count`` typical days that have any before the run date.
+
+        ``facts_of`` returns a stored table for some of the candidate ``days``, and may add days that
+        were measured earlier. It is asked for the newest days first, and for no more than are needed.
+        """
+
+        def usable(candidates: Collection[date]) -> list[date]:
+            return sorted(day for day in set(candidates) - set(self.settings.untypical_days) if day < self.settings.run_date)
+
+        waiting, found, parts, wanted = usable(days), [], [], count
+        while wanted > 0:
+            facts, waiting = facts_of(waiting[-wanted:]), waiting[:-wanted]
+            new = usable(set(distinct_days(facts)).difference(found))
+            found, parts = sorted(found + new), [*parts, facts.where(on_days(new))]
+            wanted = count - sum(day > waiting[-1] for day in found) if waiting else 0
+        return union_all(*parts).where(on_days(found[-count:]))
 
     @property
     def keeps_output(self) -> bool:
-        """Whether stored tables outlast this run, and so are worth building an analysis on."""
-        return self.settings.output_dir is not None
+        """Whether stored tables outlast this run or are its purpose, and so are worth building on."""
+        return self.settings.output_dir is not None or self.resume
 
     def daily(self, name: str, subpartitions: Sequence[str] = ()) -> DailyTable:
-        return self.warehouse.daily(name, subpartitions, open_from=self.settings.run_date)
+        """A daily output table, with the days that the settings ask to redo reopened."""
+        table = self.warehouse.daily(name, subpartitions, open_from=self.settings.run_date)
+        if self.settings.redo_days and name not in self._reopened:
+            table.reopen(self.settings.redo_days)
+            self._reopened.add(name)
+        return table
+
+    def measure(
+        self, name: str, logs: Sequence[str], days: Collection[date], build: Callable[[list[date]], DataFrame]
+    ) -> DataFrame:
+        """Fill a daily table that measures some logs. A day that one of them lacks is left for a later run."""
+        return self.daily(name).fill(days, build, partial(self.logged_days, logs))
 
     def snapshot(
         self,
@@ -75,7 +106,7 @@ class Run:
         ``publish`` also makes the snapshot visible in the catalog.
         """
         table, run_date = self.warehouse.snapshots(name, format_name, partition_by), self.settings.run_date
-        if (reuse or self.resume) and table.is_complete(run_date):
+        if (reuse or self.resume) and not self.settings.redo_days and table.is_complete(run_date):
             stored = table.read(run_date)
         else:
             stored = table.write(rows() if callable(rows) else rows, run_date)

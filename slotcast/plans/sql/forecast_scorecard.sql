@@ -3,7 +3,7 @@ WITH runs AS (
     SELECT c.content_id, c.match_date, r.* EXCLUDE (match_date),
         min(run_date) OVER (PARTITION BY c.content_id) AS first_run,
         max(run_date) OVER (PARTITION BY c.content_id) AS last_run
-    FROM training_candidates c JOIN forecast_runs r USING (tournament_id, match_id)
+    FROM training_candidates c JOIN request_day_forecasts r USING (tournament_id, match_id)
     WHERE run_date <= c.match_date AND c.content_id IN (SELECT content_id FROM training_set_update)
 ), figures AS (
     SELECT content_id, source, match_date, run_date, free_viewers * factor AS free_viewers,

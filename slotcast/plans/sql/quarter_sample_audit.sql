@@ -8,13 +8,12 @@ WITH tags AS (
     FROM feed_overlaps o JOIN tags ON tags.cohort IS NOT DISTINCT FROM o.cohort
 ), shares AS (
     SELECT cd, attribute, sum(seconds) / sum(sum(seconds)) OVER one AS p,
-        sum(sampled) / nullif(sum(sum(sampled)) OVER one, 0) AS q
+        coalesce(sum(sampled) / nullif(sum(sum(sampled)) OVER one, 0), 0) AS q
     FROM pairs UNPIVOT (value FOR attribute IN (country, platform, city, state, language, gender, age, nccs, price))
     GROUP BY cd, attribute, value
     WINDOW one AS (PARTITION BY cd, attribute)
 )
-SELECT cd, attribute, count(*) AS distinct_values, list_cosine_similarity(list(p), list(q)) AS cosine,
-    max(abs(p - q)) AS max_gap, sum(abs(p - q)) AS total_gap
+SELECT cd, attribute, count(*) AS distinct_values, sum(p * q) / nullif(sqrt(sum(p * p) * sum(q * q)), 0) AS cosine,
+    max(abs(p - q)) AS max_gap, sum(abs(p - q)) AS total_gap, sum(q) = 0 AS empty_sample
 FROM shares
-WHERE q IS NOT NULL
 GROUP BY ALL

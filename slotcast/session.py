@@ -32,32 +32,13 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.sql.artifact.isolation.enabled": "false",
+        # Split the hot match or device of a join even when that costs one more shuffle.
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
         **(_LOCAL_JVM if is_local(master) else {}),
         **(conf or {}),
     }
     builder = SparkSession.builder.appName("slotcast").config(map=options)
-    return tune((builder.master(master) if master else builder).getOrCreate())
-
-
-def tune(spark: SparkSession) -> SparkSession:
-    """Apply the jobs' performance defaults, except where the session has a value of its own.
-
-    None of them changes a result.
-    """
-    cores = spark.sparkContext.defaultParallelism
-    defaults = {
-        # Split the hot match or device of a join even when that costs one more shuffle.
-        "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-        # List day folders with one task per core, not one per folder.
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
-        # Few bytes may feed a fan-out or hundreds of day folders, so a small cluster keeps even
-        # tiny shuffles parallel. From 4096 cores on this is Spark's own default.
-        "spark.sql.adaptive.coalescePartitions.minPartitionSize": min(256 * cores, 2**20),
-    }
-    for key, value in defaults.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, str(value))
-    return spark
+    return (builder.master(master) if master else builder).getOrCreate()
 
 
 def in_parallel(spark: SparkSession, tasks: Iterable[Callable[[], T]], workers: int = 8) -> list[T]:

@@ -12,11 +12,14 @@ class Source:
     """Where an input table lives when it is not ``<data_dir>/<name>.parquet``.
 
     ``kind`` is a file format, ``"table"`` for a catalog table, or ``"raw"`` for a folder of
-    original CSV files (broadcast logs and legacy logs only).
+    original CSV files (broadcast logs and legacy logs only). CSV files may have another
+    ``separator``; without a ``header`` they hold the table's columns in their declared order.
     """
 
     kind: str
     location: str
+    separator: str = ","
+    header: bool = True
 
 
 @dataclass(frozen=True)
@@ -24,7 +27,8 @@ class Settings:
     """Options shared by all jobs.
 
     Attributes:
-        run_date: The day the job runs for. Logs are complete up to the day before.
+        run_date: The day the job runs for. An earlier day is measured once its log has arrived.
+        redo_days: Finished days to measure again, because their logs were corrected or added to.
         output_dir: Root folder of the output tables. Without one, a job writes to a new scratch
             folder that lasts as long as the Spark application.
         report_database: Catalog database of the report tables. By default it is named after the
@@ -39,14 +43,17 @@ class Settings:
         control_carrier: The carrier whose customers already watch for free.
         retention: Part of the audience that stays through a break.
         viewer_uplift: Factor on the daily viewers behind a match forecast.
-        sample_cohort_facts: Measure mid-roll cohorts on a quarter of the profiles. The facts are
-            not scaled back up, which is enough where only their shares are used.
+        train_on_home_tours: Also add the home team's tours to the training table, not only focal seasons.
+        tree_counts, tree_depths, learning_rates: The grid of the boosted-tree search.
+        landmark_tournament: Boosted trees give its home-team matches far more weight than others.
+        tier_overrides: The tier that boosted trees see for a team on one date, by ``(date, team)``.
         files_per_batch: The most input files that a streaming job takes into one batch.
         poll_interval: How often a streaming job looks for new files, such as ``"1 minute"``.
             Without one, it stops once it has caught up.
     """
 
     run_date: date = date(2024, 7, 1)
+    redo_days: Collection[date] = ()
     output_dir: str | None = None
     report_database: str | None = None
     sources: Mapping[str, Source] = field(default_factory=dict)
@@ -59,7 +66,12 @@ class Settings:
     control_carrier: str = "zuvo"
     retention: float = 1.0
     viewer_uplift: float = 1.0
-    sample_cohort_facts: bool = False
+    train_on_home_tours: bool = False
+    tree_counts: Collection[int] = range(1, 98, 4)
+    tree_depths: Collection[int] = (1, 3, 5, 7)
+    learning_rates: Collection[float] = (0.05, 0.1, 0.2)
+    landmark_tournament: str = "meridian world cup 2019"
+    tier_overrides: Mapping[tuple[date, str], str] = field(default_factory=dict)
     files_per_batch: int = 1000
     poll_interval: str | None = None
 

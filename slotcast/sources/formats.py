@@ -79,10 +79,11 @@ def _restore_null_marker(text: Column) -> Column:
 
 
 def _load(
-    reader: DataFrameReader | DataStreamReader, location: str, schema: StructType | str, format_name: str
+    reader: DataFrameReader | DataStreamReader, location: str, schema: StructType | str, format_name: str, **options
 ) -> DataFrame:
     spec, schema = file_format(format_name), as_struct(schema)
-    rows = reader.load(location, spec.source, _positional(schema) if spec.positional else schema, **spec.options)
+    stored = _positional(schema) if spec.positional else schema
+    rows = reader.load(location, spec.source, stored, **{**spec.options, **options})
     if spec.positional:
         rows = rows.toDF(*schema.names)
     if spec.source == "csv":
@@ -90,16 +91,18 @@ def _load(
     return rows if rows.columns == schema.names else rows.select(schema.names)
 
 
-def read_table(spark: SparkSession, location: str, schema: StructType | str, format_name: str = "parquet") -> DataFrame:
+def read_table(
+    spark: SparkSession, location: str, schema: StructType | str, format_name: str = "parquet", **options
+) -> DataFrame:
     """Scan a file or folder with a declared schema. Columns that a file lacks are null."""
-    return _load(spark.read, location, schema, format_name)
+    return _load(spark.read, location, schema, format_name, **options)
 
 
 def stream_table(
-    spark: SparkSession, location: str, schema: StructType | str, format_name: str, files_per_batch: int
+    spark: SparkSession, location: str, schema: StructType | str, format_name: str, files_per_batch: int, **options
 ) -> DataFrame:
     """Like :func:`read_table`, as a stream of the files that arrive."""
-    return _load(spark.readStream.option("maxFilesPerTrigger", files_per_batch), location, schema, format_name)
+    return _load(spark.readStream, location, schema, format_name, maxFilesPerTrigger=files_per_batch, **options)
 
 
 def write_table(

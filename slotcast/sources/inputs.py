@@ -16,6 +16,10 @@ from slotcast.sources.raw_logs import read_csv_by_header, read_whole_files
 from slotcast.sources.schemas import INPUT_SCHEMAS
 
 
+def _dialect(source: Source) -> dict[str, str | bool]:
+    return {"sep": source.separator, "header": source.header} if source.kind.startswith("csv") else {}
+
+
 @dataclass(frozen=True)
 class Inputs:
     """Finds each table at ``<data_dir>/<name>.parquet`` unless ``sources`` says otherwise.
@@ -44,8 +48,8 @@ class Inputs:
         if source.kind == "raw" and name == "legacy_logs":
             return read_whole_files(self.spark, source.location)
         if source.kind == "raw":
-            return read_csv_by_header(self.spark, source.location, schema)
-        return read_table(self.spark, source.location, schema, source.kind)
+            return read_csv_by_header(self.spark, source.location, schema, source.separator, source.header)
+        return read_table(self.spark, source.location, schema, source.kind, **_dialect(source))
 
     def stream(self, name: str, files_per_batch: int) -> DataFrame:
         """A table as a stream of the files that arrive in its folder."""
@@ -55,4 +59,4 @@ class Inputs:
             # A file stream takes a folder or a pattern, so a lone file is given as a pattern.
             folder, _, file_name = location.rpartition("/")
             location = f"{folder}/{{{file_name}}}"
-        return stream_table(self.spark, location, INPUT_SCHEMAS[name], source.kind, files_per_batch)
+        return stream_table(self.spark, location, INPUT_SCHEMAS[name], source.kind, files_per_batch, **_dialect(source))

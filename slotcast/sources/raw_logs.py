@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-import re
-from collections import defaultdict
-from functools import reduce
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,18 +9,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from slotcast.functions.clock import parse_date
-from slotcast.sources.formats import conform
-from slotcast.sources.scratch import collect_bounded, small_frame
-
-MAX_FILES = 1_000_000
+from slotcast.functions.text import once
+from slotcast.sources.formats import as_struct, conform
+from slotcast.sources.scratch import small_frame
 
 
 def _day_and_file(path: Column) -> Column:
     return F.substring_index(path, "/", -2)
 
 
-def _column_name(header: str) -> str:
-    return re.sub(r"[^a-z0-9]+", "_", header.lower()).strip("_")
+def _column_name(header: Column) -> Column:
+    return F.btrim(F.regexp_replace(F.lower(header), "[^a-z0-9]+", "_"), F.lit("_"))
 
 
 def read_whole_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -36,24 +32,42 @@ def read_whole_files(spark: SparkSession, folder: str) -> DataFrame:
     return files.select(file_path, F.col("content").alias("body")).unionByName(empty)
 
 
-def read_csv_by_header(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
-    """Read CSV files whose columns differ in choice and order, matching them by header.
+def read_csv_by_header(
+    spark: SparkSession, folder: str, schema: StructType | str, separator: str = ",", header: bool = True
+) -> DataFrame:
+    """Read UTF-8 CSV files whose columns differ in choice and order, each by its own header, in one scan.
 
-    ``Start Time`` fills ``start_time``, and columns that a file lacks are null. ``file_name`` is
-    ``DAY/NAME.csv`` and ``cd`` is that day. All files with the same header share one scan.
+    ``Start Time`` fills ``start_time``. Empty cells and columns that a file lacks are null. Files
+    without a ``header`` hold all the schema's cells in order. ``file_name`` is ``DAY/NAME.csv`` and
+    ``cd`` is that day. Every file is read whole, so each must fit in a task's memory.
     """
-    lines = spark.read.text(folder, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.csv")
-    headers = lines.select(F.regexp_extract("value", r"[^\r\n]+", 0).alias("header"), "_metadata.file_path")
-    layouts = defaultdict(list)
-    for row in collect_bounded(headers.where(F.col("header") != ""), MAX_FILES, "CSV files"):
-        layouts[row.header].append(unquote(row.file_path))
-
-    def read_layout(paths: list[str]) -> DataFrame:
-        cells = spark.read.csv(paths, header=True, escape='"')
-        uri = F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))
-        day = parse_date(F.regexp_extract("file_name", r"\d{4}-\d\d-\d\d", 0))
-        located = cells.withColumn("file_name", _day_and_file(F.url_decode(uri))).withColumn("cd", day)
-        return conform(located, schema, {name: _column_name(name) for name in cells.columns})
-
-    scans = [read_layout(paths) for paths in layouts.values()]
-    return reduce(DataFrame.unionByName, scans) if scans else spark.createDataFrame([], schema)
+    names = F.lit([name for name in as_struct(schema).names if name not in ("file_name", "cd")])
+    comma = rf"\x{{{ord(separator):x}}}"
+    quoted = r'"(?:[^"]++|"")*+"'
+    cell = rf"(?:{quoted}(?![^{comma}\r\n])|[^{comma}\r\n]*+)"
+
+    def cells(record: Column) -> Column:
+        def unquoted(text: Column) -> Column:
+            inner = F.replace(F.substring(text, 2, F.length(text) - 2), F.lit('""'), F.lit('"'))
+            return F.when(text.rlike(rf"\A{quoted}\z"), inner).otherwise(text)
+
+        return F.transform(F.regexp_extract_all(F.concat(record, F.lit(separator)), F.lit(f"({cell}){comma}")), unquoted)
+
+    text = F.regexp_replace("value", "\\A\ufeff", "")
+    uri = F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))
+    files = spark.read.text(folder, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.csv").select(
+        _day_and_file(F.url_decode(uri)).alias("file_name"),
+        once(F.regexp_extract_all(text, F.lit(rf"(?=[^\r\n]){cell}(?:{comma}{cell})*+"), 0)).alias("records"),
+    )
+    rows = (
+        files.withColumn("columns", once(F.transform(cells(F.get("records", 0)), _column_name) if header else names))
+        .select("file_name", "columns", F.posexplode("records").alias("line", "record"))
+        .where(F.col("line") >= int(header))
+        .withColumn("cells", once(cells(F.col("record"))))
+    )
+    values = {
+        name: F.nullif(F.get("cells", F.array_position("columns", name).cast("int") - 1), F.lit(""))
+        for name in as_struct(schema).names
+    }
+    values |= {"file_name": F.col("file_name"), "cd": parse_date(F.regexp_extract("file_name", r"\d{4}-\d\d-\d\d", 0))}
+    return conform(rows.select([value.alias(name) for name, value in values.items()]), schema)

@@ -64,6 +64,15 @@ INPUT_SCHEMAS = {
         preroll_free_inventory bigint, preroll_sub_inventory bigint
     """,
     "lookups": "kind string, term string, meaning string",
+    "ad_sets": """
+        ad_set_id bigint, name string, start_date date, end_date date, impression_target bigint,
+        frequency_cap int, targeting array<struct<attribute: string, tag: string, excluded: boolean>>
+    """,
+    "forecast_runs": """
+        forecast_id bigint, origin string, run_date date, content_id string, match_date date,
+        free_viewers bigint, sub_viewers bigint, free_minutes bigint, sub_minutes bigint,
+        inventory bigint, reach bigint
+    """,
     "orders": "o_orderkey bigint, o_orderstatus string, o_totalprice double",
     "lineitem": "l_orderkey bigint, l_partkey bigint, l_quantity double, l_shipdate timestamp_ntz",
     "part": "p_partkey bigint, p_type string, p_size int",

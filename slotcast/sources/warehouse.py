@@ -12,7 +12,6 @@ import logging
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
-from itertools import chain
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException, PySparkException
@@ -29,9 +28,6 @@ log = logging.getLogger(__name__)
 
 MAX_DAYS = 100_000
 
-# After this many failed days the fault is taken to lie with the job, not with the days.
-MAX_BAD_DAYS = 10
-
 
 def distinct_days(rows: DataFrame, column: str = "cd") -> list[date]:
     """The days that a frame covers, oldest first."""
@@ -75,7 +71,7 @@ class SnapshotTable:
         return self._marker(run_date).exists()
 
     def latest_before(self, run_date: date) -> date | None:
-        """The date of the last complete snapshot before a run, if any."""
+        """The date of the last complete snapshot before a day, if any."""
         earlier = (day for day in reversed(_partition_days(self.folder, "run")) if day < run_date)
         return next(filter(self.is_complete, earlier), None)
 
@@ -141,8 +137,14 @@ class DailyTable:
         if not complete.isdisjoint(days):
             self._mark(complete.difference(days), self._schema())
 
+    def require_columns(self, columns: Collection[str], replacing: Collection[date] = ()) -> None:
+        """Raise ``ValueError`` if complete days that stay were stored with other columns."""
+        if self.complete_days().difference(replacing) and set(columns) != set(self._schema().names):
+            raise ValueError(f"{self.folder} holds days with other columns: {', '.join(self._schema().names)}")
+
     def replace(self, rows: DataFrame, days: Collection[date]) -> None:
         """Make ``rows`` the content of these days, in one Spark job. Other days are not touched."""
+        self.require_columns(rows.columns, days)
         self.reopen(days)
         rows = rows.where(on_days(days))
         attempted = set(days).intersection(_partition_days(self.folder, "cd"))
@@ -161,21 +163,27 @@ class DailyTable:
             nothing = rows.where(F.lit(False)).drop("cd")
             write_table(nothing, str(self.folder / f"cd={day}"), "parquet", self.subpartitions, "overwrite")
 
-    def fill(self, days: Collection[date], build: Callable[[list[date]], DataFrame]) -> DataFrame:
+    def fill(
+        self,
+        days: Collection[date],
+        build: Callable[[list[date]], DataFrame],
+        ready: Callable[[list[date]], Collection[date]] = list,
+    ) -> DataFrame:
         """Compute the days that are not complete yet, and return the table up to the run.
 
         The result also holds earlier days that were not asked for, since logs expire sooner than
-        what was measured on them.
+        what was measured on them. ``ready`` picks the missing days whose input has arrived; the
+        others stay open for a later run.
 
         ``build`` gets the missing days at once, so a backfill is a single Spark job. If that job
         fails, the days are halved until the bad ones stand alone; the rest are stored before
         :class:`IncompleteDays` is raised.
         """
-        missing = sorted(set(days) - self.complete_days())
+        missing = sorted(ready(sorted(set(days) - self.complete_days())))
         if not missing and not self._ledger_names():
             self.replace(build([]), [])
         pending, failures = [missing] if missing else [], {}
-        while pending and len(failures) < MAX_BAD_DAYS:
+        while pending:
             part = pending.pop()
             try:
                 self.replace(build(part), part)
@@ -188,8 +196,8 @@ class DailyTable:
                 else:
                     pending += [part[len(part) // 2 :], part[: len(part) // 2]]
         if failures:
-            raise IncompleteDays(self.folder, list(chain(failures, *pending))) from next(iter(failures.values()))
-        return self.read({*days, *(day for day in self.complete_days() if day < self.open_from)})
+            raise IncompleteDays(self.folder, failures) from next(iter(failures.values()))
+        return self.read({*missing, *(day for day in self.complete_days() if day < self.open_from or day in days)})
 
 
 @dataclass(frozen=True)

@@ -15,6 +15,8 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
+            "spark.sql.sources.parallelPartitionDiscovery.parallelism": "8",
+            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "2048",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             # Far from both UTC and the broadcast clock, to show that no result depends on it.

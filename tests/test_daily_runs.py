@@ -108,6 +108,13 @@ def test_the_next_live_run_scores_and_watches_the_last_one(season):
     scored = season.stored("new_match_scorecard").where("source = 'dynamic'")
     assert rows(scored, "content_id", "run_date") == [("m2", date(2024, 6, 2))]
 
+    watched = season.run("live_forecast_monitors", run_date=date(2024, 6, 3)).where("measure = 'inventory'")
+    assert rows(watched, "monitor", "match_date") == [
+        ("drift", date(2024, 8, 1)),
+        ("dynamic", date(2024, 6, 2)),
+        ("static", date(2024, 6, 2)),
+    ]
+
 
 def test_the_on_demand_run_resumes_and_repeats_nothing(spark, data_root, tmp_path, monkeypatch):
     def run():
@@ -121,6 +128,40 @@ def test_the_on_demand_run_resumes_and_repeats_nothing(spark, data_root, tmp_pat
     assert finished_stages < all_stages == data_files(tmp_path)
 
 
+def test_the_next_on_demand_run_counts_only_its_new_day(workspace):
+    days = [DAY + timedelta(days=day) for day in range(3)]
+    workspace.add("ad_requests", {"cd": days[0]})
+    workspace.run("on_demand_daily_run", run_date=days[1])
+    workspace.add("ad_requests", {"cd": days[0]}, {"cd": days[1]}, {"cd": days[1]})
+    result = workspace.run("on_demand_daily_run", run_date=days[2])
+    assert rows(result, "cd", "request_rows") == [(days[0], 1), (days[1], 2)]
+
+
+def test_the_live_run_trains_its_own_models_and_flags_stand_ins(workspace):
+    workspace.add_lookups(focal={"world cup": "yes"})
+    workspace.add("training_matches", past_match(reach_rate=-1.0))
+    workspace.add("booking_requests", booking_request(1, DAY, booked(1, "2024-06-01"), booked(2)))
+    workspace.add("booking_requests", booking_request(2, DAY, booked(3, "2030-01-01"), seasonName="Far off"))
+    play_match(workspace, "m1", 0)
+    alone = workspace.run("engagement_forecast", run_date=date(2024, 6, 2))
+    assert rows(alone.where("match_id = 2 AND label = 'watch_time_per_free_per_match'"), "estimate") == [(pytest.approx(20),)]
+
+    result = workspace.run("live_daily_run", run_date=date(2024, 6, 2))
+    assert all(10 <= minutes < 15 for (minutes,) in rows(result, "free_minutes"))
+    assert rows(workspace.stored("stand_in_alerts"), "match_id", "stand_ins") == [
+        (2, ["reach_rate"]),
+        (3, ["reach_rate", "total_frees_number", "total_subscribers_number"]),
+    ]
+
+
+def test_home_tours_are_trained_on_only_on_request(workspace):
+    tour = booking_request(1, DAY, booked(1, "2024-06-01"), seasonName="Belmora Tour of Arvenia")
+    workspace.add("booking_requests", tour)
+    play_match(workspace, "m1", 0)
+    assert rows(workspace.run("training_set_update")) == []
+    assert rows(workspace.run("training_set_update", train_on_home_tours=True), "content_id") == [("m1",)]
+
+
 @pytest.mark.parametrize("job", ["live_daily_run", "on_demand_daily_run"])
 def test_a_service_without_data_runs_through(workspace, job):
     assert rows(workspace.run(job)) == []

@@ -4,6 +4,8 @@ from datetime import timedelta
 
 import pytest
 
+from slotcast.plans import midroll
+from slotcast.plans.run import Run
 from tests.support import DAY, JOBS, NOON, aired, data_files, database_of, event, live_match, rows, stated
 
 
@@ -79,10 +81,55 @@ def test_a_day_waits_for_its_broadcast_log(match, job):
     assert rows(match.run(job), "cd") == [(DAY,)]
 
 
-def test_cohort_facts_can_be_measured_on_the_quarter_sample(match):
+NOON_SAMPLE = {"cd": DAY, "content_id": "m1", "content_language": "hindi", "ssai_tag": "t", "no_user": "1"}
+LATE_ROWS = {
+    "match_inventory": ("watch_events", event(0, 10)),
+    "midroll_cohort_facts": ("watch_events", event(0, 10)),
+    "concurrency_ad_time": ("live_concurrency", NOON_SAMPLE | {"sample_time": event(0, 0)["received_at"]}),
+    "preroll_cohort_facts": (
+        "ad_requests",
+        {"cd": DAY, "content_id": "m1", "content_type": "SPORT_LIVE", "ad_placement": "PREROLL", "dw_d_id": "d"},
+    ),
+}
+
+
+@pytest.mark.parametrize("job", LATE_ROWS)
+def test_a_log_that_comes_late_is_picked_up(match, job):
+    match.add("playout_log", aired(0, 10))
+    assert rows(match.run(job)) == []
+    match.add(*LATE_ROWS[job])
+    assert rows(match.run(job), "cd") == [(DAY,)]
+
+
+def test_a_finished_day_is_measured_again_on_request(match):
     match.add("playout_log", aired(0, 10))
-    match.add("watch_events", *(event(0, 10, f"d{n}", dw_p_id=f"{n:x}") for n in range(16)))
-    assert rows(match.run("midroll_cohort_facts", sample_cohort_facts=True), "ad_time", "reach") == [(40.0, 4)]
+    for redo_days, seconds in (((), 10), ((), 10), ([DAY], 30)):
+        match.add("watch_events", event(0, 10))
+        assert rows(match.run("match_inventory", redo_days=redo_days), "ad_seconds") == [(seconds,)]
+
+
+def test_only_the_latest_days_with_facts_are_measured(match, monkeypatch):
+    monkeypatch.setattr(midroll, "HISTORY_MATCH_DAYS", 2)
+    match.add("cms_records", *(live_match(day=day) for day in range(6)))
+    match.add("playout_log", *(aired(0, 10, day) for day in range(6)))
+    match.add("watch_events", *(event(0, 10, day=day) for day in (0, 1, 2, 3, 5)), event(50, 60, day=4))
+    days = [DAY + timedelta(days=day) for day in range(6)]
+    assert rows(match.run("redistribute_unknown_cohorts", untypical_days=[days[3]]), "cd") == [(days[2],), (days[5],)]
+    measured = Run(match.spark, match.data, match.settings()).daily("midroll_cohort_facts").complete_days()
+    assert measured == {days[2], days[4], days[5]}
+
+
+def test_the_sample_audit_keeps_a_day_whose_sample_is_empty(match):
+    match.add("playout_log", aired(0, 10), aired(0, 10, day=1))
+    match.add("watch_events", event(0, 10, dw_p_id="2", city="a"), event(0, 10, dw_p_id="3"), event(0, 10, day=1))
+    audit = match.run("quarter_sample_audit").where("attribute = 'city'")
+    assert rows(audit, "empty_sample", "cosine", "max_gap") == [(False, pytest.approx(0.5**0.5), 0.5), (True, None, 1.0)]
+
+
+def test_a_match_without_a_season_is_in_no_level_of_the_reach_rollup(match):
+    match.add("cms_records", live_match("m2", sportsseasonname=None))
+    match.add("watch_events", event(0, 10), *(event(0, 10, f"x{n}", content_id="m2") for n in range(9)))
+    assert rows(match.run("approximate_reach_rollup"), "events", "reach") == [(1, 1)] * 4
 
 
 def test_placeholder_languages_are_split_by_the_end_second(match):

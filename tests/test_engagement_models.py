@@ -63,6 +63,19 @@ def test_a_fit_does_not_depend_on_how_rows_are_spread(spark, monkeypatch):
         assert in_a_tree.weights[model] == pytest.approx(direct.weights[model], abs=1e-7)
 
 
+def test_a_fit_over_twenty_thousand_terms_reaches_the_minimum(spark):
+    draw = np.random.default_rng(0)
+    slots = np.column_stack([np.arange(30_000) % 20_000, 20_000 + draw.integers(0, 10, 30_000)])
+    targets = draw.normal(size=20_010)[slots].sum(axis=1) + draw.standard_cauchy(30_000) / 10
+    records = [("m", [str(slot) for slot in pair], target, 0.5) for pair, target in zip(slots, targets)]
+    models = huber.fit(frame(spark, EXAMPLES, records), penalty=0.0005)
+
+    intercept, weights = models.weights["m"][0], models.weights["m"][1:][np.argsort(np.array(models.terms, int))]
+    pull = np.clip(targets - intercept - weights[slots].sum(axis=1), -0.5, 0.5) / len(targets)
+    assert len(weights) == 20_010 and abs(pull.sum()) < 1e-9
+    assert np.bincount(slots.ravel(), np.repeat(pull, 2)) == pytest.approx(0.001 * weights, abs=1e-9)
+
+
 def test_engagement_models_beat_the_mean_on_later_matches(spark, data_root):
     data_dir = data_root / "sf0.001"
     training = pd.read_parquet(data_dir / "training_matches.parquet")

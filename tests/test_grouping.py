@@ -7,8 +7,11 @@ from itertools import accumulate, product
 import pytest
 from pyspark.sql import functions as F
 
-from slotcast.operators.grouping import compare_distributions, fan_out, latest_days, ranked, restrict_to, with_shares
+from slotcast import Settings
+from slotcast.operators import grouping
+from slotcast.operators.grouping import compare_distributions, ranked, restrict_to, with_shares
 from slotcast.operators.profiling import wide_report
+from slotcast.plans.run import Run
 from tests.support import assert_rows, frame, rows
 
 
@@ -33,9 +36,9 @@ def test_share_of_a_zero_total_is_null(spark):
     assert rows(with_shares(table, {"share": "size"}), "share") == [(0.0,), (0.25,), (0.75,)]
 
 
-@pytest.mark.parametrize(("variants", "block_size"), [(0, 10), (9, 10), (9, 2)])
-def test_fan_out_is_complete_for_any_number_of_blocks(spark, variants, block_size):
-    result = fan_out(spark.range(3), spark.range(variants).toDF("variant"), block_size)
+@pytest.mark.parametrize("variants", [0, 9])
+def test_a_product_has_every_pair(spark, variants):
+    result = grouping.product(spark.range(3), spark.range(variants).toDF("variant"))
     assert rows(result) == list(product(range(3), range(variants)))
 
 
@@ -46,10 +49,15 @@ def test_restricting_by_list_and_by_join_agree(spark, max_listed):
     assert rows(restrict_to(table, allowed, "name", max_listed)) == [(1, "a"), (4, "a")]
 
 
-def test_latest_days_are_existing_days_before_the_date(spark):
-    table = frame(spark, "cd date", [(date(2024, 1, day),) for day in (1, 5, 5, 9, 20)])
-    assert [day.day for (day,) in rows(latest_days(table, 2, date(2024, 1, 20)))] == [5, 5, 9]
-    assert [day.day for (day,) in rows(latest_days(table, 2, date(2024, 1, 20), [date(2024, 1, 5)]))] == [1, 9]
+def test_recent_days_are_existing_typical_days_before_the_run_date(spark):
+    days = [date(2024, 1, day) for day in (1, 5, 5, 9, 20)]
+
+    def recent(**settings):
+        run = Run(spark, "", Settings(run_date=days[-1], **settings))
+        return [day.day for (day,) in rows(run.recent(lambda _: frame(spark, "cd date", zip(days)), days[3:], 2))]
+
+    assert recent() == [5, 5, 9]
+    assert recent(untypical_days=[days[1]]) == [1, 9]
 
 
 def test_distributions_are_compared_over_the_items_of_both(spark):

@@ -80,6 +80,8 @@ def test_row_ids_are_stable_and_posting_blocks_do_not_change_answers(shop):
     assert rows(targeting.tag_volumes(blocked, forward)) == rows(targeting.tag_volumes(whole, forward))
     found = targeting.search(blocked, forward, {"ibt": ["a", "b"], "premium": ["None"]})
     assert rows(found, "users", "breaks", "slots") == [(300, 1800, 3600)] * 2
+    with pytest.raises(ValueError, match="age_bucket"):
+        targeting.search(blocked, forward, {"age_bucket": ["18-24"]})
 
 
 def test_archive_keeps_chosen_columns_and_skips_finished_days(spark, workspace):
@@ -96,6 +98,16 @@ def test_archive_keeps_chosen_columns_and_skips_finished_days(spark, workspace):
     assert written < data_files(workspace.output)
 
 
+def test_a_partial_archive_counts_truly_and_is_not_taken_for_a_full_one(spark, workspace):
+    workspace.add("watch_events", event(0, 10, dw_p_id="1a"))
+    partial = archive.watch_event_archive(spark, workspace.data, workspace.settings(), ["dw_d_id"])
+    assert rows(partial, "profiles", "watch_time") == [(1, 10.0)]
+    with pytest.raises(ValueError, match="other columns"):
+        workspace.run("watch_event_archive")
+    workspace.run("watch_event_archive", redo_days=[DAY])
+    assert rows(workspace.stored("watch_event_archive"), "language") == [("hindi",)]
+
+
 def test_conversion_checks_all_formats_before_writing_any(spark, workspace):
     with pytest.raises(ValueError, match="Unknown file format"):
         archive.daily_watch_conversion(spark, workspace.data, workspace.settings(), ["orc", "xlsx"])

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from slotcast import Settings, Source
 from slotcast.operators.grouping import ranked
 from slotcast.operators.intervals import BinnedBreaks
-from slotcast.operators.watching import fill_cohorts
+from slotcast.operators.segments import split_by_custom_audience
+from slotcast.operators.watching import event_cohorts
 from slotcast.sources.lookups import Lookups
 from tests.support import DAY, JOBS, assert_as_stated, frame, rows
 
@@ -59,7 +60,9 @@ def plans_of(spark, data_root, configure, monkeypatch):
 def test_no_plan_pairs_all_rows_or_orders_them_in_one_task(plans_of, job):
     plans = plans_of(job)
     assert "Exchange" in plans
-    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plans)
+    assert not re.search("CartesianProduct|BatchEvalPython", plans)
+    # Shares are defined as cohorts times custom audiences; that is the one product.
+    assert plans.count("NestedLoopJoin") == (job == "midroll_allocation")
     assert not re.search(r"Window .*\n(.*Sort .*\n)?.*Exchange SinglePartition", plans)
 
 
@@ -77,22 +80,50 @@ def test_cohort_facts_are_the_same_when_nothing_may_be_broadcast(spark, data_roo
     assert_as_stated(JOBS["midroll_cohort_facts"](spark, data_dir), "midroll_cohort_facts", data_dir)
 
 
+@pytest.mark.parametrize("broadcast_rows", [0, 1000])
+def test_events_never_meet_on_the_bare_match_or_on_their_json(plans_of, no_broadcasts, monkeypatch, broadcast_rows):
+    monkeypatch.setattr("slotcast.operators.intervals.BROADCAST_ROWS", broadcast_rows)
+    lines = re.findall(r"(?m)^[ :]*[+:]- .*", plans_of("midroll_cohort_facts"))
+    [scan] = [number for number, line in enumerate(lines) if "watch_events.parquet" in line]
+    exchanges, depth = [], len(lines[scan])
+    for line in reversed(lines[: scan + 1]):
+        if (indent := re.match(r"[ :+-]*", line).end()) < depth:
+            depth = indent
+            exchanges += re.findall(r"hashpartitioning\((.*?)\)", line)
+    assert len(exchanges) == 2 + (not broadcast_rows)
+    assert all(re.search("_bin|_copy|dw_d_id", keys) and "user_segments" not in keys for keys in exchanges)
+
+
+def test_many_custom_audiences_are_not_broadcast(spark):
+    usage = spark.range(100_000).selectExpr("true AS is_cricket", "string(id) AS segments", "1D AS watch_time", "1 AS reach")
+    shares = frame(spark, "city string, ad_time_share double, reach_share double", [("a", 0.25, 0.5), ("b", 0.75, 0.5)])
+    split = split_by_custom_audience(shares, usage, "ad_time_share")
+    assert not re.search("Broadcast|Subquery", plan_of(split))
+    assert tuple(split.agg(F.count("*"), F.sum("ad_time_share")).first()) == (200_000, pytest.approx(1))
+
+
 def largest_task_share(result) -> float:
     sizes = [size for (size,) in rows(result.groupBy(F.spark_partition_id()).count(), "count")]
     return max(sizes) / sum(sizes)
 
 
-def test_one_hot_match_is_spread_over_tasks(spark, no_broadcasts):
+@pytest.mark.parametrize("broadcast_rows", [0, 1000])
+def test_one_hot_match_is_spread_over_tasks(spark, no_broadcasts, monkeypatch, broadcast_rows):
+    monkeypatch.setattr("slotcast.operators.intervals.BROADCAST_ROWS", broadcast_rows)
     spans = spark.range(20_000).selectExpr("id % 1 AS key", "id * 2 AS start_s", "id * 2 + 60 AS end_s")
     breaks = spark.range(100).selectExpr("id % 1 AS key", "id * 400 AS break_start", "id * 400 + 90 AS break_end")
-    assert largest_task_share(BinnedBreaks(breaks, ["key"]).overlaps(spans)) < 0.3
-
-
-def test_one_hot_device_is_spread_over_tasks(spark, no_broadcasts):
-    events = spark.range(20_000).selectExpr("id", f"DATE'{DAY}' AS cd", "'hot' AS dw_d_id", "string(id % 2) AS cohort")
-    requests = frame(spark, "ad_requests", [{"cd": DAY, "dw_d_id": "hot", "user_segment": "NCCS_A"}])
-    filled = fill_cohorts(events.withColumn("cohort", F.when(events.id > 0, events.cohort)), requests, Lookups({}))
-    assert largest_task_share(filled.where("origin != 'none'")) < 0.3
+    overlaps = BinnedBreaks(breaks, ["key"]).overlaps(spans)
+    assert overlaps.count() == 99 * 74 + 45 and largest_task_share(overlaps) < 0.3
+
+
+@pytest.mark.parametrize(("device", "cohort", "origin"), [(None, None, "none"), ("0" * 16, "NCCS_A", "ad_request")])
+def test_untagged_events_of_one_device_are_spread_over_tasks(spark, no_broadcasts, device, cohort, origin):
+    columns = {"cd": F.lit(DAY), "dw_d_id": F.lit(device).cast("string"), "content_id": F.lit("m1")}
+    events = spark.range(20_000, numPartitions=64).withColumns({**columns, "user_segments": F.lit("[]")})
+    requests = frame(spark, "ad_requests", [{"cd": DAY, "dw_d_id": device, "user_segment": "NCCS_A"}])
+    filled = event_cohorts(events, requests, Lookups({}))
+    assert rows(filled.groupBy("cohort", "origin").count()) == [(cohort, origin, 20_000)]
+    assert largest_task_share(filled) < 0.3
 
 
 def test_one_hot_group_is_ranked_in_many_tasks(spark, configure):

@@ -68,17 +68,27 @@ def test_one_bad_day_does_not_stop_the_others(warehouse, table):
     assert rows(daily.fill(DAYS, lambda days: source)) == list(enumerate(DAYS))
 
 
-def test_a_job_that_fails_on_every_day_gives_up_early(warehouse, table, monkeypatch):
-    monkeypatch.setattr("slotcast.sources.warehouse.MAX_BAD_DAYS", 1)
-    attempts = []
+def test_many_bad_days_do_not_block_later_good_ones(warehouse, table):
+    days, daily = [date(2024, 2, day) for day in range(1, 16)], warehouse.daily("facts")
+    value = F.when(F.col("cd") < days[11], F.raise_error("bad day")).otherwise(F.col("value"))
+    with pytest.raises(IncompleteDays) as failure:
+        daily.fill(days, lambda part: table(*enumerate(part)).withColumn("value", value))
+    assert failure.value.days == days[:11] and daily.complete_days() == set(days[11:])
 
-    def build(days):
-        attempts.append(days)
-        return failing_on(days[0], table((1, days[0])))
 
-    with pytest.raises(IncompleteDays) as failure:
-        warehouse.daily("facts").fill(DAYS, build)
-    assert failure.value.days == DAYS and attempts == [DAYS, DAYS[:2], DAYS[:1]]
+def test_a_day_whose_input_is_not_ready_stays_open(warehouse, table):
+    daily, source = warehouse.daily("facts"), table(*enumerate(DAYS))
+    assert rows(daily.fill(DAYS, lambda days: source, ready=lambda days: [SECOND])) == [(1, SECOND)]
+    assert rows(daily.fill(DAYS, lambda days: source)) == list(enumerate(DAYS))
+
+
+def test_days_with_different_columns_are_never_mixed(warehouse, table):
+    daily, wider = warehouse.daily("facts"), table(*enumerate(DAYS)).withColumn("more", F.lit(0))
+    daily.replace(table((1, FIRST)), [FIRST])
+    with pytest.raises(ValueError, match="other columns"):
+        daily.replace(wider, [SECOND])
+    daily.replace(wider, [FIRST, SECOND])
+    assert rows(daily.read()) == [(0, FIRST, 0), (1, SECOND, 0)]
 
 
 def test_a_faulty_query_is_not_retried_day_by_day(warehouse, table):
