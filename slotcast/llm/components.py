@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slotcast.llm.frames import broadcast_if_small, store
+from slotcast.llm.frames import look_up, store
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -21,18 +21,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _lowest(forest: DataFrame) -> DataFrame:
-    """Each node's smallest neighbour. Stored, because Spark splits a hot key only in a join of plain tables."""
+    """Each node's smallest neighbour."""
     return store(forest.groupBy("node").agg(F.min("root").alias("lowest")))
 
 
 def _large_star(forest: DataFrame) -> DataFrame:
-    above = broadcast_if_small(_lowest(forest).withColumnRenamed("node", "root"))
-    return forest.join(above, "root", "left").select("node", F.coalesce("lowest", "root").alias("root"))
+    above = _lowest(forest).withColumnRenamed("node", "root")
+    return look_up(forest, above, "root", "node", "left").select("node", F.coalesce("lowest", "root").alias("root"))
 
 
 def _small_star(forest: DataFrame) -> DataFrame:
     lowest = _lowest(forest)
-    others = forest.join(broadcast_if_small(lowest), "node").where(F.col("root") != F.col("lowest"))
+    others = look_up(forest, lowest, "node", "root").where(F.col("root") != F.col("lowest"))
     return lowest.union(others.select("root", "lowest")).toDF("node", "root").distinct()
 
 

@@ -14,10 +14,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from slotcast.llm.texts import chunks
-from slotcast.sources.scratch import materialize
+from slotcast.sources.scratch import BROADCAST_ROWS, materialize
 
-# The most rows of a narrow table that are broadcast; larger tables are joined by a shuffle.
-BROADCAST_ROWS = 500_000
+# A join key with more rows than this is split over several tasks.
+HOT_ROWS = 100_000
 ARROW_BATCH_BYTES = 8 << 20
 
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -47,9 +47,29 @@ def store(rows: DataFrame) -> DataFrame:
         conf.set(_RELEASE_SHUFFLES, before)
 
 
-def broadcast_if_small(stored: DataFrame) -> DataFrame:
-    """Mark a stored, narrow table for broadcast if its counted rows allow it."""
-    return F.broadcast(stored) if stored.count() <= BROADCAST_ROWS else stored
+def salted_join(rows: DataFrame, facts: DataFrame, key: str, spread_by: Column | str, how: str = "inner") -> DataFrame:
+    """Join one row of facts per key by a shuffle in which no key is hot.
+
+    Keys are counted first. The rows of a hot one are dealt over several salts by the hash of
+    ``spread_by``, and its facts are copied to each.
+    """
+    salt, salts = unused_name(), unused_name()
+    counts = rows.groupBy(key).agg(F.ceil(F.count("*") / HOT_ROWS).alias(salts))
+    hot = store(counts.where(F.col(salts) > 1).orderBy(F.desc(salts)).limit(BROADCAST_ROWS))
+
+    def salted(side: DataFrame, pick: Callable[[Column], Column]) -> DataFrame:
+        return side.join(F.broadcast(hot), key, "left").withColumn(salt, pick(F.coalesce(salts, F.lit(1)))).drop(salts)
+
+    dealt = salted(rows, lambda count: F.pmod(F.xxhash64(spread_by), count))
+    copied = salted(facts, lambda count: F.explode(F.sequence(F.lit(0), count - 1)))
+    return dealt.join(copied, [key, salt], how).drop(salt)
+
+
+def look_up(rows: DataFrame, stored: DataFrame, key: str, spread_by: Column | str, how: str = "inner") -> DataFrame:
+    """Join a stored, narrow table with one row per key: by broadcast if its counted rows allow, else salted."""
+    if stored.count() <= BROADCAST_ROWS:
+        return rows.join(F.broadcast(stored), key, how)
+    return salted_join(rows, stored, key, spread_by, how)
 
 
 class _WithCode:
@@ -67,15 +87,6 @@ def share(spark: SparkSession, model: object) -> Broadcast:
     return spark.sparkContext.broadcast(_WithCode(model))
 
 
-def attach(docs: DataFrame, key: Column, facts: DataFrame, facts_key: str) -> DataFrame:
-    """Left join one row of facts to each document; the facts replace columns of the same name."""
-    wanted, given = unused_name(), unused_name()
-    names = [name for name in facts.columns if name != facts_key]
-    left = docs.withColumn(wanted, key).drop(*names)
-    right = facts.withColumnRenamed(facts_key, given)
-    return left.join(right, F.col(wanted).eqNullSafe(F.col(given)), "left").drop(wanted, given)
-
-
 def arrow_schema(ddl: str) -> pa.Schema:
     """The Arrow form of a Spark schema."""
     return to_arrow_schema(StructType.fromDDL(ddl))

@@ -28,21 +28,23 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slotcast.llm import parcels
 from slotcast.llm.arrays import from_lists, to_lists
 from slotcast.llm.components import connected_components
 from slotcast.llm.frames import (
     Columns,
-    broadcast_if_small,
+    look_up,
     map_batches,
     map_groups,
     row_key,
+    salted_join,
     store,
     unused_name,
     with_text_columns,
 )
+from slotcast.llm.parcels import Parcels, shard_count
 from slotcast.llm.shingle_sets import SHARED, Sets, lowest_reachable, overlaps, shingle_sets, sole_owners
 from slotcast.llm.texts import Texts, chunks
+from slotcast.sources.scratch import broadcast_if_small
 
 # A block holds about this many shingles, each set counting as at least MIN_SET_LOAD.
 BLOCK_SHINGLES = 1 << 18
@@ -103,17 +105,17 @@ def _classify(docs: DataFrame, width: int, threshold: float, count_links: bool,
     members = store(with_text_columns(keyed, identify, "set_id long, size long").drop("text"))
     sets = store(_sets_that_may_link(keyed, members, width, limit))
     prefixes = store(_prefixes(sets, limit))
-    seats = _seats(_signatures(prefixes, limit, boundary or _cheapest_boundary(prefixes)))
+    seats = store(_seats(_signatures(prefixes, limit, boundary or _cheapest_boundary(prefixes))))
     links = store(_all_links(seats, sets, limit) if count_links else _spanning_links(seats, sets, limit))
 
     roots = connected_components(links.select("set_id", "other")).withColumnRenamed("node", "set_id")
     root = F.when(F.col("size") == 0, F.col("row")).otherwise(F.coalesce("root", "set_id"))
-    members = members.join(broadcast_if_small(roots), "set_id", "left").withColumn("root", root)
+    members = look_up(members, roots, "set_id", "row", "left").withColumn("root", root)
     firsts = members.groupBy("root").agg(
         F.count("*").alias("rows"), F.min(F.struct(F.isnull("doc_id"), "doc_id", "row")).alias("first")
     )
     firsts = store(firsts.where(F.col("rows") > 1).select("root", "first"))
-    members = members.join(broadcast_if_small(firsts), "root", "left").withColumns(
+    members = look_up(members, firsts, "root", "row", "left").withColumns(
         {
             "n_shingles": F.col("size"),
             "component_id": F.coalesce("first.doc_id", "doc_id"),
@@ -124,7 +126,7 @@ def _classify(docs: DataFrame, width: int, threshold: float, count_links: bool,
         return members
     copies = members.where(F.col("size") > 0).select("set_id", F.lit(1).alias("links"))
     totals = copies.union(links.select("set_id", "links")).groupBy("set_id").agg((F.sum("links") - 1).alias("n_links"))
-    return members.join(store(totals), "set_id", "left").fillna({"n_links": 0})
+    return look_up(members, store(totals), "set_id", "row", "left").fillna({"n_links": 0})
 
 
 def _least_overlap(limit: Fraction) -> Column:
@@ -142,6 +144,7 @@ def _own_shingles(keyed: DataFrame, width: int, shards: int) -> DataFrame:
 
     Only 32 bits of each hash travel with it; a collision merely lowers a count, which is safe.
     """
+    claims, sums = Parcels(shards, {"shingles": np.uint32, "owners": np.int64}), Parcels.of_sums(shards)
 
     def send(batch: pa.RecordBatch) -> Iterator[Columns]:
         found = [shingle_sets(texts, width) for _, texts in chunks(batch["text"])]
@@ -149,19 +152,20 @@ def _own_shingles(keyed: DataFrame, width: int, shards: int) -> DataFrame:
             np.concatenate([sets.values for sets in found]),
             np.concatenate([np.repeat(sets.fingerprints(), sets.sizes) for sets in found]),
         )
-        yield parcels.pack(parcels.shard_of(shingles, shards), shingles=shingles.astype(np.uint32), owners=owners)
+        yield claims.pack(shingles, shingles.astype(np.uint32), owners)
 
-    def count(shard: pa.Table) -> Columns:
-        _, owners = sole_owners(parcels.unpack(shard["shingles"], np.uint32), parcels.unpack(shard["owners"], np.int64))
-        return parcels.pack_sums(*np.unique(owners[owners != SHARED], return_counts=True), shards)
+    def count(_: int, shingles: np.ndarray, owners: np.ndarray) -> Columns:
+        owners = sole_owners(shingles, owners)[1]
+        owners, counts = np.unique(owners[owners != SHARED], return_counts=True)
+        return sums.pack(owners, owners, counts)
 
-    sent = map_batches(keyed.select("text"), send, "shard int, shingles binary, owners binary")
-    return parcels.totals(map_groups(sent, ["shard"], count, parcels.SUMS), "set_id", "own")
+    sent = map_batches(keyed.select("text"), send, claims.schema)
+    return sums.totals(claims.map_shards(sent, count, sums.schema), "set_id", "own")
 
 
 def _sets_that_may_link(keyed: DataFrame, members: DataFrame, width: int, limit: Fraction) -> DataFrame:
     """The distinct sets that share enough with the rest of the corpus, with their shingles."""
-    shards = parcels.shard_count(keyed.sparkSession, members.agg(F.sum("size")).first()[0] or 0)
+    shards = shard_count(keyed.sparkSession, members.agg(F.sum("size")).first()[0] or 0)
     hopeful = store(
         members.where(F.col("size") > 0)
         .groupBy("set_id")
@@ -185,7 +189,7 @@ def _prefixes(sets: DataFrame, limit: Fraction) -> DataFrame:
     frequencies = store(entries.groupBy("shingle").agg(F.count("*").alias("sets")).where(F.col("sets") > 1))
     length = F.size("shared") - _least_overlap(limit) + 2
     return (
-        entries.join(frequencies.hint("shuffle_hash"), "shingle")
+        look_up(entries, frequencies, "shingle", "set_id")
         .groupBy("set_id")
         .agg(F.sort_array(F.collect_list(F.struct("sets", "shingle"))).alias("shared"))
         .join(sets.select("set_id", "size", "own"), "set_id")
@@ -243,19 +247,16 @@ def _seats(signatures: DataFrame) -> DataFrame:
     """Each set with the leaders of the signatures that it shares with another set."""
     lists = signatures.groupBy("signature").agg(F.count("*").alias("sets"), F.min_by("set_id", "oddness").alias("leader"))
     leaders = store(lists.where(F.col("sets") > 1).drop("sets"))
-    return signatures.join(broadcast_if_small(leaders), "signature").select("leader", "set_id").distinct()
+    return look_up(signatures, leaders, "signature", "set_id").select("leader", "set_id").distinct()
 
 
 def _spanning_links(seats: DataFrame, sets: DataFrame, limit: Fraction) -> DataFrame:
     """Enough links to span every component. Two sets that link with their leader need no comparing."""
     leaders = sets.select(F.col("set_id").alias("leader"), F.col("shingles").alias("led_by"))
     shared = F.size(F.array_intersect("shingles", "led_by")).cast("long")
-    seats = store(
-        seats.where(F.col("set_id") != F.col("leader"))
-        .join(sets, "set_id")
-        .join(leaders, "leader")
-        .select("leader", "set_id", "size", _similar(shared, F.col("size"), F.size("led_by"), limit).alias("settled"))
-    )
+    followers = seats.where(F.col("set_id") != F.col("leader")).join(sets, "set_id")
+    settled = _similar(shared, F.col("size"), F.size("led_by"), limit).alias("settled")
+    seats = store(salted_join(followers, leaders, "leader", "set_id").select("leader", "set_id", "size", settled))
     direct = seats.where("settled").select("set_id", F.col("leader").alias("other"), F.lit(0).alias("links"))
     return direct.union(_compare_blocks(seats, sets.withColumn("leaders", F.array().cast("array<long>")), limit))
 
@@ -278,8 +279,7 @@ def _compare_blocks(seats: DataFrame, sets: DataFrame, limit: Fraction) -> DataF
     n_open, n_settled = F.col("open_blocks"), F.col("settled_blocks")
     groups = store(groups.where((F.col("followers") > 1) & (n_open > 0)))
     tiles = (
-        seats.drop("size")
-        .join(broadcast_if_small(groups), "leader")
+        look_up(seats.drop("size"), groups, "leader", "set_id")
         .join(sets, "set_id")
         .select(
             *("leader", "set_id", "copies", "shingles"),

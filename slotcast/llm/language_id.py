@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slotcast.llm.arrays import reduce_runs, to_lists
-from slotcast.llm.frames import Columns, broadcast_if_small, map_batches, share, store, with_text_columns
+from slotcast.llm.frames import Columns, look_up, map_batches, share, store, with_text_columns
 from slotcast.llm.texts import Texts, between, chunks, lower_case
 from slotcast.llm.web_pages import declared_language, domain_of, host_of, suffix_of, visible_text
 from slotcast.sources.scratch import collect_bounded
@@ -113,7 +113,7 @@ def identify_languages(pages: DataFrame, model: TextModel, smoothing: float = 10
 
     evidence = store(with_text_columns(evidence, read, "likelihood array<double>, votes array<double>").drop("text"))
     crawl_prior, declared = _markup_likelihoods(evidence, model.languages)
-    hosts = broadcast_if_small(store(_host_priors(evidence, model.languages, crawl_prior, smoothing)))
+    hosts = store(_host_priors(evidence, model.languages, crawl_prior, smoothing))
     prior = F.coalesce(_smoothed("host_votes", "votes", F.col("domain_prior"), smoothing), F.lit(crawl_prior.tolist()))
     joint = F.zip_with(F.zip_with("likelihood", declared, lambda a, b: a * b), prior, lambda a, b: a * b)
     codes = F.lit(model.languages)
@@ -122,7 +122,7 @@ def identify_languages(pages: DataFrame, model: TextModel, smoothing: float = 10
         return F.when(F.array_max(weights) > 0, codes[F.array_position(weights, F.array_max(weights)) - 1])
 
     return (
-        evidence.join(hosts, "host", "left")
+        look_up(evidence, hosts, "host", "page_id", "left")
         .withColumn("joint", _normalised(joint))
         .select(
             *("page_id", "host", "declared_lang"),
@@ -191,10 +191,10 @@ def _host_priors(evidence: DataFrame, languages: list[str], crawl_prior: np.ndar
     )
     expected = F.coalesce(*by_country, F.lit(crawl_prior.tolist()))
     domains = store(
-        domains.join(broadcast_if_small(suffixes), "suffix").select(
+        look_up(domains, suffixes, "suffix", "domain").select(
             "domain", "domain_votes", _smoothed("suffix_votes", "domain_votes", expected, smoothing).alias("prior")
         )
     )
-    return hosts.join(broadcast_if_small(domains), "domain").select(
+    return look_up(hosts, domains, "domain", "host").select(
         "host", "host_votes", _smoothed("domain_votes", "host_votes", F.col("prior"), smoothing).alias("domain_prior")
     )

@@ -14,70 +14,34 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property, partial
+from functools import cached_property
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slotcast.llm import parcels
-from slotcast.llm.arrays import mix, offsets_of, reduce_runs, run_offsets, sum_by_key, to_lists
-from slotcast.llm.frames import Columns, map_batches, map_groups, row_key, share, store, with_text_columns
+from slotcast.llm.arrays import offsets_of, reduce_runs, run_offsets, sum_by_key, to_lists
+from slotcast.llm.frames import Columns, look_up, map_batches, row_key, share, store, with_text_columns
 from slotcast.llm.ngram_trie import ID_BITS, ID_MASK, STEPS, Trie, quantise, write_trie
-from slotcast.llm.texts import Texts, chunks
+from slotcast.llm.parcels import Parcels, shard_count
+from slotcast.llm.texts import Texts
+from slotcast.llm.vocabulary import END, FIRST_WORD_ID, RARE, Vocabulary, count_words
 from slotcast.operators.grouping import union_all
 from slotcast.sources.scratch import scratch_folder
 
-# The end mark also stands before a text's first word. DROPPED replaces the last word of a trigram seen once.
-END, RARE, FIRST_WORD_ID, DROPPED = 0, 1, 2, ID_MASK
+# As the third id of a key, this leaves just the bigram.
+NO_WORD = ID_MASK
 # What the unigram baseline adds to every count.
 BASE_SMOOTHING = 0.1
 
 
-@dataclass(frozen=True)
-class Vocabulary:
-    """The hashes of the frequent words, and the training count of every id."""
-
-    hashes: np.ndarray
-    counts: np.ndarray
-
-    @cached_property
-    def _index(self) -> pd.Index:
-        return pd.Index(self.hashes)
-
-    @cached_property
-    def probabilities(self) -> np.ndarray:
-        """Per id. The two marks count once more, so that they are possible even if never seen."""
-        counts = self.counts + (np.arange(len(self.counts)) < FIRST_WORD_ID)
-        return counts / counts.sum()
-
-    def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The token ids, the offsets of the texts among them, and the hashes of the rare words."""
-        words = texts.words(lower=True)
-        hashes = words.hashes().view(np.int64)
-        found = self._index.get_indexer(hashes)
-        ids = np.insert(np.where(found < 0, RARE, found + FIRST_WORD_ID), words.offsets[1:], END)
-        return ids, offsets_of(words.counts + 1), hashes[found < 0]
-
-    def encode_all(self, column: pa.Array) -> np.ndarray:
-        """The token ids of a text column. They end in ``END``, so rolling them gives each token's context."""
-        return np.concatenate([self.encode(texts)[0] for _, texts in chunks(column)])
-
-
 @dataclass(frozen=True)
 class LanguageModel:
-    """A fitted model. Its tables and trie files last as long as the Spark application."""
+    """A fitted model. Its table and trie files last as long as the Spark application."""
 
-    counts: np.ndarray
-    vocabulary: Broadcast
-    word_backoff_steps: Broadcast
+    scorer: _Scorer
     rare_words: DataFrame
-    rare_types: int
-    folder: str
-    shards: int
     trie_bytes: int
 
     def score(self, docs: DataFrame) -> DataFrame:
@@ -87,55 +51,40 @@ class LanguageModel:
         ``score`` (log10 probability) and ``base_score``, that of an add-0.1 unigram model. A null text
         is empty and so is one end mark. Repeated rows and null ids are scored like any other.
         """
-        counts = self.counts
+        vocabulary, scorer = self.scorer.vocabulary, share(docs.sparkSession, self.scorer)
         keyed = docs.select("doc_id", row_key().alias("row"), F.col("text").cast("string"))
-        words = store(
-            with_text_columns(
-                keyed,
-                partial(_score_words, vocabulary=self.vocabulary, backoff_steps=self.word_backoff_steps),
-                "n_tokens long, known long, base double, steps long, rare array<long>",
-            ).drop("text")
-        )
-        count = F.coalesce("count", F.lit(0))
-        within_class = (count + 1) / (int(counts[RARE]) + self.rare_types + 1)
-        rare = (
-            words.select("row", F.explode("rare").alias("word"))
-            .join(self.rare_words.hint("shuffle_hash"), "word", "left")
-            .select(
-                "row",
-                (count > 0).cast("long").alias("known"),
-                F.log10(count + BASE_SMOOTHING).alias("base"),
-                F.rint(F.log10(within_class) * STEPS).cast("long").alias("steps"),
-            )
-        )
-        parts = union_all(words.drop("rare"), rare, self._ngram_gains(keyed))
+        ddl = "n_tokens long, known long, base double, steps long, rare array<long>"
+        words = store(with_text_columns(keyed, lambda texts: scorer.value.score_words(texts), ddl).drop("text"))
+
+        questions, gains = self.scorer.questions, self.scorer.gains
+        asked = map_batches(keyed.select("row", "text"), lambda batch: scorer.value.ask(batch), questions.schema)
+        answers = questions.map_portions(asked, lambda *portion: scorer.value.answer(*portion), gains.schema)
+        parts = union_all(words.drop("rare"), self._score_rare_words(words), gains.totals(answers, "row", "steps"))
+
         copies = F.count("n_tokens")
         totals = parts.groupBy("row").agg(*((F.sum(name) / copies).alias(name) for name in ("known", "base", "steps")))
-        types = len(counts) - FIRST_WORD_ID + self.rare_types + bool(counts[END])
-        base_total = int(counts.sum()) + BASE_SMOOTHING * (types + 1)
-        return (
-            words.select("doc_id", "row", "n_tokens")
-            .join(totals, "row")
-            .select(
-                "doc_id",
-                "n_tokens",
-                F.col("known").cast("long").alias("n_known"),
-                F.lit(int(counts.sum())).cast("long").alias("train_tokens"),
-                (F.col("base") - F.col("n_tokens") * F.log10(F.lit(base_total))).alias("base_score"),
-                (F.col("steps") / STEPS).alias("score"),
-            )
+        train_tokens = F.lit(int(vocabulary.counts.sum())).cast("long")
+        base_total = F.log10(train_tokens + BASE_SMOOTHING * (vocabulary.types + 1))
+        return totals.join(words.select("doc_id", "row", "n_tokens"), "row").select(
+            "doc_id",
+            "n_tokens",
+            F.col("known").cast("long").alias("n_known"),
+            train_tokens.alias("train_tokens"),
+            (F.col("base") - F.col("n_tokens") * base_total).alias("base_score"),
+            (F.col("steps") / STEPS).alias("score"),
         )
 
-    def _ngram_gains(self, keyed: DataFrame) -> DataFrame:
-        """Per row, the steps gained over unigrams. Any task can open any shard, so hot ones are split."""
-        asked = map_batches(
-            keyed.select("row", "text"),
-            partial(_ask, vocabulary=self.vocabulary, shards=self.shards),
-            "shard int, keys binary, rows binary",
+    def _score_rare_words(self, words: DataFrame) -> DataFrame:
+        """Each rare token's part of its row's figures. Within the class, every word counts once more."""
+        vocabulary, count = self.scorer.vocabulary, F.coalesce("count", F.lit(0))
+        within_class = (count + 1) / (int(vocabulary.counts[RARE]) + vocabulary.rare_types + 1)
+        tokens = words.select("row", F.explode("rare").alias("word"))
+        return look_up(tokens, self.rare_words, "word", "row", "left").select(
+            "row",
+            (count > 0).cast("long").alias("known"),
+            F.log10(count + BASE_SMOOTHING).alias("base"),
+            F.rint(F.log10(within_class) * STEPS).cast("long").alias("steps"),
         )
-        answer = partial(_answer, self.vocabulary, self.word_backoff_steps, self.folder, self.shards)
-        answers = map_batches(asked.hint("rebalance", "shard").sortWithinPartitions("shard"), answer, parcels.SUMS)
-        return parcels.totals(answers, "row", "steps")
 
 
 def fit_language_model(
@@ -146,154 +95,149 @@ def fit_language_model(
     At most ``frequent_words`` words, all seen twice or more, get ids of their own. An empty table
     gives a model under which the end mark and an unknown word are equally likely.
     """
-    if not (0 < discount <= 1 and strength >= 0 and 0 <= frequent_words <= DROPPED - FIRST_WORD_ID):
+    if not (0 < discount <= 1 and strength >= 0 and 0 <= frequent_words <= NO_WORD - FIRST_WORD_ID):
         raise ValueError("discount must be in (0, 1], strength at least 0, and frequent_words below 2**21 - 2")
     spark, texts = docs.sparkSession, docs.select(F.col("text").cast("string"))
-    known, rare_words, rare_types = _count_words(texts, frequent_words)
-    vocabulary = share(spark, known)
-    shards, folder = parcels.shard_count(spark, int(known.counts.sum())), scratch_folder(spark).qualified()
-
-    partial_counts = map_batches(texts, partial(_count_trigrams, vocabulary=vocabulary, shards=shards), parcels.SUMS)
-    counts = map_groups(partial_counts, ["shard"], partial(_total_trigrams, shards=shards), parcels.SUMS)
-    ngrams = store(
-        map_groups(
-            counts,
-            ["shard"],
-            partial(_discount, vocabulary=vocabulary, shards=shards, discount=discount, strength=strength),
-            "shard int, keys binary, shares binary, backoffs binary",
-        )
-    )
-    left_over = _word_backoffs(ngrams, len(known.counts))
-    backoffs = spark.sparkContext.broadcast(left_over)
-    every_shard = spark.range(shards).select(F.col("id").cast("int").alias("shard"))
-    build = partial(_build_trie, vocabulary=vocabulary, word_backoffs=backoffs, folder=folder)
-    trie_bytes = map_groups(union_all(ngrams, every_shard), ["shard"], build, "bytes long").agg(F.sum("bytes")).first()[0]
-    backoffs.unpersist()
-    backoff_steps = spark.sparkContext.broadcast(quantise(left_over).astype(np.int16))
-    return LanguageModel(known.counts, vocabulary, backoff_steps, rare_words, rare_types, folder, shards, trie_bytes)
-
-
-def _count_words(texts: DataFrame, limit: int) -> tuple[Vocabulary, DataFrame, int]:
-    """The frequent words, cut off at a power of two that fits the limit; the other words; their number."""
+    vocabulary, rare_words = count_words(texts, frequent_words)
+    shards = shard_count(spark, int(vocabulary.counts.sum()))
+    counts = Parcels.of_sums(shards)
+    ngrams = Parcels(shards, {"keys": np.int64, "shares": np.float64, "backoffs": np.float64})
+    counter = share(spark, _Counter(vocabulary, counts, ngrams, discount, strength))
 
-    def count(batch: pa.RecordBatch) -> Iterator[Columns]:
-        hashes = np.concatenate([chunk.words(lower=True).hashes() for _, chunk in chunks(batch["text"])])
-        yield dict(zip(("word", "count"), np.unique(hashes.view(np.int64), return_counts=True)))
+    by_trigram = map_batches(texts, lambda batch: counter.value.count(batch), counts.schema)
+    by_context = counts.map_shards(by_trigram, lambda _, *fields: counter.value.total(*fields), counts.schema)
+    discounted = store(counts.map_shards(by_context, lambda _, *fields: counter.value.smooth(*fields), ngrams.schema))
 
-    words = store(map_batches(texts, count, "word long, count long").groupBy("word").agg(F.sum("count").alias("count")))
-    classes = words.groupBy(F.length(F.bin("count"))).agg(F.count("*"), F.sum("count")).collect()
-    bits = next(n for n in range(2, 65) if sum(types for length, types, _ in classes if length >= n) <= limit)
-    is_frequent, rare = F.col("count") >= 1 << bits - 1, [one for one in classes if one[0] < bits]
-    frequent = words.where(is_frequent).toArrow().sort_by([("count", "descending"), ("word", "ascending")])
-    counts = np.append([texts.count(), sum(tokens for _, _, tokens in rare)], frequent["count"].to_numpy())
-    return Vocabulary(frequent["word"].to_numpy(), counts), words.where(~is_frequent), sum(n for _, n, _ in rare)
+    used = map_batches(discounted, lambda batch: counter.value.used_mass(batch), "word long, mass double")
+    word, mass = (column.to_numpy() for column in used.groupBy("word").agg(F.sum("mass")).toArrow().columns)
+    word_backoffs = 1 - np.bincount(word, mass, len(vocabulary.counts))
+    scorer = _Scorer(vocabulary, word_backoffs, scratch_folder(spark).qualified(), shards)
+    builder = share(spark, scorer)
+    written = ngrams.map_shards(discounted, lambda *shard: builder.value.build(*shard), "bytes long")
+    return LanguageModel(scorer, rare_words, written.agg(F.sum("bytes")).first()[0])
 
 
 def _keys(first: np.ndarray, second: np.ndarray, third: np.ndarray) -> np.ndarray:
     return (first << ID_BITS | second) << ID_BITS | third
 
 
-def _shard_of_pair(keys: np.ndarray, shards: int) -> np.ndarray:
-    return parcels.shard_of(mix(keys >> ID_BITS), shards)
+def _ids(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    return keys >> (2 * ID_BITS), (keys >> ID_BITS) & ID_MASK, keys & ID_MASK
 
 
-def _count_trigrams(batch: pa.RecordBatch, vocabulary: Broadcast, shards: int) -> Iterator[Columns]:
-    """Count each token with its two neighbours. Whole trigrams pick the shard, so no context is hot."""
-    ids = vocabulary.value.encode_all(batch["text"])
-    following = np.where(ids == END, DROPPED, np.roll(ids, -1))
-    yield parcels.pack_sums(*np.unique(_keys(np.roll(ids, 1), ids, following), return_counts=True), shards)
-
-
-def _total_trigrams(shard: pa.Table, shards: int) -> Columns:
-    """Total the counts, fold trigrams seen once into their context, and regroup by context."""
-    keys, counts = parcels.unpack_sums(shard)
-    keys, counts = sum_by_key(np.where(counts > 1, keys, keys | DROPPED), counts)
-    return parcels.pack(_shard_of_pair(keys, shards), keys=keys, sums=counts)
-
-
-def _discount(shard: pa.Table, vocabulary: Broadcast, shards: int, discount: float, strength: float) -> Columns:
-    """Give each repeated n-gram its discounted share and a back-off, and send it to its trie.
+@dataclass(frozen=True)
+class _Counter:
+    """The tasks' steps from texts to discounted n-grams."""
+
+    vocabulary: Vocabulary
+    counts: Parcels
+    ngrams: Parcels
+    discount: float
+    strength: float
+
+    def count(self, batch: pa.RecordBatch) -> Iterator[Columns]:
+        """Count each token with its two neighbours. Whole trigrams pick the shard, so no context is hot."""
+        ids = self.vocabulary.encode_all(batch["text"])
+        following = np.where(ids == END, NO_WORD, np.roll(ids, -1))
+        keys, counts = np.unique(_keys(np.roll(ids, 1), ids, following), return_counts=True)
+        yield self.counts.pack(keys, keys, counts)
+
+    def total(self, keys: np.ndarray, counts: np.ndarray) -> Columns:
+        """Total the counts, fold trigrams seen once into their context, and regroup by context."""
+        keys, counts = sum_by_key(keys, counts)
+        keys, counts = sum_by_key(np.where(counts > 1, keys, keys | NO_WORD), counts)
+        return self.counts.pack(keys >> ID_BITS, keys, counts)
+
+    def smooth(self, keys: np.ndarray, counts: np.ndarray) -> Columns:
+        """Give each repeated n-gram its discounted share and a back-off, and send it to its trie.
+
+        A bigram, keyed ``(v, w, NO_WORD)``, carries its own back-off; a trigram, keyed ``(v, w, u)``, that of "u v".
+        """
+        keys, counts = sum_by_key(keys, counts)
+        (u, v, w), contexts = _ids(keys), run_offsets(keys >> ID_BITS)
+        totals, sizes, firsts = reduce_runs(counts, contexts), np.diff(contexts), contexts[:-1]
+        kept, repeated = w != NO_WORD, totals > 1
+        bigram_shares = (totals - self.discount) / (self.vocabulary.counts[u[firsts]] + self.strength)
+        shares = kept * (counts - self.discount) / (np.repeat(totals, sizes) + self.strength)
+        backoffs = 1 - reduce_runs(shares, contexts, dtype=np.float64)
+        ngrams = np.append(keys[firsts[repeated]] | NO_WORD, _keys(v, w, u)[kept])
+        return self.ngrams.pack(
+            ngrams >> ID_BITS,
+            ngrams,
+            np.append(bigram_shares[repeated], shares[kept]),
+            np.append(backoffs[repeated], np.repeat(backoffs, sizes)[kept]),
+        )
 
-    A bigram, keyed ``(v, w, DROPPED)``, carries its own back-off; a trigram, keyed ``(v, w, u)``, that of "u v".
-    """
-    keys, counts = parcels.unpack_sums(shard)
-    offsets = run_offsets(keys >> ID_BITS)
-    bigrams, totals = keys[offsets[:-1]] | DROPPED, reduce_runs(counts, offsets)
-    bigram_shares = (totals - discount) / (vocabulary.value.counts[bigrams >> 2 * ID_BITS] + strength)
-    kept = keys & ID_MASK != DROPPED
-    shares = kept * (counts - discount) / (np.repeat(totals, np.diff(offsets)) + strength)
-    backoffs = 1 - reduce_runs(shares, offsets, dtype=np.float64)
-    trigrams = _keys(keys[kept] >> ID_BITS & ID_MASK, keys[kept] & ID_MASK, keys[kept] >> 2 * ID_BITS)
-    ngrams = np.append(bigrams[totals > 1], trigrams)
-    return parcels.pack(
-        _shard_of_pair(ngrams, shards),
-        keys=ngrams,
-        shares=np.append(bigram_shares[totals > 1], shares[kept]),
-        backoffs=np.append(backoffs[totals > 1], np.repeat(backoffs, np.diff(offsets))[kept]),
-    )
-
-
-def _word_backoffs(ngrams: DataFrame, ids: int) -> np.ndarray:
-    """Per word id, the mass that its stored successors leave over."""
-
-    def used(batch: pa.RecordBatch) -> Iterator[Columns]:
-        keys, shares = parcels.unpack(batch["keys"], np.int64), parcels.unpack(batch["shares"], np.float64)
-        mass = np.bincount(keys >> 2 * ID_BITS, shares * (keys & ID_MASK == DROPPED))
+    def used_mass(self, batch: pa.RecordBatch) -> Iterator[Columns]:
+        """Per word id, the shares of its successors in these parcels."""
+        keys, shares, _ = self.ngrams.unpack(batch)
+        word, _, earlier = _ids(keys)
+        mass = np.bincount(word, shares * (earlier == NO_WORD))
         yield {"word": np.flatnonzero(mass), "mass": mass[mass > 0]}
 
-    totals = map_batches(ngrams, used, "word long, mass double").groupBy("word").agg(F.sum("mass")).toArrow()
-    return 1 - np.bincount(totals[0].to_numpy(), totals[1].to_numpy(), ids)
-
-
-def _trie_location(folder: str, shard: pa.Table | pa.RecordBatch) -> str:
-    return f"{folder}/{shard['shard'][0]}.trie"
-
-
-def _build_trie(shard: pa.Table, vocabulary: Broadcast, word_backoffs: Broadcast, folder: str) -> Columns:
-    """Interpolate one shard's probabilities and write its trie."""
-    keys = parcels.unpack(shard["keys"], np.int64)
-    order = np.argsort(keys)
-    keys, shares, backoffs = keys[order], *(parcels.unpack(shard[n], np.float64)[order] for n in ("shares", "backoffs"))
-    short = keys & ID_MASK == DROPPED
-    bigrams, trigrams = keys[short] >> ID_BITS, keys[~short]
-    unigram = word_backoffs.value[bigrams >> ID_BITS] * vocabulary.value.probabilities[bigrams & ID_MASK]
-    bigram = shares[short] + unigram
-    trigram = shares[~short] / backoffs[~short] + bigram[np.searchsorted(bigrams, trigrams >> ID_BITS)]
-    return {"bytes": [write_trie(_trie_location(folder, shard), bigrams, bigram, backoffs[short], trigrams, trigram)]}
 
+@dataclass(frozen=True)
+class _Scorer:
+    """The tasks' steps that write and query the tries.
 
-def _unigram_steps(before: np.ndarray, ids: np.ndarray, vocabulary: Broadcast, backoff_steps: Broadcast) -> np.ndarray:
-    """The steps of words whose bigram is unknown."""
-    return backoff_steps.value[before] + quantise(vocabulary.value.probabilities[ids])
+    Every token is first scored as if its bigram were unknown. The tries then add what longer matches gain.
+    """
 
+    vocabulary: Vocabulary
+    word_backoffs: np.ndarray
+    folder: str
+    shards: int
 
-def _score_words(texts: Texts, vocabulary: Broadcast, backoff_steps: Broadcast) -> Columns:
-    """The part of each text's figures that needs neither a trie nor the rare words' counts."""
-    ids, offsets, rare_hashes = vocabulary.value.encode(texts)
-    counts, frequent = vocabulary.value.counts[ids], ids != RARE
-    return {
-        "n_tokens": np.diff(offsets),
-        "known": reduce_runs(frequent & (counts > 0), offsets),
-        "base": reduce_runs(frequent * np.log10(counts + BASE_SMOOTHING), offsets, dtype=np.float64),
-        "steps": reduce_runs(_unigram_steps(np.roll(ids, 1), ids, vocabulary, backoff_steps), offsets),
-        "rare": to_lists(rare_hashes, offsets_of(reduce_runs(~frequent, offsets))),
-    }
+    @property
+    def questions(self) -> Parcels:
+        return Parcels(self.shards, {"keys": np.int64, "rows": np.int64})
 
+    @property
+    def gains(self) -> Parcels:
+        return Parcels.of_sums(self.shards)
 
-def _ask(batch: pa.RecordBatch, vocabulary: Broadcast, shards: int) -> Iterator[Columns]:
-    ids = vocabulary.value.encode_all(batch["text"])
-    keys = _keys(np.roll(ids, 1), ids, np.roll(ids, 2))
-    rows = np.repeat(batch["row"].to_numpy(), np.diff(np.flatnonzero(ids == END), prepend=-1))
-    yield parcels.pack(_shard_of_pair(keys, shards), keys=keys, rows=rows)
+    def build(self, shard: int, keys: np.ndarray, shares: np.ndarray, backoffs: np.ndarray) -> Columns:
+        """Interpolate one shard's probabilities and write its trie."""
+        order = np.argsort(keys)
+        is_bigram = keys[order] & ID_MASK == NO_WORD
+        short, long = order[is_bigram], order[~is_bigram]
+        (v, w, _), bigrams = _ids(keys[short]), keys[short] >> ID_BITS
+        bigram = shares[short] + self.word_backoffs[v] * self.vocabulary.probabilities[w]
+        trigram = shares[long] / backoffs[long] + bigram[np.searchsorted(bigrams, keys[long] >> ID_BITS)]
+        return {"bytes": [write_trie(self._location(shard), bigrams, bigram, backoffs[short], keys[long], trigram)]}
+
+    def score_words(self, texts: Texts) -> Columns:
+        """The part of each text's figures that needs neither a trie nor the rare words' counts."""
+        ids, offsets, rare_hashes = self.vocabulary.encode(texts)
+        counts, frequent = self.vocabulary.counts[ids], ids != RARE
+        return {
+            "n_tokens": np.diff(offsets),
+            "known": reduce_runs(frequent & (counts > 0), offsets),
+            "base": reduce_runs(frequent * np.log10(counts + BASE_SMOOTHING), offsets, dtype=np.float64),
+            "steps": reduce_runs(self._unigram_steps(np.roll(ids, 1), ids), offsets),
+            "rare": to_lists(rare_hashes, offsets_of(reduce_runs(~frequent, offsets))),
+        }
+
+    def ask(self, batch: pa.RecordBatch) -> Iterator[Columns]:
+        """Address every token's trigram to its shard."""
+        ids = self.vocabulary.encode_all(batch["text"])
+        keys = _keys(np.roll(ids, 1), ids, np.roll(ids, 2))
+        rows = np.repeat(batch["row"].to_numpy(), np.diff(np.flatnonzero(ids == END), prepend=-1))
+        yield self.questions.pack(keys >> ID_BITS, keys, rows)
+
+    def answer(self, shard: int, keys: np.ndarray, rows: np.ndarray) -> Columns:
+        """Per row, the steps that these tokens gain."""
+        order, gains, runs = np.argsort(keys), np.zeros(len(keys), np.int64), run_offsets(rows)
+        known, steps = Trie(self._location(shard)).look_up(keys[order])
+        gains[order[known]] = steps - self._unigram_steps(*_ids(keys[order[known]])[:2])
+        return self.gains.pack(rows[runs[:-1]], rows[runs[:-1]], reduce_runs(gains, runs))
+
+    def _location(self, shard: int) -> str:
+        return f"{self.folder}/{shard // 1000}/{shard}.trie"
 
+    @cached_property
+    def _steps(self) -> tuple[np.ndarray, np.ndarray]:
+        return quantise(self.word_backoffs), quantise(self.vocabulary.probabilities)
 
-def _answer(
-    vocabulary: Broadcast, backoff_steps: Broadcast, folder: str, shards: int, batch: pa.RecordBatch
-) -> Iterator[Columns]:
-    for asked in parcels.by_shard(batch, "keys", 8 * parcels.SHARD_RECORDS):
-        keys, rows = parcels.unpack(asked["keys"], np.int64), parcels.unpack(asked["rows"], np.int64)
-        order = np.argsort(keys)
-        known, steps = Trie(_trie_location(folder, asked)).look_up(keys[order])
-        known, gains, runs = order[known], np.zeros(len(keys), np.int64), run_offsets(rows)
-        gains[known] = steps - _unigram_steps(*np.divmod(keys[known] >> ID_BITS, 1 << ID_BITS), vocabulary, backoff_steps)
-        yield parcels.pack_sums(rows[runs[:-1]], reduce_runs(gains, runs), shards)
+    def _unigram_steps(self, before: np.ndarray, ids: np.ndarray) -> np.ndarray:
+        return self._steps[0][before] + self._steps[1][ids]

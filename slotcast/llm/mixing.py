@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slotcast.llm.arrays import reduce_runs
-from slotcast.llm.frames import Columns, attach, broadcast_if_small, row_key, store, unused_name, with_text_columns
+from slotcast.llm.frames import Columns, look_up, row_key, store, unused_name, with_text_columns
 from slotcast.llm.texts import Texts, between
 from slotcast.operators.grouping import ranked
 
@@ -69,19 +69,19 @@ def plan_mix(
     epochs = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))
     nearer = F.col("running_total") - F.col("size") / 2 < F.col("target") - epochs * F.col("source_size")
     last_keys = (
-        ranked(draws, ["key"], by=["source"], running="size")
-        .join(broadcast_if_small(targets), "source")
+        look_up(ranked(draws, ["key"], by=["source"], running="size"), targets, "source", "key")
         .where(nearer)
         .groupBy("source")
         .agg(F.max("key").alias("last_key"))
     )
-    rule = unused_name()
+    key, rule = unused_name(), unused_name()
     plans = targets.join(last_keys, "source", "left").select(
-        "source", "source_size", "target", F.struct(epochs.alias("epochs"), "last_key").alias(rule)
+        F.col("source").alias(key), F.struct("source_size", "target", epochs.alias("epochs"), "last_key").alias(rule)
     )
-    extra = F.when(_key(seed) <= F.col(rule)["last_key"], 1).otherwise(0)
-    planned = attach(docs, source, broadcast_if_small(store(plans)), "source")
-    return planned.withColumn("copies", F.col(rule)["epochs"] + extra).drop(rule)
+    planned, plan = look_up(docs.withColumn(key, source), store(plans), key, row_key()), F.col(rule)
+    copies = plan["epochs"] + F.when(_key(seed) <= plan["last_key"], 1).otherwise(0)
+    columns = {"source_size": plan["source_size"], "target": plan["target"], "copies": copies}
+    return planned.withColumns(columns).drop(key, rule)
 
 
 def take_mix(planned: DataFrame) -> DataFrame:

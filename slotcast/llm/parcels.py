@@ -7,21 +7,22 @@ field. Spark moves and regroups the parcels as usual, at a fraction of the cost
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Mapping
+from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 from slotcast.llm.arrays import mix, run_offsets, slices, sum_by_key
-from slotcast.llm.frames import Columns, map_groups
+from slotcast.llm.frames import Columns, map_batches, map_groups
 
-# Records that one task holds in memory when it works on a shard.
+# Records that one task holds in memory at a time.
 SHARD_RECORDS = 1_000_000
-# The schema of parcels that hold partial sums.
-SUMS = "shard int, keys binary, sums binary"
+# The most parcels that those records are cut into, so that parcels stay full however many shards there are.
+FAN_OUT = 4096
 
 
 def shard_count(spark: SparkSession, records: int) -> int:
@@ -29,49 +30,94 @@ def shard_count(spark: SparkSession, records: int) -> int:
     return max(math.ceil(records / SHARD_RECORDS), spark.sparkContext.defaultParallelism)
 
 
-def shard_of(hashes: np.ndarray, shards: int) -> np.ndarray:
-    """Spread 64-bit hashes evenly over the shards, by their upper half."""
-    return ((hashes >> 32) * shards >> 32).astype(np.min_scalar_type(shards))
+@dataclass(frozen=True)
+class Parcels:
+    """Parcels of records with these fields and NumPy types.
 
+    With more shards than ``FAN_OUT``, a parcel first holds the records of a whole range of shards,
+    and one more shuffle repacks it for narrower ranges.
+    """
 
-def pack(shard: np.ndarray, **fields: np.ndarray) -> Columns:
-    """One parcel per shard that has records. Records keep their order, so runs still compress."""
-    order = np.argsort(shard, kind="stable")
-    offsets = run_offsets(shard[order])
-    codec = pa.Codec("zstd", 1)
+    shards: int
+    fields: Mapping[str, type]
 
-    def compressed(values: np.ndarray) -> list[bytes]:
-        parts = (values[start:end] for start, end in pairwise(offsets.tolist()))
-        return [part.nbytes.to_bytes(4, "little") + codec.compress(part, asbytes=True) for part in parts]
+    @classmethod
+    def of_sums(cls, shards: int) -> Parcels:
+        """Parcels of partial sums by 64-bit key."""
+        return cls(shards, {"keys": np.int64, "sums": np.int64})
 
-    columns = {name: compressed(values[order]) for name, values in fields.items()}
-    return {"shard": shard[order[offsets[:-1]]].astype(np.int32), **columns}
+    @property
+    def schema(self) -> str:
+        return ", ".join(["shard int, records int", *(f"{name} binary" for name in ("targets", *self.fields))])
 
+    def pack(self, by: np.ndarray, *values: np.ndarray) -> Columns:
+        """Address records, given as one array per field, to the shard of their 64-bit value in ``by``."""
+        targets = ((mix(by) >> 32) * self.shards >> 32).astype(np.int32)
+        return self._pack(self._widths()[0], targets, *values)
 
-def unpack(parcels: pa.Array | pa.ChunkedArray, dtype) -> np.ndarray:
-    """One field of all records in these parcels. A null parcel holds none."""
-    codec = pa.Codec("zstd")
-    parts = (codec.decompress(one[4:], int.from_bytes(one[:4], "little")) for one in parcels.drop_null().to_pylist())
-    return np.frombuffer(b"".join(parts), dtype)
+    def unpack(self, parcels: pa.Table | pa.RecordBatch) -> list[np.ndarray]:
+        """The records of some parcels, as one array per field. A parcel of nulls holds none."""
+        return [_inflate(parcels[name], dtype) for name, dtype in self.fields.items()]
+
+    def map_shards(self, parcels: DataFrame, compute: Callable[..., Columns], ddl: str) -> DataFrame:
+        """Call ``compute(shard, *fields)`` once for every shard, with all its records, if any."""
+        every_shard = parcels.sparkSession.range(self.shards).selectExpr("int(id) AS shard")
+        arrived = self._relay(parcels).unionByName(every_shard, allowMissingColumns=True)
+        return map_groups(arrived, ["shard"], lambda group: compute(group["shard"][0].as_py(), *self.unpack(group)), ddl)
+
+    def map_portions(self, parcels: DataFrame, compute: Callable[..., Columns], ddl: str) -> DataFrame:
+        """Call ``compute(shard, *fields)`` on bounded portions of each shard. Many tasks can share a hot one."""
+        return _in_portions(self._relay(parcels), lambda part: compute(part["shard"][0].as_py(), *self.unpack(part)), ddl)
+
+    def totals(self, parcels: DataFrame, key: str, value: str) -> DataFrame:
+        """Parcels of partial sums as ordinary rows, one per key."""
+        ddl = f"{key} long, {value} long"
+        return self.map_shards(parcels, lambda _, *fields: dict(zip((key, value), sum_by_key(*fields))), ddl)
 
+    def _widths(self) -> list[int]:
+        """How many shards a parcel covers at each shuffle."""
+        widths = [1]
+        while widths[0] * FAN_OUT < self.shards:
+            widths.insert(0, widths[0] * FAN_OUT)
+        return widths
 
-def by_shard(batch: pa.RecordBatch, field: str, max_bytes: int) -> Iterator[pa.RecordBatch]:
-    """Runs of parcels of one shard whose ``field`` unpacks to at most ``max_bytes``, or single parcels."""
-    sizes = np.array([int.from_bytes(one, "little") for one in pc.binary_slice(batch[field], 0, 4).to_pylist()])
-    for start, end in pairwise(run_offsets(batch["shard"].to_numpy()).tolist()):
-        yield from (batch[start:end][part] for part in slices(sizes[start:end], max_bytes))
+    def _pack(self, width: int, targets: np.ndarray, *values: np.ndarray) -> Columns:
+        """Records keep their order, so runs still compress. A checksum picks a range's stopover, to spread the load."""
+        ranges = (targets // width).astype(np.min_scalar_type(self.shards))
+        order = np.argsort(ranges, kind="stable")
+        offsets = run_offsets(ranges[order])
+        stopover = sum(int(field.view(np.uint32).sum()) for field in values) % width
+        return {
+            "shard": ranges[order[offsets[:-1]]].astype(np.int32) * width + stopover,
+            "records": np.diff(offsets),
+            "targets": _deflate(targets[order], offsets) if width > 1 else [None] * (len(offsets) - 1),
+            **{name: _deflate(field[order], offsets) for name, field in zip(self.fields, values, strict=True)},
+        }
 
+    def _repack(self, width: int, parcels: pa.RecordBatch) -> Columns:
+        return self._pack(width, _inflate(parcels["targets"], np.int32), *self.unpack(parcels))
 
-def pack_sums(keys: np.ndarray, sums: np.ndarray, shards: int) -> Columns:
-    """One task's partial sums by 64-bit key, as parcels of the schema ``SUMS``."""
-    return pack(shard_of(mix(keys), shards), keys=keys, sums=sums)
+    def _relay(self, parcels: DataFrame) -> DataFrame:
+        for width in self._widths()[1:]:
+            parcels = _in_portions(parcels, partial(self._repack, width), self.schema)
+        return parcels
 
 
-def unpack_sums(shard: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct keys of one shard's parcels in order, with their totals."""
-    return sum_by_key(unpack(shard["keys"], np.int64), unpack(shard["sums"], np.int64))
+def _in_portions(parcels: DataFrame, compute: Callable[[pa.RecordBatch], Columns], ddl: str) -> DataFrame:
+    def portions(batch: pa.RecordBatch) -> Iterator[Columns]:
+        for start, end in pairwise(run_offsets(batch["shard"].to_numpy()).tolist()):
+            run = batch[start:end]
+            yield from (compute(run[part]) for part in slices(run["records"].to_numpy(), SHARD_RECORDS))
 
+    return map_batches(parcels.hint("rebalance", "shard").sortWithinPartitions("shard"), portions, ddl)
 
-def totals(sums: DataFrame, key: str, value: str) -> DataFrame:
-    """Parcels of partial sums as ordinary rows, one per key."""
-    return map_groups(sums, ["shard"], lambda shard: dict(zip((key, value), unpack_sums(shard))), f"{key} long, {value} long")
+
+def _deflate(values: np.ndarray, offsets: np.ndarray) -> list[bytes]:
+    codec, parts = pa.Codec("zstd", 1), (values[start:end] for start, end in pairwise(offsets.tolist()))
+    return [part.nbytes.to_bytes(4, "little") + codec.compress(part, asbytes=True) for part in parts]
+
+
+def _inflate(column: pa.Array | pa.ChunkedArray, dtype: type) -> np.ndarray:
+    codec = pa.Codec("zstd")
+    parts = (codec.decompress(one[4:], int.from_bytes(one[:4], "little")) for one in column.drop_null().to_pylist())
+    return np.frombuffer(b"".join(parts), dtype)

@@ -27,17 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slotcast.llm.arrays import changes, from_lists, octets, offsets_of, owners_of, ranges, run_offsets
-from slotcast.llm.frames import (
-    Columns,
-    attach,
-    broadcast_if_small,
-    map_batches,
-    map_groups,
-    row_key,
-    store,
-    unused_name,
-    with_text_columns,
-)
+from slotcast.llm.frames import Columns, look_up, map_batches, map_groups, row_key, store, unused_name, with_text_columns
 from slotcast.llm.suffix_array import SuffixSorter
 from slotcast.llm.texts import Texts, chunks, hash_spans
 
@@ -70,14 +60,14 @@ def remove_repeats(docs: DataFrame, length: int = 200, bucket_bytes: int = 1 <<
     )
     stretches = _bounded_buckets(shared.withColumn("copies", F.lit(1)), length, bucket_bytes)
     unique = alone.unionByName(_runs_by_document(_sort_blocks(stretches, length)))
-    runs = unused_name()
-    unique = store(unique.groupBy("doc").agg(F.flatten(F.collect_list("runs")).alias(runs)))
+    key, runs = unused_name(), unused_name()
+    unique = store(unique.groupBy(F.col("doc").alias(key)).agg(F.flatten(F.collect_list("runs")).alias(runs)))
     return with_text_columns(
-        attach(docs, row_key(), unique.hint("shuffle_hash"), "doc"),
+        docs.withColumn(key, row_key()).join(unique.hint("shuffle_hash"), key, "left"),
         partial(_cut, length=length),
         "removed array<struct<start: long, end: long>>, kept binary",
         runs,
-    ).drop(runs)
+    ).drop(key, runs)
 
 
 def _slots(length: int) -> int:
@@ -185,9 +175,9 @@ def _bounded_buckets(stretches: DataFrame, length: int, bucket_bytes: int) -> Da
         crowded = store(sizes.where(F.col("size") > bucket_bytes).select("bucket"))
         if width == 1 or crowded.isEmpty():
             return reduce(DataFrame.unionByName, settled, stretches)
-        crowded, width = broadcast_if_small(crowded), max(width // 4, 1)
-        settled.append(stretches.join(crowded, "bucket", "left_anti"))
-        stretches = _cut_at_slots(stretches.join(crowded, "bucket", "left_semi"), length, width)
+        width = max(width // 4, 1)
+        settled.append(look_up(stretches, crowded, "bucket", "bytes", "left_anti"))
+        stretches = _cut_at_slots(look_up(stretches, crowded, "bucket", "bytes", "left_semi"), length, width)
 
 
 def _sort_blocks(stretches: DataFrame, length: int) -> DataFrame:
