@@ -22,7 +22,8 @@ def bin_edges(values: np.ndarray, bins: int) -> np.ndarray:
     """Split points near the quantiles, each in the middle of the widest gap between values there."""
     values = np.sort(values)
     gaps = np.diff(values)
-    widest = np.array([part[gaps[part].argmax()] for part in np.array_split(np.arange(len(gaps)), bins - 1) if len(part)], int)
+    parts = np.array_split(np.arange(len(gaps)), bins - 1)
+    widest = np.array([part[gaps[part].argmax()] for part in parts if len(part)], int)
     widest = widest[gaps[widest] > 0]
     return values[widest] + gaps[widest] / 2
 

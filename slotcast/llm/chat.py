@@ -70,7 +70,8 @@ def expand_conversations(turns: DataFrame, keep_unanswered: bool = False, train_
         "loss_start": size - F.length("target") + len(header),
         "loss_end": size - len("\n" if train_end_marker else f"{END}\n"),
     }
-    return examples.withColumns({name: F.when(is_reply, at).otherwise(size) for name, at in mask.items()}).drop("target")
+    masked = examples.withColumns({name: F.when(is_reply, at).otherwise(size) for name, at in mask.items()})
+    return masked.drop("target")
 
 
 def parse_turns(text: Column) -> Column:
@@ -95,14 +96,14 @@ def audit_examples(examples: DataFrame) -> DataFrame:
     Comparing them with the source shows that formatting lost nothing and masks exactly the replies.
     """
     turns = F.when(F.col("is_last"), parse_turns(F.col("text")))
-    plain = F.array_join(F.transform("turns", lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit(""))), "")
+    plain = F.transform("turns", lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit("")))
     loss = F.array_join(F.sort_array(F.collect_list(F.struct("n_turns", "loss")))["loss"], "")
     return (
         examples.withColumns({"turns": turns, "loss": trainable_text()})
         .groupBy("conv_id")
         .agg(
             F.max(F.array_size("turns")).cast("long").alias("n_turns"),
-            F.max(F.sha2(plain, 256)).alias("turns_sha256"),
+            F.max(F.sha2(F.array_join(plain, ""), 256)).alias("turns_sha256"),
             F.length(loss).cast("long").alias("loss_chars"),
             F.sha2(loss, 256).alias("loss_sha256"),
             F.sum(F.length("text")).alias("formatted_chars"),

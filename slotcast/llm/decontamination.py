@@ -86,7 +86,7 @@ class _ItemIndex:
         order = order[changes(hashes[order]) | changes(sized[order])]
         self._shingles, self._size_of_shingle = hashes[order], sized[order]
         self._filter = np.zeros(1 << _FILTER_BITS, bool)
-        self._filter[hashes >> 64 - _FILTER_BITS] = True
+        self._filter[hashes >> (64 - _FILTER_BITS)] = True
 
     def search(self, texts: Texts) -> Iterator[tuple[int, int | None, float, int]]:
         """The text, item id, similarity and first word of every verified window."""
@@ -102,7 +102,7 @@ class _ItemIndex:
 
     def _hopeful_windows(self, found: Shingles) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The text, start and size of each window with enough weight in shingles of items of its size."""
-        maybe = np.flatnonzero(self._filter[(found.hashes >> 64 - _FILTER_BITS).view(np.int64)])
+        maybe = np.flatnonzero(self._filter[(found.hashes >> (64 - _FILTER_BITS)).view(np.int64)])
         hit, entry = matches(self._shingles, found.hashes[maybe])
         # A place is a window size and a position, so one sorted array holds the hits of all sizes.
         places = np.sort(self._size_of_shingle[entry] << 32 | maybe[hit])
@@ -110,8 +110,8 @@ class _ItemIndex:
 
         def heavy(first: np.ndarray) -> np.ndarray:
             sizes = first >> 32
-            weight = weight_before[np.searchsorted(places, first + sizes)] - weight_before[np.searchsorted(places, first)]
-            return weight / self._least_weight[sizes] >= self._threshold
+            before, through = weight_before[np.searchsorted(places, [first, first + sizes])]
+            return (through - before) / self._least_weight[sizes] >= self._threshold
 
         # Windows are listed by their first hit; none holds more hits than the one that starts there.
         reach = np.minimum.reduce([np.diff(places, prepend=0), places >> 32, (places & 0xFFFFFFFF) + 1]) * heavy(places)

@@ -13,6 +13,10 @@ from slotcast.llm.arrays import octets, offsets_of, owners_of, ranges, run_offse
 _HEADER = np.dtype("<i8")
 
 
+def _low_bits(values: np.ndarray, count: int) -> np.ndarray:
+    return values & (2**count - 1)
+
+
 def _with_header(first: int, second: int, body: bytes) -> bytes:
     return np.array([first, second], _HEADER).tobytes() + body
 
@@ -38,7 +42,7 @@ class PackedInts:
 
     def __getitem__(self, indices: np.ndarray) -> np.ndarray:
         bit = indices * self._width
-        return (self._octets[bit >> 3].view(np.int64) >> (bit & 7) & (1 << self._width) - 1) + self._least
+        return _low_bits(self._octets[bit >> 3].view(np.int64) >> (bit & 7), self._width) + self._least
 
 
 class EliasFano:
@@ -66,7 +70,7 @@ class EliasFano:
         shift, high_bytes = cls._layout(len(values), int(values[-1]))
         high = np.zeros(8 * high_bytes, bool)
         high[(values >> shift) + np.arange(len(values)) + 1] = True
-        body = np.packbits(high, bitorder="little").tobytes() + PackedInts.encode(values & (1 << shift) - 1)
+        body = np.packbits(high, bitorder="little").tobytes() + PackedInts.encode(_low_bits(values, shift))
         return _with_header(len(values), values[-1], body)
 
     def __getitem__(self, indices: np.ndarray) -> np.ndarray:
@@ -74,11 +78,11 @@ class EliasFano:
 
     def successor(self, targets: np.ndarray) -> np.ndarray:
         """The index of the first value that is at least the target; the length if there is none."""
-        bucket, low = np.minimum(targets, self._largest) >> self._shift, targets & (1 << self._shift) - 1
+        bucket, low = np.minimum(targets, self._largest) >> self._shift, _low_bits(targets, self._shift)
         first, end = self._zeros[bucket] - bucket, self._zeros[bucket + 1] - bucket - 1
         unsettled = np.flatnonzero(first < end)
         while len(unsettled):
-            middle = first[unsettled] + end[unsettled] >> 1
+            middle = (first[unsettled] + end[unsettled]) >> 1
             below = self._low[middle] < low[unsettled]
             first[unsettled[below]], end[unsettled[~below]] = middle[below] + 1, middle[~below]
             unsettled = unsettled[first[unsettled] < end[unsettled]]

@@ -228,9 +228,11 @@ def _signatures(prefixes: DataFrame, limit: Fraction, boundary: int) -> DataFram
     A small set also joins the lists if it can link with a large set, or by a single shingle.
     """
     prefix, none = F.col("prefix"), F.array().cast("array<long>")
-    subsets = F.flatten(
-        F.transform(prefix, lambda a, at: F.transform(F.slice(prefix, at + 2, F.size(prefix)), lambda b: F.xxhash64(a, b)))
-    )
+
+    def subsets_from(first: Column, at: Column) -> Column:
+        return F.transform(F.slice(prefix, at + 2, F.size(prefix)), lambda second: F.xxhash64(first, second))
+
+    subsets = F.flatten(F.transform(prefix, subsets_from))
     listed = (F.col("size") * limit.denominator >= boundary * limit.numerator) | (_least_overlap(limit) < 2)
     signatures = F.concat(
         F.when(F.col("size") < boundary, subsets).otherwise(none),
@@ -245,7 +247,8 @@ def _signatures(prefixes: DataFrame, limit: Fraction, boundary: int) -> DataFram
 
 def _seats(signatures: DataFrame) -> DataFrame:
     """Each set with the leaders of the signatures that it shares with another set."""
-    lists = signatures.groupBy("signature").agg(F.count("*").alias("sets"), F.min_by("set_id", "oddness").alias("leader"))
+    leader = F.min_by("set_id", "oddness").alias("leader")
+    lists = signatures.groupBy("signature").agg(F.count("*").alias("sets"), leader)
     leaders = store(lists.where(F.col("sets") > 1).drop("sets"))
     return look_up(signatures, leaders, "signature", "set_id").select("leader", "set_id").distinct()
 

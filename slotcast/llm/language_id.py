@@ -66,7 +66,8 @@ class TextModel:
 def fit_text_model(docs: DataFrame) -> TextModel:
     """Count the trigrams of all ``text`` by ``lang``. Rows without a language are left out."""
     labelled = docs.select(F.lower("lang").alias("lang"), F.col("text").cast("string")).where(F.length("lang") > 0)
-    languages = sorted(row.lang for row in collect_bounded(labelled.select("lang").distinct(), MAX_LANGUAGES, "languages"))
+    codes = collect_bounded(labelled.select("lang").distinct(), MAX_LANGUAGES, "languages")
+    languages = sorted(row.lang for row in codes)
 
     def count(batch: pa.RecordBatch) -> Iterator[Columns]:
         for language in pc.unique(batch["lang"]).to_pylist():
@@ -140,7 +141,7 @@ def _trigrams(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     is_letter = between(data, "a", "z") | (data >= 0x80)
     letters = (data * is_letter).astype(np.uint32)
     codes = (np.roll(letters, 1) << 16 | letters << 8 | np.roll(letters, -1))[is_letter]
-    buckets = codes * np.uint32(0x9E3779B1) >> 32 - BUCKET_BITS
+    buckets = (codes * np.uint32(0x9E3779B1)) >> (32 - BUCKET_BITS)
     return buckets.astype(np.intp), np.searchsorted(np.flatnonzero(is_letter), texts.offsets)
 
 

@@ -34,7 +34,12 @@ class Forest:
 
 
 def fit_forest(
-    features: np.ndarray, labels: np.ndarray, directions: np.ndarray, trees: int = 60, depth: int = 3, rate: float = 0.15
+    features: np.ndarray,
+    labels: np.ndarray,
+    directions: np.ndarray,
+    trees: int = 60,
+    depth: int = 3,
+    rate: float = 0.15,
 ) -> Forest:
     """Fit trees whose sum never falls along features of direction 1 and never rises along those of -1.
 

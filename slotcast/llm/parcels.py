@@ -63,17 +63,20 @@ class Parcels:
         """Call ``compute(shard, *fields)`` once for every shard, with all its records, if any."""
         every_shard = parcels.sparkSession.range(self.shards).selectExpr("int(id) AS shard")
         arrived = self._relay(parcels).unionByName(every_shard, allowMissingColumns=True)
-        return map_groups(arrived, ["shard"], lambda group: compute(group["shard"][0].as_py(), *self.unpack(group)), ddl)
+        return map_groups(arrived, ["shard"], partial(self._apply, compute), ddl)
 
     def map_portions(self, parcels: DataFrame, compute: Callable[..., Columns], ddl: str) -> DataFrame:
         """Call ``compute(shard, *fields)`` on bounded portions of each shard. Many tasks can share a hot one."""
-        return _in_portions(self._relay(parcels), lambda part: compute(part["shard"][0].as_py(), *self.unpack(part)), ddl)
+        return _in_portions(self._relay(parcels), partial(self._apply, compute), ddl)
 
     def totals(self, parcels: DataFrame, key: str, value: str) -> DataFrame:
         """Parcels of partial sums as ordinary rows, one per key."""
         ddl = f"{key} long, {value} long"
         return self.map_shards(parcels, lambda _, *fields: dict(zip((key, value), sum_by_key(*fields))), ddl)
 
+    def _apply(self, compute: Callable[..., Columns], parcels: pa.Table | pa.RecordBatch) -> Columns:
+        return compute(parcels["shard"][0].as_py(), *self.unpack(parcels))
+
     def _widths(self) -> list[int]:
         """How many shards a parcel covers at each shuffle."""
         widths = [1]

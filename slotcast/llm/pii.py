@@ -56,7 +56,8 @@ def fit_tagger(examples: DataFrame, max_examples: int = 10_000) -> Tagger:
     for row, spans in enumerate(table["spans"].to_pylist()):
         words = np.arange(*np.searchsorted(lines.text, [row, row + 1]))
         for span in (span for span in spans or () if span and None not in span.values()):
-            for place, word in enumerate(words[(lines.ends[words] > span["start"]) & (lines.starts[words] < span["end"])]):
+            inside = (lines.ends[words] > span["start"]) & (lines.starts[words] < span["end"])
+            for place, word in enumerate(words[inside]):
                 path[word] = numbers.setdefault((span["kind"], place > 0), len(numbers))
     return Tagger(fit_crf(lines.sequences, path, len(numbers)), list(numbers))
 
@@ -80,9 +81,11 @@ def mask_pii(docs: DataFrame, tagger: Tagger) -> DataFrame:
 
     Overlapping spans get one mask. A null text stays null, and other columns are unchanged.
     """
-    return with_text_columns(
-        docs, lambda texts: {"text": [_masked(text, spans) for text, _, spans in _all_spans(texts, tagger)]}, "text string"
-    )
+
+    def mask(texts: Texts) -> Columns:
+        return {"text": [_masked(text, spans) for text, _, spans in _all_spans(texts, tagger)]}
+
+    return with_text_columns(docs, mask, "text string")
 
 
 def _all_spans(texts: Texts, tagger: Tagger) -> list[tuple[str | None, list[Span], list[Span]]]:

@@ -27,7 +27,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slotcast.llm.arrays import changes, from_lists, octets, offsets_of, owners_of, ranges, run_offsets
-from slotcast.llm.frames import Columns, look_up, map_batches, map_groups, row_key, store, unused_name, with_text_columns
+from slotcast.llm.frames import (
+    Columns,
+    look_up,
+    map_batches,
+    map_groups,
+    row_key,
+    store,
+    unused_name,
+    with_text_columns,
+)
 from slotcast.llm.suffix_array import SuffixSorter
 from slotcast.llm.texts import Texts, chunks, hash_spans
 
@@ -77,7 +86,7 @@ def _slots(length: int) -> int:
 
 def _pack_runs(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """Runs of window starts, each as one integer that sorts by position."""
-    return starts << 32 | starts + counts
+    return (starts << 32) | (starts + counts)
 
 
 def _runs_by_document(runs: DataFrame) -> DataFrame:
@@ -87,7 +96,8 @@ def _runs_by_document(runs: DataFrame) -> DataFrame:
 def _find_stretches(texts: Texts, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Each stretch's text, first window, number of windows and anchor, by place in the buffer."""
     slots = _slots(length)
-    lowest = octets(texts.data) << 8 * max(8 - (length - slots + 1), 0)
+    # Each place gets the hash of its next bytes above its own number, so the leftmost minimum wins.
+    lowest = octets(texts.data) << (8 * max(8 - (length - slots + 1), 0))
     lowest *= 0x9E3779B97F4A7C15
     lowest &= 0xFFFFFFFF00000000
     lowest |= np.arange(len(lowest), dtype=np.uint64)

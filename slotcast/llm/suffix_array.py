@@ -21,7 +21,8 @@ BUCKET_SUFFIXES = 1 << 16
 
 # A sort key is the number of a tie group followed by this many bytes of text.
 _KEY_BYTES = 5
-MAX_TEXT_BYTES = 1 << 64 - 8 * _KEY_BYTES
+_GROUP_BITS = 64 - 8 * _KEY_BYTES
+MAX_TEXT_BYTES = 2**_GROUP_BITS
 
 _SAMPLED = np.isin(np.add.outer(np.arange(PERIOD), np.arange(PERIOD)) % PERIOD, COVER)
 _COMMON_SHIFT = (_SAMPLED[:, None, :] & _SAMPLED[None, :, :]).argmax(axis=2)
@@ -41,7 +42,7 @@ class _PartialOrder:
 
     def refine(self, tied: np.ndarray, keys: np.ndarray) -> None:
         """Sort each group by its members' keys, and split it where they differ."""
-        keys = np.cumsum(self.heads[tied], dtype=np.uint64) << 8 * _KEY_BYTES | keys.astype(np.uint64)
+        keys = (np.cumsum(self.heads[tied], dtype=np.uint64) << (8 * _KEY_BYTES)) | keys.astype(np.uint64)
         order = np.argsort(keys)
         self.positions[tied] = self.positions[tied[order]]
         self.heads[tied[1:]] = np.diff(keys[order]) != 0
@@ -75,7 +76,7 @@ class SuffixSorter:
         pairs = np.arange(len(left))
         for done in range(0, length, 8):
             difference = self._octets[left[pairs] + done] ^ self._octets[right[pairs] + done]
-            pairs = pairs[difference >> 8 * max(done + 8 - length, 0) == 0]
+            pairs = pairs[(difference >> (8 * max(done + 8 - length, 0))) == 0]
         equal = np.zeros(len(left), bool)
         equal[pairs] = True
         return equal
@@ -84,7 +85,7 @@ class SuffixSorter:
         order = _PartialOrder(positions)
         for depth in range(0, PERIOD, _KEY_BYTES):
             tied = order.tied()
-            order.refine(tied, self._octets[order.positions[tied] + depth] >> 64 - 8 * _KEY_BYTES)
+            order.refine(tied, self._octets[order.positions[tied] + depth] >> _GROUP_BITS)
         return order
 
     @staticmethod

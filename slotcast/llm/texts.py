@@ -16,7 +16,7 @@ from slotcast.llm.arrays import mix, octets, offsets_of, owners_of, ranges, slic
 # Text handled in one go: small enough for the working arrays to stay in the processor's cache.
 CHUNK_BYTES = 1 << 19
 _ODD = 0x9E3779B97F4A7C15
-_FIRST_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
+_FIRST_BYTES = np.array([256**n - 1 for n in range(9)], np.uint64)
 
 
 def between(data: np.ndarray, first: str, last: str) -> np.ndarray:

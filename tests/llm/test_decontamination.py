@@ -23,7 +23,9 @@ def best_window(text, item):
         return [tuple(words[at : at + 5]) for at in range(len(words) - 4)]
 
     def bag(grams):
-        return Counter({gram: n * sum(min(len(word.encode()), 16) for word in gram) for gram, n in Counter(grams).items()})
+        return Counter(
+            {gram: n * sum(min(len(word.encode()), 16) for word in gram) for gram, n in Counter(grams).items()}
+        )
 
     ours, theirs = (shingles(re.findall(r"[a-z0-9\x80-\U0010ffff]+", (one or "").lower())) for one in (text, item))
     windows = [bag(ours[at : at + len(theirs)]) for at in range(len(ours) - len(theirs) + 1)]
@@ -44,7 +46,9 @@ def test_with_full_radius_leaks_equal_a_scan_of_all_windows(spark, monkeypatch):
     monkeypatch.setattr(decontamination, "BLOCK_BYTES", 600)
     texts = [*ODD_TEXTS, *ITEMS, ITEMS[3][:80], ITEMS[3][80:], f"{ITEMS[1]} {ITEMS[2]} {ITEMS[1]}"]
     texts += [f"{prose(n, n % 7)} {edited(item, n, n % 4)} {prose(n, 9)}" for n in range(8) for item in ITEMS]
-    marked = mark_contamination(documents(spark, texts, 1), benchmark_of(spark, enumerate(ITEMS)), threshold=0.6, radius=64)
+    marked = mark_contamination(
+        documents(spark, texts, 1), benchmark_of(spark, enumerate(ITEMS)), threshold=0.6, radius=64
+    )
     found = by_id(marked)
     for doc_id, text in enumerate(texts):
         windows = [(item_id, *best_window(text, item)) for item_id, item in enumerate(ITEMS)]

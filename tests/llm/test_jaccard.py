@@ -70,7 +70,9 @@ def test_cost_picks_subsets_for_small_sets_of_common_shingles(spark):
 def test_overlaps_add_up_long_and_short_lists():
     chance = random.Random(1)
     sides = [[{0, *chance.sample(range(2000), chance.randrange(30))} for _ in range(count)] for count in (70, 90)]
-    packed = (Sets(np.array([v for one in side for v in one]), offsets_of([len(one) for one in side])) for side in sides)
+    packed = (
+        Sets(np.array([v for one in side for v in one]), offsets_of([len(one) for one in side])) for side in sides
+    )
     assert overlaps(*packed).tolist() == [[len(a & b) for b in sides[1]] for a in sides[0]]
 
 

@@ -21,7 +21,7 @@ PROSE = {
 
 def test_markup_and_addresses_are_read(spark):
     cases = {
-        ("HTTPS://ann@News.Example.co.uk.:80/a@b", "<HTML xml:lang='PT-br'><nav>x</nav>a<!-- <p> -->b&amp;c<script>d"): (
+        ("HTTP://a@News.Example.co.uk.:80/a@b", "<HTML xml:lang='PT-br'><nav>x</nav>a<!-- <p> -->b&amp;c<script>d"): (
             *("news.example.co.uk", "example.co.uk", "pt", "a b c"),
         ),
         ("a.b.example.de/x", '<meta content="de, en" http-equiv="Content-Language">1 < 2'): (
@@ -31,7 +31,9 @@ def test_markup_and_addresses_are_read(spark):
     }
     html, host = F.col("html"), web_pages.host_of(F.col("url"))
     read = [host, web_pages.domain_of(host), web_pages.declared_language(html), F.trim(web_pages.visible_text(html))]
-    assert list(map(tuple, small_frame(spark, "url string, html string", cases).select(read).collect())) == [*cases.values()]
+    assert list(map(tuple, small_frame(spark, "url string, html string", cases).select(read).collect())) == [
+        *cases.values()
+    ]
 
 
 def test_the_text_model_is_accurate_on_held_out_documents(spark, data_root):

@@ -32,7 +32,9 @@ class PlainModel:
         self.grams, self.followers = Counter(), {}
         for stream in streams:
             ids = [END, *map(self.word_class, stream)]
-            self.grams.update(tuple(ids[max(end - n, 0) : end]) for n in (1, 2, 3) for end in range(max(n, 2), len(ids) + 1))
+            self.grams.update(
+                tuple(ids[max(end - n, 0) : end]) for n in (1, 2, 3) for end in range(max(n, 2), len(ids) + 1)
+            )
         for gram, count in self.grams.items():
             if len(gram) > 1 and count > 1:
                 self.followers.setdefault(gram[:-1], {})[gram[-1]] = (count - 0.9) / (self.grams[gram[:-1]] + 10)
@@ -48,10 +50,14 @@ class PlainModel:
 
     def figures(self, text):
         stream = [*words_of(text, lower=True), END]
-        ids, rare_total = [END, *map(self.word_class, stream)], self.grams[(RARE,)] + len(self.words.keys() - self.frequent)
+        ids, rare_total = [END, *map(self.word_class, stream)], self.grams[(RARE,)] + len(
+            self.words.keys() - self.frequent
+        )
         score = sum(math.log10(self.probability(tuple(ids[max(at - 2, 0) : at]), ids[at])) for at in range(1, len(ids)))
         score += sum(math.log10((self.words[w] + 1) / (rare_total + 1)) for w in stream if w not in self.frequent)
-        base = sum(math.log10((self.words[w] + 0.1) / (self.words.total() + 0.1 * (len(self.words) + 1))) for w in stream)
+        base = sum(
+            math.log10((self.words[w] + 0.1) / (self.words.total() + 0.1 * (len(self.words) + 1))) for w in stream
+        )
         return len(stream), sum(word in self.words for word in stream), base, score
 
 

@@ -44,7 +44,9 @@ def test_excess_is_reshared_and_epochs_come_before_the_fraction(spark):
 def test_chances_follow_quality(spark):
     quality = F.when(F.col("id") % 3 == 0, 4.0).when(F.col("id") % 3 == 1, 1.0)
     columns = {"doc_id": F.col("id"), "text": F.lit("x"), "size": F.lit(1), "quality": quality}
-    docs = spark.range(60_100).withColumns({**columns, "source": F.when(F.col("id") < 60_000, "s").otherwise("unlisted")})
+    docs = spark.range(60_100).withColumns(
+        {**columns, "source": F.when(F.col("id") < 60_000, "s").otherwise("unlisted")}
+    )
     planned = plan_mix(docs, small_frame(spark, WEIGHTS, [("s", 1.0), ("absent", 9.0)]), budget=0.02)
     taken = dict(planned.groupBy("quality").agg(F.sum("copies")).collect())
     assert sum(taken.values()) == 1202 and taken[None] == 0

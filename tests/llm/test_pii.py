@@ -37,7 +37,9 @@ def plain_spans(text):
 
 
 @settings(deadline=None, max_examples=1000, database=None)
-@given(st.lists(st.sampled_from([*"a@._-+ (é", "a@b.c", "1.", "255.", "256", "0000", "+1 ", "4242", "1.2.3"]), max_size=25))
+@given(
+    st.lists(st.sampled_from([*"a@._-+ (é", "a@b.c", "1.", "255.", "256", "0000", "+1 ", "4242", "1.2.3"]), max_size=25)
+)
 def test_patterns_equal_their_plain_forms(pieces):
     assert pattern_spans("".join(pieces)) == plain_spans("".join(pieces))
 
@@ -60,12 +62,18 @@ def test_viterbi_and_the_gradient_agree_with_listing_all_paths():
     def path_scores(line):
         emissions = batch.emissions(model.weights)[:, np.argsort(batch.tokens)].astype(float)
         paths = map(np.array, product(range(3), repeat=len(line)))
-        return {tuple(path): emissions[path, line].sum() + model.transitions[path[:-1], path[1:]].sum() for path in paths}
+        return {
+            tuple(path): emissions[path, line].sum() + model.transitions[path[:-1], path[1:]].sum() for path in paths
+        }
 
     def likelihood():
-        return sum(path_scores(one)[tuple(truth[one])] - np.logaddexp.reduce([*path_scores(one).values()]) for one in lines)
+        return sum(
+            path_scores(one)[tuple(truth[one])] - np.logaddexp.reduce([*path_scores(one).values()]) for one in lines
+        )
 
-    assert model.decode(sequences).tolist() == [s for found in map(path_scores, lines) for s in max(found, key=found.get)]
+    assert model.decode(sequences).tolist() == [
+        s for found in map(path_scores, lines) for s in max(found, key=found.get)
+    ]
     gradients, before = crf._gradients(model, batch, np.eye(3)[:, truth[batch.tokens]]), likelihood()
     for values, gradient, place in zip((model.weights, model.transitions), gradients, [(1, 0, 2), (2, 1)]):
         values[place] += 1e-3
@@ -89,7 +97,9 @@ def test_the_tagger_adds_to_the_patterns_and_leaves_clean_text_alone(spark, tagg
         "both 192.0.2.7@example.org": "both [EMAIL]",
         f"{prose(1, 30_000)} 078-05-1120": f"{prose(1, 30_000)} [ACCOUNT]",
     }
-    clean = [*ODD_TEXTS, "Version 2.0. of JavaScript cost $12.50 in 1999-2004, ÉRÉIERAI order 4111111111111112 key points"]
+    clean = [
+        *ODD_TEXTS, "Version 2.0. of JavaScript cost $12.50 in 1999-2004, ÉRÉIERAI order 4111111111111112 key points"
+    ]
     docs = documents(spark, [*masks, *clean]).withColumn("spans", F.lit(0))
     masked, found = by_id(mask_pii(docs, tagger)), by_id(find_pii(docs, tagger))
     assert [masked[doc_id].text for doc_id in sorted(masked)] == [*masks.values(), *clean]

@@ -81,7 +81,9 @@ def test_both_filters_are_accurate_on_held_out_labels(spark, data_root):
 def test_without_labels_only_the_hard_rules_reject(spark):
     passage = prose(1, 5)
     texts = [prose(2, 10), f"{passage} {prose(3, 40)} {passage}", f"{passage} {prose(3, 39)} {passage}", prose(2, 9)]
-    docs = documents(spark, [*texts, *ODD_TEXTS, "again " * 200_000]).withColumns({"kept": F.lit(7), "score": F.lit("x")})
+    docs = documents(spark, [*texts, *ODD_TEXTS, "again " * 200_000]).withColumns(
+        {"kept": F.lit(7), "score": F.lit("x")}
+    )
     none = small_frame(spark, LABELS, [(None, 1), (0, None)])
     assert sorted(tuple(row) for row in drop_low_quality(docs.union(docs), none).collect()) == [
         (doc_id, texts[doc_id], 7, "x") for doc_id in (0, 0, 1, 1)

@@ -37,7 +37,9 @@ def test_near_duplicates(report, texts):
 def test_personal_data(report, texts):
     for row, text in zip(report(queries.personal_data_spans), texts, strict=True):
         spans = [":".join(map(str, span)) for span in test_pii.plain_spans(text)]
-        assert row[1:5] == tuple(sum(span.startswith(kind) for span in spans) for kind in ("email", "ip", "card", "phone"))
+        assert row[1:5] == tuple(
+            sum(span.startswith(kind) for span in spans) for kind in ("email", "ip", "card", "phone")
+        )
         assert row.base_sha256 == hashlib.sha256(",".join(spans).encode()).hexdigest()
         assert set(spans) <= set(row.spans.split(","))
 

@@ -28,7 +28,9 @@ def test_the_cover_has_every_difference():
 
 
 @settings(deadline=None, max_examples=150, database=None)
-@given(st.lists(st.tuples(st.sampled_from([b"\0", b"a", b"ab", b"abc\xff", b"b" * 31]), st.integers(1, 70)), max_size=6))
+@given(
+    st.lists(st.tuples(st.sampled_from([b"\0", b"a", b"ab", b"abc\xff", b"b" * 31]), st.integers(1, 70)), max_size=6)
+)
 def test_buckets_form_the_suffix_array_despite_long_ties(pieces):
     text = b"".join(piece * times for piece, times in pieces)
     buckets = SuffixSorter(text).buckets(np.arange(len(text)), bucket_size=40)

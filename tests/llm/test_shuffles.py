@@ -32,7 +32,9 @@ def test_a_hot_key_is_split_when_its_table_is_too_large_to_broadcast(spark, monk
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.enabled", "false")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    rows = session.range(10_000).withColumn("key", F.when(F.col("id") < 9000, 0).when(F.col("id") < 9900, F.col("id") % 100))
+    rows = session.range(10_000).withColumn(
+        "key", F.when(F.col("id") < 9000, 0).when(F.col("id") < 9900, F.col("id") % 100)
+    )
     joined = look_up(rows, session.range(50).selectExpr("id AS key", "id * 2 AS fact"), "key", "id", "left")
     found = joined.withColumn("task", F.spark_partition_id()).collect()
     assert sorted(row.id for row in found) == list(range(10_000))
