@@ -30,7 +30,8 @@ def threshold_terms(inputs: Column) -> Column:
     """A map of small whole numbers as terms: ``x`` = 2 becomes ``x>=1`` and ``x>=2``, and null ``x is null``."""
 
     def terms(entry: Column) -> Column:
-        steps = F.transform(F.array_repeat(entry["key"], entry["value"]), lambda name, n: F.concat_ws(">=", name, n + 1))
+        copies = F.array_repeat(entry["key"], entry["value"])
+        steps = F.transform(copies, lambda name, place: F.concat_ws(">=", name, place + 1))
         return F.coalesce(steps, F.array(F.concat(entry["key"], F.lit(" is null"))))
 
     return F.flatten(F.transform(F.map_entries(inputs), terms))
@@ -91,6 +92,7 @@ def predict(trees: Column, depth: Column, terms: Column) -> Column:
         def descend(node: Column, _: Column) -> Column:
             return 2 * node + F.when(F.array_contains(terms, F.try_element_at(tree["splits"], node)), 1).otherwise(0)
 
-        return F.try_element_at(tree["leaves"], F.aggregate(F.sequence(F.lit(1), depth), F.lit(1).cast("long"), descend))
+        reached = F.aggregate(F.sequence(F.lit(1), depth), F.lit(1).cast("long"), descend)
+        return F.try_element_at(tree["leaves"], reached)
 
     return F.aggregate(trees, F.lit(0.0), lambda total, tree: total + leaf(tree))

@@ -120,11 +120,12 @@ def _score_forests(rows: DataFrame, folds: DataFrame, grid: Sequence[TreeSetting
         forest = RandomForestRegressor(
             labelCol="target", numTrees=setting.trees, maxDepth=setting.depth, minInstancesPerNode=3, seed=0
         ).fit(matches.where(~is_test))
-        miss = RegressionEvaluator(labelCol="target", metricName="mae").evaluate(forest.transform(matches.where(is_test)))
-        return label, tournament, *setting, miss
+        scored = forest.transform(matches.where(is_test))
+        return label, tournament, *setting, RegressionEvaluator(labelCol="target", metricName="mae").evaluate(scored)
 
     tests = collect_bounded(folds.select(*_FOLD), MAX_FOLDS, "folds")
-    return small_frame(spark, _SCORES, in_parallel(spark, [partial(score, *fold, one) for fold in tests for one in grid]))
+    fits = [partial(score, *fold, setting) for fold in tests for setting in grid]
+    return small_frame(spark, _SCORES, in_parallel(spark, fits))
 
 
 def search(

@@ -160,7 +160,8 @@ def ratios_by_attribute(ratios: DataFrame, attributes: Sequence[str]) -> DataFra
 
     The exact median is read off a distributed ranking, since one group holds every cohort.
     """
-    groups = ({"attribute": F.lit(name), "value": F.lit("") if name == "all" else name} for name in ("all", *attributes))
+    values = {"all": F.lit(""), **{name: F.col(name) for name in attributes}}
+    groups = ({"attribute": F.lit(name), "value": value} for name, value in values.items())
     members = ratios.select("ad_time_share", "reach_share", F.col("ratio").alias("own"), rows_of(*groups))
     in_order = ranked(members.withColumn("defined", F.isnotnull("own")), ["own"], ["attribute", "value", "defined"])
     is_middle = F.abs(2 * F.col("position") - F.col("group_size") - 1) <= 1

@@ -102,7 +102,8 @@ def run_to_run_drift(standing: DataFrame, factor: float = 2.0) -> DataFrame:
     )
     return (
         new.join(old, [*PLAYED_MATCH, "run"])
-        .withColumns({"monitor": F.lit("drift"), "measure": F.lit("inventory"), "ratio": F.try_divide("forecast", "baseline")})
+        .withColumns({"monitor": F.lit("drift"), "measure": F.lit("inventory")})
+        .withColumn("ratio", F.try_divide("forecast", "baseline"))
         .where(~F.col("ratio").between(1 / factor, factor))
         .drop("run")
     )
@@ -120,7 +121,8 @@ def forecast_scores(standing: DataFrame, played: DataFrame) -> DataFrame:
     def made_by(origin: str) -> Column:
         return F.when(F.col("origin") == origin, F.struct("run_date", figures().alias("figures")))
 
-    picks = {"dynamic": F.max(made_by("model")), "static": F.min(made_by("model")), "outside": F.max(made_by("outside"))}
+    ours, theirs = made_by("model"), made_by("outside")
+    picks = {"dynamic": F.max(ours), "static": F.min(ours), "outside": F.max(theirs)}
     measures = (
         {"measure": F.lit(name), "forecast": F.col("run.figures")[place], "baseline": F.col("actuals")[place]}
         for place, name in enumerate(FIGURES)

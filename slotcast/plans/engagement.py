@@ -124,8 +124,9 @@ def weighted_tree_forecast(
 ) -> DataFrame:
     """Predict the core labels by boosted trees that heed landmark matches, and test them on later matches."""
     run = Run(spark, data_dir, settings)
-    matches = union_all(run.training.withColumn("upcoming", F.lit(False)), run.upcoming.withColumn("upcoming", F.lit(True)))
-    matches = materialize(features.with_tree_inputs(features.override_tiers(matches, settings.tier_overrides), run.training))
+    matches = union_all(run.training, run.upcoming.withColumn("upcoming", F.lit(True))).fillna({"upcoming": False})
+    matches = features.override_tiers(matches, settings.tier_overrides)
+    matches = materialize(features.with_tree_inputs(matches, run.training))
     run.snapshot("tree_model_inputs", matches.select("content_id", "match_date", "upcoming", "inputs"))
     estimates = trees.weighted_estimates(matches, tree_settings, settings.landmark_tournament, engagement.HOLDOUT_FROM)
     return run.snapshot("tree_estimates", estimates, partition_by=["label"])

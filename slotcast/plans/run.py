@@ -62,7 +62,8 @@ class Run:
         """
 
         def usable(candidates: Collection[date]) -> list[date]:
-            return sorted(day for day in set(candidates) - set(self.settings.untypical_days) if day < self.settings.run_date)
+            typical = set(candidates).difference(self.settings.untypical_days)
+            return sorted(day for day in typical if day < self.settings.run_date)
 
         waiting, found, parts, wanted = usable(days), [], [], count
         while wanted > 0:

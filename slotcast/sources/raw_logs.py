@@ -51,7 +51,8 @@ def read_csv_by_header(
             inner = F.replace(F.substring(text, 2, F.length(text) - 2), F.lit('""'), F.lit('"'))
             return F.when(text.rlike(rf"\A{quoted}\z"), inner).otherwise(text)
 
-        return F.transform(F.regexp_extract_all(F.concat(record, F.lit(separator)), F.lit(f"({cell}){comma}")), unquoted)
+        terminated = F.concat(record, F.lit(separator))
+        return F.transform(F.regexp_extract_all(terminated, F.lit(f"({cell}){comma}")), unquoted)
 
     text = F.regexp_replace("value", "\\A\ufeff", "")
     uri = F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))

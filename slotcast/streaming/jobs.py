@@ -85,7 +85,8 @@ def stream_placement_inventory(spark: SparkSession, data_dir: str, settings: Set
         totals_of=lambda breaks: breaks.groupBy("cd", "ad_placement").agg(F.count("break_id").alias("inventory")),
         merge=_adding(["cd", "ad_placement"], ["inventory"]),
     )
-    requests = _stream(run, "ad_requests").select(*placements.RAW_GROUP, "break_id", F.col("ad_placement").alias("logged_as"))
+    requests = _stream(run, "ad_requests").select(*placements.RAW_GROUP, "break_id")
+    requests = requests.withColumn("logged_as", F.col("ad_placement"))
     return _keep_counting(run, "stream_placement_inventory", requests, counting)
 
 

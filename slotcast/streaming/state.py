@@ -20,7 +20,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from slotcast.functions.clock import on_days
 from slotcast.functions.text import json_literal
 from slotcast.sources.folders import StoragePath
 from slotcast.sources.formats import read_table, write_table

@@ -144,7 +144,9 @@ def test_the_live_run_trains_its_own_models_and_flags_stand_ins(workspace):
     workspace.add("booking_requests", booking_request(2, DAY, booked(3, "2030-01-01"), seasonName="Far off"))
     play_match(workspace, "m1", 0)
     alone = workspace.run("engagement_forecast", run_date=date(2024, 6, 2))
-    assert rows(alone.where("match_id = 2 AND label = 'watch_time_per_free_per_match'"), "estimate") == [(pytest.approx(20),)]
+    assert rows(alone.where("match_id = 2 AND label = 'watch_time_per_free_per_match'"), "estimate") == [
+        (pytest.approx(20),)
+    ]
 
     result = workspace.run("live_daily_run", run_date=date(2024, 6, 2))
     assert all(10 <= minutes < 15 for (minutes,) in rows(result, "free_minutes"))

@@ -123,7 +123,9 @@ def test_the_sample_audit_keeps_a_day_whose_sample_is_empty(match):
     match.add("playout_log", aired(0, 10), aired(0, 10, day=1))
     match.add("watch_events", event(0, 10, dw_p_id="2", city="a"), event(0, 10, dw_p_id="3"), event(0, 10, day=1))
     audit = match.run("quarter_sample_audit").where("attribute = 'city'")
-    assert rows(audit, "empty_sample", "cosine", "max_gap") == [(False, pytest.approx(0.5**0.5), 0.5), (True, None, 1.0)]
+    assert rows(audit, "empty_sample", "cosine", "max_gap") == [
+        (False, pytest.approx(0.5**0.5), 0.5), (True, None, 1.0)
+    ]
 
 
 def test_a_match_without_a_season_is_in_no_level_of_the_reach_rollup(match):

@@ -57,7 +57,9 @@ def test_scores_use_no_forecast_made_after_the_match(spark):
 
 def test_shares_are_split_over_the_custom_audiences_that_watch_cricket(spark):
     shares = frame(spark, "city string, ad_time_share double, reach_share double", [("a", 0.2, 0.5), ("b", 0.8, 0.5)])
-    usage = [(True, "C1", 20.0, 1), (None, "C1", 10.0, 0), (True, None, 5.0, 3), (True, "", 5.0, 1), (False, "C2", 9.0, 9)]
+    usage = [
+        (True, "C1", 20.0, 1), (None, "C1", 10.0, 0), (True, None, 5.0, 3), (True, "", 5.0, 1), (False, "C2", 9.0, 9)
+    ]
     usage = frame(spark, "is_cricket boolean, segments string, watch_time double, reach bigint", usage)
     assert_rows(
         segments.split_by_custom_audience(shares, usage, "ad_time_share"),
@@ -129,7 +131,9 @@ def test_supply_is_the_targeted_share_of_the_forecast(spark):
 
 def test_tree_inputs_collapse_two_values_and_code_overridden_tiers(spark):
     tiers = {"a": ["tier3", "tier2"], "b": ["tier1", "tier1"], "c": ["tier1", None], "d": None}
-    training = [past_match(name, teams_tier=pair, vod_type=["avod" if name == "a" else "svod"]) for name, pair in tiers.items()]
+    training = [
+        past_match(name, teams_tier=pair, vod_type=["avod" if name == "a" else "svod"]) for name, pair in tiers.items()
+    ]
     training[1].update(match_date=DAY, teams=["arvenia", "x"])
     training[3].update(teams=["x", "x"], match_stage=None)
     training = frame(spark, "training_matches", training)
@@ -145,7 +149,9 @@ def test_landmark_matches_outweigh_others_and_later_ones_are_held_out(spark, wor
     label = "watch_time_per_free_per_match"
     landmark = past_match("a", tournament="meridian world cup 2019", if_contain_home_team=["1"], **{label: 201.0})
     later = past_match("c", match_date=date(2022, 1, 1), **{label: 402.0})
-    workspace.add("training_matches", landmark, past_match("b", **{label: 0.0}), past_match("x", **{label: -1.0}), later)
+    workspace.add(
+        "training_matches", landmark, past_match("b", **{label: 0.0}), past_match("x", **{label: -1.0}), later
+    )
     workspace.add("booking_requests", booking_request(1, DAY, booked(1)))
     chosen = {label: trees.TreeSetting(3, 2, 0.1)}
     result = engagement.weighted_tree_forecast(spark, workspace.data, workspace.settings(), chosen)
@@ -160,7 +166,9 @@ def test_weighted_trees_beat_the_mean_on_later_matches(spark, data_root):
     result: pd.DataFrame = JOBS["weighted_tree_forecast"](spark, str(data_root / "sf0.001")).toPandas()
     assert np.isfinite(result["estimate"]).all()
     for label in CORE_LABELS:
-        fitted, holdout = (result[(result["label"] == label) & (result["split"] == name)] for name in ("fitted", "holdout"))
+        fitted, holdout = (
+            result[(result["label"] == label) & (result["split"] == name)] for name in ("fitted", "holdout")
+        )
         baseline = (holdout["actual"] - fitted["actual"].mean()).abs().mean()
         assert (holdout["actual"] - holdout["estimate"]).abs().mean() < 0.5 * baseline
 

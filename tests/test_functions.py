@@ -101,7 +101,9 @@ def test_event_cohorts(spark):
     }
     nothing = ['["x"]', "[]", '{"data": "NCCS_A"}', '"NCCS_A"', "17", "null", "", None]
     broken = ['["NCCS_A","R_M', '["NCCS_A"] x', "['NCCS_A']", '{"data": ["NCCS_A"], "ssaiTag": "S', '{"data": ["P_1"]']
-    check(spark, lambda value: tags.event_cohort(value, ["PRICE"]), found | dict.fromkeys(nothing + broken + ALMOST_JSON))
+    check(
+        spark, lambda value: tags.event_cohort(value, ["PRICE"]), found | dict.fromkeys(nothing + broken + ALMOST_JSON)
+    )
 
 
 def test_request_cohorts_expand_short_codes(spark):

@@ -95,7 +95,9 @@ def test_events_never_meet_on_the_bare_match_or_on_their_json(plans_of, no_broad
 
 
 def test_many_custom_audiences_are_not_broadcast(spark):
-    usage = spark.range(100_000).selectExpr("true AS is_cricket", "string(id) AS segments", "1D AS watch_time", "1 AS reach")
+    usage = spark.range(100_000).selectExpr(
+        "true AS is_cricket", "string(id) AS segments", "1D AS watch_time", "1 AS reach"
+    )
     shares = frame(spark, "city string, ad_time_share double, reach_share double", [("a", 0.25, 0.5), ("b", 0.75, 0.5)])
     split = split_by_custom_audience(shares, usage, "ad_time_share")
     assert not re.search("Broadcast|Subquery", plan_of(split))

@@ -52,7 +52,9 @@ def service(workspace):
         "city": blank | {"order": 1, "prefix": "M_", "metaData": {"a": "A", "aa": "A", "b": "B"}},
         "custom": blank | {"metaData": {"customCohort": audiences}},
     }
-    workspace.add_lookups(focal={"world cup": "yes"}, targeting={name: json.dumps(rule) for name, rule in rules.items()})
+    workspace.add_lookups(
+        focal={"world cup": "yes"}, targeting={name: json.dumps(rule) for name, rule in rules.items()}
+    )
     return workspace
 
 
@@ -98,7 +100,9 @@ def test_top_cohorts_break_ties_by_text_and_share_the_whole_day(cohorts):
 def test_the_top_fifth_changes_between_years(service):
     deliver(service, LAST_YEAR, a=1, z=3)
     deliver(service, 0, a=3, b=3, c=2, d=1, z=1)
-    assert rows(run(service, "top_cohort_stability")) == [("entered", 1, 0.25, 0.3), ("left", 1, 0.75, 0.1), ("stayed", 0, 0, 0)]
+    assert rows(run(service, "top_cohort_stability")) == [
+        ("entered", 1, 0.25, 0.3), ("left", 1, 0.75, 0.1), ("stayed", 0, 0, 0)
+    ]
 
 
 @pytest.fixture
@@ -144,7 +148,9 @@ def test_a_lasting_switch_favours_quick_smoothing(spark):
 
 def test_preroll_is_allocated_within_the_booked_languages(service):
     service.add("cms_records", live_match())
-    seen = [("a", "hindi", "big"), ("a", "hindi", "big"), ("a", "hindi", "big"), ("b", "hindi", "x"), ("c", "tamil", None)]
+    seen = [
+        ("a", "hindi", "big"), ("a", "hindi", "big"), ("a", "hindi", "big"), ("b", "hindi", "x"), ("c", "tamil", None)
+    ]
     request = {"cd": DAY, "content_id": "m1", "ad_placement": "preroll", "content_type": "sport_live"}
     service.add("ad_requests", *(request | dict(zip(("dw_d_id", "content_language", "city"), row)) for row in seen))
     service.add("training_matches", past_match())
@@ -176,7 +182,9 @@ def test_the_scorecard_uses_the_first_and_last_run_up_to_the_match(spark):
     played = frame(spark, "training_matches", [past_match("m", match_date=day(2), **actual)])
     booking = ("1L AS tournament_id", "1L AS match_id")
     runs = frame(spark, "run_date date, n double", [(day(0), 10.0), (day(1), 11.0), (day(2), 20.0), (day(3), 99.0)])
-    runs = runs.selectExpr(*booking, "run_date", *(f"n * {int(name != 'sub_viewers')} AS {name}" for name in evaluation.FIGURES))
+    runs = runs.selectExpr(
+        *booking, "run_date", *(f"n * {int(name != 'sub_viewers')} AS {name}" for name in evaluation.FIGURES)
+    )
     card = evaluation.scorecard(played.selectExpr("*", *booking), runs)
     assert_rows(
         card.select("source", "run_date", "free_minutes", "inventory", "viewer_ratio", "free_reach", "sub_reach"),
@@ -214,7 +222,9 @@ def test_unseen_values_count_each_match_once(fixtures):
 
 
 def test_values_are_indexed_by_frequency_and_crossed(fixtures):
-    encoded = run(fixtures, "encoded_features").where("feature = 'teams' OR feature = 'cross_match_stage' AND match_id = 2")
+    encoded = run(fixtures, "encoded_features").where(
+        "feature = 'teams' OR feature = 'cross_match_stage' AND match_id = 2"
+    )
     assert rows(encoded, "match_id", "width", "indexes", "counts") == [
         (1, 4, [1, 3], [0, 1, 0, 1]),
         (2, 3, [2], [0, 0, 1]),
@@ -225,7 +235,9 @@ def test_values_are_indexed_by_frequency_and_crossed(fixtures):
 
 def test_stage_baselines_take_the_closest_group_and_lift_home_knockouts(fixtures):
     assert_rows(
-        run(fixtures, "stage_baseline_forecast", "match_id", "label", "basis", "estimate").where(f"label IN {RATE, MINUTES}"),
+        run(fixtures, "stage_baseline_forecast", "match_id", "label", "basis", "estimate").where(
+            f"label IN {RATE, MINUTES}"
+        ),
         [
             *((1, RATE, "same_teams", 0.2), (1, MINUTES, "same_teams", 10)),
             *((2, RATE, "knockout", 1.0), (2, MINUTES, "knockout", 60)),
@@ -254,7 +266,9 @@ def test_subscribers_are_projected_by_growth_between_and_within_seasons(workspac
         matches = (booked(number, str(day(number))) for number in days)
         workspace.add("booking_requests", booking_request(season, DAY, *matches, seasonName=f"season {season}"))
     # The base is 1, 3 and 7 on days 1, 3 and 5.
-    assert [row[1:] for row in rows(run(workspace, "user_base_projection"))] == [(40, day(40), 1, 2, 42), (43, day(43), 1, 2, 48)]
+    assert [row[1:] for row in rows(run(workspace, "user_base_projection"))] == [
+        (40, day(40), 1, 2, 42), (43, day(43), 1, 2, 48)
+    ]
 
 
 def test_bias_is_actual_minus_fitted_minutes(workspace):
@@ -264,7 +278,9 @@ def test_bias_is_actual_minus_fitted_minutes(workspace):
         past_match(tournament="b", vod_type=None, match_active_free_num=400, **{RATE: 0.4, MINUTES: 40.0}),
         past_match(tournament="b", vod_type=None, match_active_free_num=-1),
     )
-    assert_rows(run(workspace, "residual_bias"), [("a", "free", 2, 1000, 4000, -3000), ("b", "free", 1, 16000, 4000, 12000)])
+    assert_rows(
+        run(workspace, "residual_bias"), [("a", "free", 2, 1000, 4000, -3000), ("b", "free", 1, 16000, 4000, 12000)]
+    )
 
 
 def test_open_access_is_unmixed_from_paid(workspace):
@@ -283,7 +299,9 @@ def test_open_access_is_unmixed_from_paid(workspace):
 
 def test_errors_cancel_in_the_total_but_not_per_match(workspace):
     inventories = [("a", 50), ("a", 150), ("b", 100), ("b", 0)]
-    workspace.add("training_matches", *(past_match(tournament=name, total_inventory=value) for name, value in inventories))
+    workspace.add(
+        "training_matches", *(past_match(tournament=name, total_inventory=value) for name, value in inventories)
+    )
     workspace.add("training_matches", past_match(tournament="c", match_type=["odi"], total_inventory=5))
     assert_rows(
         run(workspace, "forecast_error_report"),

@@ -104,15 +104,21 @@ def test_preroll_sessions_by_tier(service):
 
 def test_inventory_from_the_viewers_at_each_break_start(service):
     service.add("playout_log", aired(30, 55), aired(600, 610), aired(900, 910))
-    service.add("live_concurrency", sample(0, "a", "4"), sample(0, "a", "4"), sample(59, "b", "2.0"), sample(600, "a", "1"))
-    service.add("live_concurrency", sample(0, "", "9"), sample(0, "c", "-1"), sample(0, "c", "n/a"), sample(60, "a", "9"))
+    service.add(
+        "live_concurrency", sample(0, "a", "4"), sample(0, "a", "4"), sample(59, "b", "2.0"), sample(600, "a", "1")
+    )
+    service.add(
+        "live_concurrency", sample(0, "", "9"), sample(0, "c", "-1"), sample(0, "c", "n/a"), sample(60, "a", "9")
+    )
     assert rows(run(service, "concurrency_break_inventory")) == [(DAY, "m1", 2, 35, 11, 26)]
 
 
 def test_tags_are_ranked_in_every_minute_even_when_absent(service):
     service.add("live_concurrency", sample(0, "a", "2"), sample(1, "b", "1"), sample(1, "b", "1"), sample(60, "b", "5"))
     service.add("live_concurrency", sample(120, None, "9"), sample(120, "a", "many"))
-    assert rows(run(service, "cohort_rank_over_time")) == [(DAY, "m1", "a", 2, 2, 1, 2, 1.5), (DAY, "m1", "b", 2, 7, 1, 2, 1.5)]
+    assert rows(run(service, "cohort_rank_over_time")) == [
+        (DAY, "m1", "a", 2, 2, 1, 2, 1.5), (DAY, "m1", "b", 2, 7, 1, 2, 1.5)
+    ]
 
 
 @pytest.fixture
@@ -135,7 +141,9 @@ def test_subscribers_and_registrations_per_day(accounts):
 
 def test_visitors_count_under_each_running_plan(accounts):
     accounts.add("daily_watch", *(viewed(profile_of(pid), None, cd=day) for pid in "aab" for day in (DAY, NEXT)))
-    assert rows(run(accounts, "visiting_subscribers_by_plan", "cd", "partner", "profiles")) == [(DAY, None, 1), (DAY, "x", 1)]
+    assert rows(run(accounts, "visiting_subscribers_by_plan", "cd", "partner", "profiles")) == [
+        (DAY, None, 1), (DAY, "x", 1)
+    ]
 
 
 def test_the_funnel_ignores_viewers_of_the_other_match(accounts):
@@ -151,13 +159,17 @@ def test_the_funnel_ignores_viewers_of_the_other_match(accounts):
 def test_declared_against_tagged_gender(accounts):
     tags = [("a", "R_F1"), ("a", "R_F1"), ("a", "R_F1"), ("a", "X_MALE_1"), ("b", "other"), ("stranger", "R_M1")]
     accounts.add("watch_events", *(tagged(0, "d", tag, dw_p_id=profile_of(pid)) for pid, tag in tags))
-    assert rows(run(accounts, "gender_agreement")) == [("", "", 1, 1, 1.0), ("f", "f", 3, 1, 0.75), ("f", "m", 1, 1, 0.25)]
+    assert rows(run(accounts, "gender_agreement")) == [
+        ("", "", 1, 1, 1.0), ("f", "f", 3, 1, 0.75), ("f", "m", 1, 1, 0.25)
+    ]
 
 
 def test_viewers_are_averaged_over_distinct_match_days_and_lifted_only_on_them(service):
     service.add("daily_watch", *(viewed(profile, "free") for profile in "aabc"), viewed("a", "active", cd=NEXT))
     service.add("ad_requests", *(preroll("d", dw_p_id=profile, device_carrier="My Zuvo") for profile in "aab"))
-    service.add("booking_requests", booking_request(1, DAY, *(booked(n, str(day)) for n, day in enumerate([DAY, DAY, NEXT]))))
+    service.add(
+        "booking_requests", booking_request(1, DAY, *(booked(n, str(day)) for n, day in enumerate([DAY, DAY, NEXT])))
+    )
     assert rows(run(service, "tournament_daily_viewers")) == [("world cup 2024", 2, 1.5, 0.5)]
     assert_rows(run(service, "viewer_uplift"), [(DAY, 3, 2, 1, 0.26, 3.26), (NEXT, 1, 1, 0, 0, 1)])
 
@@ -183,7 +195,9 @@ def test_the_feed_with_most_and_then_longest_breaks_is_chosen(service):
 def watched(service):
     service.add("cms_records", live_match("unseen"))
     service.add("playout_log", aired(0, 100), aired(200, 230, language="english"), aired(0, 40, content_id="m2"))
-    service.add("watch_events", event(0, 300, "a"), event(0, 10, "a", city="x"), event(200, 210, "b"), event(0, 10, None))
+    service.add(
+        "watch_events", event(0, 300, "a"), event(0, 10, "a", city="x"), event(200, 210, "b"), event(0, 10, None)
+    )
     service.add("watch_events", *(event(0, 40, device, content_id="m2") for device in "acd"))
     return service
 
@@ -199,7 +213,9 @@ def test_matches_average_their_break_lists_and_seasons_take_the_largest(watched)
 
 
 def test_a_device_counts_once_in_a_season(watched):
-    assert [row[2:] for row in rows(run(watched, "tournament_reach_rate"))] == [("m1", 2, 4, 2, 0.5), ("m2", 3, 4, 2, 0.75)]
+    assert [row[2:] for row in rows(run(watched, "tournament_reach_rate"))] == [
+        ("m1", 2, 4, 2, 0.5), ("m2", 3, 4, 2, 0.75)
+    ]
 
 
 def test_a_device_in_two_places_is_overcounted(watched):
@@ -218,7 +234,9 @@ def test_languages_and_platforms_are_cleaned(service):
 
 def test_changing_delivery_tags(service):
     first, second = "SSAI::G_F:M_A", "SSAI::G_F:M_B"
-    service.add("watch_events", tagged(10, "a", first), tagged(10, "a", first), tagged(20, "a", second), tagged(20, "a", first))
+    service.add(
+        "watch_events", tagged(10, "a", first), tagged(10, "a", first), tagged(20, "a", second), tagged(20, "a", first)
+    )
     service.add("watch_events", tagged(10, "b", "x", first), tagged(10, "c"), tagged(10, "d"), tagged(10, None, second))
     assert rows(run(service, "delivery_tag_volatility")) == [(DAY, 0, 2, 0.5), (DAY, 1, 1, 0.25), (DAY, 2, 1, 0.25)]
     assert rows(run(service, "delivery_tag_changes")) == [("M_A", "removed", 1, 1), ("M_B", "added", 1, 1)]
@@ -250,7 +268,9 @@ def test_memberships_that_outlast_the_run_date(service):
         "segment_members",
         *(load | {"dw_d_id": device, "expiry_time": days and late + timedelta(days=days)} for device, days in expiries),
     )
-    assert [row[4:] for row in rows(run(service, "segment_lifetimes"))] == [(None, 1, 1, False), (2, 3, 1, False), (3, 1, 1, True)]
+    assert [row[4:] for row in rows(run(service, "segment_lifetimes"))] == [
+        (None, 1, 1, False), (2, 3, 1, False), (3, 1, 1, True)
+    ]
 
 
 def test_short_carrier_names_stand_whole_for_longer_prefixes(service):
@@ -268,10 +288,13 @@ def test_column_profile(service):
 
 def test_matches_are_numbered_and_the_last_three_are_knockouts(service):
     service.add_lookups(team_short={"arvenia": "arv"})
-    service.add("cms_records", live_match("m3", 1, title="Final: Zed vs ARV, Day 1"), live_match("m4", 2), live_match("m4", -1))
+    service.add(
+        "cms_records", live_match("m3", 1, title="Final: Zed vs ARV, Day 1"), live_match("m4", 2), live_match("m4", -1)
+    )
     service.add("cms_records", live_match("m5", 3, title="Warm-up: A vs B"))
     service.add("playout_log", aired(-1820, 0), aired(-1821, 0, content_id="m2"))
-    assert rows(run(service, "match_sequence", "match_no", "content_id", "matchup", "stage", "knockout_rank", "start_slot")) == [
+    columns = ("match_no", "content_id", "matchup", "stage", "knockout_rank", "start_slot")
+    assert rows(run(service, "match_sequence", *columns)) == [
         (1, "m4", "arvenia vs belmora", "group", 100, None),
         (2, "m1", "arvenia vs belmora", "semi-final", 3, 3),
         (3, "m2", "arvenia vs belmora", "semi-final", 2, 2),
