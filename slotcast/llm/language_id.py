@@ -18,6 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from slotcast.functions.text import json_literal
 from slotcast.llm.arrays import reduce_runs, to_lists
 from slotcast.llm.frames import Columns, look_up, map_batches, share, store, with_text_columns
 from slotcast.llm.texts import Texts, between, chunks, lower_case
@@ -171,7 +172,8 @@ def _markup_likelihoods(evidence: DataFrame, languages: list[str]) -> tuple[np.n
         votes[number] = tally
     confusion = votes[1:] + 8 * np.eye(len(languages)) + 2 / len(languages)
     likelihoods = np.vstack([np.ones(len(languages)), confusion / confusion.sum(axis=0)])
-    return (votes.sum(axis=0) + 1) / (votes.sum() + len(languages)), F.lit(likelihoods.tolist())[code]
+    crawl_prior = (votes.sum(axis=0) + 1) / (votes.sum() + len(languages))
+    return crawl_prior, json_literal(likelihoods.tolist(), "array<array<double>>")[code]
 
 
 def _host_priors(evidence: DataFrame, languages: list[str], crawl_prior: np.ndarray, smoothing: float) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slotcast.llm.arrays import changes, mix, reduce_runs, run_offsets
-from slotcast.llm.frames import row_key, with_text_columns
+from slotcast.llm.frames import row_key, store, with_text_columns
 from slotcast.llm.texts import Texts, Words, hash_spans, is_space, window_hashes
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -89,7 +89,9 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_examples: int) -> tu
     Rows with a null id or label are left out; a document labelled several times gets the mean.
     """
     known = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.avg("quality").alias("label"))
-    chosen = known.join(docs.select("doc_id"), "doc_id", "left_semi").orderBy(F.xxhash64("doc_id")).limit(max_examples)
+    known, draw = store(known.join(docs.select("doc_id"), "doc_id", "left_semi")), F.xxhash64("doc_id") / 2.0**64 + 0.5
+    # Only the lowest draws can win, so only they are sent on to be sorted.
+    chosen = known.where(draw * known.count() < 2 * max_examples + 100).orderBy(draw).limit(max_examples)
     examples = with_text_columns(
         docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"),
         text_statistics,
