@@ -14,6 +14,7 @@ from collections.abc import Callable, Collection, Sequence
 from contextlib import suppress
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from slotcast.functions.text import json_literal
+from slotcast.session import in_parallel
 from slotcast.sources.folders import StoragePath
 from slotcast.sources.formats import read_table, write_table
 from slotcast.sources.scratch import materialize, small_frame
@@ -104,8 +106,8 @@ class LiveCounts:
             days = distinct_days(ids)
         totals = counting.merge(counting.totals_of(ids))
         if days:
-            self._ids.add(ids, days, MAX_PARTS)
-            self._totals.add(totals, days, 1, counting.merge)
+            store_ids = partial(self._ids.add, ids, days, MAX_PARTS)
+            in_parallel(ids.sparkSession, [store_ids, partial(self._totals.add, totals, days, 1, counting.merge)])
         self.commit(batch_id, totals.schema)
 
     def commit(self, batch_id: int, schema: StructType) -> None:
