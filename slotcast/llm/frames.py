@@ -18,7 +18,7 @@ from slotcast.sources.scratch import BROADCAST_ROWS, materialize
 
 # A join key with more rows than this is split over several tasks.
 HOT_ROWS = 100_000
-ARROW_BATCH_BYTES = 8 << 20
+ARROW_BATCH_BYTES = 4 << 20
 
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
