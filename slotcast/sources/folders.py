@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import uuid
-from contextlib import closing
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 from functools import cached_property
 
 from pyspark.sql import SparkSession
@@ -68,3 +69,12 @@ class StoragePath:
         self._files.mkdirs(child._path)
         self._files.deleteOnExit(child._path)
         return child
+
+    @contextmanager
+    def short_lived_child(self) -> Iterator[StoragePath]:
+        """A new, uniquely named location below this one, which is removed when the block ends."""
+        child = self / uuid.uuid4().hex
+        try:
+            yield child
+        finally:
+            self._files.delete(child._path, True)

@@ -40,14 +40,14 @@ def scratch_folder(spark: SparkSession) -> StoragePath:
     return _session_folder(spark, _shared_root(spark)) / uuid.uuid4().hex
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute a frame once, store it in a scratch folder and return the stored table.
+def materialize(rows: DataFrame, folder: StoragePath | None = None) -> DataFrame:
+    """Compute a frame once, store it in a new scratch folder and return the stored table.
 
     Besides cutting the lineage, this tells the planner the table's true size, so that it
     broadcasts the table only if it is really small.
     """
     spark = rows.sparkSession
-    location = str(scratch_folder(spark))
+    location = str(folder or scratch_folder(spark))
     rows.write.parquet(location)
     return spark.read.schema(rows.schema).parquet(location)
 
