@@ -14,6 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from slotcast.llm.texts import chunks
+from slotcast.sources.folders import StoragePath
 from slotcast.sources.scratch import BROADCAST_ROWS, materialize
 
 # A join key with more rows than this is split over several tasks.
@@ -36,13 +37,13 @@ def unused_name() -> str:
     return f"_{uuid.uuid4().hex}"
 
 
-def store(rows: DataFrame) -> DataFrame:
+def store(rows: DataFrame, folder: StoragePath | None = None) -> DataFrame:
     """Write a frame to the shared scratch folder, and let Spark drop the shuffles that led to it."""
     conf = rows.sparkSession.conf
     before = conf.get(_RELEASE_SHUFFLES)
     conf.set(_RELEASE_SHUFFLES, "true")
     try:
-        return materialize(rows)
+        return materialize(rows, folder)
     finally:
         conf.set(_RELEASE_SHUFFLES, before)
 

@@ -106,15 +106,18 @@ def fit_language_model(
 
     by_trigram = map_batches(texts, lambda batch: counter.value.count(batch), counts.schema)
     by_context = counts.map_shards(by_trigram, lambda _, *fields: counter.value.total(*fields), counts.schema)
-    discounted = store(counts.map_shards(by_context, lambda _, *fields: counter.value.smooth(*fields), ngrams.schema))
-
-    used = map_batches(discounted, lambda batch: counter.value.used_mass(batch), "word long, mass double")
-    word, mass = (column.to_numpy() for column in used.groupBy("word").agg(F.sum("mass")).toArrow().columns)
-    word_backoffs = 1 - np.bincount(word, mass, len(vocabulary.counts))
-    scorer = _Scorer(vocabulary, word_backoffs, scratch_folder(spark).qualified(), shards)
-    builder = share(spark, scorer)
-    written = ngrams.map_shards(discounted, lambda *shard: builder.value.build(*shard), "bytes long")
-    return LanguageModel(scorer, rare_words, written.agg(F.sum("bytes")).first()[0])
+    discounted = counts.map_shards(by_context, lambda _, *fields: counter.value.smooth(*fields), ngrams.schema)
+
+    # The table of n-grams is not needed once the tries are written.
+    with scratch_folder(spark).short_lived_child() as folder:
+        discounted = store(discounted, folder)
+        used = map_batches(discounted, lambda batch: counter.value.used_mass(batch), "word long, mass double")
+        word, mass = (column.to_numpy() for column in used.groupBy("word").agg(F.sum("mass")).toArrow().columns)
+        word_backoffs = 1 - np.bincount(word, mass, len(vocabulary.counts))
+        scorer = _Scorer(vocabulary, word_backoffs, scratch_folder(spark).qualified(), shards)
+        builder = share(spark, scorer)
+        written = ngrams.map_shards(discounted, lambda *shard: builder.value.build(*shard), "bytes long")
+        return LanguageModel(scorer, rare_words, written.agg(F.sum("bytes")).first()[0])
 
 
 def _keys(first: np.ndarray, second: np.ndarray, third: np.ndarray) -> np.ndarray:
