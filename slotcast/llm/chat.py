@@ -11,6 +11,8 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from slotcast.llm.frames import look_up, store
+
 START, END, ROLE_BREAK = "<|im_start|>", "<|im_end|>", "<|line|>"
 ASSISTANT = "assistant"
 # Examples that one task writes out from one conversation. Their total size grows with its square.
@@ -30,7 +32,7 @@ def unescape(text: Column) -> Column:
 def expand_conversations(turns: DataFrame, keep_unanswered: bool = False, train_end_marker: bool = False) -> DataFrame:
     """One row per assistant turn of ``turns`` (``conv_id``, ``turn``, ``role``, ``text``).
 
-    Returns ``conv_id``, ``n_turns`` (those in the example), ``is_last`` (of its conversation's
+    Returns ``conv_id``, ``portion``, ``n_turns`` (those in the example), ``is_last`` (of its conversation's
     examples), ``text``, and the mask as code point offsets ``loss_start`` and ``loss_end``.
     ``train_end_marker`` extends the mask over the reply's end marker. ``keep_unanswered`` adds an
     example with an empty mask where a conversation does not end in a reply, so no turn is lost.
@@ -38,27 +40,31 @@ def expand_conversations(turns: DataFrame, keep_unanswered: bool = False, train_
     Turns are ordered by ``turn``, nulls last, ties by role and text. Null roles and texts are empty,
     repeated rows are repeated turns, and null is a ``conv_id`` like any other. Other columns are ignored.
 
-    A conversation is gathered only once, and is then no larger than its last example. The examples
-    of a long one are written by many tasks.
+    Texts are shuffled once. A conversation's examples are written in portions of ``EXAMPLES_PER_TASK``,
+    numbered from 0, so many tasks share a long one. None gathers more than the last example holds.
     """
     role, text = (F.coalesce(F.col(name).cast("string"), F.lit("")) for name in ("role", "text"))
-    turn = F.struct(F.isnull("turn"), "turn", role.alias("role"), text.alias("text"))
-    conversations = turns.groupBy("conv_id").agg(F.sort_array(F.collect_list(turn)).alias("turns"))
+    portions = (
+        _deal_to_portions(turns.select("conv_id", "turn", role.alias("role"), text.alias("text")))
+        .groupBy("conv_id", "portion")
+        .agg(F.sort_array(F.collect_list(F.struct(F.isnull("turn"), "turn", "role", "text"))).alias("turns"))
+    )
 
     def ends_example(number: Column) -> Column:
         is_reply = F.element_at("turns", number)["role"] == ASSISTANT
         return is_reply | (F.lit(keep_unanswered) & (number == F.size("turns")))
 
-    rendered = conversations.select(
+    rendered = portions.select(
         "conv_id",
+        "portion",
         F.filter(F.sequence(F.lit(1), F.size("turns")), ends_example).alias("ends"),
         F.transform("turns", _render).alias("turns"),
     ).withColumn("last_end", F.array_max("ends"))
-    is_short = F.size("ends") <= EXAMPLES_PER_TASK
-    portions = rendered.where(is_short).unionByName(_portion_out(rendered.where(~is_short)))
+    own_ends = F.slice("ends", F.col("portion") * EXAMPLES_PER_TASK + 1, EXAMPLES_PER_TASK)
 
-    examples = portions.withColumn("n_turns", F.explode("ends")).select(
+    examples = rendered.withColumn("n_turns", F.explode(own_ends)).select(
         "conv_id",
+        "portion",
         "n_turns",
         (F.col("n_turns") == F.col("last_end")).alias("is_last"),
         F.array_join(F.slice("turns", 1, F.col("n_turns")), "").alias("text"),
@@ -94,21 +100,45 @@ def audit_examples(examples: DataFrame) -> DataFrame:
     """Per conversation, digests of the turns and of the trainable text, read back from its examples.
 
     Comparing them with the source shows that formatting lost nothing and masks exactly the replies.
+    Each portion is read back where it was written; only the replies of a conversation with several
+    portions are shuffled again.
     """
     turns = F.when(F.col("is_last"), parse_turns(F.col("text")))
     plain = F.transform("turns", lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit("")))
-    loss = F.array_join(F.sort_array(F.collect_list(F.struct("n_turns", "loss")))["loss"], "")
-    return (
-        examples.withColumns({"turns": turns, "loss": trainable_text()})
-        .groupBy("conv_id")
+    # Contexts are dropped before the grouping, which may sort and spill its input.
+    digests = examples.withColumn("turns", turns).select(
+        "conv_id",
+        "portion",
+        F.col("n_turns").alias("position"),
+        F.array_size("turns").cast("long").alias("n_turns"),
+        F.sha2(F.array_join(plain, ""), 256).alias("turns_sha256"),
+        trainable_text().alias("loss"),
+        F.length("text").alias("formatted_chars"),
+    )
+
+    def loss_in_order_of(position: str) -> Column:
+        return F.array_join(F.sort_array(F.collect_list(F.struct(position, "loss")))["loss"], "")
+
+    is_whole = (F.col("portion") == 0) & F.isnotnull("turns_sha256")
+    portions = (
+        digests.groupBy("conv_id", "portion")
         .agg(
-            F.max(F.array_size("turns")).cast("long").alias("n_turns"),
-            F.max(F.sha2(F.array_join(plain, ""), 256)).alias("turns_sha256"),
-            F.length(loss).cast("long").alias("loss_chars"),
-            F.sha2(loss, 256).alias("loss_sha256"),
-            F.sum(F.length("text")).alias("formatted_chars"),
+            F.max("n_turns").alias("n_turns"),
+            F.max("turns_sha256").alias("turns_sha256"),
+            F.sum(F.length("loss")).alias("loss_chars"),
+            loss_in_order_of("position").alias("loss"),
+            F.sum("formatted_chars").alias("formatted_chars"),
             F.count("*").alias("n_examples"),
         )
+        .withColumns({"loss_sha256": F.when(is_whole, F.sha2("loss", 256)), "loss": F.when(~is_whole, F.col("loss"))})
+    )
+    return portions.groupBy("conv_id").agg(
+        F.max("n_turns").alias("n_turns"),
+        F.max("turns_sha256").alias("turns_sha256"),
+        F.sum("loss_chars").alias("loss_chars"),
+        F.coalesce(F.max("loss_sha256"), F.sha2(loss_in_order_of("portion"), 256)).alias("loss_sha256"),
+        F.sum("formatted_chars").alias("formatted_chars"),
+        F.sum("n_examples").alias("n_examples"),
     )
 
 
@@ -117,13 +147,11 @@ def _render(turn: Column) -> Column:
     return F.concat(F.lit(START), role, F.lit("\n"), escape(turn["text"]), F.lit(f"{END}\n"))
 
 
-def _portion_out(conversations: DataFrame) -> DataFrame:
-    """Deal a conversation's examples to tasks, each with the turns that its examples need."""
-    first = F.explode(F.sequence(F.lit(1), F.size("ends"), F.lit(EXAMPLES_PER_TASK)))
-    return (
-        conversations.withColumn("first", first)
-        .withColumn("ends", F.slice("ends", F.col("first"), EXAMPLES_PER_TASK))
-        .withColumn("turns", F.slice("turns", 1, F.array_max("ends")))
-        .repartition(conversations.sparkSession.sparkContext.defaultParallelism, "conv_id", "first")
-        .drop("first")
-    )
+def _deal_to_portions(turns: DataFrame) -> DataFrame:
+    """Copy each turn to every ``portion`` of its conversation. Counting the replies reads no text."""
+    keyed = turns.withColumn("conversation", F.struct("conv_id"))
+    # Rounding down leaves room in the last portion for the example of unanswered turns.
+    last = F.floor(F.count("*") / EXAMPLES_PER_TASK).cast("int").alias("last_portion")
+    long = store(keyed.where(F.col("role") == ASSISTANT).groupBy("conversation").agg(last).where("last_portion > 0"))
+    portion = F.explode(F.sequence(F.lit(0), F.coalesce("last_portion", F.lit(0))))
+    return look_up(keyed, long, "conversation", "turn", "left").select(*turns.columns, portion.alias("portion"))

@@ -5,7 +5,16 @@ from itertools import product
 
 from pyspark.sql import functions as F
 
-from slotcast.llm.chat import END, START, audit_examples, escape, expand_conversations, parse_turns, unescape
+from slotcast.llm.chat import (
+    END,
+    EXAMPLES_PER_TASK,
+    START,
+    audit_examples,
+    escape,
+    expand_conversations,
+    parse_turns,
+    unescape,
+)
 from slotcast.sources.scratch import small_frame
 
 TURNS = "conv_id long, turn long, role string, text string"
@@ -54,6 +63,20 @@ def test_odd_and_long_conversations_read_back_exactly(spark):
     assert examples.where(F.size(parse_turns(F.col("text"))) != F.col("n_turns")).count() == 0
 
 
+def test_no_example_is_lost_or_doubled_at_the_edge_of_a_portion(spark):
+    full = 2 * EXAMPLES_PER_TASK
+    lengths = {1: full - 1, 2: full, 3: full + 1, 4: full + 2, None: 2 * full + 1}
+    roles = ("user", "assistant")
+    rows = [(conv_id, turn, roles[turn % 2], f"t{turn}") for conv_id, size in lengths.items() for turn in range(size)]
+    examples = expand_conversations(small_frame(spark, TURNS, rows).repartition(3), keep_unanswered=True)
+    written, audits = examples.collect(), {row.conv_id: row for row in audit_examples(examples).collect()}
+    for conv_id, size in lengths.items():
+        ends = sorted({*range(2, size + 1, 2), size})
+        found = sorted((row.n_turns, row.portion, row.is_last) for row in written if row.conv_id == conv_id)
+        assert found == [(end, place // EXAMPLES_PER_TASK, end == size) for place, end in enumerate(ends)]
+        assert audits[conv_id].loss_sha256 == digest("".join(f"t{turn}" for turn in range(1, size, 2)))
+
+
 def test_an_empty_table_stays_empty_and_no_python_runs(spark, capsys):
     assert audit_examples(expand_conversations(small_frame(spark, TURNS, []))).collect() == []
     audit_examples(expand_conversations(small_frame(spark, TURNS, [(1, 0, "assistant", "a")]))).explain()
