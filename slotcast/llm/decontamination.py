@@ -3,12 +3,12 @@
 Windows of each item's size slide over whole documents. A window whose SimHash lies within a Hamming
 radius of an item's is a candidate, and its exact weighted Jaccard similarity decides. Windows with
 too little weight in benchmark shingles to pass that test are not fingerprinted, which changes no
-result. Documents are never shuffled: the benchmark comes to them, in blocks of bounded size.
+result. The search shuffles no document: the benchmark comes to them, one block of bounded size at a time.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
 
 import numpy as np
@@ -18,10 +18,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slotcast.llm.arrays import changes, matches, offsets_of, ranges, reduce_runs, slices
-from slotcast.llm.frames import Columns, share, unused_name, with_text_columns
+from slotcast.llm.frames import Columns, salted_join, share, store, unused_name, with_text_columns
 from slotcast.llm.simhash import HammingIndex, Shingles, weighted_jaccard
 from slotcast.llm.texts import Texts
+from slotcast.operators.grouping import union_all
+from slotcast.sources.scratch import BROADCAST_ROWS
 
+LEAKS = "array<struct<item_id: long, similarity: double, first_word: long>>"
 # Benchmark text that is indexed and broadcast as one block.
 BLOCK_BYTES = 4 << 20
 _FILTER_BITS = 22
@@ -39,18 +42,19 @@ def mark_contamination(
 
     Null and empty texts have no leaks. An item of fewer than ``width`` words cannot be told from
     ordinary prose and matches nothing. Repeated items are reported once, repeated documents each time.
+
+    The documents are read once per ``BLOCK_BYTES`` of benchmark text, so memory does not grow with it.
     """
     if width < 1 or not 0 < threshold <= 1:
         raise ValueError("width must be positive and threshold in (0, 1]")
     items = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string")).distinct()
     blocks = (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BLOCK_BYTES + 1
-    names = [unused_name() for _ in range(blocks)]
-    for number, name in enumerate(names):
+
+    def indexed(number: int) -> Broadcast:
         block = items.where((F.length("text") > 0) & (F.pmod(F.xxhash64(*items.columns), F.lit(blocks)) == number))
-        index = share(docs.sparkSession, _ItemIndex(block.toArrow(), width, threshold, radius))
-        found = f"{name} array<struct<item_id: long, similarity: double, first_word: long>>"
-        docs = with_text_columns(docs, partial(_leaks, index=index, name=name), found)
-    return docs.withColumn("leaks", F.sort_array(F.concat(*names))).drop(*names)
+        return share(docs.sparkSession, _ItemIndex(block.toArrow(), width, threshold, radius))
+
+    return _search(docs, indexed(0)) if blocks == 1 else _search_in_passes(docs, map(indexed, range(blocks)))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **settings) -> DataFrame:
@@ -60,11 +64,32 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **settings) -> Data
     return marked.where(F.size("leaks") == 0).select(f"{whole}.*")
 
 
-def _leaks(texts: Texts, index: Broadcast, name: str) -> Columns:
+def _search(docs: DataFrame, index: Broadcast) -> DataFrame:
+    marked = with_text_columns(docs, partial(_leaks, index=index), f"leaks {LEAKS}")
+    return marked.withColumn("leaks", F.sort_array("leaks"))
+
+
+def _search_in_passes(docs: DataFrame, indexes: Iterable[Broadcast]) -> DataFrame:
+    """Store the hits of each block and release it before the next is built, then join the hits back."""
+    key, found, parts = unused_name(), unused_name(), []
+    keyed = docs.withColumn(key, F.xxhash64("text"))
+    for index in indexes:
+        parts.append(store(_search(keyed, index).select(key, F.explode("leaks").alias(found))))
+        index.destroy()
+    hits = union_all(*parts)
+    leaks = hits.groupBy(key).agg(F.sort_array(F.collect_set(found)).alias(found))
+    if hits.count() <= BROADCAST_ROWS:
+        marked = keyed.join(F.broadcast(leaks), key, "left")
+    else:
+        marked = salted_join(keyed, leaks, key, F.spark_partition_id(), "left")
+    return marked.withColumn("leaks", F.coalesce(found, F.array().cast(LEAKS))).drop(key, found)
+
+
+def _leaks(texts: Texts, index: Broadcast) -> Columns:
     best = [{} for _ in range(len(texts))]
     for text, item_id, similarity, first_word in index.value.search(texts):
         best[text][item_id] = max((similarity, -first_word), best[text].get(item_id, (0, 0)))
-    return {name: [[(item_id, score, -word) for item_id, (score, word) in found.items()] for found in best]}
+    return {"leaks": [[(item_id, score, -word) for item_id, (score, word) in found.items()] for found in best]}
 
 
 class _ItemIndex:

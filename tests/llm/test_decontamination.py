@@ -3,6 +3,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark import Broadcast
 from pyspark.sql import functions as F
 
 from slotcast.llm import decontamination
@@ -66,6 +67,21 @@ def test_defaults_find_reformatted_and_edited_copies_anywhere(spark):
     assert {row.leaks for row in kept} == {"given"}
 
 
+@pytest.mark.parametrize("broadcast_rows", [0, 1000])
+def test_a_benchmark_of_several_blocks_gives_the_same_rows_and_keeps_no_block(spark, monkeypatch, broadcast_rows):
+    docs = documents(spark, [*ODD_TEXTS, *ITEMS, " ".join(ITEMS)], 1).withColumn("leaks", F.lit("given"))
+    docs, items = docs.union(docs), benchmark_of(spark, [*enumerate(ITEMS), (None, ITEMS[1])])
+    at_once = mark_contamination(docs, items).orderBy("doc_id").collect()
+
+    steps, share, destroy = [], decontamination.share, Broadcast.destroy
+    monkeypatch.setattr(decontamination, "share", lambda *args: steps.append("sent") or share(*args))
+    monkeypatch.setattr(Broadcast, "destroy", lambda index: steps.append("released") or destroy(index))
+    monkeypatch.setattr(decontamination, "BLOCK_BYTES", len("".join(ITEMS).encode()))
+    monkeypatch.setattr(decontamination, "BROADCAST_ROWS", broadcast_rows)
+    assert mark_contamination(docs, items).orderBy("doc_id").collect() == at_once
+    assert steps == ["sent", "released"] * 2
+
+
 def test_empty_tables(spark):
     assert mark_contamination(documents(spark, []), benchmark_of(spark, enumerate(ITEMS))).collect() == []
     assert drop_contaminated(documents(spark, ITEMS), benchmark_of(spark, [])).count() == len(ITEMS)
