@@ -40,9 +40,13 @@ class Run:
         root = StoragePath(spark, settings.output_dir) if settings.output_dir else scratch_folder(spark)
         self.warehouse = Warehouse(root, settings.report_database)
         self._reopened: set[str] = set()
+        self._listed: dict[str, DataFrame] = {}
 
     def read(self, name: str, days: Days = None) -> DataFrame:
-        return self.inputs.read(name, days)
+        """An input table, or some of its days. Its files are listed once, so all stages see the same ones."""
+        if name not in self._listed:
+            self._listed.setdefault(name, self.inputs.read(name))
+        return self._listed[name] if days is None else self._listed[name].where(on_days(days))
 
     def match_rows(self, name: str, days: Days = None) -> DataFrame:
         """The rows of a log that belong to catalog matches. Days without a match are not read."""

@@ -13,8 +13,9 @@ from slotcast.operators.grouping import ranked
 from slotcast.operators.intervals import BinnedBreaks
 from slotcast.operators.segments import split_by_custom_audience
 from slotcast.operators.watching import event_cohorts
+from slotcast.plans.run import Run
 from slotcast.sources.lookups import Lookups
-from tests.support import DAY, JOBS, assert_as_stated, frame, rows
+from tests.support import DAY, JOBS, assert_as_stated, event, frame, rows
 
 
 def plan_of(result) -> str:
@@ -132,3 +133,12 @@ def test_one_hot_group_is_ranked_in_many_tasks(spark, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     numbered = ranked(spark.range(20_000).selectExpr("id", "id % 1 AS key"), ["id"], ["key"], slices=32)
     assert largest_task_share(numbered.where("position = id + 1")) < 0.3
+
+
+def test_a_run_lists_each_input_once_and_leaves_later_files_to_the_next(spark, workspace):
+    workspace.add("watch_events", event(0, 10, "early"))
+    run = Run(spark, workspace.data)
+    assert run.logged_days(["watch_events"], [DAY]) == [DAY]
+    workspace.add("watch_events", event(0, 10, "late"))
+    assert rows(run.read("watch_events", [DAY]).select("dw_d_id")) == [("early",)]
+    assert Run(spark, workspace.data).read("watch_events").count() == 2
