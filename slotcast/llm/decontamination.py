@@ -38,7 +38,8 @@ def mark_contamination(
 
     Each entry has the ``item_id``, and the ``similarity`` and ``first_word`` of the best window, the
     earliest on a tie. A verbatim copy is always found. A window that only just reaches a similarity
-    of 0.8 lies within the default radius about 97 times in 100.
+    of 0.8 lies within the default radius about 97 times in 100. A text shorter than an item is one
+    window, so an item that stands alone is found even if it has lost a few words.
 
     Null and empty texts have no leaks. An item of fewer than ``width`` words cannot be told from
     ordinary prose and matches nothing. Repeated items are reported once, repeated documents each time.
@@ -119,14 +120,18 @@ class _ItemIndex:
         windows = np.stack(self._hopeful_windows(found))
         for part in slices(windows[2] + self._items_of_size[windows[2]], _WORK_AT_ONCE):
             text, starts, sizes = windows[:, part]
-            for window, item in zip(*self._near.search(found.fingerprints(starts, sizes), sizes)):
-                start, size = starts[window], sizes[window]
-                similarity = weighted_jaccard(found.bag(start, size), self._items.bag(self._items.offsets[item], size))
+            lengths = np.minimum(sizes, found.offsets[text + 1] - starts)
+            for window, item in zip(*self._near.search(found.fingerprints(starts, lengths), sizes)):
+                start, wanted = starts[window], self._items.bag(self._items.offsets[item], sizes[window])
+                similarity = weighted_jaccard(found.bag(start, lengths[window]), wanted)
                 if similarity >= self._threshold:
                     yield text[window], self._ids[item], similarity, start - found.offsets[text[window]]
 
     def _hopeful_windows(self, found: Shingles) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The text, start and size of each window with enough weight in shingles of items of its size."""
+        """The text, start and size of each window with enough weight in shingles of items of its size.
+
+        Only a window that starts its text may reach beyond the end of it.
+        """
         maybe = np.flatnonzero(self._filter[(found.hashes >> (64 - _FILTER_BITS)).view(np.int64)])
         hit, entry = matches(self._shingles, found.hashes[maybe])
         # A place is a window size and a position, so one sorted array holds the hits of all sizes.
@@ -143,5 +148,5 @@ class _ItemIndex:
         windows = ranges(places - reach + 1, reach)
         sizes, starts = np.divmod(windows[heavy(windows)], 1 << 32)
         text = np.searchsorted(found.offsets, starts, "right") - 1
-        inside = starts + sizes <= found.offsets[text + 1]
+        inside = (starts + sizes <= found.offsets[text + 1]) | (starts == found.offsets[text])
         return text[inside], starts[inside], sizes[inside]

@@ -6,14 +6,36 @@ from collections import Counter
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow.compute as pc
 
 from slotcast.llm.arrays import matches, offsets_of, ranges, reduce_runs
-from slotcast.llm.texts import Texts, Words, between, lower_case, window_hashes
+from slotcast.llm.texts import Texts, Words, between, window_hashes
 
 # A fingerprint is searched in this many blocks, one byte each.
 BLOCKS = 8
 # Longer words add no more weight, so that one stretch of junk cannot outweigh a window.
 MAX_WORD_WEIGHT = 16
+# Code points beyond ASCII that part words: Latin-1 signs, general punctuation, CJK and full-width marks.
+SEPARATORS = ((0x80, 0xBF), (0x2000, 0x206F), (0x3000, 0x3003), (0x3008, 0x301F), (0xFEFF, 0xFF0F))
+# Small letters that come back as others once a text has been set in capitals.
+FOLDED_LETTERS = {"ß": "ss", "ς": "σ"}
+
+
+def plain_words(texts: Texts) -> Words:
+    """Words without case or punctuation, so that capitals, curly quotes and hard spaces hide no copy."""
+    folded = pc.utf8_lower(texts.column)
+    for letter, plain in FOLDED_LETTERS.items():
+        folded = pc.replace_substring(folded, letter, plain)
+    texts = Texts(folded)
+    data = texts.data
+    in_word = between(data, "a", "z") | between(data, "0", "9") | (data >= 0x80)
+    leads = np.flatnonzero(between(data, "\xc2", "\xef"))
+    first, second, third = (data[leads + step].astype(np.int32) for step in range(3))
+    is_long, head = first >= 0xE0, (first & 0x1F) << 6 | second & 0x3F
+    points = np.where(is_long, head << 6 | third & 0x3F, head)
+    parting = np.logical_or.reduce([(low <= points) & (points <= high) for low, high in SEPARATORS])
+    in_word[ranges(leads[parting], 2 + is_long[parting])] = False
+    return Words(texts, data, in_word)
 
 
 class Shingles(NamedTuple):
@@ -25,12 +47,11 @@ class Shingles(NamedTuple):
 
     @classmethod
     def of(cls, texts: Texts, width: int) -> Shingles:
-        """Shingles of words without case or ASCII punctuation.
+        """Shingles of ``plain_words``.
 
         A shingle weighs as much as its words are long, since short words are common and prove little.
         """
-        data = lower_case(texts.data)
-        words = Words(texts, data, between(data, "a", "z") | between(data, "0", "9") | (data >= 0x80))
+        words = plain_words(texts)
         starts = words.window_starts(width)
         weight_before = offsets_of(np.minimum(words.ends - words.starts, MAX_WORD_WEIGHT))
         weights = (weight_before[width:] - weight_before[:-width])[starts]

@@ -2,13 +2,17 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark import Broadcast
 from pyspark.sql import functions as F
 
 from slotcast.llm import decontamination
 from slotcast.llm.decontamination import drop_contaminated, mark_contamination
-from slotcast.llm.simhash import HammingIndex
+from slotcast.llm.simhash import HammingIndex, plain_words
+from slotcast.llm.texts import Texts
 from slotcast.sources.scratch import small_frame
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, edited, prose
 
@@ -19,6 +23,11 @@ def benchmark_of(spark, rows):
     return small_frame(spark, "item_id long, text string", rows)
 
 
+def words_without_marks(text):
+    spaced = re.sub("[\x80-\xbf\u2000-\u206f\u3000-\u3003\u3008-\u301f\ufeff-\uff0f]", " ", (text or "").casefold())
+    return re.findall(r"[a-z0-9\x80-\U0010ffff]+", spaced)
+
+
 def best_window(text, item):
     def shingles(words):
         return [tuple(words[at : at + 5]) for at in range(len(words) - 4)]
@@ -28,10 +37,18 @@ def best_window(text, item):
             {gram: n * sum(min(len(word.encode()), 16) for word in gram) for gram, n in Counter(grams).items()}
         )
 
-    ours, theirs = (shingles(re.findall(r"[a-z0-9\x80-\U0010ffff]+", (one or "").lower())) for one in (text, item))
-    windows = [bag(ours[at : at + len(theirs)]) for at in range(len(ours) - len(theirs) + 1)]
+    ours, theirs = (shingles(words_without_marks(one)) for one in (text, item))
+    windows = [bag(ours[at : at + len(theirs)]) for at in range(max(len(ours) - len(theirs), 0) + 1)]
     scores = [(window & bag(theirs)).total() / (window | bag(theirs)).total() for window in windows]
-    return (max(scores), scores.index(max(scores))) if scores else (0, None)
+    return max(scores), scores.index(max(scores))
+
+
+@settings(deadline=None, max_examples=300, database=None)
+@given(st.lists(st.none() | st.text("aZ9 \x00\n-’\xa0¿À×ÞßΣςЖ\u206f\u2070。々，😀"), min_size=1, max_size=4))
+def test_words_equal_their_plain_definition(texts):
+    words = plain_words(Texts(pa.array(texts, pa.string())))
+    found = [words.data[start:end].tobytes().decode() for start, end in zip(words.starts, words.ends)]
+    assert found == [word for text in texts for word in words_without_marks(text)]
 
 
 @pytest.mark.parametrize("radius", [0, 7, 15, 26])
@@ -47,6 +64,7 @@ def test_with_full_radius_leaks_equal_a_scan_of_all_windows(spark, monkeypatch):
     monkeypatch.setattr(decontamination, "BLOCK_BYTES", 600)
     texts = [*ODD_TEXTS, *ITEMS, ITEMS[3][:80], ITEMS[3][80:], f"{ITEMS[1]} {ITEMS[2]} {ITEMS[1]}"]
     texts += [f"{prose(n, n % 7)} {edited(item, n, n % 4)} {prose(n, 9)}" for n in range(8) for item in ITEMS]
+    texts += [" ".join(item.split()[cut]) for item in ITEMS for cut in (slice(-1), slice(2, None), slice(3, -4))]
     marked = mark_contamination(
         documents(spark, texts, 1), benchmark_of(spark, enumerate(ITEMS)), threshold=0.6, radius=64
     )
@@ -67,6 +85,17 @@ def test_defaults_find_reformatted_and_edited_copies_anywhere(spark):
     assert {row.leaks for row in kept} == {"given"}
 
 
+def test_typeset_and_shortened_copies_are_found(spark):
+    # The question is made up for the test.
+    question = "Which of Zoé's three answers - if any - isn't the one that Émile Weiß would spell as Жук?"
+    typeset = [question.replace("'", "’").replace(" - ", "—"), f"«{question.upper()}»", question.replace(" ", "\xa0")]
+    words = ITEMS[4].split()
+    shortened, halves = [" ".join(words[:-1]), " ".join(words[3:])], [" ".join(words[:30]), " ".join(words[26:])]
+    docs = documents(spark, [*typeset, *shortened, None, *halves], 1)
+    found = by_id(mark_contamination(docs, benchmark_of(spark, [(1, question), (2, ITEMS[4])])))
+    assert [[leak.item_id for leak in found[n].leaks] for n in range(8)] == [[1], [1], [1], [2], [2], [], [], []]
+
+
 @pytest.mark.parametrize("broadcast_rows", [0, 1000])
 def test_a_benchmark_of_several_blocks_gives_the_same_rows_and_keeps_no_block(spark, monkeypatch, broadcast_rows):
     docs = documents(spark, [*ODD_TEXTS, *ITEMS, " ".join(ITEMS)], 1).withColumn("leaks", F.lit("given"))
