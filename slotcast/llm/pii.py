@@ -1,7 +1,8 @@
 """Finding and masking personal data.
 
 Patterns find what has a fixed syntax. A conditional random field over word shapes and their context
-adds the rest: names, secrets, account numbers, local phone numbers and spelt-out e-mail addresses.
+adds the rest: announced names and birthdays, street and network addresses, secrets, account numbers,
+local phone numbers and spelt-out e-mail addresses.
 """
 
 from __future__ import annotations

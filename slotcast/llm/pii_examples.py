@@ -27,7 +27,13 @@ TEMPLATES = {
         "<word>.<word> <at> <word>.<l2-3>",
         "<word>[at]<word>.<l2-3>",
     ),
-    "ip": ("<byte>.<byte>.<byte>.<byte>", "<h4>:<h4>:<h4>:<h4>:<h4>:<h4>:<h4>:<h4>"),
+    "ip": (
+        "<byte>.<byte>.<byte>.<byte>",
+        "<h4>:<h4>:<h4>:<h4>:<h4>:<h4>:<h4>:<h4>",
+        "2<h3>:<h1-4>::<h1-4>",
+        "2<h3>:<h1-4>:<h1-4>::<h1-4>:<h1-4>:<h1-4>",
+    ),
+    "mac": ("<d2>:<h2>:<h2>:<h2>:<h2>:<h2>", "<d2>:<x2>:<x2>:<x2>:<x2>:<x2>", "<d2>-<x2>-<x2>-<x2>-<x2>-<x2>"),
     "card": ("<card>",),
     "phone": (
         "+<d1-2> (<d3>) <d3>-<d4>",
@@ -42,6 +48,8 @@ TEMPLATES = {
         '<secret> = "{<h24-64>}"',
         "<secret> = '{<a20-40>}'",
         "<secret>: {<l3-6><d1-2><l2-4><d1-3>}",
+        "<secret>: {<l4-9><d1-4>}",
+        "<secret>: {<Word><d2-4>}",
         "<secret>: {<h16-40>}",
         "<secret> {<a24-48>}",
         "<secret>=<h12-40>",
@@ -50,8 +58,26 @@ TEMPLATES = {
         "<u4><b0-7><d1><b8-12>",
         "<l2-4>_<a24-40>",
     ),
-    "account": ("<d3>-<d2>-<d4>", "<u2><d18-22>", "<account>: {<u1><d8>}", "<account> {<d9>}"),
-    "name": ("<Title>. {<Word> <Word>}", "<Title>. {<Word>}", "<Title> {<Word> <Word>}"),
+    "account": (
+        "<d3>-<d2>-<d4>",
+        "<u2><d18-22>",
+        "<u2><d2> <d4> <d4> <d4> <d4> <d1-4>",
+        "<account> {<u2><d2> <d4> <d4> <d4> <d4> <d2>}",
+        "<account>: {<u2><d2> <u4> <d4> <d4> <d4> <d2>}",
+        "<account>: {<u1><d8>}",
+        "<account> {<d9>}",
+    ),
+    "name": (
+        "<Title>. {<Word> <Word>}",
+        "<Title>. {<Word>}",
+        "<Title> {<Word> <Word>}",
+        "<Greeting> {<Word> <Word>}",
+        "<Greeting>, {<Word> <Word>}",
+        "<Name>: {<Word> <Word>}",
+        "<name> <is> {<Word> <Word>}",
+    ),
+    "address": ("<d1-4> <Word> <Street>", "<d1-3> <Word> <Street>", "<d1-4> <Word> <Word> <Street>"),
+    "birthday": ("<born> <l2> {<d2>/<d2>/<d4>}", "<born> {<d2>.<d2>.<d4>}", "<Born>: {<d4>-<d2>-<d2>}"),
 }
 # What looks a little like personal data and is none.
 DECOYS = (
@@ -91,11 +117,29 @@ DECOYS = (
     "<secret> <word>",
     "<phone> <Word>",
     "<account>",
+    "<d4> <d4> <d4> <d4>",
+    "<d3> <d3>",
+    "<d1-3> <d3> <d3>",
+    "<d1-4> <Word> <Word>",
+    "<Word> <Word> <Word> <Word> <Word> <Word> <Word>",
+    "<Word> <Word> <Word> <Word> <Word> <Word> <Word> <Word> <Word> <Word> <Word> <Word>",
+    "<Word> <Is> <Word> <Is> <Word>",
+    "<Is> <Is> <Is> <Is> <Is>",
+    "<greeting> <word>",
+    "<name> <word>",
+    "<name>. <Word>",
+    "<is> <word>",
+    "<is> <Word> <Word>",
+    "<is>. <Word>",
+    "<street>",
+    "<word> <Word> <Street>",
+    "<born> <l2> <d4>",
 )
 
 _ALPHABETS = {
     "d": string.digits,
     "h": string.digits + "abcdef",
+    "x": string.digits + "ABCDEF",
     "l": string.ascii_lowercase,
     "u": string.ascii_uppercase,
     "b": string.ascii_uppercase + "234567",
@@ -104,7 +148,7 @@ _ALPHABETS = {
 }
 
 
-def made_up_examples(spark: SparkSession, lines: int = 1200, seed: int = 0) -> DataFrame:
+def made_up_examples(spark: SparkSession, lines: int = 1500, seed: int = 0) -> DataFrame:
     """Lines of filler words, decoys and personal data: ``text`` and its ``spans``."""
     chance = random.Random(seed)
     return small_frame(spark, f"text string, spans {SPANS}", [_line(chance) for _ in range(lines)])

@@ -20,13 +20,23 @@ CUES = {
     "phone": "phone tel mobile fax call telefon",
     "secret": "password passwd pwd secret token key api_key apikey access_token bearer",
     "account": "ssn iban passport",
+    "greeting": "dear hello sincerely regards",
+    "name": "name surname",
+    "is": "is",
+    "street": "street avenue road boulevard",
+    "born": "born dob birthday birthdate",
     "at": "[at] (at)",
     "dot": "[dot] (dot)",
 }
 # Punctuation around a word, which is no part of a span.
 MARGIN = "\"'<>,.;:!?"
 
-_CUE_OF_WORD = {word + end: cue for cue, words in CUES.items() for word in words.split() for end in ("", ".", ":")}
+_CUE_OF_WORD = {word + end: cue for cue, words in CUES.items() for word in words.split() for end in ("", *".:,")}
+# Network addresses whose shapes vary too much to be learned one by one.
+_ADDRESSES = {
+    "mac": re.compile(r"(?i)[0-9a-f]{2}([:-])(?:[0-9a-f]{2}\1){4}[0-9a-f]{2}"),
+    "ip": re.compile(r"(?i)(?=[0-9a-f:]{0,35}::|(?:[0-9a-f]{1,4}:){7})[0-9a-f]{4}(?:::?[0-9a-f]{1,4}){1,7}"),
+}
 _SHAPE_OF_BYTE = bytes.maketrans(
     (string.ascii_lowercase + string.ascii_uppercase + string.digits).encode() + bytes(range(0x80, 0x100)),
     b"x" * 26 + b"X" * 26 + b"9" * 10 + b"x" * 0x80,
@@ -47,7 +57,8 @@ def word_features(word: bytes) -> list[str]:
         name, equals, value = text.rpartition("=")
         features.append(f"classes {''.join(sorted(set(core) & set('xX9')))} length {min(len(core) // 4, 5)}")
         features += [f"is {kind}" for kind, _, _ in pattern_spans(text)[:1]]
-        if not set(core) & set("xX"):
+        features += [f"is {kind}" for kind, pattern in _ADDRESSES.items() if pattern.fullmatch(text.strip(MARGIN))]
+        if not set(core) & set("xX") or len(core) <= 4:
             features.append(f"number {core[:24]}")
         if re.fullmatch("[0-9a-f]*[a-f][0-9a-f]*", value.strip(MARGIN)[:64]):
             features.append("hexadecimal")

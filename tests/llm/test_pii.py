@@ -107,6 +107,27 @@ def test_the_tagger_adds_to_the_patterns_and_leaves_clean_text_alone(spark, tagg
     assert [tuple(span) for span in found[5].spans] == [("email", 5, 26), ("ip", 5, 14)]
 
 
+def test_context_tells_personal_data_from_its_look_alikes(spark, tagger):
+    masks = {
+        "Dear Mara Quill, about the invoice": "Dear [NAME], about the invoice",
+        "my name is Ivo Marsh and we cook": "my name is [NAME] and we cook",
+        "lives at 221 Quill Street, near the park": "lives at [ADDRESS], near the park",
+        "was born on 12/03/1985 in town": "was born on [BIRTHDAY] in town",
+        "host 2001:db8:85a3::8a2e:370:7334 has 00:00:5E:00:53:AF now": "host [IP] has [MAC] now",
+        "password: teapot7": "password: [SECRET]",
+        "pay to XX12 3456 0000 1111 2222 33 please": "pay to [ACCOUNT] please",
+    }
+    clean = [
+        "The capital is New Quill and 120 000 people walk down Mill Street",
+        "Released on 12/03/1985 at 10:22:33 as version 10.2.33",
+        "in 2001 2002 2003 2004 it changed its name. Then the road was built",
+        "Notes On The Long And Winding History Of Small Harbour Towns " * 20,
+        "the ISBN is 978-3-16-148410-0 and std::vector2 is no address",
+    ]
+    masked = by_id(mask_pii(documents(spark, [*masks, *clean]), tagger))
+    assert [masked[doc_id].text for doc_id in sorted(masked)] == [*masks.values(), *clean]
+
+
 def test_empty_tables(spark, tagger):
     assert find_pii(documents(spark, []), tagger).collect() == []
     untrained = fit_tagger(made_up_examples(spark, 0))
