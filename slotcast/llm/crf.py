@@ -1,7 +1,8 @@
 """A linear-chain conditional random field (Lafferty, McCallum and Pereira, 2001) in NumPy.
 
 Tokens come as *types*, each with a list of feature names, so features are worked out once per
-distinct word shape. All sequences of a batch advance together, one position per step.
+distinct word shape. All sequences of a batch advance together, one position per step. State 0 should
+be the usual one: decoding passes over the tokens that certainly have it.
 """
 
 from __future__ import annotations
@@ -28,22 +29,25 @@ class Sequences(NamedTuple):
     lengths: np.ndarray
 
 
-class _Batch:
-    """Tokens by position, longest sequence first: each step works on a shrinking prefix of the sequences."""
+def _by_position(lengths: np.ndarray) -> tuple[np.ndarray, list[tuple[slice, slice]]]:
+    """Tokens by position, longest sequence first, and per step the slices of predecessors and successors."""
+    widths = np.bincount(lengths - 1)[::-1].cumsum()[::-1]
+    sequence, position = np.argsort(-lengths, kind="stable")[ranges(0, widths)], owners_of(widths)
+    steps = [slice(*bounds) for bounds in pairwise(offsets_of(widths).tolist())]
+    links = [(slice(a.start, a.start + b.stop - b.start), b) for a, b in pairwise(steps)]
+    return offsets_of(lengths)[sequence] + position, links
 
-    def __init__(self, sequences: Sequences, feature_ids: dict[str, int]):
-        types, features, lengths = sequences
-        widths = np.bincount(lengths - 1)[::-1].cumsum()[::-1]
-        sequence, position = np.argsort(-lengths, kind="stable")[ranges(0, widths)], owners_of(widths)
-        self.tokens = offsets_of(lengths)[sequence] + position
-        self.steps = [slice(*bounds) for bounds in pairwise(offsets_of(widths).tolist())]
-        self.links = [(slice(a.start, a.start + b.stop - b.start), b) for a, b in pairwise(self.steps)]
 
+class _Contexts:
+    """The known features around some tokens; by default around all, in their own order."""
+
+    def __init__(self, sequences: Sequences, feature_ids: dict[str, int], tokens: np.ndarray | slice = slice(None)):
+        types, features, lengths = sequences
         margin = max(map(abs, CONTEXT))
         places = np.arange(len(types)) + margin * (owners_of(lengths) + 1)
         padded = np.full(len(types) + margin * (len(lengths) + 1), len(features))
         padded[places] = types
-        self.neighbours = [padded[places[self.tokens] + distance] for distance in CONTEXT]
+        self.neighbours = [padded[places[tokens] + distance] for distance in CONTEXT]
         known = [[feature_ids[name] for name in names if name in feature_ids] for names in (*features, [_EDGE])]
         self.feature_counts = np.array([len(ids) for ids in known])
         self.feature_ids = np.array([one for ids in known for one in ids])
@@ -55,6 +59,14 @@ class _Batch:
         return np.ascontiguousarray(sum(table.take(at, axis=0) for table, at in zip(by_type, self.neighbours)).T)
 
 
+class _Batch(_Contexts):
+    """All tokens in the order of ``_by_position``."""
+
+    def __init__(self, sequences: Sequences, feature_ids: dict[str, int]):
+        self.tokens, self.links = _by_position(sequences.lengths)
+        super().__init__(sequences, feature_ids, self.tokens)
+
+
 @dataclass(frozen=True)
 class Crf:
     """Weights by distance, feature and state, and by pair of consecutive states."""
@@ -64,21 +76,43 @@ class Crf:
     transitions: np.ndarray
 
     def decode(self, sequences: Sequences) -> np.ndarray:
-        """The states of the best path through each sequence, by the Viterbi algorithm."""
-        batch = _Batch(sequences, self.feature_ids)
-        best, transitions = batch.emissions(self.weights), self.transitions.astype(np.float32)
-        for before, now in batch.links:
-            reached = (best[:, None, before] + transitions[:, :, None]).max(axis=0)
-            # Scores are kept relative to state 0, so that long sequences lose no precision.
-            best[:, now] += reached - reached[0]
-        path = best.argmax(axis=0)
-        for before, now in reversed(batch.links):
-            path[before] = (best[:, before] + transitions[:, path[now]]).argmax(axis=0)
-        states = np.empty_like(path)
-        states[batch.tokens] = path
+        """The states of the best path through each sequence.
+
+        Where state 0 beats all others whatever the neighbours are, every best path goes through it.
+        Viterbi runs on the stretches between such tokens, so a line of a million words takes few steps.
+        """
+        scores = _Contexts(sequences, self.feature_ids).emissions(self.weights)
+        moves = self.transitions.astype(np.float32)
+        most_gained = (moves - moves[:, :1]).max(axis=0, initial=0) + (moves - moves[:1]).max(axis=1, initial=0)
+        unsure = np.flatnonzero((scores[1:] + most_gained[1:, None] >= scores[0]).any(axis=0))
+        is_edge = np.zeros(scores.shape[1] + 1, bool)
+        is_edge[offsets_of(sequences.lengths)] = True
+        after_sure, before_sure = np.diff(unsure, prepend=-2) > 1, np.diff(unsure, append=len(is_edge)) > 1
+        scores = scores[:, unsure]
+        scores[:, after_sure & ~is_edge[unsure]] += moves[0, :, None]
+        scores[:, before_sure & ~is_edge[unsure + 1]] += moves[:, :1]
+        lengths = np.diff(np.flatnonzero(after_sure | is_edge[unsure]), append=len(unsure))
+        states = np.zeros(len(sequences.types), np.int64)
+        states[unsure] = _viterbi(scores, moves, lengths)
         return states
 
 
+def _viterbi(scores: np.ndarray, transitions: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The best path through each of consecutive sequences, given each state's (row) score per token."""
+    tokens, links = _by_position(lengths)
+    best = scores.take(tokens, axis=1)
+    for before, now in links:
+        reached = (best[:, None, before] + transitions[:, :, None]).max(axis=0)
+        # Scores are kept relative to state 0, so that long sequences lose no precision.
+        best[:, now] += reached - reached[0]
+    path = best.argmax(axis=0)
+    for before, now in reversed(links):
+        path[before] = (best[:, before] + transitions[:, path[now]]).argmax(axis=0)
+    states = np.empty_like(path)
+    states[tokens] = path
+    return states
+
+
 def fit_crf(sequences: Sequences, states: np.ndarray, n_states: int, steps: int = 60, ridge: float = 0.1) -> Crf:
     """Maximise the penalised likelihood of the given states by gradient ascent with Adam steps."""
     names = sorted({_EDGE, *(name for features in sequences.features for name in features)})

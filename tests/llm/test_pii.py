@@ -81,6 +81,18 @@ def test_viterbi_and_the_gradient_agree_with_listing_all_paths():
         values[place] -= 1e-3
 
 
+@pytest.mark.parametrize("lead", [-50, 0, 4, 8, 12, 100])
+def test_passing_over_certain_tokens_changes_no_path(lead):
+    chance = np.random.default_rng(lead + 50)
+    lengths = np.append(chance.integers(1, 9, 300), 2000)
+    sequences = crf.Sequences(chance.integers(0, 9, lengths.sum()), [[name] for name in "abcdefghi"], lengths)
+    model = crf.fit_crf(sequences, np.zeros(lengths.sum(), int), 4, steps=0)
+    model.weights[:], model.transitions[:] = chance.normal(size=model.weights.shape), 2 * chance.normal(size=(4, 4))
+    model.weights[crf.CONTEXT.index(0), :, 0] += lead
+    scores = crf._Contexts(sequences, model.feature_ids).emissions(model.weights)
+    assert np.array_equal(model.decode(sequences), crf._viterbi(scores, model.transitions, lengths))
+
+
 def test_the_tagger_is_accurate_on_held_out_examples(spark, tagger):
     rows = find_pii(made_up_examples(spark, 500, seed=1).withColumnRenamed("spans", "truth"), tagger).collect()
     right = sum(len(set(row.spans) & set(row.truth)) for row in rows)
