@@ -52,27 +52,34 @@ def coarse_cohorts(fine: DataFrame, targeting: Targeting, by: Sequence[str] = ()
     return fine.groupBy(*by, *_groups(targeting)).agg(*sums(["reach"]))
 
 
-def classify(cohorts: DataFrame, size: str = "reach", by: Sequence[str] = ()) -> DataFrame:
-    """Add the ``density`` that each cohort's rank by size gives it."""
+def _density_by_rank() -> Column:
     percentile = F.col("position") / F.col("group_size")
-    density = (
+    return (
         F.when(percentile <= SUPER_DENSE_LIMIT, "super_dense")
         .when(percentile <= DENSE_LIMIT, "dense")
         .otherwise("sparse")
+        .alias("density")
     )
-    return ranked(cohorts, [F.desc(size), *ATTRIBUTES], by).select(*cohorts.columns, density.alias("density"))
+
+
+def classify(cohorts: DataFrame, size: str = "reach", by: Sequence[str] = ()) -> DataFrame:
+    """Add the ``density`` that each cohort's rank by size gives it."""
+    return ranked(cohorts, [F.desc(size), *ATTRIBUTES], by).select(*cohorts.columns, _density_by_rank())
 
 
 def density_levels(facts: DataFrame, lookups: Lookups, targeting: Targeting, by: Sequence[str] = ()) -> DataFrame:
-    """Classify the coarse cohorts, and hand each class down to the fine cohorts inside it."""
+    """Classify the coarse cohorts, and hand each class down to the fine cohorts inside it.
+
+    Both levels divide the same reach, so the total found while ranking gives the proportions of both.
+    """
     fine = materialize(fine_cohorts(facts, lookups, targeting, by))
-    coarse = classify(coarse_cohorts(fine, targeting, by), by=by)
-    classes = coarse.select(*by, F.struct(*ATTRIBUTES).alias("coarse"), "density")
+    ranks = ranked(coarse_cohorts(fine, targeting, by), [F.desc("reach"), *ATTRIBUTES], by, running="reach")
+    coarse = ranks.select(*fine.columns, _density_by_rank(), "group_total")
+    classes = coarse.select(*by, F.struct(*ATTRIBUTES).alias("coarse"), "density", "group_total")
     inherited = fine.withColumn("coarse", F.struct(*_groups(targeting))).join(classes, [*by, "coarse"]).drop("coarse")
     levels = union_all(inherited.withColumn("level", F.lit("fine")), coarse.withColumn("level", F.lit("coarse")))
-    return with_shares(materialize(levels), {"proportion": "reach"}, [*by, "level"]).select(
-        *by, "level", *ATTRIBUTES, "reach", "proportion", "density"
-    )
+    proportion = F.try_divide("reach", "group_total").alias("proportion")
+    return levels.select(*by, "level", *ATTRIBUTES, "reach", proportion, "density")
 
 
 def class_confusion(current: DataFrame, baseline: DataFrame) -> DataFrame:
