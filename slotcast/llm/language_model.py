@@ -2,11 +2,11 @@
 
 Tokens are the lower-cased words of a text and one end mark. Smoothing is interpolated absolute
 discounting: ``P(w | h) = (count(h w) - discount) / (count(h) + strength) + backoff(h) * P(w | shorter h)``,
-where ``backoff(h)`` is the mass left over. N-grams seen once leave all their mass to it.
+where ``backoff(h)`` is the mass left over. Every n-gram is stored, even one seen once.
 
 Frequent words have ids of their own. All others share one class inside n-grams, and get their
 probability within the class from their exact counts. That bounds the only table that is broadcast,
-while every word and every repeated n-gram of the corpus still counts. Word counts and tries stay on
+while every word and every n-gram of the corpus still counts. Word counts and tries stay on
 shared storage: to score, Spark sends each token's n-gram to the shard that can answer it.
 """
 
@@ -146,29 +146,28 @@ class _Counter:
         yield self.counts.pack(keys, keys, counts)
 
     def total(self, keys: np.ndarray, counts: np.ndarray) -> Columns:
-        """Total the counts, fold trigrams seen once into their context, and regroup by context."""
+        """Total the counts and regroup by context."""
         keys, counts = sum_by_key(keys, counts)
-        keys, counts = sum_by_key(np.where(counts > 1, keys, keys | NO_WORD), counts)
         return self.counts.pack(keys >> ID_BITS, keys, counts)
 
     def smooth(self, keys: np.ndarray, counts: np.ndarray) -> Columns:
-        """Give each repeated n-gram its discounted share and a back-off, and send it to its trie.
+        """Give each n-gram its discounted share and a back-off, and send it to its trie.
 
         A bigram, keyed ``(v, w, NO_WORD)``, carries its own back-off; a trigram, keyed ``(v, w, u)``, that of "u v".
         """
         keys, counts = sum_by_key(keys, counts)
         (u, v, w), contexts = _ids(keys), run_offsets(keys >> ID_BITS)
         totals, sizes, firsts = reduce_runs(counts, contexts), np.diff(contexts), contexts[:-1]
-        kept, repeated = w != NO_WORD, totals > 1
+        kept = w != NO_WORD
         bigram_shares = (totals - self.discount) / (self.vocabulary.counts[u[firsts]] + self.strength)
         shares = kept * (counts - self.discount) / (np.repeat(totals, sizes) + self.strength)
         backoffs = 1 - reduce_runs(shares, contexts, dtype=np.float64)
-        ngrams = np.append(keys[firsts[repeated]] | NO_WORD, _keys(v, w, u)[kept])
+        ngrams = np.append(keys[firsts] | NO_WORD, _keys(v, w, u)[kept])
         return self.ngrams.pack(
             ngrams >> ID_BITS,
             ngrams,
-            np.append(bigram_shares[repeated], shares[kept]),
-            np.append(backoffs[repeated], np.repeat(backoffs, sizes)[kept]),
+            np.append(bigram_shares, shares[kept]),
+            np.append(backoffs, np.repeat(backoffs, sizes)[kept]),
         )
 
     def used_mass(self, batch: pa.RecordBatch) -> Iterator[Columns]:

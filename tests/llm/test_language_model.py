@@ -36,7 +36,7 @@ class PlainModel:
                 tuple(ids[max(end - n, 0) : end]) for n in (1, 2, 3) for end in range(max(n, 2), len(ids) + 1)
             )
         for gram, count in self.grams.items():
-            if len(gram) > 1 and count > 1:
+            if len(gram) > 1:
                 self.followers.setdefault(gram[:-1], {})[gram[-1]] = (count - 0.9) / (self.grams[gram[:-1]] + 10)
 
     def word_class(self, word):
@@ -98,6 +98,12 @@ def test_scores_equal_the_plain_model(spark, frequent_words, least_count):
         assert row.score == pytest.approx(score, abs=2 * tokens / STEPS)
 
 
+def test_a_passage_seen_once_is_likelier_than_its_words_in_another_order(spark):
+    model = fit_language_model(documents(spark, ["a b c d", "d c b a"]))
+    found = by_id(model.score(documents(spark, ["a b c d", "b d a c"])))
+    assert found[0].score > found[1].score
+
+
 def test_without_training_texts_odd_rows_still_get_scores(spark):
     model = fit_language_model(documents(spark, []))
     docs = small_frame(spark, "doc_id long, text string", [(1, "a b"), (1, "a b"), (1, None), (None, "c")])
