@@ -4,34 +4,50 @@ Tokens are the lower-cased words of a text and one end mark. Smoothing is interp
 discounting: ``P(w | h) = (count(h w) - discount) / (count(h) + strength) + backoff(h) * P(w | shorter h)``,
 where ``backoff(h)`` is the mass left over. Every n-gram is stored, even one seen once.
 
-Frequent words have ids of their own. All others share one class inside n-grams, and get their
-probability within the class from their exact counts. That bounds the only table that is broadcast,
-while every word and every n-gram of the corpus still counts. Word counts and tries stay on
-shared storage: to score, Spark sends each token's n-gram to the shard that can answer it.
+Every repeated word has an id of its own, however large the corpus. Words seen once or never share one
+class inside n-grams, which teaches the model where to expect a new word. Only the most frequent words
+are broadcast. The others and the tries stay on shared storage: to score, Spark sends each token's
+n-gram to the shard that can answer it.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slotcast.llm.arrays import offsets_of, reduce_runs, run_offsets, sum_by_key, to_lists
-from slotcast.llm.frames import Columns, look_up, map_batches, row_key, share, store, with_text_columns
-from slotcast.llm.ngram_trie import ID_BITS, ID_MASK, STEPS, Trie, quantise, write_trie
+from slotcast.llm.arrays import mix, reduce_runs, run_offsets, sum_by_key
+from slotcast.llm.frames import Columns, map_batches, share, store, with_text_columns
+from slotcast.llm.ngram_trie import ID_BITS, ID_MASK, STEPS, Trie, paired, quantise, write_trie
 from slotcast.llm.parcels import Parcels, shard_count
 from slotcast.llm.texts import Texts
-from slotcast.llm.vocabulary import END, FIRST_WORD_ID, RARE, Vocabulary, count_words
+from slotcast.llm.vocabulary import (
+    ENCODED,
+    END,
+    FIRST_WORD_ID,
+    NO_WORD,
+    RARE,
+    Vocabulary,
+    count_words,
+    encode_texts,
+    gathered_tail,
+    numbered,
+    other_words,
+    token_ids,
+)
 from slotcast.operators.grouping import union_all
+from slotcast.sources.folders import StoragePath
 from slotcast.sources.scratch import scratch_folder
 
-# As the third id of a key, this leaves just the bigram.
-NO_WORD = ID_MASK
+# More tokens than this are shuffled in several passes, each of which frees its disk for the next.
+PASS_TOKENS = 30_000_000
+MAX_PASSES = 4
 # What the unigram baseline adds to every count.
 BASE_SMOOTHING = 0.1
 
@@ -41,7 +57,7 @@ class LanguageModel:
     """A fitted model. Its table and trie files last as long as the Spark application."""
 
     scorer: _Scorer
-    rare_words: DataFrame
+    words: DataFrame
     trie_bytes: int
 
     def score(self, docs: DataFrame) -> DataFrame:
@@ -52,38 +68,47 @@ class LanguageModel:
         is empty and so is one end mark. Repeated rows and null ids are scored like any other.
         """
         vocabulary, scorer = self.scorer.vocabulary, share(docs.sparkSession, self.scorer)
-        keyed = docs.select("doc_id", row_key().alias("row"), F.col("text").cast("string"))
-        ddl = "n_tokens long, known long, base double, steps long, rare array<long>"
-        words = store(with_text_columns(keyed, lambda texts: scorer.value.score_words(texts), ddl).drop("text"))
-
-        questions, gains = self.scorer.questions, self.scorer.gains
-        asked = map_batches(keyed.select("row", "text"), lambda batch: scorer.value.ask(batch), questions.schema)
-        answers = questions.map_portions(asked, lambda *portion: scorer.value.answer(*portion), gains.schema)
-        parts = union_all(words.drop("rare"), self._score_rare_words(words), gains.totals(answers, "row", "steps"))
-
-        copies = F.count("n_tokens")
-        totals = parts.groupBy("row").agg(*((F.sum(name) / copies).alias(name) for name in ("known", "base", "steps")))
-        train_tokens = F.lit(int(vocabulary.counts.sum())).cast("long")
+        texts = docs.select("doc_id", F.col("text").cast("string"))
+        ddl = f"n_tokens long, known long, base double, steps long, {ENCODED}"
+        words = numbered(with_text_columns(texts, lambda chunk: scorer.value.score_words(chunk), ddl).drop("text"))
+        others = store(self._score_other_words(words))
+        tries, passes = self.scorer.tries, _passes(words.agg(F.sum("n_tokens")).first()[0] or 0)
+
+        def gains(part: int) -> DataFrame:
+            encoded = words.select("row", "ids").join(others.select("row", "tail"), "row", "left")
+            asked = map_batches(encoded.where(F.col("row") % passes == part), tries.ask, tries.questions.schema)
+            answers = tries.questions.map_portions(asked, tries.answer, tries.gains.schema)
+            return store(tries.gains.totals(answers, "row", "steps"))
+
+        parts = union_all(words.drop("ids", "others"), others.drop("tail"), *map(gains, range(passes)))
+        totals = parts.groupBy("row").agg(*(F.sum(name).alias(name) for name in ("known", "base", "steps")))
+        train_tokens = F.lit(vocabulary.tokens).cast("long")
         base_total = F.log10(train_tokens + BASE_SMOOTHING * (vocabulary.types + 1))
         return totals.join(words.select("doc_id", "row", "n_tokens"), "row").select(
             "doc_id",
             "n_tokens",
-            F.col("known").cast("long").alias("n_known"),
+            F.col("known").alias("n_known"),
             train_tokens.alias("train_tokens"),
             (F.col("base") - F.col("n_tokens") * base_total).alias("base_score"),
             (F.col("steps") / STEPS).alias("score"),
         )
 
-    def _score_rare_words(self, words: DataFrame) -> DataFrame:
-        """Each rare token's part of its row's figures. Within the class, every word counts once more."""
-        vocabulary, count = self.scorer.vocabulary, F.coalesce("count", F.lit(0))
-        within_class = (count + 1) / (int(vocabulary.counts[RARE]) + vocabulary.rare_types + 1)
-        tokens = words.select("row", F.explode("rare").alias("word"))
-        return look_up(tokens, self.rare_words, "word", "row", "left").select(
-            "row",
-            (count > 0).cast("long").alias("known"),
-            F.log10(count + BASE_SMOOTHING).alias("base"),
-            F.rint(F.log10(within_class) * STEPS).cast("long").alias("steps"),
+    def _score_other_words(self, encoded: DataFrame) -> DataFrame:
+        """Per row, the figures and ids of its tokens outside the head. In the class, every word counts once more."""
+
+        def steps(probability: Column) -> Column:
+            return F.rint(F.log10(probability) * STEPS).cast("long")
+
+        scorer, vocabulary, count = self.scorer, self.scorer.vocabulary, F.coalesce("count", F.lit(0))
+        rare = int(scorer.word_steps[RARE]) + steps((count + 1) / (2 * int(vocabulary.counts[RARE]) + 1))
+        backoff = scorer.left_over(F.col("followers")) / (F.col("count") + scorer.strength)
+        repeated = steps(count / (vocabulary.tokens + FIRST_WORD_ID)) + steps(backoff)
+        tokens = other_words(encoded, self.words, "left")
+        return tokens.groupBy("row").agg(
+            F.count("count").alias("known"),
+            F.sum(F.log10(count + BASE_SMOOTHING)).alias("base"),
+            F.sum(F.when(count > 1, repeated).otherwise(rare)).alias("steps"),
+            gathered_tail(),
         )
 
 
@@ -92,154 +117,246 @@ def fit_language_model(
 ) -> LanguageModel:
     """Count all of ``text`` and build the tries. Null texts are empty; repeated rows count each time.
 
-    At most ``frequent_words`` words, all seen twice or more, get ids of their own. An empty table
+    At most ``frequent_words`` words are broadcast; that changes cost, never results. An empty table
     gives a model under which the end mark and an unknown word are equally likely.
     """
-    if not (0 < discount <= 1 and strength >= 0 and 0 <= frequent_words <= NO_WORD - FIRST_WORD_ID):
-        raise ValueError("discount must be in (0, 1], strength at least 0, and frequent_words below 2**21 - 2")
+    if not (0 < discount <= 1 and strength >= 0 and frequent_words >= 0):
+        raise ValueError("discount must be in (0, 1], and strength and frequent_words at least 0")
     spark, texts = docs.sparkSession, docs.select(F.col("text").cast("string"))
-    vocabulary, rare_words = count_words(texts, frequent_words)
-    shards = shard_count(spark, int(vocabulary.counts.sum()))
-    counts = Parcels.of_sums(shards)
-    ngrams = Parcels(shards, {"keys": np.int64, "shares": np.float64, "backoffs": np.float64})
-    counter = share(spark, _Counter(vocabulary, counts, ngrams, discount, strength))
-
-    by_trigram = map_batches(texts, lambda batch: counter.value.count(batch), counts.schema)
-    by_context = counts.map_shards(by_trigram, lambda _, *fields: counter.value.total(*fields), counts.schema)
-    discounted = counts.map_shards(by_context, lambda _, *fields: counter.value.smooth(*fields), ngrams.schema)
+    vocabulary, tail, seen_once = count_words(texts, frequent_words)
+    counter = _Counter(shard_count(spark, vocabulary.tokens), _passes(vocabulary.tokens), len(vocabulary.counts))
 
     # The table of n-grams is not needed once the tries are written.
     with scratch_folder(spark).short_lived_child() as folder:
-        discounted = store(discounted, folder)
-        used = map_batches(discounted, lambda batch: counter.value.used_mass(batch), "word long, mass double")
-        word, mass = (column.to_numpy() for column in used.groupBy("word").agg(F.sum("mass")).toArrow().columns)
-        word_backoffs = 1 - np.bincount(word, mass, len(vocabulary.counts))
-        scorer = _Scorer(vocabulary, word_backoffs, scratch_folder(spark).qualified(), shards)
+        with scratch_folder(spark).short_lived_child() as for_ids:
+            ngrams = counter.count_ngrams(encode_texts(texts, vocabulary, tail, for_ids), folder)
+        followers = store(counter.count_followers(ngrams), folder / "followers")
+        ids, counts = (column.to_numpy() for column in followers.where(F.col("id") < counter.head).toArrow().columns)
+        words = union_all(store(tail.join(followers, "id")), seen_once)
+        ngrams = ngrams.union(store(counter.tail_unigrams(ngrams), folder / "unigrams"))
+
+        tries = _Tries(scratch_folder(spark).qualified(), counter.shards)
+        scorer = _Scorer(vocabulary, np.bincount(ids, counts, counter.head), discount, strength, tries)
         builder = share(spark, scorer)
-        written = ngrams.map_shards(discounted, lambda *shard: builder.value.build(*shard), "bytes long")
-        return LanguageModel(scorer, rare_words, written.agg(F.sum("bytes")).first()[0])
 
+        def build(part: int) -> int:
+            written = counter.ngrams.map_part(
+                ngrams, part, counter.passes, lambda *shard: builder.value.build(*shard), "bytes long"
+            )
+            return store(written, folder / f"written-{part}").agg(F.sum("bytes")).first()[0] or 0
+
+        return LanguageModel(scorer, words, sum(map(build, range(counter.passes))))
 
-def _keys(first: np.ndarray, second: np.ndarray, third: np.ndarray) -> np.ndarray:
-    return (first << ID_BITS | second) << ID_BITS | third
 
+def _passes(tokens: int) -> int:
+    return min(tokens // PASS_TOKENS + 1, MAX_PASSES)
 
-def _ids(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    return keys >> (2 * ID_BITS), (keys >> ID_BITS) & ID_MASK, keys & ID_MASK
+
+def _totals(pairs: np.ndarray, thirds: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct trigrams in order, with the sum of the counts of each."""
+    pairs, places = np.unique(pairs, return_inverse=True)
+    keys, counts = sum_by_key(paired(places, thirds), counts)
+    return pairs[keys >> ID_BITS], (keys & ID_MASK).astype(np.int32), counts
 
 
 @dataclass(frozen=True)
 class _Counter:
-    """The tasks' steps from texts to discounted n-grams."""
+    """The steps from token ids to counted n-grams. Ids below ``head`` are broadcast.
 
-    vocabulary: Vocabulary
-    counts: Parcels
-    ngrams: Parcels
-    discount: float
-    strength: float
+    An n-gram's followers are the distinct tokens seen after it. A word, keyed ``(v, NO_WORD), NO_WORD``, and
+    a bigram, keyed ``(v, w), NO_WORD``, carry their own; a trigram, keyed ``(v, w), u``, those of "u v".
+    """
 
-    def count(self, batch: pa.RecordBatch) -> Iterator[Columns]:
-        """Count each token with its two neighbours. Whole trigrams pick the shard, so no context is hot."""
-        ids = self.vocabulary.encode_all(batch["text"])
-        following = np.where(ids == END, NO_WORD, np.roll(ids, -1))
-        keys, counts = np.unique(_keys(np.roll(ids, 1), ids, following), return_counts=True)
-        yield self.counts.pack(keys, keys, counts)
+    shards: int
+    passes: int
+    head: int
 
-    def total(self, keys: np.ndarray, counts: np.ndarray) -> Columns:
-        """Total the counts and regroup by context."""
-        keys, counts = sum_by_key(keys, counts)
-        return self.counts.pack(keys >> ID_BITS, keys, counts)
+    @property
+    def ngrams(self) -> Parcels:
+        fields = {"pairs": np.int64, "earlier": np.int32, "counts": np.int64, "followers": np.int32}
+        return Parcels(self.shards, fields, in_planes=True)
 
-    def smooth(self, keys: np.ndarray, counts: np.ndarray) -> Columns:
-        """Give each n-gram its discounted share and a back-off, and send it to its trie.
+    @property
+    def _counts(self) -> Parcels:
+        fields = {"pairs": np.int64, "words": np.int32, "counts": np.int64}
+        return Parcels(math.ceil(self.shards / self.passes), fields, in_planes=True)
 
-        A bigram, keyed ``(v, w, NO_WORD)``, carries its own back-off; a trigram, keyed ``(v, w, u)``, that of "u v".
-        """
-        keys, counts = sum_by_key(keys, counts)
-        (u, v, w), contexts = _ids(keys), run_offsets(keys >> ID_BITS)
-        totals, sizes, firsts = reduce_runs(counts, contexts), np.diff(contexts), contexts[:-1]
-        kept = w != NO_WORD
-        bigram_shares = (totals - self.discount) / (self.vocabulary.counts[u[firsts]] + self.strength)
-        shares = kept * (counts - self.discount) / (np.repeat(totals, sizes) + self.strength)
-        backoffs = 1 - reduce_runs(shares, contexts, dtype=np.float64)
-        ngrams = np.append(keys[firsts] | NO_WORD, _keys(v, w, u)[kept])
+    def count_ngrams(self, encoded: DataFrame, folder: StoragePath) -> DataFrame:
+        """All bigrams and trigrams, stored as parcels for their tries. Each pass takes a share of the contexts."""
+        counts = self._counts
+
+        def one_pass(part: int) -> DataFrame:
+            by_trigram = map_batches(encoded, lambda batch: self._count(batch, part), counts.schema)
+            by_context = counts.map_shards(by_trigram, self._total, counts.schema)
+            return store(counts.map_shards(by_context, self._send, self.ngrams.schema), folder / f"ngrams-{part}")
+
+        return union_all(*map(one_pass, range(self.passes)))
+
+    def count_followers(self, ngrams: DataFrame) -> DataFrame:
+        """Every word's ``id`` and ``followers``."""
+        sums = Parcels(self.shards, {"keys": np.int64, "sums": np.int64}, in_planes=True)
+
+        def count(batch: pa.RecordBatch) -> Iterator[Columns]:
+            words, followers = np.unique(self._bigrams(batch)[0] >> ID_BITS, return_counts=True)
+            yield sums.pack(words, words, followers)
+
+        return sums.totals(map_batches(ngrams, count, sums.schema), "id", "followers")
+
+    def tail_unigrams(self, ngrams: DataFrame) -> DataFrame:
+        """Parcels that bring each word of the tail to the tries whose bigrams hold it."""
+        mentions = Parcels(self.shards, self._counts.fields, in_planes=True)
+
+        def mention(batch: pa.RecordBatch) -> Iterator[Columns]:
+            pairs, counts = self._bigrams(batch)
+            words = np.append(pairs >> ID_BITS, pairs & ID_MASK).astype(np.int32)
+            tail, begun = words >= self.head, np.append(counts, np.zeros_like(counts))
+            yield mentions.pack(words[tail], np.tile(pairs, 2)[tail], words[tail], begun[tail])
+
+        def reply(_: int, pairs: np.ndarray, words: np.ndarray, begun: np.ndarray) -> Columns:
+            order = np.argsort(words)
+            pairs, words, begun = pairs[order], words[order], begun[order]
+            runs = run_offsets(words)
+            counts = np.repeat(reduce_runs(begun, runs), np.diff(runs))
+            followers = np.repeat(reduce_runs(begun > 0, runs, dtype=np.int32), np.diff(runs))
+            return self.ngrams.pack(pairs, paired(words, NO_WORD), np.full_like(words, NO_WORD), counts, followers)
+
+        return mentions.map_shards(map_batches(ngrams, mention, mentions.schema), reply, self.ngrams.schema)
+
+    def _bigrams(self, batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        pairs, earlier, counts, _ = self.ngrams.unpack(batch)
+        return pairs[earlier == NO_WORD], counts[earlier == NO_WORD]
+
+    def _count(self, batch: pa.RecordBatch, part: int) -> Iterator[Columns]:
+        """Count each token with its two neighbours. Whole trigrams pick the shard, so no context is hot."""
+        ids = token_ids(batch)
+        pairs, following = paired(np.roll(ids, 1), ids), np.where(ids == END, NO_WORD, np.roll(ids, -1))
+        now = np.flatnonzero(mix(pairs) % self.passes == part)
+        pairs, following, counts = _totals(pairs[now], following[now], np.ones(len(now), np.int64))
+        yield self._counts.pack(mix(pairs).view(np.int64) + following, pairs, following, counts)
+
+    def _total(self, _: int, *fields: np.ndarray) -> Columns:
+        """Total the counts and regroup by context."""
+        pairs, following, counts = _totals(*fields)
+        return self._counts.pack(pairs, pairs, following, counts)
+
+    def _send(self, _: int, *fields: np.ndarray) -> Columns:
+        """Count each context's followers, and send the bigrams and trigrams to their tries."""
+        pairs, following, counts = _totals(*fields)
+        contexts, whole = run_offsets(pairs), following != NO_WORD
+        bigrams, followers = pairs[contexts[:-1]], reduce_runs(whole, contexts, dtype=np.int32)
+        keys = np.append(bigrams, paired(pairs & ID_MASK, following)[whole])
         return self.ngrams.pack(
-            ngrams >> ID_BITS,
-            ngrams,
-            np.append(bigram_shares, shares[kept]),
-            np.append(backoffs, np.repeat(backoffs, sizes)[kept]),
+            keys,
+            keys,
+            np.append(np.full(len(bigrams), NO_WORD), pairs[whole] >> ID_BITS).astype(np.int32),
+            np.append(reduce_runs(counts, contexts), counts[whole]),
+            np.append(followers, np.repeat(followers, np.diff(contexts))[whole]),
         )
 
-    def used_mass(self, batch: pa.RecordBatch) -> Iterator[Columns]:
-        """Per word id, the shares of its successors in these parcels."""
-        keys, shares, _ = self.ngrams.unpack(batch)
-        word, _, earlier = _ids(keys)
-        mass = np.bincount(word, shares * (earlier == NO_WORD))
-        yield {"word": np.flatnonzero(mass), "mass": mass[mass > 0]}
-
 
 @dataclass(frozen=True)
 class _Scorer:
-    """The tasks' steps that write and query the tries.
+    """The tasks' steps that need the head of the vocabulary, whose ``followers`` are given by id.
 
-    Every token is first scored as if its bigram were unknown. The tries then add what longer matches gain.
+    Every token is first scored as if its bigram were unknown. The tries hold what longer matches gain.
     """
 
     vocabulary: Vocabulary
-    word_backoffs: np.ndarray
-    folder: str
-    shards: int
-
-    @property
-    def questions(self) -> Parcels:
-        return Parcels(self.shards, {"keys": np.int64, "rows": np.int64})
+    followers: np.ndarray
+    discount: float
+    strength: float
+    tries: _Tries
 
-    @property
-    def gains(self) -> Parcels:
-        return Parcels.of_sums(self.shards)
+    def left_over(self, followers):
+        """The count that a context leaves to its back-off, for Spark columns and NumPy arrays alike."""
+        return self.strength + self.discount * followers
 
-    def build(self, shard: int, keys: np.ndarray, shares: np.ndarray, backoffs: np.ndarray) -> Columns:
+    @cached_property
+    def word_steps(self) -> np.ndarray:
+        """Per id of the head: its probability, and its back-off, which is charged in advance for the next token."""
+        counts = self.vocabulary.counts
+        probabilities = self.vocabulary.probabilities(np.arange(len(counts)), counts)
+        return quantise(probabilities) + quantise(self._backoffs(counts, self.followers))
+
+    def build(
+        self, shard: int, pairs: np.ndarray, earlier: np.ndarray, counts: np.ndarray, followers: np.ndarray
+    ) -> Columns:
         """Interpolate one shard's probabilities and write its trie."""
-        order = np.argsort(keys)
-        is_bigram = keys[order] & ID_MASK == NO_WORD
-        short, long = order[is_bigram], order[~is_bigram]
-        (v, w, _), bigrams = _ids(keys[short]), keys[short] >> ID_BITS
-        bigram = shares[short] + self.word_backoffs[v] * self.vocabulary.probabilities[w]
-        trigram = shares[long] / backoffs[long] + bigram[np.searchsorted(bigrams, keys[long] >> ID_BITS)]
-        return {"bytes": [write_trie(self._location(shard), bigrams, bigram, backoffs[short], keys[long], trigram)]}
+        order = np.argsort(pairs)
+        is_word, is_long = pairs[order] & ID_MASK == NO_WORD, earlier[order] != NO_WORD
+        tail, short, long = order[is_word], order[~is_word & ~is_long], order[is_long]
+
+        def of_words(ids: np.ndarray, in_head: np.ndarray, sent: np.ndarray) -> np.ndarray:
+            values, beyond = in_head.take(ids, mode="clip"), ids >= len(in_head)
+            values[beyond] = sent[tail[np.searchsorted(pairs[tail] >> ID_BITS, ids[beyond])]]
+            return values
+
+        bigrams = pairs[short]
+        v, w = bigrams >> ID_BITS, bigrams & ID_MASK
+        seen = of_words(v, self.vocabulary.counts, counts)
+        backoff = self._backoffs(seen, of_words(v, self.followers, followers))
+        unigram = self.vocabulary.probabilities(w, of_words(w, self.vocabulary.counts, counts))
+        bigram = (counts[short] - self.discount) / (seen + self.strength) + backoff * unigram
+        charged = quantise(backoff) + quantise(unigram)
+
+        trigrams = paired(np.searchsorted(bigrams, pairs[long]), earlier[long])
+        order = np.argsort(trigrams, kind="stable")
+        trigrams, long = trigrams[order], long[order]
+        trigram = (counts[long] - self.discount) / self.left_over(followers[long]) + bigram[trigrams >> ID_BITS]
+        written = write_trie(
+            self.tries.location(shard),
+            bigrams,
+            quantise(bigram) - charged,
+            quantise(self._backoffs(counts[short], followers[short])),
+            trigrams,
+            quantise(trigram) - charged[trigrams >> ID_BITS],
+        )
+        return {"bytes": [written]}
 
     def score_words(self, texts: Texts) -> Columns:
-        """The part of each text's figures that needs neither a trie nor the rare words' counts."""
-        ids, offsets, rare_hashes = self.vocabulary.encode(texts)
+        """The part of each text's figures that needs only the head, and the text as ids."""
+        ids, offsets, encoded = self.vocabulary.encode(texts)
         counts, frequent = self.vocabulary.counts[ids], ids != RARE
         return {
             "n_tokens": np.diff(offsets),
             "known": reduce_runs(frequent & (counts > 0), offsets),
             "base": reduce_runs(frequent * np.log10(counts + BASE_SMOOTHING), offsets, dtype=np.float64),
-            "steps": reduce_runs(self._unigram_steps(np.roll(ids, 1), ids), offsets),
-            "rare": to_lists(rare_hashes, offsets_of(reduce_runs(~frequent, offsets))),
+            "steps": reduce_runs(frequent * self.word_steps[ids], offsets),
+            **encoded,
         }
 
+    def _backoffs(self, counts: np.ndarray, followers: np.ndarray) -> np.ndarray:
+        return np.divide(self.left_over(followers), counts + self.strength, np.ones(len(counts)), where=followers > 0)
+
+
+@dataclass(frozen=True)
+class _Tries:
+    """The tasks' steps that query the tries."""
+
+    folder: str
+    shards: int
+
+    @property
+    def questions(self) -> Parcels:
+        return Parcels(self.shards, {"pairs": np.int64, "earlier": np.int32, "rows": np.int64}, in_planes=True)
+
+    @property
+    def gains(self) -> Parcels:
+        return Parcels(self.shards, {"keys": np.int64, "sums": np.int64}, in_planes=True)
+
+    def location(self, shard: int) -> str:
+        return f"{self.folder}/{shard // 1000}/{shard}.trie"
+
     def ask(self, batch: pa.RecordBatch) -> Iterator[Columns]:
         """Address every token's trigram to its shard."""
-        ids = self.vocabulary.encode_all(batch["text"])
-        keys = _keys(np.roll(ids, 1), ids, np.roll(ids, 2))
+        ids = token_ids(batch)
+        pairs = paired(np.roll(ids, 1), ids)
         rows = np.repeat(batch["row"].to_numpy(), np.diff(np.flatnonzero(ids == END), prepend=-1))
-        yield self.questions.pack(keys >> ID_BITS, keys, rows)
+        yield self.questions.pack(pairs, pairs, np.roll(ids, 2), rows)
 
-    def answer(self, shard: int, keys: np.ndarray, rows: np.ndarray) -> Columns:
+    def answer(self, shard: int, pairs: np.ndarray, earlier: np.ndarray, rows: np.ndarray) -> Columns:
         """Per row, the steps that these tokens gain."""
-        order, gains, runs = np.argsort(keys), np.zeros(len(keys), np.int64), run_offsets(rows)
-        known, steps = Trie(self._location(shard)).look_up(keys[order])
-        gains[order[known]] = steps - self._unigram_steps(*_ids(keys[order[known]])[:2])
+        order, gains, runs = np.argsort(pairs), np.zeros(len(pairs), np.int64), run_offsets(rows)
+        known, steps = Trie(self.location(shard)).look_up(pairs[order], earlier[order])
+        gains[order[known]] = steps
         return self.gains.pack(rows[runs[:-1]], rows[runs[:-1]], reduce_runs(gains, runs))
-
-    def _location(self, shard: int) -> str:
-        return f"{self.folder}/{shard // 1000}/{shard}.trie"
-
-    @cached_property
-    def _steps(self) -> tuple[np.ndarray, np.ndarray]:
-        return quantise(self.word_backoffs), quantise(self.vocabulary.probabilities)
-
-    def _unigram_steps(self, before: np.ndarray, ids: np.ndarray) -> np.ndarray:
-        return self._steps[0][before] + self._steps[1][ids]

@@ -16,8 +16,8 @@ import pyarrow.fs
 from slotcast.llm.arrays import run_offsets
 from slotcast.llm.elias_fano import PackedInts, TrieLevel
 
-# Three word ids fit into one integer key.
-ID_BITS = 21
+# A key holds two word ids, or a bigram's place in its shard and one word id.
+ID_BITS = 32
 ID_MASK = (1 << ID_BITS) - 1
 # Probabilities are stored as whole multiples of 1 / STEPS in log10.
 STEPS = 256
@@ -28,6 +28,11 @@ def quantise(probabilities: np.ndarray) -> np.ndarray:
     return np.rint(np.log10(probabilities) * STEPS).astype(np.int64)
 
 
+def paired(first: np.ndarray, second: np.ndarray | int) -> np.ndarray:
+    """Two ids as one key."""
+    return first.astype(np.int64, copy=False) << ID_BITS | second
+
+
 def _locate(location: str) -> tuple[pyarrow.fs.FileSystem, str]:
     """Mounted folders are mapped into memory; from other stores a shard is read whole."""
     address = urlsplit(location)
@@ -39,12 +44,12 @@ def _locate(location: str) -> tuple[pyarrow.fs.FileSystem, str]:
 def write_trie(
     location: str,
     bigrams: np.ndarray,
-    bigram_probabilities: np.ndarray,
-    backoffs: np.ndarray,
+    bigram_steps: np.ndarray,
+    backoff_steps: np.ndarray,
     trigrams: np.ndarray,
-    trigram_probabilities: np.ndarray,
+    trigram_steps: np.ndarray,
 ) -> int:
-    """Write sorted keys ``(v, w)`` and ``(v, w, u)`` with their values, and return the bytes used.
+    """Write sorted keys ``(v, w)`` and ``(place of that bigram, u)`` with their steps, and return the bytes used.
 
     The file appears whole or not at all, and a retried task writes the same bytes.
     """
@@ -52,10 +57,10 @@ def write_trie(
     parts = {
         "firsts": TrieLevel.encode(np.zeros(len(firsts), np.int64), firsts, 1),
         "bigrams": TrieLevel.encode(parents, bigrams & ID_MASK, len(firsts)),
-        "trigrams": TrieLevel.encode(np.searchsorted(bigrams, trigrams >> ID_BITS), trigrams & ID_MASK, len(bigrams)),
-        "bigram_steps": PackedInts.encode(quantise(bigram_probabilities)),
-        "backoff_steps": PackedInts.encode(quantise(backoffs)),
-        "trigram_steps": PackedInts.encode(quantise(trigram_probabilities)),
+        "trigrams": TrieLevel.encode(trigrams >> ID_BITS, trigrams & ID_MASK, len(bigrams)),
+        "bigram_steps": PackedInts.encode(bigram_steps),
+        "backoff_steps": PackedInts.encode(backoff_steps),
+        "trigram_steps": PackedInts.encode(trigram_steps),
     }
     row = pa.record_batch({name: [part] for name, part in parts.items()})
     files, path = _locate(location)
@@ -78,19 +83,19 @@ class Trie:
         self._firsts, self._bigrams, self._trigrams = map(TrieLevel, parts[:3])
         self._bigram_steps, self._backoff_steps, self._trigram_steps = map(PackedInts, parts[3:])
 
-    def look_up(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For sorted keys ``(v, w, u)``: the indices of those whose bigram is known, and their steps.
+    def look_up(self, pairs: np.ndarray, earlier: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For sorted keys ``(v, w)`` and each one's u: the indices of those whose bigram is known, and their steps.
 
         The steps are those of the longest known n-gram plus the back-off of "v w". That is charged
         in advance for the next word; a stored trigram's probability already makes up for it.
         """
-        node = np.zeros(len(keys), np.int64)
-        for level, paths in ((self._firsts, keys >> 2 * ID_BITS), (self._bigrams, keys >> ID_BITS)):
+        node = np.zeros(len(pairs), np.int64)
+        for level, paths in ((self._firsts, pairs >> ID_BITS), (self._bigrams, pairs)):
             runs = run_offsets(paths)
             node = np.repeat(level.find(node[runs[:-1]], paths[runs[:-1]] & ID_MASK), np.diff(runs))
         known = np.flatnonzero(node >= 0)
         bigram = node[known]
-        trigram = self._trigrams.find(bigram, keys[known] & ID_MASK)
+        trigram = self._trigrams.find(bigram, earlier[known])
         steps = self._bigram_steps[bigram]
         steps[trigram >= 0] = self._trigram_steps[trigram[trigram >= 0]]
         return known, steps + self._backoff_steps[bigram]

@@ -35,11 +35,13 @@ class Parcels:
     """Parcels of records with these fields and NumPy types.
 
     With more shards than ``FAN_OUT``, a parcel first holds the records of a whole range of shards,
-    and one more shuffle repacks it for narrower ranges.
+    and one more shuffle repacks it for narrower ranges. ``in_planes`` lays a field out byte by byte, so
+    that small numbers take little room even in a wide type.
     """
 
     shards: int
     fields: Mapping[str, type]
+    in_planes: bool = False
 
     @classmethod
     def of_sums(cls, shards: int) -> Parcels:
@@ -57,7 +59,7 @@ class Parcels:
 
     def unpack(self, parcels: pa.Table | pa.RecordBatch) -> list[np.ndarray]:
         """The records of some parcels, as one array per field. A parcel of nulls holds none."""
-        return [_inflate(parcels[name], dtype) for name, dtype in self.fields.items()]
+        return [_inflate(parcels[name], dtype, self.in_planes) for name, dtype in self.fields.items()]
 
     def map_shards(self, parcels: DataFrame, compute: Callable[..., Columns], ddl: str) -> DataFrame:
         """Call ``compute(shard, *fields)`` once for every shard, with all its records, if any."""
@@ -65,6 +67,15 @@ class Parcels:
         arrived = self._relay(parcels).unionByName(every_shard, allowMissingColumns=True)
         return map_groups(arrived, ["shard"], partial(self._apply, compute), ddl)
 
+    def map_part(
+        self, parcels: DataFrame, part: int, parts: int, compute: Callable[..., Columns], ddl: str
+    ) -> DataFrame:
+        """``map_shards`` for one of several disjoint parts of the shards. Only its parcels are shuffled."""
+        inside = f"shard div {self._widths()[0]} % {parts} = {part}"
+        shards = parcels.sparkSession.range(self.shards).selectExpr("int(id) AS shard").where(inside)
+        arrived = self._relay(parcels.where(inside)).unionByName(shards, allowMissingColumns=True)
+        return map_groups(arrived, ["shard"], partial(self._apply, compute), ddl)
+
     def map_portions(self, parcels: DataFrame, compute: Callable[..., Columns], ddl: str) -> DataFrame:
         """Call ``compute(shard, *fields)`` on bounded portions of each shard. Many tasks can share a hot one."""
         return _in_portions(self._relay(parcels), partial(self._apply, compute), ddl)
@@ -94,7 +105,10 @@ class Parcels:
             "shard": ranges[order[offsets[:-1]]].astype(np.int32) * width + stopover,
             "records": np.diff(offsets),
             "targets": _deflate(targets[order], offsets) if width > 1 else [None] * (len(offsets) - 1),
-            **{name: _deflate(field[order], offsets) for name, field in zip(self.fields, values, strict=True)},
+            **{
+                name: _deflate(field[order], offsets, self.in_planes)
+                for name, field in zip(self.fields, values, strict=True)
+            },
         }
 
     def _repack(self, width: int, parcels: pa.RecordBatch) -> Columns:
@@ -115,12 +129,18 @@ def _in_portions(parcels: DataFrame, compute: Callable[[pa.RecordBatch], Columns
     return map_batches(parcels.hint("rebalance", "shard").sortWithinPartitions("shard"), portions, ddl)
 
 
-def _deflate(values: np.ndarray, offsets: np.ndarray) -> list[bytes]:
+def _deflate(values: np.ndarray, offsets: np.ndarray, in_planes: bool = False) -> list[bytes]:
     codec, parts = pa.Codec("zstd", 1), (values[start:end] for start, end in pairwise(offsets.tolist()))
+    if in_planes:
+        parts = (part.view(np.uint8).reshape(-1, values.itemsize).T.ravel() for part in parts)
     return [part.nbytes.to_bytes(4, "little") + codec.compress(part, asbytes=True) for part in parts]
 
 
-def _inflate(column: pa.Array | pa.ChunkedArray, dtype: type) -> np.ndarray:
+def _inflate(column: pa.Array | pa.ChunkedArray, dtype: type, in_planes: bool = False) -> np.ndarray:
     codec = pa.Codec("zstd")
     parts = (codec.decompress(one[4:], int.from_bytes(one[:4], "little")) for one in column.drop_null().to_pylist())
+    if in_planes:
+        size = np.dtype(dtype).itemsize
+        planes = np.hstack([np.frombuffer(part, np.uint8).reshape(size, -1) for part in (b"", *parts)])
+        return np.stack(planes, axis=1).ravel().view(dtype)
     return np.frombuffer(b"".join(parts), dtype)

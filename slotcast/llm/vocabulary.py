@@ -1,65 +1,117 @@
-"""The words of a corpus: ids for the frequent ones, and a table of exact counts for all others."""
+"""The words of a corpus. Every repeated word has an id of its own.
+
+The most frequent ones, the *head*, are broadcast. Texts get the ids of the others, the *tail*, by a join.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slotcast.llm.arrays import offsets_of
-from slotcast.llm.frames import Columns, map_batches, store
+from slotcast.llm.arrays import from_lists, offsets_of, reduce_runs, to_lists
+from slotcast.llm.frames import Columns, look_up, map_batches, share, store, with_text_columns
+from slotcast.llm.ngram_trie import ID_BITS, ID_MASK
 from slotcast.llm.texts import Texts, chunks
+from slotcast.sources.folders import StoragePath
+from slotcast.sources.scratch import scratch_folder, small_frame
 
-# The end mark also stands before a text's first word. All words without an id of their own are RARE.
+# The end mark also stands before a text's first word. Words seen once stand in for unseen ones: both are RARE.
 END, RARE, FIRST_WORD_ID = 0, 1, 2
+# Fills the places that a shorter n-gram leaves empty.
+NO_WORD = 2**31 - 1
+# A text's ids, with RARE for every word outside the head, and the hashes of those other words.
+ENCODED = "ids binary, others array<long>"
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The hashes of the frequent words, the count of every id, and the number of distinct rare words."""
+    """The hashes of the head, the counts of the two marks and the head, and the size of the tail."""
 
     hashes: np.ndarray
     counts: np.ndarray
-    rare_types: int
+    tail_types: int
+    tail_tokens: int
 
     @property
     def types(self) -> int:
         """The distinct tokens that were counted."""
-        return len(self.hashes) + self.rare_types + bool(self.counts[END])
+        return len(self.hashes) + self.tail_types + int(self.counts[RARE]) + bool(self.counts[END])
 
     @cached_property
-    def probabilities(self) -> np.ndarray:
-        """Per id. The two marks count once more, so that they are possible even if never seen."""
-        counts = self.counts + (np.arange(len(self.counts)) < FIRST_WORD_ID)
-        return counts / counts.sum()
+    def tokens(self) -> int:
+        """All tokens that were counted."""
+        return int(self.counts.sum()) + self.tail_tokens
+
+    def probabilities(self, ids: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """Of ids with these counts. The two marks count once more, so that they are possible even if never seen."""
+        return (counts + (ids < FIRST_WORD_ID)) / (self.tokens + FIRST_WORD_ID)
 
     @cached_property
     def _index(self) -> pd.Index:
         return pd.Index(self.hashes)
 
-    def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The token ids, the offsets of the texts among them, and the hashes of the rare words."""
+    def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray, Columns]:
+        """The token ids as far as the head tells, the offsets of the texts among them, and the ``ENCODED`` columns."""
         words = texts.words(lower=True)
         hashes = words.hashes().view(np.int64)
         found = self._index.get_indexer(hashes)
-        ids = np.insert(np.where(found < 0, RARE, found + FIRST_WORD_ID), words.offsets[1:], END)
-        return ids, offsets_of(words.counts + 1), hashes[found < 0]
+        ids = np.insert(np.where(found < 0, RARE, found + FIRST_WORD_ID), words.offsets[1:], END).astype(np.int32)
+        offsets = offsets_of(words.counts + 1)
+        packed = [ids[start:end].tobytes() for start, end in pairwise(offsets.tolist())]
+        others = to_lists(hashes[found < 0], offsets_of(reduce_runs(found < 0, words.offsets)))
+        return ids, offsets, {"ids": packed, "others": others}
+
+
+def numbered(rows: DataFrame, folder: StoragePath | None = None) -> DataFrame:
+    """Store the rows, each with a ``row`` number of its own."""
+    return store(rows.withColumn("row", F.monotonically_increasing_id()), folder)
+
+
+def other_words(encoded: DataFrame, words: DataFrame, how: str) -> DataFrame:
+    """Each token outside the head: its ``row``, its ``place`` among those of the row, and its entry in ``words``."""
+    return look_up(encoded.select("row", F.posexplode("others").alias("place", "word")), words, "word", "row", how)
+
+
+def gathered_tail() -> Column:
+    """Aggregates a row's ``other_words`` to the places and ids of those in the tail."""
+    entry = F.shiftleft(F.col("place").cast("long"), ID_BITS) + F.col("id")
+    return F.collect_list(F.when(F.col("id") != RARE, entry)).alias("tail")
+
+
+def token_ids(batch: pa.RecordBatch) -> np.ndarray:
+    """The ``ids`` with the ``tail`` filled in. They end in ``END``, so rolling them gives each token's context."""
+    ids = np.frombuffer(b"".join(batch["ids"].to_pylist()), np.int32).copy()
+    starts = offsets_of(pc.binary_length(batch["ids"]).to_numpy() // ids.itemsize)[:-1]
+    (tail, offsets), others = from_lists(batch["tail"]), np.flatnonzero(ids == RARE)
+    ids[others[np.repeat(np.searchsorted(others, starts), np.diff(offsets)) + (tail >> ID_BITS)]] = tail & ID_MASK
+    return ids
+
 
-    def encode_all(self, column: pa.Array) -> np.ndarray:
-        """The token ids of a text column. They end in ``END``, so rolling them gives each token's context."""
-        return np.concatenate([self.encode(texts)[0] for _, texts in chunks(column)])
+def encode_texts(texts: DataFrame, vocabulary: Vocabulary, tail: DataFrame, folder: StoragePath) -> DataFrame:
+    """Store each ``text`` in the form that ``token_ids`` reads."""
+    head = share(texts.sparkSession, vocabulary)
+    encoded = with_text_columns(texts, lambda chunk: head.value.encode(chunk)[2], ENCODED).drop("text")
+    with scratch_folder(texts.sparkSession).short_lived_child() as drafts:
+        encoded = numbered(encoded, drafts / "head")
+        tails = store(other_words(encoded, tail, "inner").groupBy("row").agg(gathered_tail()), drafts / "tail")
+        whole = store(encoded.join(tails, "row", "left").select("ids", "tail"), folder)
+    head.destroy()
+    return whole
 
 
-def count_words(texts: DataFrame, limit: int) -> tuple[Vocabulary, DataFrame]:
-    """The vocabulary of ``text``, and the stored ``word`` hash and ``count`` of every rare word.
+def count_words(texts: DataFrame, limit: int) -> tuple[Vocabulary, DataFrame, DataFrame]:
+    """The vocabulary of ``text``, its stored tail and the words seen once, both as ``word`` hash, ``count`` and ``id``.
 
-    Words are frequent from the lowest power of two, 2 or more, that at most ``limit`` of them reach.
+    Words are in the head from the lowest power of two, 2 or more, that at most ``limit`` of them reach.
     """
 
     def count(batch: pa.RecordBatch) -> Iterator[Columns]:
@@ -70,7 +122,24 @@ def count_words(texts: DataFrame, limit: int) -> tuple[Vocabulary, DataFrame]:
     magnitude = F.length(F.bin("count")).alias("bits")
     classes = words.groupBy(magnitude).agg(F.count("*").alias("types"), F.sum("count").alias("tokens")).collect()
     bits = next(least for least in range(2, 64) if sum(one.types for one in classes if one.bits >= least) <= limit)
-    is_frequent, rare = F.col("count") >= 2 ** (bits - 1), [one for one in classes if one.bits < bits]
+    is_frequent, is_rare = F.col("count") >= 2 ** (bits - 1), F.col("count") == 1
     frequent = words.where(is_frequent).toArrow().sort_by([("count", "descending"), ("word", "ascending")])
+    rare, tail = [one for one in classes if one.bits == 1], [one for one in classes if 1 < one.bits < bits]
     counts = np.append([texts.count(), sum(one.tokens for one in rare)], frequent["count"].to_numpy())
-    return Vocabulary(frequent["word"].to_numpy(), counts, sum(one.types for one in rare)), words.where(~is_frequent)
+    types, tokens = sum(one.types for one in tail), sum(one.tokens for one in tail)
+    if len(counts) + types > NO_WORD:
+        raise ValueError("The corpus has more repeated words than 32-bit ids can tell apart")
+    return (
+        Vocabulary(frequent["word"].to_numpy(), counts, types, tokens),
+        _with_ids(words.where(~is_frequent & ~is_rare), len(counts)),
+        words.where(is_rare).withColumn("id", F.lit(RARE).cast("long")),
+    )
+
+
+def _with_ids(words: DataFrame, first: int) -> DataFrame:
+    """Add an ``id`` from ``first`` on, without gaps. A row number is its task's, then 33 bits that count its rows."""
+    words = numbered(words).withColumn("task", F.shiftright("row", 33))
+    tasks, sizes = (column.to_numpy() for column in words.groupBy("task").count().toArrow().columns)
+    starts = zip(tasks.tolist(), (first + offsets_of(sizes)).tolist())
+    words = words.join(F.broadcast(small_frame(words.sparkSession, "task long, start long", starts)), "task")
+    return words.select("word", "count", (F.col("start") + F.col("row") % 2**33).alias("id"))

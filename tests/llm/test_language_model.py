@@ -8,9 +8,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from slotcast.llm import language_model, parcels
 from slotcast.llm.elias_fano import EliasFano, TrieLevel
 from slotcast.llm.language_model import fit_language_model
-from slotcast.llm.ngram_trie import STEPS
+from slotcast.llm.ngram_trie import STEPS, Trie, paired, write_trie
 from slotcast.llm.queries import language_model_scores
 from slotcast.sources.scratch import small_frame
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, words_of
@@ -84,11 +85,11 @@ def test_a_level_finds_exactly_its_children(pairs):
     assert level.find(*np.array(asked).T).tolist() == [pairs.index(one) if one in pairs else -1 for one in asked]
 
 
-@pytest.mark.parametrize("frequent_words, least_count", [(1000, 2), (0, math.inf)])
-def test_scores_equal_the_plain_model(spark, frequent_words, least_count):
+@pytest.mark.parametrize("frequent_words", [1000, 0])
+def test_scores_equal_the_plain_model(spark, frequent_words):
     training = [*ODD_TEXTS, *(prose(seed, 5 * seed, 12 + seed % 2 * 900) for seed in range(40)), *[prose(1, 30)] * 3]
     texts = [*training, "never seen WORDS", prose(99, 150_000, 20), prose(1, 30).upper()]
-    plain = PlainModel(training, least_count)
+    plain = PlainModel(training, least_count=2)
     model = fit_language_model(documents(spark, training), frequent_words=frequent_words)
     found = by_id(model.score(documents(spark, texts)))
     for doc_id, text in enumerate(texts):
@@ -98,6 +99,27 @@ def test_scores_equal_the_plain_model(spark, frequent_words, least_count):
         assert row.score == pytest.approx(score, abs=2 * tokens / STEPS)
 
 
+def test_scores_depend_neither_on_the_words_broadcast_nor_on_the_passes(spark, monkeypatch):
+    texts = [prose(seed, 80, 15 + seed % 3 * 200) for seed in range(30)]
+
+    def scores(frequent_words):
+        model = fit_language_model(documents(spark, texts[:24]), frequent_words=frequent_words)
+        assert 0 < len(model.scorer.vocabulary.hashes) <= frequent_words
+        return sorted(model.score(documents(spark, texts)).drop("base_score").collect())
+
+    all_broadcast = scores(1000)
+    monkeypatch.setattr(language_model, "PASS_TOKENS", 1000, raising=False)
+    monkeypatch.setattr(parcels, "FAN_OUT", 3)
+    assert scores(20) == all_broadcast
+
+
+def test_a_trie_tells_apart_the_words_of_a_huge_vocabulary(tmp_path):
+    words, steps, location = 5 + np.array([0, 2**21, 2**30]), np.array([1, 2, 3]), str(tmp_path / "0.trie")
+    write_trie(location, paired(words, words), steps, 10 * steps, paired(np.arange(3), words), 100 * steps)
+    known, found = Trie(location).look_up(paired(words, words), words[::-1])
+    assert (known.tolist(), found.tolist()) == ([0, 1, 2], [11, 220, 33])
+
+
 def test_a_passage_seen_once_is_likelier_than_its_words_in_another_order(spark):
     model = fit_language_model(documents(spark, ["a b c d", "d c b a"]))
     found = by_id(model.score(documents(spark, ["a b c d", "b d a c"])))
