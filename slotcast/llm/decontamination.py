@@ -1,15 +1,18 @@
 """Finding benchmark items inside training documents.
 
 Windows of each item's size slide over whole documents. A window whose SimHash lies within a Hamming
-radius of an item's is a candidate, and its exact weighted Jaccard similarity decides. Windows with
-too little weight in benchmark shingles to pass that test are not fingerprinted, which changes no
-result. The search shuffles no document: the benchmark comes to them, one block of bounded size at a time.
+radius of an item's is a candidate, and its exact weighted Jaccard similarity decides. SimHash can put
+a copy beyond any radius, so a window that holds one of an item's key shingles is a candidate too: no
+window passes without one. Windows with too little weight in benchmark shingles to pass are not
+fingerprinted, which changes no result. The search shuffles no document: the benchmark comes to them,
+one block of bounded size at a time.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -17,9 +20,9 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slotcast.llm.arrays import changes, matches, offsets_of, ranges, reduce_runs, slices
+from slotcast.llm.arrays import changes, matches, offsets_of, owners_of, ranges, reduce_runs, slices
 from slotcast.llm.frames import Columns, salted_join, share, store, unused_name, with_text_columns
-from slotcast.llm.simhash import HammingIndex, Shingles, weighted_jaccard
+from slotcast.llm.simhash import HammingIndex, Shingles, plain_words, weighted_jaccard
 from slotcast.llm.texts import Texts
 from slotcast.operators.grouping import union_all
 from slotcast.sources.scratch import BROADCAST_ROWS
@@ -37,12 +40,12 @@ def mark_contamination(
     """Add (or replace) ``leaks``: the items of ``benchmark`` (``item_id``, ``text``) found in ``text``.
 
     Each entry has the ``item_id``, and the ``similarity`` and ``first_word`` of the best window, the
-    earliest on a tie. A verbatim copy is always found. A window that only just reaches a similarity
-    of 0.8 lies within the default radius about 97 times in 100. A text shorter than an item is one
-    window, so an item that stands alone is found even if it has lost a few words.
+    earliest on a tie. Every window that reaches ``threshold`` is found, whatever the ``radius``. A text
+    shorter than an item is one window, so an item that stands alone is found even if it has lost a few words.
 
-    Null and empty texts have no leaks. An item of fewer than ``width`` words cannot be told from
-    ordinary prose and matches nothing. Repeated items are reported once, repeated documents each time.
+    An item of fewer than ``width`` words is one shingle, found wherever its words stand in a row. Null,
+    empty and wordless texts and items match nothing. Repeated items are reported once, repeated
+    documents each time.
 
     The documents are read once per ``BLOCK_BYTES`` of benchmark text, so memory does not grow with it.
     """
@@ -53,7 +56,7 @@ def mark_contamination(
 
     def indexed(number: int) -> Broadcast:
         block = items.where((F.length("text") > 0) & (F.pmod(F.xxhash64(*items.columns), F.lit(blocks)) == number))
-        return share(docs.sparkSession, _ItemIndex(block.toArrow(), width, threshold, radius))
+        return share(docs.sparkSession, _indexes(block.toArrow(), width, threshold, radius))
 
     return _search(docs, indexed(0)) if blocks == 1 else _search_in_passes(docs, map(indexed, range(blocks)))
 
@@ -88,13 +91,19 @@ def _search_in_passes(docs: DataFrame, indexes: Iterable[Broadcast]) -> DataFram
 
 def _leaks(texts: Texts, index: Broadcast) -> Columns:
     best = [{} for _ in range(len(texts))]
-    for text, item_id, similarity, first_word in index.value.search(texts):
+    for text, item_id, similarity, first_word in chain.from_iterable(one.search(texts) for one in index.value):
         best[text][item_id] = max((similarity, -first_word), best[text].get(item_id, (0, 0)))
     return {"leaks": [[(item_id, score, -word) for item_id, (score, word) in found.items()] for found in best]}
 
 
+def _indexes(items: pa.Table, width: int, threshold: float, radius: int) -> list[_ItemIndex]:
+    """One index per shingle width that a block needs: ``width``, or all the words of a shorter item."""
+    widths = np.minimum(plain_words(Texts(items["text"].combine_chunks())).counts, width)
+    return [_ItemIndex(items.filter(widths == one), one, threshold, radius) for one in set(widths.tolist()) - {0}]
+
+
 class _ItemIndex:
-    """A block of benchmark items. Sizes count shingles."""
+    """Benchmark items of one shingle width. Sizes count shingles."""
 
     def __init__(self, items: pa.Table, width: int, threshold: float, radius: int):
         self._width, self._threshold = width, threshold
@@ -113,6 +122,7 @@ class _ItemIndex:
         self._shingles, self._size_of_shingle = hashes[order], sized[order]
         self._filter = np.zeros(1 << _FILTER_BITS, bool)
         self._filter[hashes >> (64 - _FILTER_BITS)] = True
+        self._keys, self._item_of_key = self._key_shingles()
 
     def search(self, texts: Texts) -> Iterator[tuple[int, int | None, float, int]]:
         """The text, item id, similarity and first word of every verified window."""
@@ -121,12 +131,34 @@ class _ItemIndex:
         for part in slices(windows[2] + self._items_of_size[windows[2]], _WORK_AT_ONCE):
             text, starts, sizes = windows[:, part]
             lengths = np.minimum(sizes, found.offsets[text + 1] - starts)
-            for window, item in zip(*self._near.search(found.fingerprints(starts, lengths), sizes)):
+            for window, item in zip(*self._candidates(found, starts, lengths, sizes)):
                 start, wanted = starts[window], self._items.bag(self._items.offsets[item], sizes[window])
                 similarity = weighted_jaccard(found.bag(start, lengths[window]), wanted)
                 if similarity >= self._threshold:
                     yield text[window], self._ids[item], similarity, start - found.offsets[text[window]]
 
+    def _key_shingles(self) -> tuple[np.ndarray, np.ndarray]:
+        """Sorted keys (hash plus item size) and their items: an item's rarest shingles, too heavy to lose them all."""
+        hashes, weights, offsets = self._items
+        item = owners_of(np.diff(offsets))
+        keys = hashes + np.diff(offsets).astype(np.uint64)[item]
+        _, key, copies = np.unique(keys, return_inverse=True, return_counts=True)
+        order = np.lexsort((copies[key], item))
+        before = offsets_of(weights[order])
+        may_lose = np.ceil((1 - self._threshold) * np.diff(before[offsets]))
+        chosen = order[before[:-1] - before[offsets[item]] <= may_lose[item]]
+        _, distinct = np.unique(key[chosen] << 32 | item[chosen], return_index=True)
+        return keys[chosen[distinct]], item[chosen[distinct]]
+
+    def _candidates(
+        self, found: Shingles, starts: np.ndarray, lengths: np.ndarray, sizes: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The indices ``(window, item)`` of the pairs of one size that lie within the radius or share a key shingle."""
+        window, item = self._near.search(found.fingerprints(starts, lengths), sizes)
+        owners = owners_of(lengths)
+        hit, key = matches(self._keys, found.hashes[ranges(starts, lengths)] + sizes.astype(np.uint64)[owners])
+        return np.divmod(np.union1d(window << 32 | item, owners[hit] << 32 | self._item_of_key[key]), 1 << 32)
+
     def _hopeful_windows(self, found: Shingles) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The text, start and size of each window with enough weight in shingles of items of its size.
 

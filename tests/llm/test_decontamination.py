@@ -75,9 +75,9 @@ def test_with_full_radius_leaks_equal_a_scan_of_all_windows(spark, monkeypatch):
 
 
 def test_defaults_find_reformatted_and_edited_copies_anywhere(spark):
-    leaky = [f"{prose(1, 150_000)} {ITEMS[1]}", ITEMS[2].upper().replace(" ", ",\n")]
+    leaky = [f"{prose(1, 150_000)} {ITEMS[1]}", ITEMS[2].upper().replace(" ", ",\n"), "yes no"]
     leaky += [f"{prose(seed, 30)} {edited(ITEMS[5], seed, 1)} {prose(seed, 30)}" for seed in range(40)]
-    clean = [*ODD_TEXTS, *(prose(seed, 300) for seed in range(20)), ITEMS[5][:300], "yes no"]
+    clean = [*ODD_TEXTS, *(prose(seed, 300) for seed in range(20)), ITEMS[5][:300], "no yes"]
     docs = documents(spark, clean + leaky).withColumn("leaks", F.lit("given"))
     items = benchmark_of(spark, [*enumerate(ITEMS), *enumerate(ITEMS), (7, None), (8, ""), (None, "yes no")])
     kept = drop_contaminated(docs.union(docs), items).collect()
@@ -85,6 +85,25 @@ def test_defaults_find_reformatted_and_edited_copies_anywhere(spark):
     assert {row.leaks for row in kept} == {"given"}
 
 
+@pytest.mark.parametrize("options", [{}, {"radius": 0}])
+def test_copies_that_only_just_reach_the_threshold_are_all_found(spark, options):
+    items = [prose(seed, 52) for seed in range(4)]
+    texts = [edited(items[seed % 4], seed, 1) for seed in range(600)]
+    found = by_id(mark_contamination(documents(spark, texts, 1), benchmark_of(spark, enumerate(items)), **options))
+    for doc_id, text in enumerate(texts):
+        window = (doc_id % 4, *best_window(text, items[doc_id % 4]))
+        assert [tuple(leak) for leak in found[doc_id].leaks] == [window] * (window[1] >= 0.8)
+
+
+def test_items_shorter_than_a_shingle_are_found_whole(spark):
+    # The items and texts are made up for the test.
+    items = benchmark_of(spark, enumerate(["Quillon", "name the red moon", "?!", ITEMS[0]]))
+    texts = ["Now NAME the red moon, Quillon!", "name the red", "moon", "name the pale red moon ?!", ITEMS[0]]
+    found = by_id(mark_contamination(documents(spark, texts, 1), items))
+    leaks = [[tuple(leak) for leak in found[doc_id].leaks] for doc_id in range(5)]
+    assert leaks == [[(0, 1, 5), (1, 1, 1)], [], [], [], [(3, 1, 0)]]
+
+
 def test_typeset_and_shortened_copies_are_found(spark):
     # The question is made up for the test.
     question = "Which of Zoé's three answers - if any - isn't the one that Émile Weiß would spell as Жук?"
