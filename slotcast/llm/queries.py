@@ -92,8 +92,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's group, linking documents whose three-word shingles are 90% alike."""
-    return jaccard_join(read_table(spark, data_dir, "documents"), width=3, threshold=0.9)
+    """Every document's group and number of links, linking documents whose three-word shingles are 90% alike."""
+    return jaccard_join(read_table(spark, data_dir, "documents"), width=3, threshold=0.9, count_links=True)
 
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:

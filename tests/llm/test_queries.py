@@ -30,7 +30,8 @@ def test_repeated_strings(report, texts):
 
 
 def test_near_duplicates(report, texts):
-    expected = [row[:2] for row in test_jaccard.brute_force(texts, 3, 90)]
+    expected = test_jaccard.brute_force(texts, 3, 90)
+    assert any(links for _, _, links in expected)
     assert [row[1:] for row in report(queries.near_duplicate_groups)] == expected
 
 
