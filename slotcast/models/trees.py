@@ -1,7 +1,7 @@
 """Tree ensembles for the engagement labels: choosing their settings, and forecasting with them.
 
-Boosting is thousands of tiny dependent steps, so each booster is fitted by one task, on at most
-``max_examples`` labelled matches, and Spark runs the fits side by side. Forests are MLlib jobs.
+Boosting is thousands of tiny dependent steps, so each booster is fitted by one task, on all its
+labelled matches, and Spark runs the fits side by side. Forests are MLlib jobs.
 """
 
 from __future__ import annotations
@@ -30,7 +30,6 @@ from slotcast.session import in_parallel
 from slotcast.sources.scratch import collect_bounded, materialize, small_frame
 
 MAX_FOLDS = 10_000
-MAX_EXAMPLES = 200_000
 # How many ordinary matches a home-team match of the landmark tournament counts for.
 LANDMARK_WEIGHT = 200
 
@@ -56,11 +55,6 @@ FOREST_GRID = grid_of((9, 33), (5, 9))
 FORECAST_SETTINGS = dict.fromkeys(CORE_LABELS, TreeSetting(trees=73, depth=3, learning_rate=0.2))
 
 
-def _is_example(max_examples: int, *by: str) -> Column:
-    """Whether a row is among those of its group that a booster learns from, chosen by hash."""
-    return F.row_number().over(Window.partitionBy(*by).orderBy(F.xxhash64("terms", "target"))) <= max_examples
-
-
 def _folds(rows: DataFrame, test_year: int) -> DataFrame:
     """Per label and test tournament: its size, mean and the error of predicting the others' mean."""
     label = Window.partitionBy("label")
@@ -86,7 +80,7 @@ def _folds(rows: DataFrame, test_year: int) -> DataFrame:
     )
 
 
-def _score_boosters(rows: DataFrame, folds: DataFrame, grid: Sequence[TreeSetting], max_examples: int) -> DataFrame:
+def _score_boosters(rows: DataFrame, folds: DataFrame, grid: Sequence[TreeSetting]) -> DataFrame:
     """Each fold's mean absolute error per setting. Smaller boosters are stages of the largest of their shape."""
     spark, fit = rows.sparkSession, ["label", "tested", "depth", "learning_rate"]
 
@@ -101,9 +95,7 @@ def _score_boosters(rows: DataFrame, folds: DataFrame, grid: Sequence[TreeSettin
 
     shapes = sorted({setting[1:] for setting in grid})
     return (
-        rows.withColumn("example", _is_example(max_examples, "label"))
-        .join(folds.select("label", F.col("tournament").alias("tested")), "label")
-        .where(F.col("example") | (F.col("tournament") == F.col("tested")))
+        rows.join(folds.select("label", F.col("tournament").alias("tested")), "label")
         .select("*", rows_of(*({"depth": F.lit(depth), "learning_rate": F.lit(rate)} for depth, rate in shapes)))
         .repartition(4 * spark.sparkContext.defaultParallelism, *fit)
         .groupBy(*fit)
@@ -128,9 +120,7 @@ def _score_forests(rows: DataFrame, folds: DataFrame, grid: Sequence[TreeSetting
     return small_frame(spark, _SCORES, in_parallel(spark, fits))
 
 
-def search(
-    training: DataFrame, grid: Sequence[TreeSetting], test_year: int = 2022, max_examples: int = MAX_EXAMPLES
-) -> DataFrame:
+def search(training: DataFrame, grid: Sequence[TreeSetting], test_year: int = 2022) -> DataFrame:
     """Each core label's best setting, with its relative error on every tournament of ``test_year``."""
     rows = materialize(
         labelled(training, CORE_LABELS)
@@ -140,7 +130,7 @@ def search(
     folds = materialize(_folds(rows, test_year))
     boosters, forests = [one for one in grid if one.learning_rate], [one for one in grid if not one.learning_rate]
     scores = union_all(
-        *([_score_boosters(rows, folds, boosters, max_examples)] if boosters else []),
+        *([_score_boosters(rows, folds, boosters)] if boosters else []),
         *([_score_forests(rows, folds, forests)] if forests else []),
     )
 
@@ -155,7 +145,6 @@ def weighted_estimates(
     settings: Mapping[str, TreeSetting],
     landmark_tournament: str,
     holdout_from: date,
-    max_examples: int = MAX_EXAMPLES,
 ) -> DataFrame:
     """Estimate each label of ``settings`` for past and ``upcoming`` matches, from their named ``inputs``.
 
@@ -182,8 +171,6 @@ def weighted_estimates(
         cases.where(is_finite("target"))
         .withColumn("upcoming", F.explode(F.lit([False, True])))
         .where(F.col("upcoming") | (F.col("split") == "fitted"))
-        .withColumn("example", _is_example(max_examples, "label", "upcoming"))
-        .where("example")
         .select("label", "upcoming", "terms", "target", "weight")
         .groupBy("label", "upcoming")
         .applyInPandas(fit, f"label string, upcoming boolean, depth int, trees array<{boosting.TREE}>")

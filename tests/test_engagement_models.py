@@ -162,6 +162,35 @@ def test_tree_search_finds_the_depth_that_an_interaction_needs(spark):
     ]
 
 
+def long_history(spark, matches: int):
+    """Matches that differ only in their label, which counts up from 0. The last alone is of 2022."""
+    year = F.when(F.col("id") < matches - 1, 2021).otherwise(2022)
+    return spark.range(matches).withColumns(
+        {
+            **dict.fromkeys(FEATURES, F.array().cast("array<string>")),
+            **dict.fromkeys(CORE_LABELS, F.lit(-1.0)),
+            CORE_LABELS[0]: F.col("id").cast("double"),
+            "if_contain_home_team": F.lit(["1"]),
+            "tournament": F.concat(F.lit("cup "), year),
+            "match_date": F.make_date(year, F.lit(6), F.lit(1)),
+        }
+    )
+
+
+def test_the_search_learns_from_every_match_of_a_long_history(spark):
+    result = trees.search(long_history(spark, 210_001), trees.grid_of((1,), (1,), (0.1,))).first()
+    assert result.error == pytest.approx(1 - np.arange(210_000).mean() / 210_000, rel=1e-9)
+
+
+def test_the_forecast_learns_from_every_match_of_a_long_history(spark):
+    matches = long_history(spark, 210_001).selectExpr(
+        "*", "string(id) AS content_id", "0 AS tier_code", "map('final', 1) AS inputs", "id = 210000 AS upcoming"
+    )
+    settings = {CORE_LABELS[0]: trees.TreeSetting(1, 1, 0.1)}
+    estimates = trees.weighted_estimates(matches, settings, "cup 2021", date(2022, 1, 1))
+    assert estimates.where("split = 'upcoming'").first().estimate == pytest.approx(np.arange(210_000).mean(), rel=1e-9)
+
+
 @pytest.mark.parametrize("job", ["tree_model_search", "forest_model_search"])
 def test_chosen_trees_beat_the_mean_on_unseen_tournaments(spark, data_root, job):
     by_label = JOBS[job](spark, str(data_root / "sf0.001")).toPandas().groupby("label")
