@@ -37,8 +37,9 @@ class PackedInts:
     def encode(values: np.ndarray) -> bytes:
         least = int(values.min(initial=0))
         width = (int(values.max(initial=0)) - least).bit_length()
-        bits = np.unpackbits((values - least).astype("<u8").view(np.uint8), bitorder="little").reshape(-1, 64)
-        return _with_header(width, least, np.packbits(bits[:, :width], bitorder="little").tobytes() + bytes(8))
+        wide = (values - least).astype("<u8").view(np.uint8).reshape(-1, 8)
+        bits = np.unpackbits(wide, axis=1, count=width, bitorder="little")
+        return _with_header(width, least, np.packbits(bits, bitorder="little").tobytes() + bytes(8))
 
     def __getitem__(self, indices: np.ndarray) -> np.ndarray:
         bit = indices * self._width

@@ -15,7 +15,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slotcast.llm.arrays import mix, reduce_runs, run_offsets, sum_by_key
-from slotcast.llm.frames import Columns, map_batches, share, store, with_text_columns
+from slotcast.llm.frames import Columns, look_up, map_batches, share, store, with_text_columns
 from slotcast.llm.ngram_trie import ID_BITS, ID_MASK, STEPS, Trie, paired, quantise, write_trie
 from slotcast.llm.parcels import Parcels, shard_count
 from slotcast.llm.texts import Texts
@@ -33,13 +33,14 @@ from slotcast.llm.vocabulary import (
     FIRST_WORD_ID,
     NO_WORD,
     RARE,
+    Tokens,
     Vocabulary,
     count_words,
     encode_texts,
     gathered_tail,
     numbered,
     other_words,
-    token_ids,
+    passages,
 )
 from slotcast.operators.grouping import union_all
 from slotcast.sources.folders import StoragePath
@@ -48,6 +49,10 @@ from slotcast.sources.scratch import scratch_folder
 # More tokens than this are shuffled in several passes, each of which frees its disk for the next.
 PASS_TOKENS = 30_000_000
 MAX_PASSES = 4
+# So many consecutive rows are totalled in the same shard, which keeps the gaps between their numbers small.
+NEIGHBOURING_ROWS = 128
+# Tokens looked up in a trie in one go: few enough for the working arrays to stay in the processor's cache.
+LOOK_UP_TOKENS = 1 << 15
 # What the unigram baseline adds to every count.
 BASE_SMOOTHING = 0.1
 
@@ -71,17 +76,19 @@ class LanguageModel:
         texts = docs.select("doc_id", F.col("text").cast("string"))
         ddl = f"n_tokens long, known long, base double, steps long, {ENCODED}"
         words = numbered(with_text_columns(texts, lambda chunk: scorer.value.score_words(chunk), ddl).drop("text"))
-        others = store(self._score_other_words(words))
-        tries, passes = self.scorer.tries, _passes(words.agg(F.sum("n_tokens")).first()[0] or 0)
+        others = store(self._score_other_words(words).join(words.select("row", "excerpt"), "row"))
+        tries, tokens = self.scorer.tries, words.agg(F.sum("n_tokens")).first()[0] or 0
+        encoded, passes = passages(words, others), _passes(tokens)
+        sums = _ascending_sums(shard_count(docs.sparkSession, tokens // passes))
 
         def gains(part: int) -> DataFrame:
-            encoded = words.select("row", "ids").join(others.select("row", "tail"), "row", "left")
             asked = map_batches(encoded.where(F.col("row") % passes == part), tries.ask, tries.questions.schema)
-            answers = tries.questions.map_portions(asked, tries.answer, tries.gains.schema)
-            return store(tries.gains.totals(answers, "row", "steps"))
+            answers = tries.questions.map_portions(asked, partial(tries.answer, sums), sums.schema)
+            return store(sums.totals(answers, "row", "steps"))
 
-        parts = union_all(words.drop("ids", "others"), others.drop("tail"), *map(gains, range(passes)))
-        totals = parts.groupBy("row").agg(*(F.sum(name).alias(name) for name in ("known", "base", "steps")))
+        figures = ("known", "base", "steps")
+        parts = union_all(words.select("row", *figures), others.select("row", *figures), *map(gains, range(passes)))
+        totals = parts.groupBy("row").agg(*(F.sum(name).alias(name) for name in figures))
         train_tokens = F.lit(vocabulary.tokens).cast("long")
         base_total = F.log10(train_tokens + BASE_SMOOTHING * (vocabulary.types + 1))
         return totals.join(words.select("doc_id", "row", "n_tokens"), "row").select(
@@ -103,7 +110,7 @@ class LanguageModel:
         rare = int(scorer.word_steps[RARE]) + steps((count + 1) / (2 * int(vocabulary.counts[RARE]) + 1))
         backoff = scorer.left_over(F.col("followers")) / (F.col("count") + scorer.strength)
         repeated = steps(count / (vocabulary.tokens + FIRST_WORD_ID)) + steps(backoff)
-        tokens = other_words(encoded, self.words, "left")
+        tokens = look_up(other_words(encoded), self.words, "word", "row", "left")
         return tokens.groupBy("row").agg(
             F.count("count").alias("known"),
             F.sum(F.log10(count + BASE_SMOOTHING)).alias("base"),
@@ -152,6 +159,10 @@ def _passes(tokens: int) -> int:
     return min(tokens // PASS_TOKENS + 1, MAX_PASSES)
 
 
+def _ascending_sums(shards: int) -> Parcels:
+    return Parcels(shards, {"keys": np.int64, "sums": np.int64}, in_planes=True, as_gaps=("keys",))
+
+
 def _totals(pairs: np.ndarray, thirds: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct trigrams in order, with the sum of the counts of each."""
     pairs, places = np.unique(pairs, return_inverse=True)
@@ -194,7 +205,7 @@ class _Counter:
 
     def count_followers(self, ngrams: DataFrame) -> DataFrame:
         """Every word's ``id`` and ``followers``."""
-        sums = Parcels(self.shards, {"keys": np.int64, "sums": np.int64}, in_planes=True)
+        sums = _ascending_sums(self.shards)
 
         def count(batch: pa.RecordBatch) -> Iterator[Columns]:
             words, followers = np.unique(self._bigrams(batch)[0] >> ID_BITS, return_counts=True)
@@ -228,9 +239,10 @@ class _Counter:
 
     def _count(self, batch: pa.RecordBatch, part: int) -> Iterator[Columns]:
         """Count each token with its two neighbours. Whole trigrams pick the shard, so no context is hot."""
-        ids = token_ids(batch)
+        tokens = Tokens(batch)
+        ids = tokens.ids
         pairs, following = paired(np.roll(ids, 1), ids), np.where(ids == END, NO_WORD, np.roll(ids, -1))
-        now = np.flatnonzero(mix(pairs) % self.passes == part)
+        now = np.flatnonzero((mix(pairs) % self.passes == part) & tokens.own_middles())
         pairs, following, counts = _totals(pairs[now], following[now], np.ones(len(now), np.int64))
         yield self._counts.pack(mix(pairs).view(np.int64) + following, pairs, following, counts)
 
@@ -278,10 +290,14 @@ class _Scorer:
         probabilities = self.vocabulary.probabilities(np.arange(len(counts)), counts)
         return quantise(probabilities) + quantise(self._backoffs(counts, self.followers))
 
-    def build(
-        self, shard: int, pairs: np.ndarray, earlier: np.ndarray, counts: np.ndarray, followers: np.ndarray
-    ) -> Columns:
+    def build(self, shard: int, *fields: np.ndarray) -> Columns:
         """Interpolate one shard's probabilities and write its trie."""
+        return {"bytes": [write_trie(self.tries.location(shard), *self._interpolate(*fields))]}
+
+    def _interpolate(
+        self, pairs: np.ndarray, earlier: np.ndarray, counts: np.ndarray, followers: np.ndarray
+    ) -> tuple[np.ndarray, ...]:
+        """The keys and steps that ``write_trie`` takes."""
         order = np.argsort(pairs)
         is_word, is_long = pairs[order] & ID_MASK == NO_WORD, earlier[order] != NO_WORD
         tail, short, long = order[is_word], order[~is_word & ~is_long], order[is_long]
@@ -303,15 +319,13 @@ class _Scorer:
         order = np.argsort(trigrams, kind="stable")
         trigrams, long = trigrams[order], long[order]
         trigram = (counts[long] - self.discount) / self.left_over(followers[long]) + bigram[trigrams >> ID_BITS]
-        written = write_trie(
-            self.tries.location(shard),
+        return (
             bigrams,
             quantise(bigram) - charged,
             quantise(self._backoffs(counts[short], followers[short])),
             trigrams,
             quantise(trigram) - charged[trigrams >> ID_BITS],
         )
-        return {"bytes": [written]}
 
     def score_words(self, texts: Texts) -> Columns:
         """The part of each text's figures that needs only the head, and the text as ids."""
@@ -338,25 +352,26 @@ class _Tries:
 
     @property
     def questions(self) -> Parcels:
-        return Parcels(self.shards, {"pairs": np.int64, "earlier": np.int32, "rows": np.int64}, in_planes=True)
-
-    @property
-    def gains(self) -> Parcels:
-        return Parcels(self.shards, {"keys": np.int64, "sums": np.int64}, in_planes=True)
+        fields = {"pairs": np.int64, "earlier": np.int32, "rows": np.int64}
+        return Parcels(self.shards, fields, in_planes=True, as_gaps=("rows",))
 
     def location(self, shard: int) -> str:
         return f"{self.folder}/{shard // 1000}/{shard}.trie"
 
     def ask(self, batch: pa.RecordBatch) -> Iterator[Columns]:
         """Address every token's trigram to its shard."""
-        ids = token_ids(batch)
-        pairs = paired(np.roll(ids, 1), ids)
-        rows = np.repeat(batch["row"].to_numpy(), np.diff(np.flatnonzero(ids == END), prepend=-1))
-        yield self.questions.pack(pairs, pairs, np.roll(ids, 2), rows)
-
-    def answer(self, shard: int, pairs: np.ndarray, earlier: np.ndarray, rows: np.ndarray) -> Columns:
-        """Per row, the steps that these tokens gain."""
+        tokens = Tokens(batch)
+        ids, own = tokens.ids, tokens.own_ends()
+        pairs = paired(np.roll(ids, 1)[own], ids[own])
+        rows = np.repeat(batch["row"].to_numpy(), tokens.sizes)[own]
+        yield self.questions.pack(pairs, pairs, np.roll(ids, 2)[own], rows)
+
+    def answer(self, sums: Parcels, shard: int, pairs: np.ndarray, earlier: np.ndarray, rows: np.ndarray) -> Columns:
+        """Per row, the steps that these tokens gain, as parcels of ``sums``."""
         order, gains, runs = np.argsort(pairs), np.zeros(len(pairs), np.int64), run_offsets(rows)
-        known, steps = Trie(self.location(shard)).look_up(pairs[order], earlier[order])
-        gains[order[known]] = steps
-        return self.gains.pack(rows[runs[:-1]], rows[runs[:-1]], reduce_runs(gains, runs))
+        trie = Trie(self.location(shard))
+        for start in range(0, len(order), LOOK_UP_TOKENS):
+            now = order[start : start + LOOK_UP_TOKENS]
+            known, steps = trie.look_up(pairs[now], earlier[now])
+            gains[now[known]] = steps
+        return sums.pack(rows[runs[:-1]] // NEIGHBOURING_ROWS, rows[runs[:-1]], reduce_runs(gains, runs))

@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from slotcast.llm.arrays import mix, run_offsets, slices, sum_by_key
+from slotcast.llm.arrays import mix, offsets_of, run_offsets, slices, sum_by_key
 from slotcast.llm.frames import Columns, map_batches, map_groups
 
 # Records that one task holds in memory at a time.
@@ -36,12 +36,14 @@ class Parcels:
 
     With more shards than ``FAN_OUT``, a parcel first holds the records of a whole range of shards,
     and one more shuffle repacks it for narrower ranges. ``in_planes`` lays a field out byte by byte, so
-    that small numbers take little room even in a wide type.
+    that small numbers take little room even in a wide type. The integer fields named in ``as_gaps``
+    travel as differences from the record before, which stay small if the values mostly ascend.
     """
 
     shards: int
     fields: Mapping[str, type]
     in_planes: bool = False
+    as_gaps: tuple[str, ...] = ()
 
     @classmethod
     def of_sums(cls, shards: int) -> Parcels:
@@ -59,7 +61,10 @@ class Parcels:
 
     def unpack(self, parcels: pa.Table | pa.RecordBatch) -> list[np.ndarray]:
         """The records of some parcels, as one array per field. A parcel of nulls holds none."""
-        return [_inflate(parcels[name], dtype, self.in_planes) for name, dtype in self.fields.items()]
+        fields = {name: _inflate(parcels[name], dtype, self.in_planes) for name, dtype in self.fields.items()}
+        for name in self.as_gaps:
+            fields[name] = _from_gaps(fields[name], parcels["records"].drop_null().to_numpy())
+        return list(fields.values())
 
     def map_shards(self, parcels: DataFrame, compute: Callable[..., Columns], ddl: str) -> DataFrame:
         """Call ``compute(shard, *fields)`` once for every shard, with all its records, if any."""
@@ -106,11 +111,14 @@ class Parcels:
             "records": np.diff(offsets),
             "targets": _deflate(targets[order], offsets) if width > 1 else [None] * (len(offsets) - 1),
             **{
-                name: _deflate(field[order], offsets, self.in_planes)
+                name: self._deflate_field(name, field[order], offsets)
                 for name, field in zip(self.fields, values, strict=True)
             },
         }
 
+    def _deflate_field(self, name: str, values: np.ndarray, offsets: np.ndarray) -> list[bytes]:
+        return _deflate(_to_gaps(values, offsets) if name in self.as_gaps else values, offsets, self.in_planes)
+
     def _repack(self, width: int, parcels: pa.RecordBatch) -> Columns:
         return self._pack(width, _inflate(parcels["targets"], np.int32), *self.unpack(parcels))
 
@@ -129,6 +137,19 @@ def _in_portions(parcels: DataFrame, compute: Callable[[pa.RecordBatch], Columns
     return map_batches(parcels.hint("rebalance", "shard").sortWithinPartitions("shard"), portions, ddl)
 
 
+def _to_gaps(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Each parcel's first value stays whole, so that parcels can arrive in any order."""
+    gaps = values - np.roll(values, 1)
+    gaps[offsets[:-1]] = values[offsets[:-1]]
+    return gaps
+
+
+def _from_gaps(gaps: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    sums, starts = np.cumsum(gaps, dtype=gaps.dtype), offsets_of(sizes)[:-1]
+    sums -= np.repeat(sums[starts] - gaps[starts], sizes)
+    return sums
+
+
 def _deflate(values: np.ndarray, offsets: np.ndarray, in_planes: bool = False) -> list[bytes]:
     codec, parts = pa.Codec("zstd", 1), (values[start:end] for start, end in pairwise(offsets.tolist()))
     if in_planes:

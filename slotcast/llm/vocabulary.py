@@ -1,6 +1,7 @@
 """The words of a corpus. Every repeated word has an id of its own.
 
 The most frequent ones, the *head*, are broadcast. Texts get the ids of the others, the *tail*, by a join.
+Only a text's *excerpt* takes part in it: the words outside the head, their neighbours and the end mark.
 """
 
 from __future__ import annotations
@@ -18,18 +19,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slotcast.llm.arrays import from_lists, offsets_of, reduce_runs, to_lists
-from slotcast.llm.frames import Columns, look_up, map_batches, share, store, with_text_columns
+from slotcast.llm.frames import HOT_ROWS, Columns, look_up, map_batches, share, store, with_text_columns
 from slotcast.llm.ngram_trie import ID_BITS, ID_MASK
 from slotcast.llm.texts import Texts, chunks
 from slotcast.sources.folders import StoragePath
-from slotcast.sources.scratch import scratch_folder, small_frame
+from slotcast.sources.scratch import broadcast_if_small, small_frame
 
 # The end mark also stands before a text's first word. Words seen once stand in for unseen ones: both are RARE.
 END, RARE, FIRST_WORD_ID = 0, 1, 2
 # Fills the places that a shorter n-gram leaves empty.
 NO_WORD = 2**31 - 1
-# A text's ids, with RARE for every word outside the head, and the hashes of those other words.
-ENCODED = "ids binary, others array<long>"
+# A text's ids, with RARE for every word outside the head, those of its excerpt, and the hashes of the other words.
+ENCODED = "ids binary, excerpt binary, others array<long>"
 
 
 @dataclass(frozen=True)
@@ -66,9 +67,15 @@ class Vocabulary:
         found = self._index.get_indexer(hashes)
         ids = np.insert(np.where(found < 0, RARE, found + FIRST_WORD_ID), words.offsets[1:], END).astype(np.int32)
         offsets = offsets_of(words.counts + 1)
-        packed = [ids[start:end].tobytes() for start, end in pairwise(offsets.tolist())]
+        outside = ids == RARE
+        near = np.any([ids == END, *(np.roll(outside, shift) for shift in range(-2, 3))], axis=0)
+        excerpts = _packed(ids[near], offsets_of(reduce_runs(near, offsets)))
         others = to_lists(hashes[found < 0], offsets_of(reduce_runs(found < 0, words.offsets)))
-        return ids, offsets, {"ids": packed, "others": others}
+        return ids, offsets, {"ids": _packed(ids, offsets), "excerpt": excerpts, "others": others}
+
+
+def _packed(ids: np.ndarray, offsets: np.ndarray) -> list[bytes]:
+    return [ids[start:end].tobytes() for start, end in pairwise(offsets.tolist())]
 
 
 def numbered(rows: DataFrame, folder: StoragePath | None = None) -> DataFrame:
@@ -76,36 +83,64 @@ def numbered(rows: DataFrame, folder: StoragePath | None = None) -> DataFrame:
     return store(rows.withColumn("row", F.monotonically_increasing_id()), folder)
 
 
-def other_words(encoded: DataFrame, words: DataFrame, how: str) -> DataFrame:
-    """Each token outside the head: its ``row``, its ``place`` among those of the row, and its entry in ``words``."""
-    return look_up(encoded.select("row", F.posexplode("others").alias("place", "word")), words, "word", "row", how)
+def other_words(encoded: DataFrame) -> DataFrame:
+    """Each token outside the head: its ``row``, its ``place`` among those of the row, and its ``word`` hash."""
+    return encoded.select("row", F.posexplode("others").alias("place", "word"))
 
 
 def gathered_tail() -> Column:
-    """Aggregates a row's ``other_words`` to the places and ids of those in the tail."""
+    """Aggregates a row's ``other_words``, each with its ``id``, to the places and ids of those in the tail."""
     entry = F.shiftleft(F.col("place").cast("long"), ID_BITS) + F.col("id")
     return F.collect_list(F.when(F.col("id") != RARE, entry)).alias("tail")
 
 
-def token_ids(batch: pa.RecordBatch) -> np.ndarray:
-    """The ``ids`` with the ``tail`` filled in. They end in ``END``, so rolling them gives each token's context."""
-    ids = np.frombuffer(b"".join(batch["ids"].to_pylist()), np.int32).copy()
-    starts = offsets_of(pc.binary_length(batch["ids"]).to_numpy() // ids.itemsize)[:-1]
-    (tail, offsets), others = from_lists(batch["tail"]), np.flatnonzero(ids == RARE)
-    ids[others[np.repeat(np.searchsorted(others, starts), np.diff(offsets)) + (tail >> ID_BITS)]] = tail & ID_MASK
-    return ids
+def passages(encoded: DataFrame, excerpts: DataFrame) -> DataFrame:
+    """The whole texts, unshuffled, and each ``excerpt`` with its ``tail``, in the form that ``Tokens`` reads."""
+    whole = encoded.select("row", "ids", F.lit(False).alias("is_excerpt"))
+    excerpts = excerpts.select("row", F.col("excerpt").alias("ids"), F.lit(True).alias("is_excerpt"), "tail")
+    return whole.unionByName(excerpts, allowMissingColumns=True)
+
+
+class Tokens:
+    """A batch of ``passages``. Their ``ids`` end in ``END``, so rolling them gives each token's context.
+
+    Every trigram belongs to one passage: to the excerpt if it has a word outside the head, else to the whole text.
+    """
+
+    def __init__(self, batch: pa.RecordBatch):
+        self.ids = np.frombuffer(b"".join(batch["ids"].to_pylist()), np.int32).copy()
+        self.sizes = pc.binary_length(batch["ids"]).to_numpy() // self.ids.itemsize
+        self._outside = self.ids == RARE
+        self._in_excerpt = np.repeat(batch["is_excerpt"].to_numpy(zero_copy_only=False), self.sizes)
+        (tail, offsets), others = from_lists(batch["tail"]), np.flatnonzero(self._outside)
+        firsts = np.searchsorted(others, offsets_of(self.sizes)[:-1])
+        self.ids[others[np.repeat(firsts, np.diff(offsets)) + (tail >> ID_BITS)]] = tail & ID_MASK
+
+    def own_middles(self) -> np.ndarray:
+        """Whether the trigram around each token belongs to its passage."""
+        return self._own(np.roll(self._outside, -1) & (self.ids != END))
+
+    def own_ends(self) -> np.ndarray:
+        """Whether the trigram that ends in each token belongs to its passage."""
+        return self._own(np.roll(self._outside, 2) & np.roll(self.ids != END, 1))
+
+    def _own(self, third_outside: np.ndarray) -> np.ndarray:
+        return (self._outside | np.roll(self._outside, 1) | third_outside) == self._in_excerpt
 
 
 def encode_texts(texts: DataFrame, vocabulary: Vocabulary, tail: DataFrame, folder: StoragePath) -> DataFrame:
-    """Store each ``text`` in the form that ``token_ids`` reads."""
+    """Store each ``text`` of those that the vocabulary was counted on, and return their ``passages``."""
     head = share(texts.sparkSession, vocabulary)
     encoded = with_text_columns(texts, lambda chunk: head.value.encode(chunk)[2], ENCODED).drop("text")
-    with scratch_folder(texts.sparkSession).short_lived_child() as drafts:
-        encoded = numbered(encoded, drafts / "head")
-        tails = store(other_words(encoded, tail, "inner").groupBy("row").agg(gathered_tail()), drafts / "tail")
-        whole = store(encoded.join(tails, "row", "left").select("ids", "tail"), folder)
+    encoded = numbered(encoded, folder / "head")
     head.destroy()
-    return whole
+    # The tail's counts are those of these very texts, so they tell without a shuffle whether any word is hot.
+    if tail.where(F.col("count") > HOT_ROWS).isEmpty():
+        found = other_words(encoded).join(broadcast_if_small(tail), "word")
+    else:
+        found = look_up(other_words(encoded), tail, "word", "row")
+    excerpts = encoded.select("row", "excerpt").join(found.groupBy("row").agg(gathered_tail()), "row", "left")
+    return passages(encoded, store(excerpts, folder / "excerpts"))
 
 
 def count_words(texts: DataFrame, limit: int) -> tuple[Vocabulary, DataFrame, DataFrame]:

@@ -1,14 +1,17 @@
 import math
+import re
 import zlib
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from slotcast.llm import language_model, parcels
+from slotcast.llm import frames, language_model, parcels, vocabulary
 from slotcast.llm.elias_fano import EliasFano, TrieLevel
 from slotcast.llm.language_model import fit_language_model
 from slotcast.llm.ngram_trie import STEPS, Trie, paired, write_trie
@@ -113,6 +116,43 @@ def test_scores_depend_neither_on_the_words_broadcast_nor_on_the_passes(spark, m
     assert scores(20) == all_broadcast
 
 
+def test_whole_texts_are_not_shuffled_to_meet_their_infrequent_words(spark, monkeypatch, capsys):
+    session, write, excerpt_bytes = spark.newSession(), DataFrameWriter.parquet, []
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+
+    def explain_and_write(writer, location):
+        writer._df.explain("formatted")
+        write(writer, location)
+        if "excerpt" in writer._df.columns:
+            excerpt_bytes.extend(len(row.excerpt) for row in session.read.parquet(location).collect())
+
+    texts = [f"{prose(seed, 500, 10)} seldom{seed // 2} {prose(seed, 500, 10)}" for seed in range(6)]
+    docs = frames.store(documents(session, texts))
+    monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
+    fit_language_model(docs, frequent_words=10).score(docs)
+    shuffled = re.findall(r"Exchange\nInput \[\d+\]: \[(.*)\]", capsys.readouterr().out)
+    assert shuffled and not [columns for columns in shuffled if re.search(r"\b(ids|text)#", columns)]
+    # The infrequent word, two neighbours on either side and the end mark, at four bytes each.
+    assert set(excerpt_bytes) == {24}
+
+
+def test_infrequent_words_score_the_same_at_every_place_and_distance(spark, monkeypatch):
+    texts = [" ".join(words) for size in range(8) for words in product("ab", repeat=size)]
+    texts += [" ".join(words).replace("?", f"w{at}") for at, words in enumerate(product("ab?", repeat=4))]
+    training = documents(spark, [*texts[::2], "a " * 3000])
+
+    def scores(frequent_words):
+        model = fit_language_model(training, frequent_words=frequent_words)
+        assert 0 < len(model.scorer.vocabulary.hashes) <= frequent_words
+        return sorted(model.score(documents(spark, texts)).drop("base_score").collect())
+
+    all_broadcast = scores(1000)
+    monkeypatch.setattr(frames, "BROADCAST_ROWS", 5)
+    monkeypatch.setattr(frames, "HOT_ROWS", 100)
+    monkeypatch.setattr(vocabulary, "HOT_ROWS", 100)
+    assert scores(1) == all_broadcast
+
+
 def test_a_trie_tells_apart_the_words_of_a_huge_vocabulary(tmp_path):
     words, steps, location = 5 + np.array([0, 2**21, 2**30]), np.array([1, 2, 3]), str(tmp_path / "0.trie")
     write_trie(location, paired(words, words), steps, 10 * steps, paired(np.arange(3), words), 100 * steps)

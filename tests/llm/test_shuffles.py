@@ -1,6 +1,7 @@
 """The ways of moving data that only a large corpus takes, forced on small ones."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -26,6 +27,18 @@ def test_parcels_arrive_whole_through_any_number_of_stopovers(spark, monkeypatch
     assert sorted(totals.collect()) == list(enumerate(np.bincount(np.arange(10_000) % 777, np.arange(10_000))))
 
 
+def test_gaps_shrink_ascending_values_and_restore_any_values_in_any_order_of_parcels():
+    plain, gapped = (Parcels(20, {"rows": np.int64}, in_planes=True, as_gaps=names) for names in ((), ("rows",)))
+
+    def sent(kind, values):
+        return pa.table(kind.pack(np.arange(len(values)), values)).sort_by([("shard", "descending")])
+
+    ascending = 2**40 + np.arange(100_000) // 10
+    for values in (ascending, ascending[:1], np.random.default_rng(0).integers(-(2**63), 2**63, 1000)):
+        assert gapped.unpack(sent(gapped, values))[0].tolist() == plain.unpack(sent(plain, values))[0].tolist()
+    assert sent(gapped, ascending).nbytes < 0.6 * sent(plain, ascending).nbytes
+
+
 def test_a_hot_key_is_split_when_its_table_is_too_large_to_broadcast(spark, monkeypatch):
     monkeypatch.setattr(frames, "BROADCAST_ROWS", 5)
     monkeypatch.setattr(frames, "HOT_ROWS", 100)
