@@ -14,16 +14,17 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slotcast.llm.arrays import mix, reduce_runs, run_offsets, sum_by_key
-from slotcast.llm.frames import Columns, look_up, map_batches, share, store, with_text_columns
+from slotcast.llm.arrays import changes, mix, reduce_runs, run_offsets, sum_by_key
+from slotcast.llm.frames import HOT_ROWS, Columns, look_up, map_batches, share, store, with_text_columns
 from slotcast.llm.ngram_trie import ID_BITS, ID_MASK, STEPS, Trie, paired, quantise, write_trie
 from slotcast.llm.parcels import Parcels, shard_count
 from slotcast.llm.texts import Texts
@@ -131,7 +132,8 @@ def fit_language_model(
         raise ValueError("discount must be in (0, 1], and strength and frequent_words at least 0")
     spark, texts = docs.sparkSession, docs.select(F.col("text").cast("string"))
     vocabulary, tail, seen_once = count_words(texts, frequent_words)
-    counter = _Counter(shard_count(spark, vocabulary.tokens), _passes(vocabulary.tokens), len(vocabulary.counts))
+    tokens = vocabulary.tokens
+    counter = _Counter(shard_count(spark, tokens), _passes(tokens), len(vocabulary.counts), tokens)
 
     # The table of n-grams is not needed once the tries are written.
     with scratch_folder(spark).short_lived_child() as folder:
@@ -170,17 +172,33 @@ def _totals(pairs: np.ndarray, thirds: np.ndarray, counts: np.ndarray) -> tuple[
     return pairs[keys >> ID_BITS], (keys & ID_MASK).astype(np.int32), counts
 
 
+def _ngram_records(pairs: np.ndarray, following: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The ``_totals`` of whole contexts as the fields of ``_Counter.ngrams``, with each context's followers counted."""
+    contexts, whole = run_offsets(pairs), following != NO_WORD
+    bigrams, followers = pairs[contexts[:-1]], reduce_runs(whole, contexts, dtype=np.int32)
+    return (
+        np.append(bigrams, paired(pairs & ID_MASK, following)[whole]),
+        np.append(np.full(len(bigrams), NO_WORD), pairs[whole] >> ID_BITS).astype(np.int32),
+        np.append(reduce_runs(counts, contexts), counts[whole]),
+        np.append(followers, np.repeat(followers, np.diff(contexts))[whole]),
+    )
+
+
 @dataclass(frozen=True)
 class _Counter:
     """The steps from token ids to counted n-grams. Ids below ``head`` are broadcast.
 
     An n-gram's followers are the distinct tokens seen after it. A word, keyed ``(v, NO_WORD), NO_WORD``, and
     a bigram, keyed ``(v, w), NO_WORD``, carry their own; a trigram, keyed ``(v, w), u``, those of "u v".
+
+    Trigrams meet in the shard of their context, where one shuffle settles both counts and followers. Only hot
+    contexts are spread over all shards and totalled there, and meet in a second shuffle.
     """
 
     shards: int
     passes: int
     head: int
+    tokens: int
 
     @property
     def ngrams(self) -> Parcels:
@@ -189,17 +207,25 @@ class _Counter:
 
     @property
     def _counts(self) -> Parcels:
-        fields = {"pairs": np.int64, "words": np.int32, "counts": np.int64}
+        fields = {"contexts": np.int64, "words": np.int32, "times": np.int64}
         return Parcels(math.ceil(self.shards / self.passes), fields, in_planes=True)
 
+    @property
+    def _batch_counts(self) -> Parcels:
+        return replace(self._counts, fields={**self._counts.fields, "hot": np.int32})
+
     def count_ngrams(self, encoded: DataFrame, folder: StoragePath) -> DataFrame:
         """All bigrams and trigrams, stored as parcels for their tries. Each pass takes a share of the contexts."""
-        counts = self._counts
+        batch_counts, counts, ngrams = self._batch_counts, self._counts, self.ngrams
+        either = ", ".join([ngrams.schema, *(f"{name} binary" for name in counts.fields)])
 
         def one_pass(part: int) -> DataFrame:
-            by_trigram = map_batches(encoded, lambda batch: self._count(batch, part), counts.schema)
-            by_context = counts.map_shards(by_trigram, self._total, counts.schema)
-            return store(counts.map_shards(by_context, self._send, self.ngrams.schema), folder / f"ngrams-{part}")
+            counted = map_batches(encoded, lambda batch: self._count(batch, part), batch_counts.schema)
+            totals = store(batch_counts.map_shards(counted, self._total, either), folder / f"ngrams-{part}")
+            settled = totals.where(F.isnotnull("pairs")).drop(*counts.fields)
+            spread = totals.where(F.isnotnull("contexts")).drop(*ngrams.fields)
+            hot = counts.map_shards(spread, lambda _, *fields: self._send(*_totals(*fields)), ngrams.schema)
+            return settled.union(store(hot, folder / f"hot-ngrams-{part}"))
 
         return union_all(*map(one_pass, range(self.passes)))
 
@@ -238,32 +264,35 @@ class _Counter:
         return pairs[earlier == NO_WORD], counts[earlier == NO_WORD]
 
     def _count(self, batch: pa.RecordBatch, part: int) -> Iterator[Columns]:
-        """Count each token with its two neighbours. Whole trigrams pick the shard, so no context is hot."""
+        """Count each token with its two neighbours.
+
+        A context is hot if it has more trigrams than the batch's share of ``HOT_ROWS``. Then whole trigrams
+        pick the shard, except that the first tells the context's own shard that there are more elsewhere.
+        """
         tokens = Tokens(batch)
-        ids = tokens.ids
+        ids, own = tokens.ids, tokens.own_middles()
         pairs, following = paired(np.roll(ids, 1), ids), np.where(ids == END, NO_WORD, np.roll(ids, -1))
-        now = np.flatnonzero((mix(pairs) % self.passes == part) & tokens.own_middles())
+        now = np.flatnonzero((mix(pairs) % self.passes == part) & own)
         pairs, following, counts = _totals(pairs[now], following[now], np.ones(len(now), np.int64))
-        yield self._counts.pack(mix(pairs).view(np.int64) + following, pairs, following, counts)
-
-    def _total(self, _: int, *fields: np.ndarray) -> Columns:
-        """Total the counts and regroup by context."""
-        pairs, following, counts = _totals(*fields)
-        return self._counts.pack(pairs, pairs, following, counts)
-
-    def _send(self, _: int, *fields: np.ndarray) -> Columns:
-        """Count each context's followers, and send the bigrams and trigrams to their tries."""
-        pairs, following, counts = _totals(*fields)
-        contexts, whole = run_offsets(pairs), following != NO_WORD
-        bigrams, followers = pairs[contexts[:-1]], reduce_runs(whole, contexts, dtype=np.int32)
-        keys = np.append(bigrams, paired(pairs & ID_MASK, following)[whole])
-        return self.ngrams.pack(
-            keys,
-            keys,
-            np.append(np.full(len(bigrams), NO_WORD), pairs[whole] >> ID_BITS).astype(np.int32),
-            np.append(reduce_runs(counts, contexts), counts[whole]),
-            np.append(followers, np.repeat(followers, np.diff(contexts))[whole]),
-        )
+        sizes = np.diff(run_offsets(pairs))
+        hot = np.repeat(sizes > math.ceil(HOT_ROWS * own.sum() / self.tokens), sizes)
+        by = np.where(hot & ~changes(pairs), mix(pairs).view(np.int64) + following, pairs)
+        yield self._batch_counts.pack(by, pairs, following, counts, hot.astype(np.int32))
+
+    def _total(self, _: int, pairs: np.ndarray, following: np.ndarray, counts: np.ndarray, hot: np.ndarray) -> Columns:
+        """Total the counts. Contexts that were hot in any batch are regrouped; the others are complete and are sent."""
+        hot_pairs = np.unique(pairs[hot > 0])
+        pairs, following, counts = _totals(pairs, following, counts)
+        spread = pc.is_in(pairs, pa.array(hot_pairs)).to_numpy(zero_copy_only=False)
+        regrouped = pa.table(self._counts.pack(pairs[spread], pairs[spread], following[spread], counts[spread]))
+        pairs, following, counts = pairs[~spread], following[~spread], counts[~spread]
+        settled = pa.table(self._send(pairs, following, counts))
+        return pa.concat_tables([settled, regrouped], promote_options="default").to_pydict()
+
+    def _send(self, *totals: np.ndarray) -> Columns:
+        """Send the bigrams and trigrams of whole contexts to their tries."""
+        keys, *fields = _ngram_records(*totals)
+        return self.ngrams.pack(keys, keys, *fields)
 
 
 @dataclass(frozen=True)

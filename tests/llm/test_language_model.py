@@ -153,6 +153,48 @@ def test_infrequent_words_score_the_same_at_every_place_and_distance(spark, monk
     assert scores(1) == all_broadcast
 
 
+@pytest.fixture
+def counting_loads(monkeypatch):
+    """For each shuffle of word counts, the records that each of its shards receives."""
+    loads, map_shards = [], parcels.Parcels.map_shards
+
+    def note_and_map(kind, sent, *rest):
+        if "words" in kind.fields:
+            loads.append([row[1] for row in sent.groupBy("shard").sum("records").collect()])
+        return map_shards(kind, sent, *rest)
+
+    monkeypatch.setattr(parcels.Parcels, "map_shards", note_and_map)
+    return loads
+
+
+def test_trigrams_are_counted_in_one_shuffle(spark, counting_loads):
+    text = " ".join(f"w{number}" for number in range(99))
+    fit_language_model(documents(spark, [text, text]).coalesce(1))
+    assert sum(map(sum, counting_loads)) == 100
+
+
+def test_a_hot_context_is_totalled_before_it_meets_in_one_shard(spark, monkeypatch, counting_loads):
+    monkeypatch.setattr(language_model, "HOT_ROWS", 100)
+    monkeypatch.setattr(parcels, "SHARD_RECORDS", 300)
+    text = " ".join(f"of the w{number}" for number in range(400))
+    fit_language_model(spark.range(4, numPartitions=4).select(F.lit(text).alias("text")))
+    by_batch, by_context, _ = counting_loads
+    assert max(by_batch) < sum(by_batch) / 8 and by_context == [400]
+
+
+def test_scores_do_not_depend_on_where_a_context_is_hot(spark, monkeypatch):
+    crowded = [" ".join(f"of the w{number % 40}" for number in range(100))]
+    sparse = [*ODD_TEXTS, None, "", *["of the w3", "of the end", prose(1, 200, 30)] * 2]
+    docs = documents(spark, crowded).coalesce(1).union(documents(spark, sparse).coalesce(1))
+
+    def scores():
+        return sorted(fit_language_model(docs, frequent_words=20).score(docs).drop("base_score").collect())
+
+    none_hot = scores()
+    monkeypatch.setattr(language_model, "HOT_ROWS", 10)
+    assert scores() == none_hot
+
+
 def test_a_trie_tells_apart_the_words_of_a_huge_vocabulary(tmp_path):
     words, steps, location = 5 + np.array([0, 2**21, 2**30]), np.array([1, 2, 3]), str(tmp_path / "0.trie")
     write_trie(location, paired(words, words), steps, 10 * steps, paired(np.arange(3), words), 100 * steps)
