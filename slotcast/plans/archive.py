@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import partial
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,6 +44,13 @@ def daily_watch_conversion(
     for name in formats:
         file_format(name)
     viewing, warehouse = run.read("daily_watch"), run.warehouse
-    copies = in_parallel(spark, [partial(warehouse.replace, f"daily_watch_{name}", viewing, name) for name in formats])
+    writes = [partial(warehouse.replace, f"daily_watch_{name}", viewing, name) for name in formats]
+    # The first write scans the source and leaves its rows on the executors' disks for the others.
+    if len(writes) > 1:
+        viewing.persist(StorageLevel.DISK_ONLY)
+    try:
+        copies = in_parallel(spark, writes[:1]) + in_parallel(spark, writes[1:])
+    finally:
+        viewing.unpersist()
     labelled = (copy.withColumn("file_format", F.lit(name)) for name, copy in zip(formats, copies))
     return audience.daily_fingerprint(union_all(*labelled), "file_format")

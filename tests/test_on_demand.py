@@ -114,6 +114,24 @@ def test_conversion_checks_all_formats_before_writing_any(spark, workspace):
     assert not workspace.output.exists()
 
 
+def test_conversion_scans_its_source_once_and_keeps_nothing_of_it(spark, workspace, monkeypatch):
+    workspace.add("daily_watch", *[{"cd": DAY}] * 3)
+    scanned, source = spark.sparkContext.accumulator(0), archive.Run(spark, workspace.data).read("daily_watch")
+    counted = source.rdd.map(lambda row: scanned.add(1) or row).toDF(source.schema)
+    monkeypatch.setattr(archive.Run, "read", lambda *_: counted)
+    figures = workspace.run("daily_watch_conversion")
+    assert rows(figures, "row_count") == [(3,)] * len(archive.EXCHANGE_FORMATS)
+    assert scanned.value == 3 and not counted.storageLevel.useDisk
+
+
+def test_conversion_keeps_null_empty_and_repeated_rows_and_sees_new_files(workspace):
+    assert rows(workspace.run("daily_watch_conversion")) == []
+    padded = {"cd": DAY, "dw_p_id": "", "subscription_status": "", "cms_genre": " a,b ", "watch_time": 1.5}
+    workspace.add("daily_watch", padded, padded, {"cd": DAY})
+    expected = [(name, DAY, 3, 1, 1, 2, 10, 3.0) for name in sorted(archive.EXCHANGE_FORMATS)]
+    assert rows(workspace.run("daily_watch_conversion")) == expected
+
+
 def test_delivered_messages_parse_back_to_the_allocation(spark, data_root, tmp_path):
     earlier_attempt = tmp_path / "forecast_messages" / "run=2024-07-01"
     earlier_attempt.mkdir(parents=True)
