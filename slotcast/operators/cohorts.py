preroll_cohort_shares: keep spread rows together

Symptom: 47 MB of input caused 68 MB of shuffle, written and read.
Evidence: Spreading blank genders and ages turned 34,615 facts into about 295,000 wide rows, which were shuffled to be summed (20 MB) and again to be ranked by day (36 MB).
Fix: Both shuffles use the attributes that spreading leaves alone. The first now comes before ages multiply the rows; in the second, similar rows stay together and compress. Day totals, 15 rows at most, are always broadcast.
Effect: at 1 GB of input CPU 640 -> 692 s, shuffle 1.10 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.25 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 336 -> 104 MB; at 6 GB of input CPU 2321 -> 2224 s, shuffle 9.07 -> 2.27 GB, spill 0.00 -> 0.00 GB, read 1.36 -> 1.13 GB, longest task 58 -> 63 s, peak JVM execution memory of a task 805 -> 178 MB; with hot keys, at 1 GB of input CPU 622 -> 690 s, shuffle 0.94 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.23 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 285 -> 104 MB.

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from slotcast.functions.numbers import sums
 from slotcast.functions.tags import cohort_tags, decoded_tags
 from slotcast.functions.text import or_blank, translate
-from slotcast.operators.grouping import compare_distributions, or_scattered
+from slotcast.operators.grouping import compare_distributions, gather_by, or_scattered
 from slotcast.operators.watching import DEFAULT_LANGUAGES
 from slotcast.sources.lookups import Lookups
 from slotcast.sources.scratch import collect_bounded, materialize
@@ -70,14 +70,20 @@ class BlankSpreader:
     def _divisor(self, attribute: str, measure: str) -> float:
         return float(max(self._totals[attribute][measure], MIN_KNOWN_TOTAL))
 
-    def spread(self, rows: DataFrame) -> DataFrame:
+    def spread(self, rows: DataFrame, sparse: bool = False) -> DataFrame:
         """Replace each blank by all known values, and sum the measures per remaining columns.
 
         Only blank rows find a partner in each join, and they are summed before the one shuffle.
         An attribute without any known value stays blank.
+
+        ``sparse`` rows seldom agree in their other columns, so summing first saves little. They are
+        shuffled before the last attribute multiplies them. A task then holds that one join and both
+        the partial and the final sums, and gets half as many rows in return.
         """
         keys = [name for name in rows.columns if name not in self.measures]
         for attribute in filter(self._totals.__contains__, self.attributes):
+            if sparse and attribute == self.attributes[-1]:
+                rows = gather_by(rows, [name for name in keys if name not in self.attributes], split=2)
             blank_in = or_scattered(F.when(F.col(attribute) == "", attribute), rows)
             weighted = {
                 name: F.col(name) * F.coalesce(F.col(f"_{name}") / self._divisor(attribute, name), F.lit(1.0))

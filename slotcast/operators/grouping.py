@@ -61,12 +61,24 @@ def restrict_to(rows: DataFrame, allowed: DataFrame, column: str, max_listed: in
     return rows.join(allowed, column, "left_semi").select(rows.columns)
 
 
-def with_shares(rows: DataFrame, shares: Mapping[str, str], by: Sequence[str] = ()) -> DataFrame:
+def gather_by(rows: DataFrame, keys: Sequence[str], split: int = 1) -> DataFrame:
+    """Shuffle by some keys of a later grouping or window, which then needs no shuffle of its own.
+
+    For rows that multiply afterwards or compress very well. Their shuffled size understates a task's
+    load, so the session's shuffle partitions are not merged. Each is cut into ``split`` tasks.
+    """
+    return rows.repartition(split * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
+def with_shares(
+    rows: DataFrame, shares: Mapping[str, str], by: Sequence[str] = (), few_groups: bool = False
+) -> DataFrame:
     """Add each measure's part of its group's total, null where the total is 0.
 
     ``shares`` maps new columns to measures, and ``by`` must not hold nulls. Totals are aggregated
     and joined back, because a window would move each whole group to one task. The frame is read
-    twice, so materialize it first if it is costly.
+    twice, so materialize it first if it is costly. Set ``few_groups`` if more data brings no more
+    groups: their totals are then broadcast, and the rows are not shuffled.
     """
     if not by:
         return rows.withColumns(
@@ -74,7 +86,7 @@ def with_shares(rows: DataFrame, shares: Mapping[str, str], by: Sequence[str] =
         )
     totals = rows.groupBy(*by).agg(*(F.sum(measure).alias(share) for share, measure in shares.items()))
     parts = [F.try_divide(measure, share).alias(share) for share, measure in shares.items()]
-    return rows.join(totals, list(by)).select(*rows.columns, *parts)
+    return rows.join(F.broadcast(totals) if few_groups else totals, list(by)).select(*rows.columns, *parts)
 
 
 def compare_distributions(

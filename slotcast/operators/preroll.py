@@ -28,6 +28,7 @@ _LOGGED_ATTRIBUTES = (
 COHORT = ("gender", "age_bucket", "language", "carrier", *_LOGGED_ATTRIBUTES, "content_genre")
 MEASURES = ("inventory", "reach")
 SPREAD_ATTRIBUTES = ("gender", "age_bucket")
+UNSPREAD_ATTRIBUTES = tuple(name for name in COHORT if name not in SPREAD_ATTRIBUTES)
 
 
 def _prerolls(requests: DataFrame) -> DataFrame:

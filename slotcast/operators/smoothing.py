@@ -12,7 +12,7 @@ from slotcast.functions.clock import day_number
 from slotcast.functions.numbers import share_or_zero, sums
 from slotcast.functions.text import json_literal
 from slotcast.operators.cohorts import BlankSpreader
-from slotcast.operators.grouping import rows_of, with_shares
+from slotcast.operators.grouping import gather_by, rows_of, with_shares
 from slotcast.sources.scratch import collect_bounded, materialize
 from slotcast.sources.warehouse import MAX_DAYS
 
@@ -63,14 +63,23 @@ def smoothed_shares(
 
 
 def decayed_shares(
-    facts: DataFrame, attributes: Sequence[str], measures: Sequence[str], decay: float = ALPHA
+    facts: DataFrame,
+    attributes: Sequence[str],
+    measures: Sequence[str],
+    decay: float = ALPHA,
+    shuffle_by: Sequence[str] = (),
 ) -> DataFrame:
     """Each cohort's ``<measure>_share``, weighting its k-th latest appearance by ``decay * (1 - decay)^(k - 1)``.
 
     Days without the cohort do not count against it, which suits sparse cohorts but means that the
     shares need not sum to 1. ``facts`` has one row per day and cohort.
+
+    ``shuffle_by`` names attributes in which neighbouring rows tend to agree. Such rows then travel
+    together and compress well; that changes cost, never results.
     """
-    daily = with_shares(facts, {f"{name}_share": name for name in measures}, ["cd"])
+    daily = with_shares(facts, {f"{name}_share": name for name in measures}, ["cd"], few_groups=True)
+    if shuffle_by:
+        daily = gather_by(daily, shuffle_by)
     later_appearances = F.row_number().over(Window.partitionBy(*attributes).orderBy(F.desc("cd"))) - 1
     return (
         daily.withColumn("weight", decay * F.pow(F.lit(1 - decay), later_appearances))

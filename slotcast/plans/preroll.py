@@ -38,11 +38,13 @@ def _facts(run: Run, days: Days) -> DataFrame:
 def store_shares(run: Run) -> DataFrame:
     def weighted_facts() -> DataFrame:
         recent = run.recent(partial(_facts, run), run.focal_days, HISTORY_MATCH_DAYS).fillna("")
-        return BlankSpreader(recent, preroll.SPREAD_ATTRIBUTES, preroll.MEASURES).spread(recent)
+        return BlankSpreader(recent, preroll.SPREAD_ATTRIBUTES, preroll.MEASURES).spread(recent, sparse=True)
 
     def regular_shares() -> DataFrame:
         weighted = run.snapshot("preroll_weighted_facts", weighted_facts, reuse=True)
-        return smoothing.decayed_shares(weighted, preroll.COHORT, preroll.MEASURES)
+        return smoothing.decayed_shares(
+            weighted, preroll.COHORT, preroll.MEASURES, shuffle_by=preroll.UNSPREAD_ATTRIBUTES
+        )
 
     def shares() -> DataFrame:
         regular, usage = in_parallel(run.spark, [regular_shares, lambda: store_audience_usage(run)])

@@ -105,6 +105,21 @@ def test_many_custom_audiences_are_not_broadcast(spark):
     assert tuple(split.agg(F.count("*"), F.sum("ad_time_share")).first()) == (200_000, pytest.approx(1))
 
 
+def test_preroll_facts_are_shuffled_before_their_blank_ages_multiply(plans_of):
+    plans = plans_of("preroll_cohort_shares").split("==")
+    [spreading] = [plan for plan in plans if "LeftOuter" in plan and "_value#" in plan]
+    [keys] = re.findall(r"Exchange hashpartitioning\((.*)", spreading)
+    assert "pincode#" in keys and "gender#" not in keys
+    assert spreading.index("LeftOuter") < spreading.index("Exchange hashpartitioning")
+
+
+def test_weighted_preroll_facts_are_shuffled_once_and_never_by_their_day(plans_of, no_broadcasts):
+    [decaying] = [plan for plan in plans_of("preroll_cohort_shares").split("==") if "POWER(" in plan]
+    assert "SortMergeJoin" not in decaying
+    cohorts, day_totals = re.findall(r"Exchange hashpartitioning\((.*\n.*)", decaying)
+    assert cohorts.startswith("language#") and "partial_sum" in day_totals
+
+
 def largest_task_share(result) -> float:
     sizes = [size for (size,) in rows(result.groupBy(F.spark_partition_id()).count(), "count")]
     return max(sizes) / sum(sizes)

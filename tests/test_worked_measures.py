@@ -91,6 +91,15 @@ def test_preroll_facts_keep_null_apart_from_blank(service):
     ]
 
 
+def test_preroll_shares_merge_null_blank_and_repeated_requests_into_known_cohorts(service):
+    shares = ("preroll_cohort_shares", "gender", "age_bucket", "city", "inventory_share", "reach_share")
+    assert rows(run(service, *shares)) == []
+    service.add("cms_records", live_match("m3", day=1))
+    service.add("ad_requests", *[preroll("a", demo_gender="f")] * 3, preroll("b"), preroll(None, demo_gender=""))
+    service.add("ad_requests", preroll("c", demo_gender="m", cd=NEXT, content_id="m3"))
+    assert_rows(run(service, *shares), [("f", "", "", 0.1875, 0.15), ("m", "", "", 0.21, 0.24)])
+
+
 def test_preroll_sessions_by_tier(service):
     free = {"dw_p_id": "p", "request_id": "r", "break_slot_count": 2}
     service.add("ad_requests", *[preroll("a", break_id="1", user_account_type="", **free)] * 2)
